@@ -1,0 +1,18 @@
+"""Running the independent steps of a job side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Submit all steps at once, so that the small stages of one leave no executors idle.
+
+    The steps inherit the caller's job group and tags. The first error is raised after all end.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
