@@ -7,12 +7,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit all steps at once, so that the small stages of one leave no executors idle.
 
-    The steps inherit the caller's job group and tags. The first error is raised after all end.
+    Returns their results, or raises the first error once all have ended. The steps inherit the
+    caller's job group and tags.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -41,7 +41,7 @@ def exact(number: float) -> Column:
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """The quotient of two integers or decimals without its fraction, with no rounding on the way."""
+    """The exact quotient of two integers or decimals, without its fraction."""
     return F.call_function("div", dividend, divisor)
 
 

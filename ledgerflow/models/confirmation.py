@@ -45,5 +45,7 @@ def score_confirmations(observations: DataFrame, verdicts: DataFrame) -> DataFra
 def _with_features(pages: DataFrame) -> DataFrame:
     words = pages.withColumn("words", F.regexp_extract_all(F.lower("page_text"), F.lit(_WORD), 0))
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    )
     return hasher.transform(pairs.withColumn("terms", F.concat("words", "pairs")))

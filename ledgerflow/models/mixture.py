@@ -5,16 +5,18 @@ The method needs hundreds of iterations from a poor start, so the start is first
 histogram of bounded size, which leaves only a few passes over the data itself.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import normal_log_density
-from ledgerflow.operators.ledger.distribution import known_amounts
+from ledgerflow.operators.ledger.distribution import Distribution
+from ledgerflow.sources.tables import small_table
 
 # Without a floor, a component would collapse onto a popular round amount.
 MIN_SIGMA = 1.0
@@ -42,15 +44,12 @@ class Mixture:
         return Mixture(mass / mass.sum(), self.mu + shift, np.sqrt(variance))
 
 
-def fit_mixture(counts: DataFrame, components: int = 3) -> DataFrame:
-    """A row per component, by ascending mean; none if there are too few distinct amounts.
-
-    `counts` is the table made by `distribution.amount_counts`.
-    """
-    counts, spark = known_amounts(counts), counts.sparkSession
+def fit_mixture(amounts: Distribution, components: int = 3) -> DataFrame:
+    """A row per component, by ascending mean; none if there are too few distinct amounts."""
+    counts, spark = amounts.counts, amounts.rows.sparkSession
     bins = _coarse_histogram(counts).collect()
     if sum(row.amounts for row in bins) < components:
-        return spark.createDataFrame([], _SCHEMA)
+        return small_table(spark, [], _SCHEMA)
 
     start = _best_start(np.array([(row.mean, row.n, row.variance) for row in bins]), components)
     fit, log_density = _converge(start, lambda mixture: _iterate(counts, mixture))
@@ -60,10 +59,12 @@ def fit_mixture(counts: DataFrame, components: int = 3) -> DataFrame:
         (number, n, weight, mu, sigma, log_density)
         for number, (mu, weight, sigma) in enumerate(ordered, start=1)
     ]
-    return spark.createDataFrame(rows, _SCHEMA)
+    return small_table(spark, rows, _SCHEMA)
 
 
-def _converge(mixture: Mixture, iterate) -> tuple[Mixture, float]:
+def _converge(
+    mixture: Mixture, iterate: Callable[[Mixture], tuple[float, Mixture]]
+) -> tuple[Mixture, float]:
     """Iterate to a local optimum. The returned log density is that of the returned mixture."""
     previous = -np.inf
     while True:
@@ -86,7 +87,7 @@ def _iterate(counts: DataFrame, mixture: Mixture) -> tuple[float, Mixture]:
     terms = peaked.withColumns({name: F.exp(F.col(name) - F.col("peak")) for name in log_terms})
     total = reduce(add, map(F.col, log_terms))
 
-    def moment(power: int):
+    def moment(power: int) -> Column:
         pairs = zip(log_terms, mixture.mu.tolist())
         return F.array(*(F.sum(copies * F.col(t) / total * (x - mu) ** power) for t, mu in pairs))
 
@@ -96,13 +97,19 @@ def _iterate(counts: DataFrame, mixture: Mixture) -> tuple[float, Mixture]:
 
 
 def _coarse_histogram(counts: DataFrame) -> DataFrame:
-    x, copies = F.col("amount").cast("double"), F.col("copies")
-    position = F.floor(F.signum(x) * F.log1p(F.abs(x)) * BINS_PER_LOG_UNIT)
-    mean = F.sum(x * copies) / F.sum(copies)
-    return counts.groupBy(position).agg(
-        mean.alias("mean"),
+    """Bins that widen with their distance from a typical amount, so that outliers need few."""
+    typical = counts.agg(F.percentile_approx(F.col("amount").cast("double"), 0.5, 100)).scalar()
+    distances = counts.withColumn("distance", F.col("amount") - typical)
+    distance, copies = F.col("distance"), F.col("copies")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * copies) / F.sum(copies)
+
+    position = F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * BINS_PER_LOG_UNIT)
+    return distances.groupBy(position).agg(
+        mean(F.col("amount")).alias("mean"),
         F.sum(copies).alias("n"),
-        F.greatest(F.sum(x * x * copies) / F.sum(copies) - mean**2, F.lit(0)).alias("variance"),
+        F.greatest(mean(distance**2) - mean(distance) ** 2, F.lit(0)).alias("variance"),
         F.count("*").alias("amounts"),
     )
 

@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from ledgerflow.scratch import checkpointed
+
 BROADCAST_LIMIT_SETTING = "spark.ledgerflow.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A salted join cuts a hot key into shares of a quarter of an average task. Keys are counted in
+# buckets much smaller than a share, so that few ordinary keys are salted along with a hot one.
+SHARES_PER_TASK = 4
+BUCKETS_PER_SHARE = 16
+
 # Generous sizes, in bytes, of a row's entry in a hash table and of a field's fixed part.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
@@ -36,15 +43,18 @@ def join_salted(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its size needs.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from a row's input partition:
+    Rows are first counted by hash bucket of the key, which shuffles next to nothing, and only the
+    lookup rows of overfull buckets are replicated. The salt comes from a row's input partition:
     unlike a hash of the row it separates exact copies, and unlike a random number it is the same
     when a lost task is run again.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    shares = SHARES_PER_TASK * shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(BUCKETS_PER_SHARE * shares))
+    hot = F.broadcast(_hot_buckets(rows.select(bucket.alias("_bucket")), shares))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(hot_keys, "_key_hash", "left")
+        marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Equal keys hash alike only if their types agree.
@@ -100,14 +110,12 @@ def _field_bytes(field: StructField) -> Column | int:
     return _FIELD_BYTES
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the keys with over a quarter of a task's fair share, and their `_ways` to split.
+def _hot_buckets(buckets: DataFrame, shares: int) -> DataFrame:
+    """The buckets that hold more than one share of the rows, and how many `_ways` to split each.
 
-    Fewer than `shares` keys can each hold more than 1/`shares` of the rows, so the size of the
-    result is bounded by the number of shuffle partitions, whatever the data.
+    There are fewer than `shares` of them, whatever the data.
     """
-    shares = 4 * shuffle_partitions(rows)
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+    counts = buckets.groupBy("_bucket").count()
     share_size = counts.agg(F.sum("count") / shares).scalar()
     ways = F.ceil(F.col("count") / share_size).cast("int")
-    return counts.select("_key_hash", ways.alias("_ways")).where(F.col("_ways") > 1)
+    return checkpointed(counts.select("_bucket", ways.alias("_ways")).where(F.col("_ways") > 1))

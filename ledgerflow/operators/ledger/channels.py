@@ -48,7 +48,7 @@ def channel_day_totals(txns: DataFrame) -> DataFrame:
 
 
 def channel_month_trend(txns: DataFrame) -> DataFrame:
-    """Each channel's monthly volume, its share of the month and its change from the month before."""
+    """Each channel's monthly volume, share of the month and change from the month before."""
 
     def total_of(direction: Column) -> Column:
         return F.coalesce(F.sum(F.when(direction, F.col("amount"))), F.lit(0)).cast(MONEY_TOTAL)

@@ -1,16 +1,17 @@
 """How amounts are distributed: moments, exact quartiles, a histogram and a normal fit.
 
-Everything starts from `amount_counts`, one row per distinct amount. Money repeats, so that table
-is far smaller than the ledger, a frequent amount cannot skew it, and one scan serves all results.
+Everything starts from a table with one row per distinct amount. Money repeats, so that table is
+far smaller than the ledger, a frequent amount cannot skew it, and one scan serves all results.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.functions.numeric import (
     MONEY,
     exact,
@@ -29,31 +30,48 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _QUARTILE_TYPE = "decimal(20,4)"
 
 
-def amount_counts(df: DataFrame, column: str = "amount", by: Sequence[str] = ()) -> DataFrame:
-    """How often (`copies`) each `amount` occurs in each group. Missing amounts get a row too."""
-    amount = F.col(column).cast(MONEY).alias("amount")
-    return checkpointed(df.groupBy(*by, amount).agg(F.count("*").alias("copies")))
+class Distribution:
+    """The values of one numeric column, read as money. Creating it scans the rows once.
 
+    `counts` tells how often (`copies`) each non-null `amount` occurs. The one-row summaries are
+    computed on first use and then shared by all reports.
+    """
 
-def known_amounts(counts: DataFrame) -> DataFrame:
-    return counts.where(F.isnotnull("amount"))
+    def __init__(self, rows: DataFrame, column: str = "amount"):
+        self.rows = rows
+        self.amount = F.col(column).cast(MONEY)
+        self._counts_with_missing = amount_counts(rows.select(self.amount.alias("amount")))
+        self.counts = self._counts_with_missing.where(F.isnotnull("amount"))
 
+    @cached_property
+    def moments(self) -> DataFrame:
+        return checkpointed(moments(self._counts_with_missing))
 
-def quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of amounts `n` and the exact `q1`, `median` and `q3` of each group.
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        return checkpointed(quartiles(self.counts))
 
-    Spark's `percentile` gathers all of a group's values in one task. Here only the few slices of
-    the sort order that hold a quartile are sorted at all.
-    """
-    ranked = with_count_below(known_amounts(counts), "amount", by, "copies", _touches_quartile)
-    return quartiles_of_ranked(ranked, by)
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The moments and the quartiles in one row."""
+        steps = lambda: self.moments, lambda: self.quartiles.drop("n")
+        return with_single_row(*run_together(self.rows.sparkSession, *steps))
 
 
-def quartiles_of_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`quartiles` of amounts that already have `below` and `total`.
+def amount_counts(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How often (`copies`) each `amount` occurs in each group, as a checkpoint."""
+    return checkpointed(txns.groupBy(*by, "amount").agg(F.count("*").alias("copies")))
+
+
+def quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of amounts `n` and the exact `q1`, `median` and `q3` of each group.
 
-    The p-quantile interpolates linearly at position p * (n - 1) of the sorted amounts.
+    The p-quantile interpolates linearly at position p * (n - 1) of the sorted amounts. Spark's
+    `percentile` would gather all of a group's values in one task. Here only the few slices of the
+    sort order that hold a quartile are sorted at all.
     """
+    known = counts.where(F.isnotnull("amount"))
+    ranked = with_count_below(known, "amount", by, "copies", wanted=_touches_quartile)
     first, total = F.col("below"), F.col("total")
     last = first + F.col("copies") - 1
 
@@ -61,13 +79,13 @@ def quartiles_of_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.max(F.when(position.between(first, last), F.col("amount")))
 
     def quantile(share: float) -> Column:
-        position = exact(share) * (total - 1)
+        position = share * (total - 1)
         lower, upper = amount_at(F.floor(position)), amount_at(F.ceil(position))
-        return (lower + (upper - lower) * F.max(position % 1)).cast(_QUARTILE_TYPE)
+        fraction = F.max(position % 1).cast("decimal(2,2)")
+        return (lower + (upper - lower) * fraction).cast(_QUARTILE_TYPE)
 
     values = [quantile(share).alias(name) for name, share in QUARTILES.items()]
-    neighbours = ranked.where(_touches_quartile(first, last, total))
-    return neighbours.groupBy(*by).agg(F.max(total).alias("n"), *values)
+    return ranked.groupBy(*by).agg(F.max(total).alias("n"), *values)
 
 
 def moments(counts: DataFrame) -> DataFrame:
@@ -119,16 +137,14 @@ def moments(counts: DataFrame) -> DataFrame:
     )
 
 
-def describe_amounts(counts: DataFrame) -> DataFrame:
+def describe_amounts(amounts: Distribution) -> DataFrame:
     """One unrounded row: count, mean, sample deviation, extremes and exact quartiles."""
-    summary = with_single_row(moments(counts), quartiles(counts).drop("n"))
     middle = [F.col(name).cast("double") for name in QUARTILES]
-    return summary.select("n", "mean", "std", "min_amount", *middle, "max_amount")
+    return amounts.summary.select("n", "mean", "std", "min_amount", *middle, "max_amount")
 
 
-def distribution_stats(counts: DataFrame) -> DataFrame:
+def distribution_stats(amounts: Distribution) -> DataFrame:
     """The report's twelve statistics as rows. 'Count' includes the rows without an amount."""
-    summary = with_single_row(moments(counts), quartiles(counts).drop("n"))
     # The labels that the report prints, in its order.
     statistics = {
         "Count": F.col("rows"),
@@ -148,15 +164,15 @@ def distribution_stats(counts: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("statistic"), value.cast("double").alias("value"))
         for label, value in statistics.items()
     ]
-    return summary.select(F.inline(F.array(*rows)))
+    return amounts.summary.select(F.inline(F.array(*rows)))
 
 
-def density_histogram(counts: DataFrame, bins: int = 25) -> DataFrame:
+def density_histogram(amounts: Distribution, bins: int = 25) -> DataFrame:
     """Equal-width bins from the least to the greatest amount, empty ones included.
 
     A bin excludes its upper edge, except for the last. Constant amounts span their value ± 0.5.
     """
-    counts = known_amounts(counts)
+    counts = amounts.counts
     least, greatest = F.min("amount"), F.max("amount")
     margin = F.when(least == greatest, exact(0.5)).otherwise(0)
     span = counts.agg(
@@ -185,9 +201,9 @@ def density_histogram(counts: DataFrame, bins: int = 25) -> DataFrame:
     )
 
 
-def normal_fit(counts: DataFrame, points: int = 200, margin: float = 500) -> DataFrame:
+def normal_fit(amounts: Distribution, points: int = 200, margin: float = 500) -> DataFrame:
     """The fitted bell curve on an even grid that overhangs the amounts by `margin`."""
-    fit = moments(counts).where(F.col("n") > 0).withColumnsRenamed({"mean": "mu", "std": "sigma"})
+    fit = amounts.moments.where(F.col("n") > 0).withColumnsRenamed({"mean": "mu", "std": "sigma"})
     start = (F.col("min_amount") - exact(margin)).cast("double")
     stop = (F.col("max_amount") + exact(margin)).cast("double")
     grid = fit.withColumn("i", _count_up_to(points))
@@ -198,10 +214,10 @@ def normal_fit(counts: DataFrame, points: int = 200, margin: float = 500) -> Dat
     return grid.select("i", x, density.alias("density"), mu, sigma, *band)
 
 
-def fit_distances(counts: DataFrame) -> DataFrame:
+def fit_distances(amounts: Distribution) -> DataFrame:
     """The exact Kolmogorov-Smirnov distances to the fitted normal and to a flat distribution."""
-    fit = moments(counts).where(F.col("std") > 0).select("mean", "std", "min_amount", "max_amount")
-    ranked = with_count_below(known_amounts(counts), "amount", weight="copies")
+    fit = amounts.moments.where(F.col("std") > 0).select("mean", "std", "min_amount", "max_amount")
+    ranked = with_count_below(amounts.counts, "amount", weight="copies")
     amount, least = F.col("amount"), F.col("min_amount")
     curves = with_single_row(ranked, fit).select(
         "copies",

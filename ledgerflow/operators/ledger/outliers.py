@@ -1,29 +1,30 @@
 """Box plot numbers and outliers.
 
 The fences lie `reach` interquartile ranges outside the quartiles, and an outlier lies strictly
-beyond one. Fences are exact decimals, so an amount on a fence is never misjudged. `counts` is the
-table made by `distribution.amount_counts`.
+beyond one. Fences are exact decimals, so an amount on a fence is never misjudged.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import count
+import math
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.functions.numeric import exact
-from ledgerflow.operators.joins import join_lookup, with_single_row
-from ledgerflow.operators.ledger.bookings import money_movements
+from ledgerflow.operators.joins import join_lookup, join_null_safe, with_single_row
+from ledgerflow.operators.ledger.bookings import CREDIT, DEBIT, money_movements
 from ledgerflow.operators.ledger.distribution import (
     QUARTILES,
+    Distribution,
     amount_counts,
-    known_amounts,
     quartiles,
-    quartiles_of_ranked,
 )
 from ledgerflow.operators.ranks import with_count_below
-from ledgerflow.scratch import checkpointed
+from ledgerflow.scratch import checkpointed, written
+from ledgerflow.sources.tables import small_table
 
 _TRIM_SCHEMA = (
     "txn_type string, round_no int, n bigint, fence_lo double, fence_hi double, removed bigint"
@@ -37,13 +38,13 @@ def with_fences(boxes: DataFrame, reach: float = 1.5) -> DataFrame:
     return boxes.withColumns({"fence_lo": q1 - allowance, "fence_hi": q3 + allowance})
 
 
-def box_summary(counts: DataFrame, reach: float = 1.5) -> DataFrame:
+def box_summary(amounts: Distribution, reach: float = 1.5) -> DataFrame:
     """Extremes, quartiles and whiskers. A whisker ends at the last amount within its fence."""
-    amounts = with_single_row(known_amounts(counts), with_fences(quartiles(counts), reach))
+    fenced = with_single_row(amounts.counts, with_fences(amounts.quartiles, reach))
     amount = F.col("amount")
     lowest_inside = F.min(F.when(amount >= F.col("fence_lo"), amount))
     highest_inside = F.max(F.when(amount <= F.col("fence_hi"), amount))
-    return amounts.agg(
+    return fenced.agg(
         F.min(amount).alias("min_amount"),
         *(F.max(name).cast("double").alias(name) for name in QUARTILES),
         F.max(amount).alias("max_amount"),
@@ -52,91 +53,75 @@ def box_summary(counts: DataFrame, reach: float = 1.5) -> DataFrame:
     )
 
 
-def box_outliers(txns: DataFrame, reach: float = 1.5) -> DataFrame:
-    """The bookings beyond the fences of their own amounts, with the `side` they lie on.
+def box_outliers(amounts: Distribution, reach: float = 1.5) -> DataFrame:
+    """The rows whose amount lies beyond a fence, with the `side` it lies on.
 
     The two fences become literals, so the second scan can skip row groups without an outlier.
     """
-    box = with_fences(quartiles(amount_counts(txns)), reach).first()
-    too_low, too_high = F.col("amount") < box.fence_lo, F.col("amount") > box.fence_hi
-    return txns.where(too_low | too_high).withColumn(
-        "side", F.when(too_low, "low").otherwise("high")
-    )
+    box = with_fences(amounts.quartiles, reach).first()
+    too_low, too_high = amounts.amount < box.fence_lo, amounts.amount > box.fence_hi
+    side = F.when(too_low, "low").otherwise("high")
+    return amounts.rows.where(too_low | too_high).withColumn("side", side)
 
 
 def grouped_box_summaries(txns: DataFrame, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Quartiles, outliers and the users behind them, with each group judged on its own amounts."""
     boxes = checkpointed(with_fences(quartiles(amount_counts(txns, by=by), by), reach))
-    rows = join_lookup(txns.select(*by, "amount", "user_id"), boxes, by)
-    is_outlier = ~F.col("amount").between(F.col("fence_lo"), F.col("fence_hi"))
-    box = ["n", *(F.col(name).cast("double") for name in QUARTILES)]
-    flagged = rows.select(*by, *box, "user_id", is_outlier.alias("is_outlier"))
-    return flagged.groupBy(*by, "n", *QUARTILES).agg(
-        F.count_if("is_outlier").alias("outliers"),
-        F.count_distinct(F.when(F.col("is_outlier"), F.col("user_id"))).alias("outlier_users"),
+    fences = boxes.select(*by, "fence_lo", "fence_hi")
+    rows = join_lookup(txns.select(*by, "amount", "user_id"), fences, by)
+    outliers = rows.where(~F.col("amount").between(F.col("fence_lo"), F.col("fence_hi")))
+    tallies = outliers.groupBy(*by).agg(
+        F.count("*").alias("outliers"), F.count_distinct("user_id").alias("outlier_users")
     )
-
-
-@dataclass(frozen=True)
-class _Kept:
-    """The amounts that are left, as positions `start` up to `stop` among all sorted amounts."""
-
-    start: int
-    stop: int
-
-    @property
-    def size(self) -> int:
-        return self.stop - self.start
+    summaries = boxes.select(*by, "n", *(F.col(name).cast("double") for name in QUARTILES))
+    return join_null_safe(summaries, tallies, by, "left").fillna(0, ["outliers", "outlier_users"])
 
 
 def repeated_outlier_trim(txns: DataFrame, reach: float = 1.5) -> DataFrame:
     """Strip the outliers of debits and of credits until none is left; one row per pass.
 
     Trimming only shortens the sorted amounts at both ends. They are therefore ranked once, and a
-    pass is two filtered aggregates of that table that each return one row per direction.
+    pass reads only the amounts at its ends and quartiles, and those that it removes.
     """
-    by = ["txn_type"]
-    counts = amount_counts(money_movements(txns), by=by)
-    ranked = checkpointed(with_count_below(counts, "amount", by, "copies"))
-    lowest = ranked.where(F.col("below") == 0).collect()
-    kept = {row.txn_type: _Kept(0, row.total) for row in lowest}
-
-    passes = []
-    for number in count(1):
-        if not kept:
-            break
-        shrinking = {}
-        for row in _fence_positions(ranked, kept, reach):
-            before = kept[row.txn_type]
-            after = _Kept(max(before.start, row.start), min(before.stop, row.stop))
-            removed = before.size - after.size
-            passes.append((row.txn_type, number, before.size, row.fence_lo, row.fence_hi, removed))
-            if removed:
-                shrinking[row.txn_type] = after
-        kept = shrinking
-    return txns.sparkSession.createDataFrame(passes, _TRIM_SCHEMA)
-
-
-def _fence_positions(ranked: DataFrame, kept: dict[str, _Kept], reach: float) -> list:
-    """Per direction, the fences of the kept amounts and the positions that lie between them."""
-    ranked = ranked.where(F.col("txn_type").isin(*kept))
-    renumbered = ranked.withColumns(
-        {
-            "below": F.col("below") - _by_type({key: left.start for key, left in kept.items()}),
-            "total": _by_type({key: left.size for key, left in kept.items()}),
-        }
-    )
-    boxes = with_fences(quartiles_of_ranked(renumbered, ["txn_type"]), reach)
-    # One row per direction.
-    fenced = ranked.join(F.broadcast(boxes.select("txn_type", "fence_lo", "fence_hi")), "txn_type")
-    inside = fenced.where(F.col("amount").between(F.col("fence_lo"), F.col("fence_hi")))
-    positions = inside.groupBy("txn_type").agg(
-        *(F.max(name).cast("double").alias(name) for name in ("fence_lo", "fence_hi")),
-        F.min("below").alias("start"),
-        F.max(F.col("below") + F.col("copies")).alias("stop"),
-    )
-    return positions.collect()
+    spark, by = txns.sparkSession, ["txn_type"]
+    ranked = with_count_below(amount_counts(money_movements(txns), by=by), "amount", by, "copies")
+    ranked = written(ranked.withColumn("up_to", F.col("below") + F.col("copies")), "ranked-amounts")
+
+    def trim(txn_type: str) -> list[tuple]:
+        passes = _trim_passes(ranked.where(F.col("txn_type") == txn_type), Decimal(str(reach)))
+        return [(txn_type, number, *row) for number, row in enumerate(passes, start=1)]
 
+    debits, credits = run_together(spark, partial(trim, DEBIT), partial(trim, CREDIT))
+    return small_table(spark, debits + credits, _TRIM_SCHEMA)
 
-def _by_type(values: dict[str, int]) -> Column:
-    return F.coalesce(*(F.when(F.col("txn_type") == key, value) for key, value in values.items()))
+
+def _trim_passes(ranked: DataFrame, reach: Decimal) -> Iterator[tuple[int, float, float, int]]:
+    """The size, fences and removals of each pass. Positions `start` up to `stop` are left."""
+    amount = F.col("amount")
+    lowest = ranked.where("below = 0").collect()
+    start, stop = 0, lowest[0].total if lowest else 0
+    while size := stop - start:
+        quarters = [start + Decimal(quarter * (size - 1)) / 4 for quarter in (0, 1, 3, 4)]
+        least, q1, q3, greatest = _interpolate(ranked, quarters)
+        fence_lo, fence_hi = q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
+        if least < fence_lo:
+            too_low = ranked.where((amount >= least) & (amount < fence_lo))
+            start = too_low.orderBy(amount.desc()).first().up_to
+        if greatest > fence_hi:
+            too_high = ranked.where((amount > fence_hi) & (amount <= greatest))
+            stop = too_high.orderBy(amount).first().below
+        yield size, float(fence_lo), float(fence_hi), size - (stop - start)
+        if stop - start == size:
+            return
+
+
+def _interpolate(ranked: DataFrame, positions: list[Decimal]) -> list[Decimal]:
+    """The amounts at fractional positions, from the two rows or fewer that surround each."""
+    around = [f"below <= {math.ceil(at)} AND up_to > {math.floor(at)}" for at in positions]
+    rows = ranked.where(" OR ".join(around)).collect()
+
+    def amount_at(position: int) -> Decimal:
+        return next(row.amount for row in rows if row.below <= position < row.up_to)
+
+    neighbours = [(amount_at(math.floor(at)), amount_at(math.ceil(at)), at % 1) for at in positions]
+    return [lower + (upper - lower) * fraction for lower, upper, fraction in neighbours]

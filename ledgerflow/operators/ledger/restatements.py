@@ -3,10 +3,13 @@
 A booking is identified by its id and type, since a reversal reuses the id of its debit.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import join_lookup, join_null_safe, prefilter
+from ledgerflow.operators.joins import join_lookup, join_null_safe
 from ledgerflow.operators.ledger.bookings import normalize_ledger
 from ledgerflow.sources.tables import LEDGER_COLUMNS, ROW_KEY
 
@@ -28,23 +31,23 @@ def latest_restatements(exports: DataFrame) -> DataFrame:
 
 
 def with_action(restatements: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Label each restatement 'insert', 'update' or 'unchanged'.
+    """Label each of the stored or checkpointed `restatements` 'insert', 'update' or 'unchanged'.
 
-    It is unchanged only if the ledger holds the booking once, with the same values. The ledger is
-    reduced to one row per booking before the join, so a much repeated id does not skew it.
+    A booking is unchanged only if the ledger holds it once, with the same values.
     """
-    stored = (
-        prefilter(ledger, restatements.select(*BOOKING_KEY))
-        .groupBy(*BOOKING_KEY)
-        .agg(F.count("*").alias("stored_rows"), F.min(F.struct(*_VALUES)).alias("stored"))
+    new_values = [F.col(name).alias(f"new_{name}") for name in _VALUES]
+    restated = join_lookup(
+        ledger.select(*LEDGER_COLUMNS), restatements.select(*BOOKING_KEY, *new_values), BOOKING_KEY
     )
-    is_same = (F.col("stored_rows") == 1) & F.col("stored").eqNullSafe(F.struct(*_VALUES))
-    action = F.when(F.isnull("stored"), "insert").when(is_same, "unchanged").otherwise("update")
-    compared = join_null_safe(restatements, stored, BOOKING_KEY, "left")
-    return compared.select(*restatements.columns, action.alias("action"))
-
-
-def apply_restatements(ledger: DataFrame, restatements: DataFrame) -> DataFrame:
-    """The ledger with all rows of each restated booking replaced by its one new row."""
-    untouched = join_lookup(ledger, restatements.select(*BOOKING_KEY), BOOKING_KEY, "left_anti")
-    return untouched.unionByName(restatements.select(*ledger.columns))
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in _VALUES])
+    action = F.when((F.count("*") == 1) & F.bool_and(same), "unchanged").otherwise("update")
+    known = restated.groupBy(*BOOKING_KEY).agg(action.alias("action"))
+    return join_null_safe(restatements, known, BOOKING_KEY, "left").fillna({"action": "insert"})
+
+
+def apply_restatements(ledger: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The ledger with new bookings added, and one new row for all rows of an updated one."""
+    action = F.col("action")
+    updated = labelled.where(action == "update").select(*BOOKING_KEY)
+    new_rows = labelled.where(action != "unchanged").select(*ledger.columns)
+    return join_lookup(ledger, updated, BOOKING_KEY, "left_anti").unionByName(new_rows)

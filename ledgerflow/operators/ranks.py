@@ -5,8 +5,11 @@ slices instead. Rows are ranked within their slice, and the sizes of the earlier
 form a small table, are added as an offset.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from ledgerflow.scratch import checkpointed
 
 # Several slices per task even out the sizes of the tasks.
 SLICES_PER_TASK = 8
+_LARGEST_KLL_SIZE = 65535
 
 PositionFilter = Callable[[Column, Column, Column], Column]
 
@@ -35,16 +39,19 @@ def with_count_below(
     `wanted(first, last, total)` tells whether the caller needs any of the positions from `first`
     to `last`, counted from 0. Slices that it rejects are counted, but neither sorted nor returned.
     """
-    sliced = df.withColumn("_slice", _slice_number(df, value))
-    sizes = sliced.groupBy(*by, "_slice").agg(F.sum(weight or F.lit(1)).alias("_size"))
+    sliced = _with_slices(df, value)
+    sizes = sliced.groupBy(*by, "_slice").agg(
+        F.sum(weight or F.lit(1)).alias("_size"),
+        F.min(value).eqNullSafe(F.max(value)).alias("_all_tied"),
+    )
     slices = _with_offsets(sizes, by)
     if wanted:
         first = F.col("_offset")
         slices = slices.where(wanted(first, first + F.col("_size") - 1, F.col("total")))
 
-    # An odd slice holds a single value, possibly a very frequent one. Its rows all have the same
-    # rank, so they can be spread over any number of tasks.
-    spread = F.when(F.pmod("_slice", F.lit(2)) == 1, F.spark_partition_id())
+    # A frequent value has a slice to itself. Its rows all have the same rank, so they can be
+    # spread over any number of tasks.
+    spread = F.when(F.col("_all_tied"), F.spark_partition_id())
     rows = _join_slices(sliced, slices, by).withColumn("_spread", spread)
     in_slice = Window.partitionBy(*by, "_slice", "_spread").orderBy(value)
     if weight:
@@ -83,47 +90,44 @@ def tile_number(position: Column, total: Column, tiles: int) -> Column:
     return (index + 1).cast("int")
 
 
-def _slice_number(df: DataFrame, value: str) -> Column:
-    """An order-preserving slice for each value: odd on a cut point or null, even between cuts.
+def _with_slices(df: DataFrame, value: str) -> DataFrame:
+    """Add `_slice`, which rises with `value`. Null and each cut point get a slice of their own.
 
     The cuts are approximate quantiles. They decide only how even the slices are, and any frequent
     value is bound to be one of them.
     """
     slices = SLICES_PER_TASK * shuffle_partitions(df)
-    shares = _array_literal([i / slices for i in range(1, slices)], "double")
-    quantiles = F.percentile_approx(F.col(value).cast("double"), shares, 4 * slices)
-    value_type = df.schema[value].dataType.simpleString()
-    typed = F.array_compact(quantiles.try_cast(f"array<{value_type}>"))
-    points = sorted(set(df.agg(typed).first()[0] or [0]))
-    cuts = _array_literal(points, value_type)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(cuts, passed + step - 1) < F.col(value), step).otherwise(0)
-
-    def number(passed: Column) -> Column:
-        return 2 * passed + F.get(cuts, passed).eqNullSafe(F.col(value)).cast("int")
-
-    # A binary search for the number of cuts below the value.
-    steps = [2**power for power in reversed(range(len(points).bit_length()))]
-    search = F.aggregate(_array_literal(steps, "int"), F.lit(0), advance, number)
-    return F.when(F.col(value).isNull(), -1).otherwise(search)
-
-
-def _array_literal(numbers: Sequence, element_type: str) -> Column:
-    """One literal for many numbers; `lit` of a list would build an expression per element."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+    # One text literal, because `lit` of a list builds an expression for each element.
+    shares = F.split(F.lit(" ".join(str(i / slices) for i in range(1, slices))), " ")
+    sketch_size = min(8 * slices, _LARGEST_KLL_SIZE)
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), sketch_size)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, shares.cast("array<double>"))
+    cuts = df.agg(F.when(F.count(value) > 0, quantiles)).first()[0] or [0.0]
+    edges = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
+    bucketed = Bucketizer(splits=edges, inputCol=value, outputCol="_slice").transform(df)
+    return bucketed.withColumn("_slice", F.coalesce(F.col("_slice").cast("int"), F.lit(-1)))
 
 
 def _with_offsets(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each slice's `_offset` and its group's `total`. The window sees one row per slice."""
-    in_order = Window.partitionBy(*by).orderBy("_slice")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset = F.sum("_size").over(in_order) - F.col("_size")
-    return sizes.withColumns({"_offset": offset, "total": F.sum("_size").over(whole_group)})
+    """Add each slice's `_offset` and its group's `total`.
+
+    A group has as many slices as the number of shuffle partitions allows, whatever its size. Only
+    the number of groups can grow with the data.
+    """
+    if by:
+        in_order = Window.partitionBy(*by).orderBy("_slice")
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        offset = F.sum("_size").over(in_order) - F.col("_size")
+        return sizes.withColumns({"_offset": offset, "total": F.sum("_size").over(whole_group)})
+    slices = sizes.toArrow().sort_by("_slice")
+    size = slices["_size"].to_numpy()
+    slices = slices.append_column("_offset", pa.array(size.cumsum() - size))
+    slices = slices.append_column("total", pa.repeat(size.sum(), len(size)))
+    return sizes.sparkSession.createDataFrame(slices)
 
 
 def _join_slices(rows: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Without groups, the number of slices follows from the shuffle partitions, not the data."""
+    """The slices of one group are bounded in number; those of many have to be measured."""
     if by:
         return join_lookup(rows, checkpointed(slices), [*by, "_slice"])
     return rows.join(F.broadcast(slices), "_slice")

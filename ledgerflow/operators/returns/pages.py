@@ -26,8 +26,8 @@ def match_orders(tasks: DataFrame, orders: DataFrame) -> DataFrame:
 
     Extracting the ids turns the search of every page for every order into an equi-join.
     """
-    flagged = join_lookup(tasks, orders.withColumn("order_found", F.lit(True)), ["order_id"], "left")
-    return flagged.fillna({"order_found": False})
+    found = orders.withColumn("order_found", F.lit(True))
+    return join_lookup(tasks, found, ["order_id"], "left").fillna({"order_found": False})
 
 
 def extract_return_ids(observations: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def route_platforms(tasks: DataFrame, platforms: DataFrame) -> DataFrame:
     return decided.select(
         *ROW_KEY,
         platform_name().alias("platform"),
-        F.isnull("return_status").alias("routed"),
+        (~F.col("decided")).alias("routed"),
         "return_status",
         "log_message",
     )
@@ -65,7 +65,7 @@ def route_platforms(tasks: DataFrame, platforms: DataFrame) -> DataFrame:
 
 def triage_tasks(tasks: DataFrame) -> DataFrame:
     """Settle tasks from their earlier outcome, and mark the rest as `needs_attempt`."""
-    needs_attempt = F.isnull("return_status").alias("needs_attempt")
+    needs_attempt = (~F.col("decided")).alias("needs_attempt")
     return decide(tasks, rules.triage_rules()).select(*ROW_KEY, needs_attempt, *RESULT_TYPES)
 
 
@@ -74,24 +74,28 @@ def classify_outcomes(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
     return result_lines(tasks.join(attempts, ROW_KEY), rules.attempt_rules())
 
 
+def expected_refunds(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The price, the refund shown and the `effective_refund` of every task that has an attempt."""
+    price, shown = parse_price("amount"), F.col("attempt.refund_amount")
+    return tasks.join(attempts, ROW_KEY).select(
+        *ROW_KEY,
+        price.alias("amount"),
+        shown.alias("shown_refund"),
+        rules.effective_refund(shown, price).alias("effective_refund"),
+    )
+
+
 def plan_returns(tasks: DataFrame, platforms: DataFrame) -> DataFrame:
     """A line per task that says what a run would do with it."""
     return result_lines(with_availability(tasks, platforms), rules.preview_rules())
 
 
-def screen_tasks(tasks: DataFrame, platforms: DataFrame, orders: DataFrame) -> DataFrame:
-    """A line per task with the result that it gets without an attempt, or nulls if it needs one."""
-    known = match_orders(with_availability(tasks, platforms), orders)
-    return result_lines(known, rules.screening_rules())
-
-
 def settle_tasks(
     tasks: DataFrame, platforms: DataFrame, orders: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """The results under all rules. A task that needs an attempt but has none gets no line."""
-    known = match_orders(with_availability(tasks, platforms), orders).join(attempts, ROW_KEY, "left")
-    lines = result_lines(known, [*rules.screening_rules(), *rules.attempt_rules()])
-    return lines.where(F.isnotnull("return_status"))
+    known = with_shop_facts(tasks, platforms, orders).join(attempts, ROW_KEY, "left")
+    return result_lines(known, [*rules.screening_rules(), *rules.attempt_rules()])
 
 
 def resolve_returns(tasks: DataFrame, evidence: Evidence) -> DataFrame:
@@ -100,6 +104,11 @@ def resolve_returns(tasks: DataFrame, evidence: Evidence) -> DataFrame:
     return settle_tasks(tasks, evidence.platforms, orders, evidence.attempts())
 
 
+def with_shop_facts(tasks: DataFrame, platforms: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add what the screening rules need. `orders` is `listed_orders`, stored or checkpointed."""
+    return match_orders(with_availability(tasks, platforms), orders)
+
+
 def with_availability(tasks: DataFrame, platforms: DataFrame) -> DataFrame:
     """Add the platform's `available`, which is null if the platform is not supported."""
     keyed = tasks.withColumn("platform_key", folded("platform"))
@@ -107,8 +116,9 @@ def with_availability(tasks: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def result_lines(tasks: DataFrame, table: Sequence[Rule]) -> DataFrame:
-    """Apply a decision table, and keep beside each result what tells a reader which item it is."""
-    return decide(tasks, table).select(
+    """A line for each task that a decision table settles: which item it is, and its result."""
+    settled = decide(tasks, table).where("decided")
+    return settled.select(
         *ROW_KEY,
         platform_name().alias("platform"),
         or_empty("order_id").alias("order_id"),

@@ -53,11 +53,10 @@ class Rule:
 
 
 def decide(tasks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Set the result columns from the first rule that applies; all are null if none does.
+    """Set the result columns from the first rule that applies; they are null unless `decided`.
 
     `return_status` and `refund_amount` replace the task's cells of the same names.
     """
-    first_match = F.coalesce(*(F.when(rule.applies, index) for index, rule in enumerate(rules)))
     chosen = [F.col("_rule") == index for index in range(len(rules))]
 
     def result(field: str) -> Column:
@@ -68,7 +67,13 @@ def decide(tasks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return cases.cast(RESULT_TYPES[field])
 
     results = {field: result(field) for field in RESULT_TYPES}
-    return tasks.withColumn("_rule", first_match).withColumns(results).drop("_rule")
+    results["decided"] = F.isnotnull("_rule")
+    return tasks.withColumn("_rule", _first_match(rules)).withColumns(results).drop("_rule")
+
+
+def undecided(tasks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The tasks that none of the rules applies to, unchanged."""
+    return tasks.where(_first_match(rules).isNull())
 
 
 def routing_rules() -> list[Rule]:
@@ -162,5 +167,9 @@ def effective_refund(shown: Column, price: Column) -> Column:
     return F.when(shown != 0, shown).otherwise(price)
 
 
+def _first_match(rules: Sequence[Rule]) -> Column:
+    return F.coalesce(*(F.when(rule.applies, index) for index, rule in enumerate(rules)))
+
+
 def _text(*pieces: Column | str) -> Column:
     return F.concat(*map(F.lit, pieces))

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.cells import folded, is_empty, or_empty, or_null, parse_amount, parse_price
+from ledgerflow.functions.cells import (
+    folded,
+    is_empty,
+    or_empty,
+    or_null,
+    parse_amount,
+    parse_price,
+)
 from ledgerflow.functions.numeric import MONEY_TOTAL
 from ledgerflow.operators.joins import join_lookup
-from ledgerflow.operators.returns.resolution import Evidence, screen_tasks
+from ledgerflow.operators.returns.resolution import Evidence, with_shop_facts
+from ledgerflow.operators.returns.rules import screening_rules, undecided
 from ledgerflow.operators.returns.tasks import (
     DONE,
     NEEDS_REVIEW,
@@ -76,8 +84,8 @@ def rerun_history(tasks: DataFrame, evidence: Evidence) -> DataFrame:
     A task takes part in runs 1 to k, where its k-th observation is its first without an error,
     or its last. All runs therefore follow from how many tasks have each k, with no loop over runs.
     """
-    screened = screen_tasks(tasks, evidence.platforms, checkpointed(evidence.orders()))
-    eligible = screened.where(F.isnull("return_status")).select(*ROW_KEY)
+    known = with_shop_facts(tasks, evidence.platforms, checkpointed(evidence.orders()))
+    eligible = undecided(known, screening_rules()).select(*ROW_KEY)
     histories = _attempts_until_completed(evidence.observations).join(eligible, ROW_KEY)
     lengths = histories.groupBy("attempts", "offered").agg(F.count("*").alias("tasks"))
 

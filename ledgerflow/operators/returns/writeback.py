@@ -79,9 +79,8 @@ def _write_cells(tasks: DataFrame, results: DataFrame, run_time: datetime, how:
         "log_text": result.log_message,
     }
     packed = results.select(*ROW_KEY, F.struct(*RESULT_TYPES, "new_status").alias("result"))
-    return tasks.join(packed, ROW_KEY, how).withColumns(
-        {
-            name: F.when(result.isNotNull(), cell).otherwise(F.col(name))
-            for name, cell in new_cells.items()
-        }
-    )
+    cells = {
+        name: F.when(result.isNotNull(), cell).otherwise(F.col(name))
+        for name, cell in new_cells.items()
+    }
+    return tasks.join(packed, ROW_KEY, how).withColumns(cells).select(*tasks.columns)

@@ -11,7 +11,7 @@ from ledgerflow.operators.ledger import restatements
 from ledgerflow.operators.ledger.bookings import normalize_ledger
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Snapshot, Store
-from ledgerflow.sources.tables import LEDGER_COLUMNS, ROW_KEY
+from ledgerflow.sources.tables import LEDGER_COLUMNS, ROW_KEY, SCHEMAS
 from ledgerflow.sources.workbooks import data_rows, scan_sheet, scanned_files
 
 LEDGER_SHEET = "Table 1"
@@ -24,6 +24,11 @@ def load_ledger(workbooks: DataFrame, store: Store, sheet_name: str = LEDGER_SHE
     return draft
 
 
+def adopt_ledger(path: str, store: Store) -> Snapshot:
+    """Make a typed parquet ledger the store's `ledger`. It is neither copied nor ever changed."""
+    return store.adopt("ledger", path, SCHEMAS["ledger_txns"])
+
+
 def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SHEET) -> DataFrame:
     """Decode each statement once, store `ledger` and `quarantine`, and return the ledger.
 
@@ -55,9 +60,8 @@ def merge_exports(sheet_rows: DataFrame, store: Store) -> Snapshot:
         ledger = draft.read("ledger")
         draft.write("quarantine", _row_reasons(exports))
         actions = draft.write("merge_actions", restatements.with_action(latest, ledger))
-        changes = actions.where(F.col("action") != "unchanged")
-        if not changes.isEmpty():
-            draft.write("ledger", restatements.apply_restatements(ledger, changes))
+        if not actions.where(F.col("action") != "unchanged").isEmpty():
+            draft.write("ledger", restatements.apply_restatements(ledger, actions))
     return draft
 
 

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.operators.ledger import channels, cohorts, distribution, highest, net, outliers
 from ledgerflow.operators.ledger.bookings import CREDIT, DEBIT, filter_ledger
-from ledgerflow.plans.concurrency import run_together
 from ledgerflow.plans.ledger_load import LEDGER_SHEET, write_ledger
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Snapshot, Store
@@ -106,13 +106,12 @@ class _Report:
         self._store("channel_counts", channels.counts_from_totals(totals))
 
     def credits(self) -> None:
-        credits = filter_ledger(self.txns, CREDIT)
-        counts = distribution.amount_counts(credits)
-        self._store("distribution_stats", distribution.distribution_stats(counts))
+        credits = distribution.Distribution(filter_ledger(self.txns, CREDIT))
+        self._store("distribution_stats", distribution.distribution_stats(credits))
         if self.charts:
-            self._store("density_histogram", distribution.density_histogram(counts))
-            self._store("normal_fit", distribution.normal_fit(counts))
-            self._store("box_summary", outliers.box_summary(counts))
+            self._store("density_histogram", distribution.density_histogram(credits))
+            self._store("normal_fit", distribution.normal_fit(credits))
+            self._store("box_summary", outliers.box_summary(credits))
             self._store("box_outliers", outliers.box_outliers(credits))
 
     def cohorts(self) -> None:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.operators.returns.resolution import (
     Evidence,
     plan_returns,
@@ -25,8 +26,7 @@ from ledgerflow.operators.returns.writeback import (
     next_status,
     updated_tasks,
 )
-from ledgerflow.plans.concurrency import run_together
-from ledgerflow.plans.task_load import file_states
+from ledgerflow.plans.task_load import OPEN_RUN, file_states
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.sources.tables import ROW_KEY
@@ -61,6 +61,8 @@ def run_returns(
         return preview_returns(store.latest().read("tasks"), evidence.platforms, order_id)
 
     with store.commit() as draft:
+        if OPEN_RUN in draft.progress:
+            raise RuntimeError("the store has a stopped run; finish it with run_returns_in_steps")
         tasks = draft.read("tasks")
         selected = tasks_for_order(tasks, order_id)
         if order_id:
@@ -115,11 +117,11 @@ def run_returns_in_steps(
     """
     if steps < 1:
         raise ValueError("a run needs at least one step")
-    if "open_run" not in store.latest().progress:
+    if OPEN_RUN not in store.latest().progress:
         with store.commit() as draft:
             _open_run(draft, evidence, run_time, steps)
 
-    run = store.latest().progress["open_run"]
+    run = store.latest().progress[OPEN_RUN]
     for step in range(run["steps_done"], run["steps"])[:stop_after]:
         with store.commit() as draft:
             _take_step(draft, step)
@@ -156,12 +158,12 @@ def _open_run(draft: Draft, evidence: Evidence, run_time: datetime, steps: int)
         lambda: draft.write("run_attempts", evidence.attempts()),
         lambda: draft.write("quarantine", task_rejects(draft.read("tasks"))),
     )
-    draft.progress["open_run"] = {"run_time": run_time.isoformat(), "steps": steps, "steps_done": 0}
+    draft.progress[OPEN_RUN] = {"run_time": run_time.isoformat(), "steps": steps, "steps_done": 0}
 
 
 def _take_step(draft: Draft, step: int) -> None:
     """Settle one share of the tasks. Shares go by task key, so no row is ever taken twice."""
-    run = draft.progress.pop("open_run")
+    run = draft.progress.pop(OPEN_RUN)
     in_step = F.pmod(F.xxhash64(*ROW_KEY), F.lit(run["steps"])) == step
     tasks = runnable_tasks(draft.read("tasks").where(in_step))
     attempts = draft.read("run_attempts").where(in_step)
@@ -172,7 +174,7 @@ def _take_step(draft: Draft, step: int) -> None:
     run_time = datetime.fromisoformat(run["run_time"])
     draft.upsert("tasks", updated_tasks(tasks, results, run_time), ROW_KEY)
     if step + 1 < run["steps"]:
-        draft.progress["open_run"] = run | {"steps_done": step + 1}
+        draft.progress[OPEN_RUN] = run | {"steps_done": step + 1}
 
 
 def _report(results: DataFrame, quarantine: DataFrame) -> RunReport:

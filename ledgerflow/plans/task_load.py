@@ -9,15 +9,20 @@ from ledgerflow.sources.snapshots import Snapshot, Store
 from ledgerflow.sources.tables import SCHEMAS
 from ledgerflow.sources.workbooks import scan_sheet, scanned_files, task_rows
 
+# The entry in a snapshot's progress for a run that has settled only some of its tasks so far.
+OPEN_RUN = "open_run"
+
 
 def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
     """Load the active sheets of XLSX task lists, with all their rows and cells as written.
 
-    Files that cannot be read go to the table `unreadable_files` with the reason.
+    They replace the store's tasks, which ends any stopped run on those. Files that cannot be read
+    go to the table `unreadable_files` with the reason.
     """
     scan = checkpointed(scan_sheet(workbooks))
     unreadable = scanned_files(scan).where(F.isnotnull("problem")).drop("n_cols")
     with store.commit() as draft:
+        draft.progress.pop(OPEN_RUN, None)
         draft.write("tasks", task_rows(scan))
         draft.write("unreadable_files", unreadable)
     return draft

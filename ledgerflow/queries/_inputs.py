@@ -13,6 +13,9 @@ from ledgerflow.sources.tables import read_table, table_path
 # Queries use a fixed run time by default, so that the same tables always give the same result.
 RUN_TIME = datetime(2025, 1, 1)
 
+# The order that the queries about a single order look at by default.
+BULK_ORDER = "OD900000000000000417"
+
 # The cells of a task that a result can change.
 RESULT_CELLS = ["status", "refund_id", "return_status", "refund_amount", "processed_at", "log_text"]
 

@@ -116,6 +116,42 @@ outcomes AS (
     LEFT JOIN attempts USING (source_file, sheet_row))"""
 
 
+FULL_RESULTS = f"""
+full_results AS (
+    SELECT source_file, sheet_row, success, outcome AS return_status,
+           CASE WHEN outcome = 'Already Cancelled & Refunded' THEN coalesce(refund_id, '')
+                WHEN outcome IN ('Return Placed', 'Needs human review') THEN shown_id
+           END AS return_id,
+           CASE outcome WHEN 'Already Cancelled & Refunded' THEN {number("refund_amount")}
+                        WHEN 'Return Placed' THEN coalesce(nullif(shown_refund, 0), price)
+                        WHEN 'Needs human review' THEN shown_refund END AS refund_amount,
+           CASE outcome
+               WHEN 'Platform not supported'
+                   THEN 'Platform ''' || shop || ''' automation not implemented'
+               WHEN 'Login failed' THEN 'Could not login to ' || shop
+               WHEN 'Already Cancelled & Refunded' THEN 'Skipped: ' || outcomes.return_status
+               WHEN 'Not yet delivered' THEN 'Order not yet delivered'
+               WHEN 'Support Needed' THEN if(screened IS NULL,
+                   'The shop offered no return; the return window may have passed',
+                   coalesce(nullif(log_text, ''), 'Manual support needed'))
+               WHEN 'Order Not Found' THEN concat('Could not find order ', order_id, ' on ', shop)
+               WHEN 'Failed' THEN 'Error: ' || error_text
+               WHEN 'Return Placed' THEN 'Return successfully initiated for order ' || order_id
+               ELSE 'The return was submitted, but the page does not confirm it'
+           END AS log_message
+    FROM outcomes WHERE outcome IS NOT NULL)"""
+
+TASKS_WITH_RESULTS = """
+SELECT t.* REPLACE (
+    CASE WHEN success THEN 'Done' WHEN r.return_status = 'Needs human review' THEN 'Needs Review'
+         ELSE t.status END AS status,
+    if(success IS NULL, t.refund_id, coalesce(r.return_id, '')) AS refund_id,
+    coalesce(r.return_status, t.return_status) AS return_status,
+    coalesce(CAST(r.refund_amount AS VARCHAR), t.refund_amount) AS refund_amount,
+    if(success IS NULL, t.processed_at, '2025-01-01T00:00:00') AS processed_at,
+    coalesce(r.log_message, t.log_text) AS log_text)
+FROM return_tasks t LEFT JOIN full_results r USING (source_file, sheet_row)"""
+
 MERGED_DESK_RESULTS = """
 desk AS (
     SELECT source_file, sheet_row, true AS updated,

@@ -9,8 +9,8 @@ from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import read_ledger
 
 
-def _credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution.amount_counts(filter_ledger(read_ledger(spark, data_dir), CREDIT))
+def _credits(spark: SparkSession, data_dir: str) -> distribution.Distribution:
+    return distribution.Distribution(filter_ledger(read_ledger(spark, data_dir), CREDIT))
 
 
 _QUARTILES_AND_FENCES = """
@@ -32,7 +32,7 @@ summary AS (
 
 def describe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded count, mean, spread and exact quartiles."""
-    return distribution.describe_amounts(_credit_counts(spark, data_dir))
+    return distribution.describe_amounts(_credits(spark, data_dir))
 
 
 DESCRIBE_AMOUNTS_SQL = f"""
@@ -42,7 +42,7 @@ SELECT n, mean, std, min_amount, {_QUARTILES_AS_DOUBLES}, max_amount FROM summar
 
 def distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve statistics that the report prints."""
-    return distribution.distribution_stats(_credit_counts(spark, data_dir))
+    return distribution.distribution_stats(_credits(spark, data_dir))
 
 
 DISTRIBUTION_STATS_SQL = f"""
@@ -67,7 +67,7 @@ SELECT statistic, CAST(value AS DOUBLE) AS value FROM summary, shape, (VALUES
 
 def density_histogram(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:
     """A density histogram with 25 bins of equal width."""
-    return distribution.density_histogram(_credit_counts(spark, data_dir), bins)
+    return distribution.density_histogram(_credits(spark, data_dir), bins)
 
 
 DENSITY_HISTOGRAM_SQL = f"""
@@ -88,7 +88,7 @@ GROUP BY bin, origin, width, amounts"""
 
 def normal_fit(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """The fitted bell curve on a grid of 200 points, with its one-sigma band."""
-    return distribution.normal_fit(_credit_counts(spark, data_dir), points)
+    return distribution.normal_fit(_credits(spark, data_dir), points)
 
 
 NORMAL_FIT_SQL = f"""
@@ -102,17 +102,17 @@ FROM grid"""
 
 def normal_fit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the amounts are closer to the fitted bell curve or to a flat spread."""
-    return distribution.fit_distances(_credit_counts(spark, data_dir))
+    return distribution.fit_distances(_credits(spark, data_dir))
 
 
 def credit_mixture_fit(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """Three overlapping bell curves, which describe the amounts far better than one."""
-    return fit_mixture(_credit_counts(spark, data_dir), components)
+    return fit_mixture(_credits(spark, data_dir), components)
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of a box plot: extremes, quartiles and whisker ends."""
-    return outliers.box_summary(_credit_counts(spark, data_dir))
+    return outliers.box_summary(_credits(spark, data_dir))
 
 
 BOX_SUMMARY_SQL = f"""
@@ -126,8 +126,7 @@ FROM summary"""
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits that lie beyond the box plot's fences."""
-    credits = filter_ledger(read_ledger(spark, data_dir), CREDIT)
-    return outliers.box_outliers(credits).drop("txn_type")
+    return outliers.box_outliers(_credits(spark, data_dir)).drop("txn_type")
 
 
 BOX_OUTLIERS_SQL = f"""

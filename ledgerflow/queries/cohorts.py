@@ -117,7 +117,7 @@ COHORT_GRID_SQL = f"WITH {_COHORT_GRID} SELECT * FROM grid"
 
 def cohort_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A row per cohort with a cell per month. Also stores it wide, with a column per month."""
-    matrix = cohorts.cohort_matrix(_stored_cells(spark, data_dir))
+    matrix = checkpointed(cohorts.cohort_matrix(_stored_cells(spark, data_dir)))
     with open_store(spark, out_dir, "cohorts").commit() as draft:
         draft.write("cohort_matrix", cohorts.widen_matrix(matrix))
     return matrix

@@ -11,7 +11,7 @@ from ledgerflow.plans import ledger_load, ledger_report
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import open_store, read_ledger
 from ledgerflow.scratch import new_work_folder
-from ledgerflow.sources.tables import LEDGER_COLUMNS, SCHEMAS, read_table, table_path
+from ledgerflow.sources.tables import LEDGER_COLUMNS, read_table, table_path
 
 
 def normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def ledger_merge_exports(
     """Upsert the exports into a new version of the ledger; returns what each booking got."""
     store = open_store(spark, out_dir, "ledger")
     if "ledger" not in store.latest().tables:
-        store.adopt("ledger", table_path(data_dir, "ledger_txns"), SCHEMAS["ledger_txns"])
+        ledger_load.adopt_ledger(table_path(data_dir, "ledger_txns"), store)
     merged = ledger_load.merge_exports(read_table(spark, data_dir, "ledger_sheet_rows"), store)
     return merged.read("merge_actions").select(*LEDGER_COLUMNS, "action")
 

@@ -62,6 +62,19 @@ SELECT source_file, sheet_row, attempt_outcome = 'Return Placed' AS success,
 FROM outcomes WHERE attempt_outcome IS NOT NULL"""
 
 
+def effective_refund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each attempted task stands to get back: the refund on its page, or else its price."""
+    attempts = pages.latest_attempts(_observations(spark, data_dir))
+    return resolution.expected_refunds(read_runnable_tasks(spark, data_dir), attempts)
+
+
+EFFECTIVE_REFUND_SQL = f"""
+WITH {_sql.run_outcomes()}
+SELECT source_file, sheet_row, price AS amount, shown_refund,
+       coalesce(nullif(shown_refund, 0), price) AS effective_refund
+FROM outcomes WHERE attempt_outcome IS NOT NULL"""
+
+
 def success_phrase_audit(
     spark: SparkSession, data_dir: str, phrases: Sequence[str] = SUCCESS_PHRASES
 ) -> DataFrame:

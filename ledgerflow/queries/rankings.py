@@ -67,6 +67,14 @@ SELECT channel, txn_month, amount, count(*) AS tied_rows, higher_rows
 FROM ranked WHERE rnk = 7 GROUP BY ALL"""
 
 
+def user_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's totals in no order, for readers that need not pay for the leaderboard's sort."""
+    return net.user_net_amounts(read_ledger(spark, data_dir))
+
+
+USER_NET_AMOUNTS_SQL = f"WITH {_sql.USER_NETS} SELECT * FROM user_nets"
+
+
 def net_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit total, credit total and net amount of every user, highest net first."""
     return net.net_leaderboard(read_ledger(spark, data_dir))

@@ -10,6 +10,7 @@ from ledgerflow.operators.returns.rules import RESULT_TYPES
 from ledgerflow.plans import returns_run
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import (
+    BULK_ORDER,
     RESULT_CELLS,
     RUN_TIME,
     open_task_store,
@@ -27,29 +28,16 @@ def resolve_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.resolve_returns(tasks, evidence).select(*ROW_KEY, *RESULT_TYPES)
 
 
-RESOLVE_RETURNS_SQL = f"""
-WITH {_RESULTS}
-SELECT source_file, sheet_row, success, outcome AS return_status,
-       CASE WHEN outcome = 'Already Cancelled & Refunded' THEN coalesce(refund_id, '')
-            WHEN outcome IN ('Return Placed', 'Needs human review') THEN shown_id END AS return_id,
-       CASE outcome WHEN 'Already Cancelled & Refunded' THEN {_sql.number("refund_amount")}
-                    WHEN 'Return Placed' THEN coalesce(nullif(shown_refund, 0), price)
-                    WHEN 'Needs human review' THEN shown_refund END AS refund_amount,
-       CASE outcome
-           WHEN 'Platform not supported'
-               THEN 'Platform ''' || shop || ''' automation not implemented'
-           WHEN 'Login failed' THEN 'Could not login to ' || shop
-           WHEN 'Already Cancelled & Refunded' THEN 'Skipped: ' || results.return_status
-           WHEN 'Not yet delivered' THEN 'Order not yet delivered'
-           WHEN 'Support Needed' THEN if(screened IS NULL,
-               'The shop offered no return; the return window may have passed',
-               coalesce(nullif(log_text, ''), 'Manual support needed'))
-           WHEN 'Order Not Found' THEN concat('Could not find order ', order_id, ' on ', shop)
-           WHEN 'Failed' THEN 'Error: ' || error_text
-           WHEN 'Return Placed' THEN 'Return successfully initiated for order ' || order_id
-           ELSE 'The return was submitted, but the page does not confirm it'
-       END AS log_message
-FROM results"""
+RESOLVE_RETURNS_SQL = f"WITH {_sql.run_outcomes()}, {_sql.FULL_RESULTS} SELECT * FROM full_results"
+
+
+def apply_results(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The whole task table as a live run would leave it, cell by cell. Nothing is written."""
+    results = writeback.next_status(resolve_returns(spark, data_dir))
+    return writeback.apply_results(read_tasks(spark, data_dir), results, run_time)
+
+
+APPLY_RESULTS_SQL = f"WITH {_sql.run_outcomes()}, {_sql.FULL_RESULTS} {_sql.TASKS_WITH_RESULTS}"
 
 
 def returns_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +92,20 @@ SELECT source_file, sheet_row, kind = 2 AS success,
 FROM sorted"""
 
 
+def plan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preview as a list to hand to a person, with each item's platform, order and price."""
+    platforms = read_table(spark, data_dir, "platforms")
+    preview = resolution.plan_returns(read_runnable_tasks(spark, data_dir), platforms)
+    return preview.drop("return_id", "refund_amount")
+
+
+PLAN_RETURNS_SQL = f"""
+WITH {_sql.RUNNABLE_TASKS}
+SELECT source_file, sheet_row, shop AS platform, coalesce(order_id, '') AS order_id,
+       price AS amount, success, preview.return_status, log_message
+FROM tasks JOIN ({RETURNS_DRY_RUN_SQL}) AS preview USING (source_file, sheet_row)"""
+
+
 def returns_live_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -122,7 +124,7 @@ SELECT source_file, sheet_row, outcome AS return_status, status_after AS status
 def returns_single_order_run(
     spark: SparkSession,
     data_dir: str,
-    order_id: str | None = "OD900000000000000417",
+    order_id: str | None = BULK_ORDER,
     out_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -135,7 +137,7 @@ def returns_single_order_run(
 RETURNS_SINGLE_ORDER_RUN_SQL = f"""
 WITH {_RESULTS}
 SELECT source_file, sheet_row, success, outcome AS return_status
-FROM results WHERE order_id = 'OD900000000000000417'"""
+FROM results WHERE order_id = '{BULK_ORDER}'"""
 
 
 def returns_resume_after_stop(
@@ -224,3 +226,28 @@ RUN_DETAIL_SQL = f"""
 SELECT DISTINCT result_id, source_file, sheet_row, success, coalesce(order_id, '') AS order_id,
        {_sql.price("amount")} AS amount, d.return_status, nullif(log_message, '') AS message
 FROM desk_results d JOIN return_tasks USING (source_file, sheet_row)"""
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total, successful and failed counts of the outcomes that the support desk reported."""
+    reported = read_table(spark, data_dir, "desk_results")
+    return summaries.run_summary(reported.select("result_id", "success").distinct())
+
+
+RUN_SUMMARY_SQL = """
+SELECT count(DISTINCT result_id) AS total, count(DISTINCT result_id) FILTER (success) AS successful,
+       total - successful AS failed
+FROM desk_results"""
+
+
+def next_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that each reported outcome moves its task to; null if it leaves the state alone."""
+    moves = writeback.next_status(read_table(spark, data_dir, "desk_results"))
+    return moves.select("result_id", *ROW_KEY, "new_status").distinct()
+
+
+NEXT_STATUS_SQL = """
+SELECT DISTINCT result_id, source_file, sheet_row,
+       CASE WHEN success THEN 'Done' WHEN return_status ILIKE '%human review%' THEN 'Needs Review'
+       END AS new_status
+FROM desk_results"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators.returns.resolution import Evidence
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store, open_task_store
+from ledgerflow.sources.snapshots import Snapshot
 from ledgerflow.sources.tables import ROW_KEY
 from ledgerflow.streaming import ledger, returns
 from ledgerflow.streaming.arrivals import backfill
@@ -85,18 +86,36 @@ WITH {_sql.MERGED_DESK_RESULTS}
 SELECT * EXCLUDE (updated, status_before) FROM merged WHERE updated"""
 
 
-def stream_resolve_returns(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Commit outcomes as observations arrive, with each task's first completed attempt deciding."""
+def _resolve_as_observed(spark: SparkSession, data_dir: str, run_time: datetime) -> Snapshot:
     store = open_task_store(spark, data_dir, None)
     arriving = backfill(spark, data_dir, "observations")
     evidence = replace(Evidence.read(spark, data_dir), observations=arriving)
     drain(returns.resolve_incrementally(evidence, store, run_time))
-    return store.latest().read("results").select(*ROW_KEY, "success", "return_status")
+    return store.latest()
+
+
+_FIRST_ATTEMPT_RESULTS = f"""
+{_sql.run_outcomes("error_text IS NOT NULL, obs_id")}, {_sql.FULL_RESULTS}"""
+
+
+def stream_resolve_returns(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Commit outcomes as observations arrive, with each task's first completed attempt deciding."""
+    results = _resolve_as_observed(spark, data_dir, run_time).read("results")
+    return results.select(*ROW_KEY, "success", "return_status")
 
 
 STREAM_RESOLVE_RETURNS_SQL = f"""
-WITH {_sql.run_outcomes("error_text IS NOT NULL, obs_id")}
-SELECT source_file, sheet_row, success, outcome AS return_status
-FROM outcomes WHERE outcome IS NOT NULL"""
+WITH {_FIRST_ATTEMPT_RESULTS}
+SELECT source_file, sheet_row, success, return_status FROM full_results"""
+
+
+def resolve_incrementally(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The whole task table, cell by cell, once the stream of observations has been committed."""
+    return _resolve_as_observed(spark, data_dir, run_time).read("tasks")
+
+
+RESOLVE_INCREMENTALLY_SQL = f"WITH {_FIRST_ATTEMPT_RESULTS} {_sql.TASKS_WITH_RESULTS}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.models.review_risk import score_review_risk
 from ledgerflow.operators.returns import audits, pages, resolution, summaries, tasks
 from ledgerflow.queries import _sql
-from ledgerflow.queries._inputs import RUN_TIME, read_runnable_tasks, read_tasks
+from ledgerflow.queries._inputs import BULK_ORDER, RUN_TIME, read_runnable_tasks, read_tasks
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.tables import ROW_KEY, read_table
 
@@ -15,26 +15,64 @@ _WIDE_ROWS = f"""
 wide_rows AS (SELECT *, {_sql.fold("status")} AS state FROM return_tasks WHERE n_cols > 10)"""
 
 
-def pending_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending rows of the task table, with types and defaults for their cells."""
-    return tasks.coerce_tasks(read_runnable_tasks(spark, data_dir))
+def drop_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task table without the rows of sheets that are too narrow to name a platform."""
+    return tasks.drop_short_rows(read_tasks(spark, data_dir))
 
 
-PENDING_TASKS_SQL = f"""
-WITH {_sql.RUNNABLE_TASKS}
+DROP_SHORT_ROWS_SQL = "SELECT * FROM return_tasks WHERE n_cols > 10"
+
+
+def tasks_for_order(
+    spark: SparkSession, data_dir: str, order_id: str | None = BULK_ORDER
+) -> DataFrame:
+    """All line items of one order, whatever their state."""
+    return tasks.tasks_for_order(read_tasks(spark, data_dir), order_id)
+
+
+TASKS_FOR_ORDER_SQL = f"SELECT * FROM return_tasks WHERE order_id = '{BULK_ORDER}'"
+
+
+def lenient_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refund recorded on each task as money; null wherever the cell is no number."""
+    refunds = read_tasks(spark, data_dir).select(*ROW_KEY, "refund_amount")
+    return tasks.lenient_amount(refunds, "refund_amount")
+
+
+LENIENT_AMOUNT_SQL = f"""
+SELECT source_file, sheet_row, {_sql.number("refund_amount")} AS refund_amount FROM return_tasks"""
+
+
+def coerce_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks in every state with typed cells. A price or count that is no number is null."""
+    return tasks.coerce_tasks(drop_short_rows(spark, data_dir))
+
+
+COERCE_TASKS_SQL = f"""
 SELECT source_file, sheet_row, coalesce(address, '') AS address, coalesce(contact, '') AS contact,
-       coalesce(product_link, '') AS product_link, price AS amount,
-       coalesce(TRY_CAST(split_part({_sql.trim("num_products")}, '.', 1) AS BIGINT), 0)
-           AS num_products,
+       coalesce(product_link, '') AS product_link, {_sql.price("amount")} AS amount,
+       CASE WHEN {_sql.price("num_products")} IS NOT NULL THEN
+           coalesce(TRY_CAST(split_part({_sql.trim("num_products")}, '.', 1) AS BIGINT), 0)
+       END AS num_products,
        coalesce(order_date, '') AS order_date, coalesce(order_id, '') AS order_id,
        coalesce(delivery_date, '') AS delivery_date, coalesce(return_window, '') AS return_window,
-       {_sql.trim("status")} AS status, coalesce(platform, '') AS platform,
+       coalesce({_sql.trim("status")}, '') AS status, coalesce(platform, '') AS platform,
        if(n_cols >= 12, coalesce(refund_id, ''), NULL) AS refund_id,
        if(n_cols >= 13, coalesce(return_status, ''), NULL) AS return_status,
        if(n_cols >= 14, {_sql.number("refund_amount")}, NULL) AS refund_amount,
        if(n_cols >= 15, coalesce(processed_at, ''), NULL) AS processed_at,
        if(n_cols >= 16, coalesce(log_text, ''), NULL) AS log_text
-FROM tasks"""
+FROM return_tasks WHERE n_cols > 10"""
+
+
+def pending_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending rows of the task table, with types and defaults for their cells."""
+    return tasks.coerce_tasks(read_runnable_tasks(spark, data_dir))
+
+
+PENDING_TASKS_SQL = f"""
+SELECT * FROM ({COERCE_TASKS_SQL})
+WHERE lower(status) = 'pending' AND amount IS NOT NULL AND num_products IS NOT NULL"""
 
 
 def task_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

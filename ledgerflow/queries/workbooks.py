@@ -5,15 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.returns.resolution import Evidence
-from ledgerflow.plans.ledger_load import load_ledger
+from ledgerflow.plans.ledger_load import LEDGER_SHEET, load_ledger
 from ledgerflow.plans.ledger_report import analyse_workbooks
 from ledgerflow.plans.returns_run import preview_workbooks, run_returns
 from ledgerflow.plans.task_load import load_tasks
 from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store
 from ledgerflow.scratch import new_work_folder
+from ledgerflow.sources import workbooks as sheets
 from ledgerflow.sources.tables import ROW_KEY, read_table
 
 
+def scan_sheet(spark: SparkSession, data_dir: str, sheet_name: str = LEDGER_SHEET) -> DataFrame:
+    """The data rows of one sheet of every XLSX statement, as text cells before any check."""
+    workbooks = read_table(spark, data_dir, "ledger_workbooks")
+    return sheets.data_rows(sheets.scan_sheet(workbooks, sheet_name))
+
+
+def scan_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every XLSX task list as a task table, without storing them."""
+    return sheets.task_rows(sheets.scan_sheet(read_table(spark, data_dir, "task_workbooks")))
+
+
 def ledger_workbook_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -22,6 +34,14 @@ def ledger_workbook_load(
     return load_ledger(workbooks, open_store(spark, out_dir, "ledger")).read("ledger")
 
 
+def ledger_workbook_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The files and rows that loading the XLSX statements sets aside, each with its reason."""
+    workbooks = read_table(spark, data_dir, "ledger_workbooks")
+    return load_ledger(workbooks, open_store(spark, out_dir, "ledger")).read("quarantine")
+
+
 def ledger_workbook_analysis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

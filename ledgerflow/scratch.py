@@ -30,3 +30,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` now and store it reliably, for a result that several steps go on to read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """As `checkpointed`, but in parquet, so that selective filters skip most of the table."""
+    folder = new_work_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,6 +1,8 @@
 """Small text files on any file system that Spark can reach, through Hadoop's FileSystem API."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,8 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(given).toString()
+        self._path = self._fs.makeQualified(given)
+        self.uri: str = self._path.toString()
 
     def resolve(self, path: str) -> str:
         """The full address of `path`, which is taken as relative unless it is absolute."""
@@ -20,10 +23,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries in the folder."""
-        folder = self._hadoop_path(self.uri)
-        if not self._fs.exists(folder):
+        if not self._fs.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(folder)]
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
+    def relative_paths(self, uris: Iterable[str]) -> list[str]:
+        """The plain paths, from this folder on, of percent-encoded addresses below it."""
+        prefix = self._path.toUri().getPath().rstrip("/") + "/"
+        return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -44,4 +54,4 @@ class Folder:
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
     def _child(self, path: str):
-        return self._hadoop_path(self.uri, path)
+        return self._hadoop_path(self._path, path)

@@ -37,6 +37,8 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+# CSV has null as a blank and '' in quotes. Spark reads both as null unless null has a marker.
+_READ_OPTIONS = FORMAT_OPTIONS | {"csv": {**FORMAT_OPTIONS["csv"], "nullValue": "\0"}}
 
 # After this many upserts a table is written out whole, which bounds the work of reading it.
 MAX_CHANGE_SETS = 16
@@ -85,7 +87,7 @@ class Snapshot:
             [self.store.folder.resolve(path) for path in paths],
             format=files.file_format,
             schema=StructType.fromJson(files.schema),
-            **FORMAT_OPTIONS[files.file_format],
+            **_READ_OPTIONS[files.file_format],
         )
 
 
@@ -109,7 +111,7 @@ class Draft(Snapshot):
         """Add rows that are new to the table, without rewriting the others."""
         if name not in self.tables:
             return self.write(name, rows)
-        files = self.tables[name]
+        files = self._files_for(name, rows)
         path = self._save(name, rows, files.file_format)
         self.tables[name] = replace(files, parts=[*files.parts, path])
         return self._load(files, [path])
@@ -118,7 +120,7 @@ class Draft(Snapshot):
         """Insert or replace rows by `key`, which must be unique among them. Null equals null."""
         if name not in self.tables:
             return self.write(name, rows)
-        files = self.tables[name]
+        files = self._files_for(name, rows)
         if len(files.changes) >= MAX_CHANGE_SETS:
             whole = self._save(f"{name}.compacted", self.read(name), files.file_format)
             files = replace(files, parts=[whole], changes=[])
@@ -126,6 +128,14 @@ class Draft(Snapshot):
         self.tables[name] = replace(files, key=key, changes=[*files.changes, path])
         return self._load(files, [path])
 
+    def _files_for(self, name: str, rows: DataFrame) -> TableFiles:
+        """The files of a table that `rows` are to join; a missing column would read as null."""
+        files = self.tables[name]
+        stored = StructType.fromJson(files.schema)
+        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
+            raise ValueError(f"rows for '{name}' must have the columns {stored.simpleString()}")
+        return files
+
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"the file format must be one of {', '.join(FORMAT_OPTIONS)}")
@@ -142,6 +152,7 @@ class Store:
         self.folder = Folder(spark, root)
         self.root = self.folder.uri
         self._index = Folder(spark, self.folder.resolve("_snapshots"))
+        self._last_seen = max(self.versions(), default=0)
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
@@ -152,13 +163,15 @@ class Store:
         """One committed version. Version 0 is the empty store."""
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        saved = json.loads(self._index.read_text(f"{version:06d}.json"))
+        saved = json.loads(self._index.read_text(_index_entry(version)))
         tables = {name: TableFiles(**files) for name, files in saved["tables"].items()}
         return Snapshot(self, version, tables, saved["progress"])
 
     def latest(self) -> Snapshot:
         """The current version."""
-        return self.at(max(self.versions(), default=0))
+        while self._index.has(_index_entry(self._last_seen + 1)):
+            self._last_seen += 1
+        return self.at(self._last_seen)
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
@@ -168,7 +181,7 @@ class Store:
         yield draft
         tables = {name: asdict(files) for name, files in draft.tables.items()}
         text = json.dumps({"tables": tables, "progress": draft.progress})
-        self._index.publish_text(f"{draft.version:06d}.json", text)
+        self._index.publish_text(_index_entry(draft.version), text)
 
     def adopt(self, name: str, path: str, schema: str) -> Snapshot:
         """Commit an existing parquet table where it lies, instead of copying it into the store."""
@@ -176,3 +189,13 @@ class Store:
             location = Folder(self.spark, path).uri
             draft.tables[name] = TableFiles(StructType.fromDDL(schema).jsonValue(), [location])
         return draft
+
+    def compact(self, name: str) -> Snapshot:
+        """Rewrite a table that was built by appends and upserts as one folder of the same rows."""
+        with self.commit() as draft:
+            draft.write(name, draft.read(name), draft.tables[name].file_format)
+        return draft
+
+
+def _index_entry(version: int) -> str:
+    return f"{version:06d}.json"

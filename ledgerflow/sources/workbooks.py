@@ -13,29 +13,41 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.sources import xlsx
 from ledgerflow.sources.files import Folder
-from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS
+from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, small_table
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_XLSX_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": "*.{xlsx,XLSX}",
+    "recursiveFileLookup": True,
+}
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The XLSX files anywhere below a folder, as a table or as a stream of uploads.
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files anywhere below a folder.
 
     `source_file` is relative to the folder, so row keys stay the same if the folder moves.
     """
-    root = Folder(spark, folder).uri
-    files = (spark.readStream if streaming else spark.read).load(
-        root,
-        format="binaryFile",
-        schema=_BINARY_FILE_SCHEMA,
-        pathGlobFilter="*.{xlsx,XLSX}",
-        recursiveFileLookup=True,
-    )
-    relative_path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    return files.select(relative_path.alias("source_file"), F.col("content").alias("file_bytes"))
+    root = Folder(spark, folder)
+    files = spark.read.load(root.uri, **_XLSX_FILES)
+    workbooks = _as_workbooks(files, root.uri)
+    # Spark lists a file of zero bytes but gives it no row. A failed upload must still be reported.
+    listed = small_table(spark, zip(root.relative_paths(files.inputFiles())), "source_file string")
+    empty = listed.join(workbooks, "source_file", "left_anti")
+    return workbooks.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
+
+
+def follow_workbook_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_workbook_folder` as a stream of uploads, which does not see files of zero bytes."""
+    root, reader = Folder(spark, folder).uri, spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_workbooks(reader.load(root, **_XLSX_FILES), root)
 
 
 def scan_sheet(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -44,8 +56,21 @@ def scan_sheet(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame
     The scan has a record for each file and one for each row; `scanned_files` and `data_rows` take
     them apart. Checkpoint it if both are needed. A damaged file never fails the job.
     """
-    files = _spread(workbooks.select("source_file", "file_bytes"))
+    return decode_sheet(spread_files(workbooks), sheet_name)
+
+
+def spread_files(workbooks: DataFrame) -> DataFrame:
+    """Give every core some files. Spark splits input by size, and zipped sheets look small."""
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    if workbooks.isStreaming or workbooks.rdd.getNumPartitions() >= cores:
+        return workbooks
+    return workbooks.repartition(cores, "source_file")
+
+
+def decode_sheet(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
+    """`scan_sheet` for files that are already spread well."""
     decode = partial(xlsx.decode_files, sheet_name=sheet_name)
+    files = workbooks.select("source_file", "file_bytes")
     return files.mapInArrow(decode, from_arrow_schema(xlsx.RECORD_SCHEMA))
 
 
@@ -67,9 +92,6 @@ def task_rows(scan: DataFrame) -> DataFrame:
     return data_rows(scan).select(*ROW_KEY, "n_cols", *named)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Give every core some files. Spark splits input by size, and zipped sheets look small."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "source_file")
+def _as_workbooks(files: DataFrame, root: str) -> DataFrame:
+    relative_path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    return files.select(relative_path.alias("source_file"), F.col("content").alias("file_bytes"))

@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import islice
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -29,13 +30,14 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 ROWS_PER_BATCH = 10_000
+_BLOCK_BYTES = 16 * 1024
 
 # The ids of the standard's built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Quoted text, escaped or padding characters and [bracketed] settings in a format code.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 # What the zip and XML readers raise on a cut-off, encrypted or otherwise damaged file.
 _DAMAGE = (
     ArithmeticError,
@@ -104,18 +106,22 @@ class Sheet:
         self._part = parts[{_local(key): value for key, value in tab.items()}["id"]]
         self._is_1904 = _attribute(book, "{*}workbookPr", "date1904") in ("1", "true")
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else ()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._stream(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._shared_strings = [_rich_text(item) for item in shared]
 
     def rows(self) -> Iterator[tuple[int, list[str | None]]]:
         """The number and the cells of each row that holds a value, up to its last value."""
-        number = 0
-        for row in self._stream(self._part, "row"):
+        number, seen, columns = 0, set(), _ColumnNumbers()
+        for row in self._stream(self._part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
+            if number in seen:
+                raise ValueError(f"row {number} occurs twice")
+            seen.add(number)
             namespace = row.tag.removesuffix("row")
             values, column = {}, 0
             for cell in row.findall(namespace + "c"):
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+                address = cell.get("r")
+                column = columns[address.rstrip(digits)] if address else column + 1
                 if text := self._text(cell, namespace):
                     values[column] = text
             if values:
@@ -147,13 +153,21 @@ class Sheet:
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._zip.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        """The elements with one tag, each emptied after use so that a long part fits in memory."""
-        suffix = "}" + tag
-        for _, element in ElementTree.iterparse(self._zip.open(part)):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element, dropped once read so that a long part fits in memory."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._zip.open(part) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                parser.feed(block)
+                for parent in document.findall(parent_path):
+                    # The last child may go on in the next block.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        for parent in document.findall(parent_path):
+            yield from parent
 
 
 def _find_tab(book: Element, name: str | None) -> Element:
@@ -189,22 +203,25 @@ def _date_text(stored: str, is_1904: bool) -> str:
 
 def _rich_text(item: Element) -> str:
     """A string item with its formatted runs put together and its phonetic hints left out."""
-    pieces = []
+    text = ""
     for child in item:
-        holders = child if child.tag.endswith("}r") else [child]
-        pieces += [holder.text or "" for holder in holders if holder.tag.endswith("}t")]
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(pieces))
-
-
-def _column_number(address: str) -> int:
-    """The column of an address such as 'AB12', counted from 1."""
-    match = _CELL_ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"'{address}' is no cell address")
-    number = 0
-    for letter in match[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+        for holder in child if child.tag.endswith("}r") else (child,):
+            if holder.text and holder.tag.endswith("}t"):
+                text += holder.text
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return text
+
+
+class _ColumnNumbers(dict):
+    """The number, from 1, of column letters such as 'AB'. Each is worked out on first use."""
+
+    def __missing__(self, letters: str) -> int:
+        if not _COLUMN_LETTERS.fullmatch(letters):
+            raise ValueError(f"{letters!r} is no column")
+        places = enumerate(reversed(letters))
+        self[letters] = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in places)
+        return self[letters]
 
 
 def _attribute(parent: Element, path: str, name: str) -> str | None:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerflow.operators.joins import prefilter
 from ledgerflow.operators.ledger.bookings import DEBIT, filter_ledger, with_known
 from ledgerflow.operators.ledger.channels import channel_day_totals
 from ledgerflow.operators.ledger.cohorts import CELL_KEY, count_cells, user_active_months
 from ledgerflow.operators.ledger.highest import highest_amounts
 from ledgerflow.operators.ledger.net import user_net_amounts
+from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.streaming.sink import commit_each_batch
 
@@ -69,7 +71,10 @@ def maintain_cohort_cells(bookings: DataFrame, store: Store) -> DataStreamWriter
 def _users_with_new_months(draft: Draft, batch: DataFrame) -> DataFrame:
     """The users whom the batch gives a new month, with all their `months` and `months_before`."""
     arrived = user_active_months(batch)
-    stored = draft.read("user_months") if "user_months" in draft.tables else arrived.limit(0)
+    if "user_months" not in draft.tables:
+        return arrived.withColumn("months_before", F.lit(None).cast("array<date>"))
+    arrived = checkpointed(arrived)
+    stored = prefilter(draft.read("user_months"), arrived.select("user_id"))
     before = stored.select("user_id", F.col("months").alias("months_before"))
     known = F.coalesce("months_before", F.array())
     users = arrived.join(before, "user_id", "left")
@@ -77,5 +82,10 @@ def _users_with_new_months(draft: Draft, batch: DataFrame) -> DataFrame:
     return merged.where(F.size("months") > F.size(known))
 
 
-def _upsert_changes(totals: DataFrame, store: Store, table: str, key: list[str]) -> DataStreamWriter:
-    return commit_each_batch(totals, store, table, lambda draft, rows: draft.upsert(table, rows, key))
+def _upsert_changes(
+    totals: DataFrame, store: Store, table: str, key: list[str]
+) -> DataStreamWriter:
+    def upsert(draft: Draft, changed: DataFrame) -> None:
+        draft.upsert(table, changed, key)
+
+    return commit_each_batch(totals, store, table, upsert)

@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.operators.returns.pages import first_completed_attempts
-from ledgerflow.operators.returns.resolution import Evidence, classify_outcomes, screen_tasks
+from ledgerflow.operators.returns.resolution import (
+    Evidence,
+    classify_outcomes,
+    result_lines,
+    with_shop_facts,
+)
+from ledgerflow.operators.returns.rules import screening_rules, undecided
 from ledgerflow.operators.returns.tasks import drop_short_rows, runnable_tasks, task_rejects
 from ledgerflow.operators.returns.writeback import fold_results, next_status, updated_tasks
-from ledgerflow.plans.concurrency import run_together
 from ledgerflow.plans.task_load import file_register
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.sources.tables import ROW_KEY
-from ledgerflow.sources.workbooks import scan_sheet, task_rows
+from ledgerflow.sources.workbooks import decode_sheet, spread_files, task_rows
 from ledgerflow.streaming.sink import commit_each_batch
 
 
@@ -31,10 +37,10 @@ def take_in_workbooks(uploads: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        files = batch.dropDuplicates(["source_file"])
+        files = spread_files(batch).dropDuplicates(["source_file"])
         if "file_register" in draft.tables:
             files = files.join(draft.read("file_register"), "source_file", "left_anti")
-        scan = checkpointed(scan_sheet(files))
+        scan = checkpointed(decode_sheet(files))
         run_together(
             store.spark,
             lambda: draft.append("tasks", drop_short_rows(task_rows(scan))),
@@ -66,6 +72,7 @@ def resolve_incrementally(evidence: Evidence, store: Store, run_time: datetime)
     The first start settles the tasks that need no attempt and keeps the others, as they then
     stand, in `awaiting_attempt`. A task's first completed attempt decides. If that one arrives
     late, its result is written onto the kept row, so nothing of the superseded result remains.
+    The stream owns the kept rows: no other job should settle them while it is in use.
     """
     if "awaiting_attempt" not in store.latest().tables:
         with store.commit() as draft:
@@ -84,10 +91,10 @@ def resolve_incrementally(evidence: Evidence, store: Store, run_time: datetime)
 def _settle_without_attempts(draft: Draft, evidence: Evidence, run_time: datetime) -> None:
     tasks = draft.read("tasks")
     orders = checkpointed(evidence.orders())
-    screened = checkpointed(screen_tasks(runnable_tasks(tasks), evidence.platforms, orders))
-    undecided = F.isnull("return_status")
-    awaiting = tasks.join(screened.where(undecided), ROW_KEY, "left_semi")
-    results = next_status(screened.where(~undecided))
+    known = checkpointed(with_shop_facts(runnable_tasks(tasks), evidence.platforms, orders))
+    rules = screening_rules()
+    awaiting = undecided(known, rules).select(*tasks.columns)
+    results = next_status(result_lines(known, rules))
     run_together(
         draft.store.spark,
         lambda: draft.write("quarantine", task_rejects(tasks)),
