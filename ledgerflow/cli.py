@@ -15,6 +15,7 @@ from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
 from ledgerflow.sources.snapshots import FORMAT_OPTIONS, Store
 from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.workbook_export import export_task_lists, save_workbook_folder
 from ledgerflow.sources.workbooks import follow_workbook_folder, read_workbook_folder
 from ledgerflow.streaming import ledger as ledger_streams
 from ledgerflow.streaming import returns as return_streams
@@ -30,7 +31,7 @@ LEDGER_STREAMS = {
 RETURN_STREAMS = ("task-lists", "desk-results", "observations")
 
 ARGUMENTS = {
-    "folder": {"help": "the folder that holds the input files"},
+    "folder": {"help": "the folder of the files"},
     "job": {"choices": [*LEDGER_STREAMS, *RETURN_STREAMS]},
     "kind": {"choices": ["ledger", "tasks"]},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -119,6 +120,12 @@ def commit_results(spark: SparkSession, args: Namespace) -> DataFrame:
     return returns_run.commit_results(store, reported, args.run_time, args.dry_run).where("updated")
 
 
+def export_tasks(spark: SparkSession, args: Namespace) -> None:
+    """Write a store's tasks, outcomes included, as XLSX lists into an empty folder."""
+    tasks = Store(spark, args.store).latest().read("tasks")
+    save_workbook_folder(export_task_lists(tasks), args.folder)
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Bring a store up to date with the files that have appeared in a folder."""
     writer = _stream_writer(spark, args)
@@ -155,6 +162,7 @@ COMMANDS = {
     run_returns: "--store --data --dry-run --order-id --run-time --out --rows",
     run_in_steps: "--store --data --steps --stop-after --run-time --rows",
     commit_results: "--store --data --dry-run --run-time --rows",
+    export_tasks: "folder --store",
     follow: "job folder --store --evidence --every --files-per-batch --run-time",
     show: "table --store --version --out --rows",
     compact: "table --store",

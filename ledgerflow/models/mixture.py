@@ -18,7 +18,7 @@ from ledgerflow.functions.numeric import normal_log_density
 from ledgerflow.operators.ledger.distribution import Distribution
 from ledgerflow.sources.tables import small_table
 
-# Without a floor, a component would collapse onto a popular round amount.
+# Without a floor, a component would collapse onto a single popular amount.
 MIN_SIGMA = 1.0
 # Iteration ends once the mean log density gains less than this.
 TOLERANCE = 1e-6

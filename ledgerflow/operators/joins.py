@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a single key holds a large share of the rows.
+"""Joins that stay balanced under hot keys and broadcast nothing without measuring it.
 
 One shop has most of the tasks, and one account or order may have a third of a table. A plain
 shuffle join would hand all of those rows to one task. In every join here null matches null.
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from ledgerflow.scratch import checkpointed
 
@@ -71,6 +71,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Choose, by its measured size, how a stored table takes part in a join without hot keys.
+
+    Left alone, Spark goes by the size of the files, and keys compress so well that it would
+    broadcast tables that are many times larger in memory.
+    """
+    return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that a later join with `keys` would drop anyway, if that needs no shuffle.
 
@@ -93,7 +102,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if limit <= 0:
         return False
-    row_bytes = sum(map(_field_bytes, df.schema), F.lit(_ROW_BYTES).cast("bigint"))
+    fields = (_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
+    row_bytes = sum(fields, F.lit(_ROW_BYTES).cast("bigint"))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -102,12 +112,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _field_bytes(field: StructField) -> Column | int:
-    if not isinstance(field.dataType, AtomicType):
-        raise TypeError(f"cannot measure the nested column '{field.name}'; flatten it first")
-    if isinstance(field.dataType, StringType | BinaryType):
-        return _FIELD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
-    return _FIELD_BYTES
+def _bytes_of(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, _FIELD_BYTES)
+    if isinstance(data_type, StringType | BinaryType):
+        return _FIELD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, AtomicType):
+        return _FIELD_BYTES
+    raise TypeError(f"cannot measure a nested {data_type.typeName()}; flatten it first")
 
 
 def _hot_buckets(buckets: DataFrame, shares: int) -> DataFrame:

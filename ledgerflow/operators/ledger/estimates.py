@@ -9,14 +9,13 @@ from ledgerflow.functions.numeric import MONEY, exact
 from ledgerflow.operators.ledger.bookings import booking_month, money_movements, with_known
 from ledgerflow.operators.ledger.cohorts import dated_debits
 from ledgerflow.operators.ledger.net import user_net_amounts
+from ledgerflow.operators.sketches import estimate_quantiles, sketch_groups
 from ledgerflow.scratch import checkpointed
 
 REPORTED_PERCENTILES = (1, 25, 50, 75, 90, 99)
 
 # A KLL sketch of this size misplaces a quantile by less than 0.02% of the rows, 99 times in 100.
 KLL_SIZE = 16384
-# `percentile_approx` misplaces a quantile by at most one over this share of the rows.
-RANK_ACCURACY = 10000
 # A HyperLogLog sketch with 2^15 registers has a standard error of 0.6%.
 HLL_REGISTER_BITS = 15
 
@@ -30,11 +29,12 @@ def approx_amount_quantiles(
     however large.
     """
     cents = (F.col("amount") * 100).cast("bigint")
-    sketches = (
-        money_movements(txns)
-        .groupBy("txn_type")
-        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"))
-    )
+    sketches = sketch_groups(
+        money_movements(txns),
+        ["txn_type"],
+        F.kll_sketch_agg_bigint(cents, KLL_SIZE),
+        lambda parts: F.kll_merge_agg_bigint(parts, KLL_SIZE),
+    ).withColumnRenamed("rows", "n")
     shares = F.lit([percent / 100 for percent in percentiles])
     answers = F.map_from_arrays(
         F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", shares)
@@ -50,16 +50,13 @@ def approx_active_users(txns: DataFrame) -> DataFrame:
     The running figure merges the monthly sketches, so user ids are never shuffled.
     """
     users = F.hll_sketch_agg("user_id", HLL_REGISTER_BITS)
-    monthly = (
-        with_known(dated_debits(txns), "channel")
-        .groupBy("channel", booking_month().alias("active_month"))
-        .agg(F.count("*").alias("debits"), users.alias("sketch"))
-    )
+    debits = with_known(dated_debits(txns), "channel").withColumn("active_month", booking_month())
+    monthly = sketch_groups(debits, ["channel", "active_month"], users, F.hll_union_agg)
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("channel").orderBy("active_month"))
     return monthly.select(
         "channel",
         "active_month",
-        "debits",
+        F.col("rows").alias("debits"),
         F.hll_sketch_estimate("sketch").alias("month_users"),
         F.hll_sketch_estimate(so_far).alias("users_to_date"),
     )
@@ -70,8 +67,7 @@ def approx_top_percentile_users(txns: DataFrame, share_below: float = 0.9) -> Da
     nets = user_net_amounts(txns).select("user_id", "net_amount")
     users = checkpointed(with_known(nets, "net_amount"))
     net = F.col("net_amount")
-    # The estimate is fetched once because sketches can merge in a different order each time.
-    # It is a double, so the cutoff is the least net that reaches it.
-    estimate = users.agg(F.percentile_approx(net.cast("double"), share_below, RANK_ACCURACY))
-    top = users.where(net.cast("double") >= estimate.first()[0])
+    # The estimate is a double, so the cutoff is the least net that reaches it.
+    (estimate,) = estimate_quantiles(users, "net_amount", [share_below], KLL_SIZE) or [None]
+    top = users.where(net.cast("double") >= estimate)
     return top.withColumn("cutoff", top.agg(F.min(net)).scalar())

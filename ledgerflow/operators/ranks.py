@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import whole_quotient
 from ledgerflow.operators.joins import join_lookup, shuffle_partitions
+from ledgerflow.operators.sketches import estimate_quantiles
 from ledgerflow.scratch import checkpointed
 
 # Several slices per task even out the sizes of the tasks.
 SLICES_PER_TASK = 8
-_LARGEST_KLL_SIZE = 65535
 
 PositionFilter = Callable[[Column, Column, Column], Column]
 
@@ -97,12 +97,8 @@ def _with_slices(df: DataFrame, value: str) -> DataFrame:
     value is bound to be one of them.
     """
     slices = SLICES_PER_TASK * shuffle_partitions(df)
-    # One text literal, because `lit` of a list builds an expression for each element.
-    shares = F.split(F.lit(" ".join(str(i / slices) for i in range(1, slices))), " ")
-    sketch_size = min(8 * slices, _LARGEST_KLL_SIZE)
-    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), sketch_size)
-    quantiles = F.kll_sketch_get_quantile_double(sketch, shares.cast("array<double>"))
-    cuts = df.agg(F.when(F.count(value) > 0, quantiles)).first()[0] or [0.0]
+    shares = [index / slices for index in range(1, slices)]
+    cuts = estimate_quantiles(df, value, shares, sketch_size=8 * slices) or [0.0]
     edges = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
     bucketed = Bucketizer(splits=edges, inputCol=value, outputCol="_slice").transform(df)
     return bucketed.withColumn("_slice", F.coalesce(F.col("_slice").cast("int"), F.lit(-1)))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import folded, or_empty
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.rules import RESULT_TYPES
 from ledgerflow.operators.returns.tasks import DONE, NEEDS_REVIEW
-from ledgerflow.sources.tables import ROW_KEY
+from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS
 
 
 def next_status(results: DataFrame) -> DataFrame:
@@ -55,6 +56,11 @@ def updated_tasks(tasks: DataFrame, results: DataFrame, run_time: datetime) -> D
     return _write_cells(tasks, results, run_time, "inner")
 
 
+def tasks_with_result(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """The tasks that a stored table of results has a line for."""
+    return tasks.join(broadcast_if_small(results.select(*ROW_KEY)), ROW_KEY, "left_semi")
+
+
 def status_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
     """How many tasks move from each state to each other when the results are applied."""
     moves = results.select(*ROW_KEY, "new_status", F.lit(True).alias("has_result"))
@@ -71,6 +77,8 @@ def status_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
 def _write_cells(tasks: DataFrame, results: DataFrame, run_time: datetime, how: str) -> DataFrame:
     result = F.col("result")
     new_cells = {
+        # Writing the last column widens a sheet that had no result columns yet.
+        "n_cols": F.greatest("n_cols", F.lit(len(TASK_COLUMNS))),
         "status": F.coalesce(result.new_status, "status"),
         "refund_id": or_empty(result.return_id),
         "return_status": result.return_status,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.concurrency import run_together
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.resolution import (
     Evidence,
     plan_returns,
@@ -70,7 +71,7 @@ def run_returns(
 
         def settle() -> None:
             resolved = resolve_returns(runnable_tasks(selected), evidence)
-            results = draft.write("results", next_status(resolved))
+            results = broadcast_if_small(draft.write("results", next_status(resolved)))
             draft.write("tasks", apply_results(tasks, results, run_time))
 
         run_together(store.spark, settle, lambda: draft.write("quarantine", task_rejects(selected)))
@@ -143,7 +144,7 @@ def commit_results(
         merged = apply_results(store.latest().read("tasks"), results, run_time)
     else:
         with store.commit() as draft:
-            results = draft.write("reported_results", results)
+            results = broadcast_if_small(draft.write("reported_results", results))
             merged = draft.write("tasks", apply_results(draft.read("tasks"), results, run_time))
     flags = results.select(*ROW_KEY, F.lit(True).alias("updated"))
     return merged.join(flags, ROW_KEY, "left").fillna({"updated": False})
@@ -170,7 +171,7 @@ def _take_step(draft: Draft, step: int) -> None:
     settled = settle_tasks(tasks, draft.read("run_platforms"), draft.read("run_orders"), attempts)
 
     store_results = draft.append if step else draft.write
-    results = store_results("results", next_status(settled))
+    results = broadcast_if_small(store_results("results", next_status(settled)))
     run_time = datetime.fromisoformat(run["run_time"])
     draft.upsert("tasks", updated_tasks(tasks, results, run_time), ROW_KEY)
     if step + 1 < run["steps"]:

@@ -143,6 +143,7 @@ full_results AS (
 
 TASKS_WITH_RESULTS = """
 SELECT t.* REPLACE (
+    if(success IS NULL, n_cols, greatest(n_cols, 16)) AS n_cols,
     CASE WHEN success THEN 'Done' WHEN r.return_status = 'Needs human review' THEN 'Needs Review'
          ELSE t.status END AS status,
     if(success IS NULL, t.refund_id, coalesce(r.return_id, '')) AS refund_id,

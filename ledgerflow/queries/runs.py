@@ -112,7 +112,7 @@ def returns_live_run(
     """Settle every pending task and commit the outcomes; returns the settled rows as stored."""
     store = open_task_store(spark, data_dir, out_dir)
     run = returns_run.run_returns(store, Evidence.read(spark, data_dir), run_time)
-    settled = store.latest().read("tasks").join(run.results, ROW_KEY, "left_semi")
+    settled = writeback.tasks_with_result(store.latest().read("tasks"), run.results)
     return settled.select(*ROW_KEY, "return_status", "status")
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.returns.resolution import Evidence
+from ledgerflow.operators.returns.writeback import tasks_with_result
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store, open_task_store
 from ledgerflow.sources.snapshots import Snapshot
@@ -77,7 +78,7 @@ def stream_commit_results(
     reported = backfill(spark, data_dir, "desk_results")
     drain(returns.commit_reported_results(reported, store, run_time))
     latest = store.latest()
-    updated = latest.read("tasks").join(latest.read("reported_results"), ROW_KEY, "left_semi")
+    updated = tasks_with_result(latest.read("tasks"), latest.read("reported_results"))
     return updated.select(*ROW_KEY, *RESULT_CELLS)
 
 

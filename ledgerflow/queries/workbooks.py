@@ -4,15 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.resolution import Evidence
 from ledgerflow.plans.ledger_load import LEDGER_SHEET, load_ledger
 from ledgerflow.plans.ledger_report import analyse_workbooks
 from ledgerflow.plans.returns_run import preview_workbooks, run_returns
-from ledgerflow.plans.task_load import load_tasks
-from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store
-from ledgerflow.scratch import new_work_folder
+from ledgerflow.plans.task_load import file_register, load_tasks
+from ledgerflow.queries import _sql
+from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store, open_task_store
+from ledgerflow.scratch import checkpointed, new_work_folder
 from ledgerflow.sources import workbooks as sheets
-from ledgerflow.sources.tables import ROW_KEY, read_table
+from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, read_table
+from ledgerflow.sources.workbook_export import export_task_lists
 
 
 def scan_sheet(spark: SparkSession, data_dir: str, sheet_name: str = LEDGER_SHEET) -> DataFrame:
@@ -76,4 +79,31 @@ def task_workbook_live_run(
     load_tasks(read_table(spark, data_dir, "task_workbooks"), store)
     run = run_returns(store, Evidence.read(spark, data_dir), run_time)
     tasks = store.latest().read("tasks").select(*ROW_KEY, "order_id", "platform", *RESULT_CELLS)
-    return tasks.join(run.results.select(*ROW_KEY, "success"), ROW_KEY, "left")
+    return tasks.join(broadcast_if_small(run.results.select(*ROW_KEY, "success")), ROW_KEY, "left")
+
+
+def task_workbook_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Settle the task table and store it as XLSX lists again; returns a register of the files.
+
+    The files are the table `workbooks` of the store.
+    """
+    store = open_task_store(spark, data_dir, out_dir)
+    run_returns(store, Evidence.read(spark, data_dir), run_time)
+    with store.commit() as draft:
+        exported = draft.write("workbooks", export_task_lists(draft.read("tasks")))
+    return file_register(checkpointed(sheets.scan_sheet(exported))).drop("detail")
+
+
+TASK_WORKBOOK_EXPORT_SQL = f"""
+WITH {_sql.run_outcomes()}, {_sql.FULL_RESULTS},
+files AS (
+    SELECT source_file, max(n_cols) > 10 OR bool_or(concat({", ".join(TASK_COLUMNS[10:])}) <> '')
+               AS wide,
+           count(*) FILTER (concat({", ".join(TASK_COLUMNS)}) <> '') AS filled,
+           count(*) FILTER ({_sql.fold("status")} = 'pending') AS pending
+    FROM ({_sql.TASKS_WITH_RESULTS}) GROUP BY source_file)
+SELECT source_file, if(wide, 'loaded', 'narrow') AS file_state, if(wide, filled, 0) AS data_rows,
+       if(wide, pending, 0) AS pending_rows
+FROM files"""

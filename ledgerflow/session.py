@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream checkpoints something in every batch; let Spark clear what is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than running small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,7 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
+        self.encoded_uri: str = self._path.toUri().toASCIIString()
 
     def resolve(self, path: str) -> str:
         """The full address of `path`, which is taken as relative unless it is absolute."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.operators.joins import join_null_safe
+from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
 from ledgerflow.sources.files import Folder
 
 # Options under which the text formats give back exactly what was written.
@@ -79,8 +79,8 @@ class Snapshot:
         changes = reduce(DataFrame.unionByName, change_sets)
         recency = F.row_number().over(Window.partitionBy(*files.key).orderBy("_age"))
         newest = changes.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
-        untouched = join_null_safe(rows, changes.select(*files.key), files.key, "left_anti")
-        return untouched.unionByName(newest)
+        changed_keys = broadcast_if_small(changes.select(*files.key))
+        return join_null_safe(rows, changed_keys, files.key, "left_anti").unionByName(newest)
 
     def _load(self, files: TableFiles, paths: list[str]) -> DataFrame:
         return self.store.spark.read.load(

@@ -1,7 +1,7 @@
 """Decoding one sheet of an XLSX file (ECMA-376) into text cells, on an executor.
 
-Spark cannot unzip a file, which makes this the library's only Python step on rows. It does no
-more than turn cells into text; checking and typing them is left to Spark.
+Spark cannot unzip a file, so this step runs in Python. It does no more than turn cells into text;
+checking and typing them is left to Spark.
 """
 
 import io
@@ -36,7 +36,8 @@ _BLOCK_BYTES = 16 * 1024
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Quoted text, escaped or padding characters and [bracketed] settings in a format code.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+# A character written by its code. Surrogates are no characters and stay as written.
+_ESCAPED_CHARACTER = re.compile(r"_x(?i:(?!d[89a-f])([0-9a-f]{4}))_")
 _COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 # What the zip and XML readers raise on a cut-off, encrypted or otherwise damaged file.
 _DAMAGE = (

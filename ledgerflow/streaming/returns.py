@@ -7,10 +7,10 @@ returns a writer; see `sink.drain`.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.concurrency import run_together
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.pages import first_completed_attempts
 from ledgerflow.operators.returns.resolution import (
     Evidence,
@@ -39,7 +39,8 @@ def take_in_workbooks(uploads: DataFrame, store: Store) -> DataStreamWriter:
     def take_in(draft: Draft, batch: DataFrame) -> None:
         files = spread_files(batch).dropDuplicates(["source_file"])
         if "file_register" in draft.tables:
-            files = files.join(draft.read("file_register"), "source_file", "left_anti")
+            registered = broadcast_if_small(draft.read("file_register").select("source_file"))
+            files = files.join(registered, "source_file", "left_anti")
         scan = checkpointed(decode_sheet(files))
         run_together(
             store.spark,
@@ -60,7 +61,7 @@ def commit_reported_results(
     """
 
     def write_in(draft: Draft, batch: DataFrame) -> None:
-        changed = draft.upsert("reported_results", batch, ROW_KEY)
+        changed = broadcast_if_small(draft.upsert("reported_results", batch, ROW_KEY))
         draft.upsert("tasks", updated_tasks(draft.read("tasks"), changed, run_time), ROW_KEY)
 
     return commit_each_batch(fold_results(reported), store, "reported_results", write_in)
@@ -78,10 +79,10 @@ def resolve_incrementally(evidence: Evidence, store: Store, run_time: datetime)
         with store.commit() as draft:
             _settle_without_attempts(draft, evidence, run_time)
 
-    def settle(draft: Draft, attempts: DataFrame) -> None:
-        awaiting = draft.read("awaiting_attempt")
-        outcomes = next_status(classify_outcomes(awaiting, checkpointed(attempts)))
-        results = draft.upsert("results", outcomes, ROW_KEY)
+    def settle(draft: Draft, batch: DataFrame) -> None:
+        awaiting, attempts = draft.read("awaiting_attempt"), broadcast_if_small(checkpointed(batch))
+        outcomes = next_status(classify_outcomes(awaiting, attempts))
+        results = broadcast_if_small(draft.upsert("results", outcomes, ROW_KEY))
         draft.upsert("tasks", updated_tasks(awaiting, results, run_time), ROW_KEY)
 
     deciding = first_completed_attempts(evidence.observations, evidence.success_phrases)
@@ -94,11 +95,14 @@ def _settle_without_attempts(draft: Draft, evidence: Evidence, run_time: datetim
     known = checkpointed(with_shop_facts(runnable_tasks(tasks), evidence.platforms, orders))
     rules = screening_rules()
     awaiting = undecided(known, rules).select(*tasks.columns)
-    results = next_status(result_lines(known, rules))
+
+    def settle() -> None:
+        results = draft.write("results", next_status(result_lines(known, rules)))
+        draft.upsert("tasks", updated_tasks(tasks, broadcast_if_small(results), run_time), ROW_KEY)
+
     run_together(
         draft.store.spark,
-        lambda: draft.write("quarantine", task_rejects(tasks)),
+        settle,
         lambda: draft.write("awaiting_attempt", awaiting),
-        lambda: draft.write("results", results),
-        lambda: draft.upsert("tasks", updated_tasks(tasks, results, run_time), ROW_KEY),
+        lambda: draft.write("quarantine", task_rejects(tasks)),
     )

@@ -46,6 +46,9 @@ def test_from_task_lists_to_settled_returns(run, store, awkward_dir, tmp_path):
     run("commit-results", "--data", awkward_dir)
     run("show", "tasks", "--version", 1, "--out", tmp_path / "copy")
     assert pq.read_table(tmp_path / "copy").num_rows == store.latest().read("tasks").count()
+    run("export-tasks", tmp_path / "answers")
+    loaded_files = {row.source_file for row in store.latest().read("tasks").collect()}
+    assert {file.name for file in (tmp_path / "answers").glob("*.xlsx")} == loaded_files
 
 
 def test_following_a_folder_of_observations(run, store, awkward_dir, tmp_path):

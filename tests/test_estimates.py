@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from ledgerflow.operators import sketches
 from ledgerflow.operators.ledger import estimates
 from ledgerflow.queries import amounts, cohorts, rankings
 from tests.builders import booking, money, table
@@ -56,6 +57,15 @@ def test_top_users(spark, data_dir):
     assert {row[:2] for row in top} == {(user, net) for user, net in nets.items() if net >= cutoff}
 
 
+def test_sketches_of_many_partitions_keep_their_accuracy(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "FAN_IN", 5)
+    rows = 3_000_000
+    shares = [percent / 100 for percent in range(1, 100)]
+    values = spark.range(0, rows, 1, 40)
+    answers = sketches.estimate_quantiles(values, "id", shares, estimates.KLL_SIZE)
+    assert [answer / rows for answer in answers] == pytest.approx(shares, abs=0.0005)
+
+
 def test_answers_are_real_amounts_even_beyond_the_precision_of_a_double(spark):
     huge = money("9999999999999999.99")
     ledger = table(spark, "ledger_txns", [booking("t", None, 1, huge)])
