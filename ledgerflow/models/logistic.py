@@ -11,7 +11,7 @@ from ledgerflow.scratch import checkpointed
 HOLD_OUT_EVERY = 5
 MAX_ITERATIONS = 50
 # Training stops when an iteration improves the loss by less than this share.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def labelled_split(row_id: str) -> Column:

@@ -109,10 +109,13 @@ class _Report:
         credits = distribution.Distribution(filter_ledger(self.txns, CREDIT))
         self._store("distribution_stats", distribution.distribution_stats(credits))
         if self.charts:
-            self._store("density_histogram", distribution.density_histogram(credits))
-            self._store("normal_fit", distribution.normal_fit(credits))
-            self._store("box_summary", outliers.box_summary(credits))
-            self._store("box_outliers", outliers.box_outliers(credits))
+            run_together(
+                self.txns.sparkSession,
+                lambda: self._store("density_histogram", distribution.density_histogram(credits)),
+                lambda: self._store("normal_fit", distribution.normal_fit(credits)),
+                lambda: self._store("box_summary", outliers.box_summary(credits)),
+                lambda: self._store("box_outliers", outliers.box_outliers(credits)),
+            )
 
     def cohorts(self) -> None:
         cells = checkpointed(cohorts.cohort_active_users(self.txns))

@@ -1,4 +1,7 @@
-"""Queries that backfill a streaming job from a stored table and return the table it maintains."""
+"""Queries that backfill a streaming job from a stored table and return the table it maintains.
+
+Called again with the same `out_dir`, a query that was stopped goes on after its last batch.
+"""
 
 from dataclasses import replace
 from datetime import datetime
@@ -16,10 +19,12 @@ from ledgerflow.streaming.arrivals import backfill
 from ledgerflow.streaming.sink import drain
 
 
-def stream_channel_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_day_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Daily counts and turnover per channel, kept current as bookings arrive."""
-    store = open_store(spark, None, "daily-totals")
-    drain(ledger.maintain_channel_day_totals(backfill(spark, data_dir, "ledger_txns"), store))
+    store = open_store(spark, out_dir, "daily-totals")
+    drain(ledger.maintain_channel_day_totals(backfill(store, data_dir, "ledger_txns"), store))
     return store.latest().read("channel_day_totals")
 
 
@@ -29,30 +34,36 @@ SELECT CAST(txn_time AS DATE) AS txn_date, channel, {_sql.COUNTS_BY_TYPE},
 FROM ledger_txns GROUP BY ALL"""
 
 
-def stream_user_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_net_amounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every user's debit, credit and net totals, kept current as bookings arrive."""
-    store = open_store(spark, None, "net-amounts")
-    drain(ledger.maintain_user_net_amounts(backfill(spark, data_dir, "ledger_txns"), store))
+    store = open_store(spark, out_dir, "net-amounts")
+    drain(ledger.maintain_user_net_amounts(backfill(store, data_dir, "ledger_txns"), store))
     return store.latest().read("user_net_amounts")
 
 
 STREAM_USER_NET_AMOUNTS_SQL = f"WITH {_sql.USER_NETS} SELECT * FROM user_nets"
 
 
-def stream_cohort_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_active_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The cohort cells, kept current as bookings arrive, however late."""
-    store = open_store(spark, None, "cohorts")
-    drain(ledger.maintain_cohort_cells(backfill(spark, data_dir, "ledger_txns"), store))
+    store = open_store(spark, out_dir, "cohorts")
+    drain(ledger.maintain_cohort_cells(backfill(store, data_dir, "ledger_txns"), store))
     return store.latest().read("cohort_cells")
 
 
 STREAM_COHORT_ACTIVE_USERS_SQL = f"WITH {_sql.COHORT_CELLS} SELECT * FROM cells"
 
 
-def stream_highest_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_highest_debits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each channel's seven highest distinct debit amounts, tracked as bookings arrive."""
-    store = open_store(spark, None, "highest-debits")
-    drain(ledger.maintain_highest_debits(backfill(spark, data_dir, "ledger_txns"), store))
+    store = open_store(spark, out_dir, "highest-debits")
+    drain(ledger.maintain_highest_debits(backfill(store, data_dir, "ledger_txns"), store))
     return store.latest().read("highest_debits")
 
 
@@ -63,19 +74,21 @@ FROM ledger_txns WHERE txn_type = 'DEBIT' AND channel IS NOT NULL AND amount IS
 GROUP BY channel, amount QUALIFY rnk <= 7"""
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take in XLSX task lists as they are uploaded, and return the register of the files."""
-    store = open_store(spark, None, "tasks")
-    drain(returns.take_in_workbooks(backfill(spark, data_dir, "task_workbooks"), store))
+    store = open_store(spark, out_dir, "tasks")
+    drain(returns.take_in_workbooks(backfill(store, data_dir, "task_workbooks"), store))
     return store.latest().read("file_register").drop("detail")
 
 
 def stream_commit_results(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Upsert desk results into the task table as they arrive; returns the rows that got one."""
-    store = open_task_store(spark, data_dir, None)
-    reported = backfill(spark, data_dir, "desk_results")
+    store = open_task_store(spark, data_dir, out_dir)
+    reported = backfill(store, data_dir, "desk_results")
     drain(returns.commit_reported_results(reported, store, run_time))
     latest = store.latest()
     updated = tasks_with_result(latest.read("tasks"), latest.read("reported_results"))
@@ -87,9 +100,11 @@ WITH {_sql.MERGED_DESK_RESULTS}
 SELECT * EXCLUDE (updated, status_before) FROM merged WHERE updated"""
 
 
-def _resolve_as_observed(spark: SparkSession, data_dir: str, run_time: datetime) -> Snapshot:
-    store = open_task_store(spark, data_dir, None)
-    arriving = backfill(spark, data_dir, "observations")
+def _resolve_as_observed(
+    spark: SparkSession, data_dir: str, out_dir: str | None, run_time: datetime
+) -> Snapshot:
+    store = open_task_store(spark, data_dir, out_dir)
+    arriving = backfill(store, data_dir, "observations")
     evidence = replace(Evidence.read(spark, data_dir), observations=arriving)
     drain(returns.resolve_incrementally(evidence, store, run_time))
     return store.latest()
@@ -100,10 +115,10 @@ _FIRST_ATTEMPT_RESULTS = f"""
 
 
 def stream_resolve_returns(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Commit outcomes as observations arrive, with each task's first completed attempt deciding."""
-    results = _resolve_as_observed(spark, data_dir, run_time).read("results")
+    results = _resolve_as_observed(spark, data_dir, out_dir, run_time).read("results")
     return results.select(*ROW_KEY, "success", "return_status")
 
 
@@ -113,10 +128,10 @@ SELECT source_file, sheet_row, success, return_status FROM full_results"""
 
 
 def resolve_incrementally(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The whole task table, cell by cell, once the stream of observations has been committed."""
-    return _resolve_as_observed(spark, data_dir, run_time).read("tasks")
+    return _resolve_as_observed(spark, data_dir, out_dir, run_time).read("tasks")
 
 
 RESOLVE_INCREMENTALLY_SQL = f"WITH {_FIRST_ATTEMPT_RESULTS} {_sql.TASKS_WITH_RESULTS}"

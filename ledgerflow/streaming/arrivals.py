@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.scratch import new_work_folder
+from ledgerflow.sources.snapshots import Store
 from ledgerflow.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -18,16 +18,21 @@ def follow_folder(
     return reader.parquet(str(folder))
 
 
-def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+def backfill(store: Store, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """All stored rows of a table, unchanged, as a stream of about `batches` batches.
 
     This is how a streaming job catches up on history. A table of many files is read where it
-    lies. Spark cannot split a file between batches, so a table of few files is first rewritten
-    as more of them in the shared folder.
+    lies. Spark cannot split a file between batches, so a table of few files is first rewritten as
+    more of them. The job's store keeps that copy, so that a restart sees the same files.
     """
+    spark, copy_entry = store.spark, f"backfill:{table}"
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = new_work_folder(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    if copy_entry not in store.latest().progress and len(rows.inputFiles()) < max(batches, 2):
+        with store.commit() as draft:
+            draft.progress[copy_entry] = f"backfill/{table}-{draft.token}"
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.parquet(store.folder.resolve(draft.progress[copy_entry]))
+    if copy := store.latest().progress.get(copy_entry):
+        folder = store.folder.resolve(copy)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return follow_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

@@ -19,7 +19,7 @@ from ledgerflow.streaming.arrivals import backfill, follow_folder
 from ledgerflow.streaming.sink import drain
 from tests import builders
 from tests.builders import RUN_TIME, booking
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import QUERIES, STATEMENTS, assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -132,14 +132,29 @@ def test_a_late_debit_moves_its_user_and_empties_the_old_cohort(spark, store, in
 
 
 @pytest.mark.parametrize("files", [1, 9])
-def test_backfill_delivers_every_row_in_several_batches(spark, tmp_path, files):
+def test_backfill_delivers_every_row_in_several_batches(store, tmp_path, files):
     folder = tmp_path / "ledger_txns.parquet"
     folder.mkdir()
     for number in range(files):
         rows = [booking("t", None, number, 1)] * (90 // files)
         pq.write_table(builders.arrow_table("ledger_txns", rows), folder / f"{number}.parquet")
     sizes = []
-    writer = backfill(spark, str(tmp_path), "ledger_txns").writeStream
+    writer = backfill(store, str(tmp_path), "ledger_txns").writeStream
     writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
     drain(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert sizes == [30, 30, 30]
+
+
+@pytest.mark.parametrize("name", ["stream_user_net_amounts", "stream_resolve_returns"])
+def test_a_stopped_backfill_goes_on_in_the_same_store(spark, store, awkward_dir, monkeypatch, name):
+    publish = Folder.publish_text
+
+    def stop_after_the_first_batch(*arguments):
+        if any(entry.startswith("last_batch") for entry in store.latest().progress):
+            raise OSError("machine lost")
+        publish(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "publish_text", stop_after_the_first_batch)
+        QUERIES[name](spark, awkward_dir, store.root)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir, store.root), awkward_dir, STATEMENTS[name])
