@@ -46,6 +46,7 @@ ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take into one batch"},
     "--format": {"choices": list(FORMAT_OPTIONS), "default": "parquet"},
+    "--keep": {"type": int, "default": 2, "help": "how many snapshots must stay readable"},
     "--order-id": {"help": "take only the line items of this order"},
     "--out": {"help": "also write the whole result to this new parquet folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the stamp on results; default now"},
@@ -146,6 +147,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).compact(args.table)
 
 
+def unneeded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store that its latest snapshots do not read. Nothing is deleted."""
+    for folder in Store(spark, args.store).unneeded_folders(args.keep):
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a folder of input tables."""
     return all_queries()[args.name](spark, args.data)
@@ -166,6 +173,7 @@ COMMANDS = {
     follow: "job folder --store --evidence --every --files-per-batch --run-time",
     show: "table --store --version --out --rows",
     compact: "table --store",
+    unneeded: "--store --keep",
     query: "name --data --out --rows",
 }
 

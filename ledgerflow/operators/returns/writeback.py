@@ -1,5 +1,6 @@
 """Writing results into the cells of a task table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import folded, or_empty
 from ledgerflow.operators.joins import broadcast_if_small
-from ledgerflow.operators.returns.rules import RESULT_TYPES
+from ledgerflow.operators.returns.rules import RESULT_TYPES, Rule, decide
 from ledgerflow.operators.returns.tasks import DONE, NEEDS_REVIEW
 from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS
 
@@ -48,12 +49,19 @@ def apply_results(tasks: DataFrame, results: DataFrame, run_time: datetime) -> D
     `results` has at most one row per task, with its `new_status`. Every row is stamped with the
     same `run_time` rather than the clock, so a retried task writes the same cells.
     """
-    return _write_cells(tasks, results, run_time, "left")
+    return _write_cells(tasks.join(_packed(results, *ROW_KEY), ROW_KEY, "left"), run_time)
 
 
 def updated_tasks(tasks: DataFrame, results: DataFrame, run_time: datetime) -> DataFrame:
     """As `apply_results`, but only the rows that have a result."""
-    return _write_cells(tasks, results, run_time, "inner")
+    return _write_cells(tasks.join(_packed(results, *ROW_KEY), ROW_KEY), run_time)
+
+
+def settled_in_place(tasks: DataFrame, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
+    """`updated_tasks` without a join, for whole task rows that carry what the rules need."""
+    before = tasks.withColumn("task", F.struct(*ROW_KEY, "n_cols", *TASK_COLUMNS))
+    results = next_status(decide(before, rules).where("decided"))
+    return _write_cells(_packed(results, "task.*"), run_time)
 
 
 def tasks_with_result(tasks: DataFrame, results: DataFrame) -> DataFrame:
@@ -74,7 +82,12 @@ def status_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _write_cells(tasks: DataFrame, results: DataFrame, run_time: datetime, how: str) -> DataFrame:
+def _packed(results: DataFrame, *kept: str) -> DataFrame:
+    return results.select(*kept, F.struct(*RESULT_TYPES, "new_status").alias("result"))
+
+
+def _write_cells(tasks: DataFrame, run_time: datetime) -> DataFrame:
+    """Move each task's `result`, if it has one, into its cells."""
     result = F.col("result")
     new_cells = {
         # Writing the last column widens a sheet that had no result columns yet.
@@ -86,9 +99,8 @@ def _write_cells(tasks: DataFrame, results: DataFrame, run_time: datetime, how:
         "processed_at": F.lit(run_time.isoformat()),
         "log_text": result.log_message,
     }
-    packed = results.select(*ROW_KEY, F.struct(*RESULT_TYPES, "new_status").alias("result"))
     cells = {
         name: F.when(result.isNotNull(), cell).otherwise(F.col(name))
         for name, cell in new_cells.items()
     }
-    return tasks.join(packed, ROW_KEY, how).withColumns(cells).select(*tasks.columns)
+    return tasks.withColumns(cells).drop("result")

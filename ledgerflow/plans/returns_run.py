@@ -28,7 +28,7 @@ from ledgerflow.operators.returns.writeback import (
     updated_tasks,
 )
 from ledgerflow.plans.task_load import OPEN_RUN, file_states
-from ledgerflow.scratch import checkpointed
+from ledgerflow.scratch import checkpointed, written
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.sources.tables import ROW_KEY
 from ledgerflow.sources.workbooks import scan_sheet, task_rows
@@ -122,10 +122,14 @@ def run_returns_in_steps(
         with store.commit() as draft:
             _open_run(draft, evidence, run_time, steps)
 
-    run = store.latest().progress[OPEN_RUN]
-    for step in range(run["steps_done"], run["steps"])[:stop_after]:
+    start = store.latest()
+    run = start.progress[OPEN_RUN]
+    steps_due = range(run["steps_done"], run["steps"])[:stop_after]
+    pending = _by_step(runnable_tasks(start.read("tasks")), run["steps"])
+    due = written(pending.where(F.col("step").isin(list(steps_due))), "due-tasks")
+    for step in steps_due:
         with store.commit() as draft:
-            _take_step(draft, step)
+            _take_step(draft, step, due)
         log.info("Committed step %d of %d as version %d", step + 1, run["steps"], draft.version)
     latest = store.latest()
     return _report(latest.read("results"), latest.read("quarantine"))
@@ -156,18 +160,23 @@ def _open_run(draft: Draft, evidence: Evidence, run_time: datetime, steps: int)
         draft.store.spark,
         lambda: draft.write("run_platforms", evidence.platforms),
         lambda: draft.write("run_orders", evidence.orders()),
-        lambda: draft.write("run_attempts", evidence.attempts()),
+        lambda: draft.write("run_attempts", _by_step(evidence.attempts(), steps)),
         lambda: draft.write("quarantine", task_rejects(draft.read("tasks"))),
     )
     draft.progress[OPEN_RUN] = {"run_time": run_time.isoformat(), "steps": steps, "steps_done": 0}
 
 
-def _take_step(draft: Draft, step: int) -> None:
-    """Settle one share of the tasks. Shares go by task key, so no row is ever taken twice."""
+def _by_step(rows: DataFrame, steps: int) -> DataFrame:
+    """Give each task key its `step`, and cluster the rows so that a step reads only its own."""
+    step = F.pmod(F.xxhash64(*ROW_KEY), F.lit(steps))
+    return rows.withColumn("step", step).sortWithinPartitions("step")
+
+
+def _take_step(draft: Draft, step: int, due: DataFrame) -> None:
+    """Settle one share of the tasks. A task belongs to one step, so none is ever taken twice."""
     run = draft.progress.pop(OPEN_RUN)
-    in_step = F.pmod(F.xxhash64(*ROW_KEY), F.lit(run["steps"])) == step
-    tasks = runnable_tasks(draft.read("tasks").where(in_step))
-    attempts = draft.read("run_attempts").where(in_step)
+    tasks = due.where(F.col("step") == step).drop("step")
+    attempts = draft.read("run_attempts").where(F.col("step") == step).drop("step")
     settled = settle_tasks(tasks, draft.read("run_platforms"), draft.read("run_orders"), attempts)
 
     store_results = draft.append if step else draft.write

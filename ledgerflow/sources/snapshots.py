@@ -9,6 +9,7 @@ nothing is overwritten or deleted, and older versions stay readable. Use one wri
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,6 +44,8 @@ _READ_OPTIONS = FORMAT_OPTIONS | {"csv": {**FORMAT_OPTIONS["csv"], "nullValue":
 # After this many upserts a table is written out whole, which bounds the work of reading it.
 MAX_CHANGE_SETS = 16
 
+_DRAFT_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -196,6 +199,20 @@ class Store:
             draft.write(name, draft.read(name), draft.tables[name].file_format)
         return draft
 
+    def unneeded_folders(self, keep: int) -> list[str]:
+        """The data folders that the last `keep` snapshots do not read, for a retention job.
+
+        A folder that a running job may still be writing is never listed.
+        """
+        if keep < 1:
+            raise ValueError("the current snapshot must be kept")
+        kept = self.versions()[-keep:]
+        tables = [files for version in kept for files in self.at(version).tables.values()]
+        needed = {path.split("/")[0] for files in tables for path in files.parts + files.changes}
+        drafts = filter(None, map(_DRAFT_FOLDER.fullmatch, self.folder.names()))
+        finished = {draft[0] for draft in drafts if int(draft[1]) <= max(kept, default=0)}
+        return [self.folder.resolve(name) for name in sorted(finished - needed)]
+
 
 def _index_entry(version: int) -> str:
     return f"{version:06d}.json"

@@ -12,15 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerflow.concurrency import run_together
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.pages import first_completed_attempts
-from ledgerflow.operators.returns.resolution import (
-    Evidence,
-    classify_outcomes,
-    result_lines,
-    with_shop_facts,
-)
-from ledgerflow.operators.returns.rules import screening_rules, undecided
+from ledgerflow.operators.returns.resolution import Evidence, result_lines, with_shop_facts
+from ledgerflow.operators.returns.rules import attempt_rules, screening_rules, undecided
 from ledgerflow.operators.returns.tasks import drop_short_rows, runnable_tasks, task_rejects
-from ledgerflow.operators.returns.writeback import fold_results, next_status, updated_tasks
+from ledgerflow.operators.returns.writeback import (
+    fold_results,
+    next_status,
+    settled_in_place,
+    updated_tasks,
+)
 from ledgerflow.plans.task_load import file_register
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Store
@@ -81,9 +81,12 @@ def resolve_incrementally(evidence: Evidence, store: Store, run_time: datetime)
 
     def settle(draft: Draft, batch: DataFrame) -> None:
         awaiting, attempts = draft.read("awaiting_attempt"), broadcast_if_small(checkpointed(batch))
-        outcomes = next_status(classify_outcomes(awaiting, attempts))
-        results = broadcast_if_small(draft.upsert("results", outcomes, ROW_KEY))
-        draft.upsert("tasks", updated_tasks(awaiting, results, run_time), ROW_KEY)
+        tried, rules = checkpointed(awaiting.join(attempts, ROW_KEY)), attempt_rules()
+        run_together(
+            store.spark,
+            lambda: draft.upsert("results", next_status(result_lines(tried, rules)), ROW_KEY),
+            lambda: draft.upsert("tasks", settled_in_place(tried, rules, run_time), ROW_KEY),
+        )
 
     deciding = first_completed_attempts(evidence.observations, evidence.success_phrases)
     return commit_each_batch(deciding, store, "return_attempts", settle)
@@ -94,15 +97,10 @@ def _settle_without_attempts(draft: Draft, evidence: Evidence, run_time: datetim
     orders = checkpointed(evidence.orders())
     known = checkpointed(with_shop_facts(runnable_tasks(tasks), evidence.platforms, orders))
     rules = screening_rules()
-    awaiting = undecided(known, rules).select(*tasks.columns)
-
-    def settle() -> None:
-        results = draft.write("results", next_status(result_lines(known, rules)))
-        draft.upsert("tasks", updated_tasks(tasks, broadcast_if_small(results), run_time), ROW_KEY)
-
     run_together(
         draft.store.spark,
-        settle,
-        lambda: draft.write("awaiting_attempt", awaiting),
+        lambda: draft.upsert("tasks", settled_in_place(known, rules, run_time), ROW_KEY),
+        lambda: draft.write("results", next_status(result_lines(known, rules))),
+        lambda: draft.write("awaiting_attempt", undecided(known, rules).select(*tasks.columns)),
         lambda: draft.write("quarantine", task_rejects(tasks)),
     )

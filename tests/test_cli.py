@@ -61,6 +61,8 @@ def test_following_a_folder_of_observations(run, store, awkward_dir, tmp_path):
     run("follow", "observations", inbox, "--evidence", awkward_dir)
     run("compact", "results")
     assert "Return Placed" in run("show", "results", "--rows", 500)
+    run("compact", "tasks")
+    assert "v000003-" in run("unneeded", "--keep", 1)
 
 
 def test_running_a_query_by_name(spark, awkward_dir, capsys):

@@ -71,4 +71,5 @@ def test_top_amounts_are_cut_before_their_shuffle(plan_of):
 def test_rankings_use_no_nested_loops_and_only_sliced_windows(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
-    assert all("_slice" in spec for spec in re.findall(r"windowspecdefinition\((.*?)frame", plan))
+    windows = re.findall(r"windowspecdefinition\((.*?)frame", plan)
+    assert all(re.search(r"_slice#\d+,", window) for window in windows)

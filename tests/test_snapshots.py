@@ -69,6 +69,17 @@ def test_upserts_and_appends_read_the_same_before_and_after_compaction(spark, st
     assert (len(compacted.tables["rows"].parts), compacted.tables["rows"].changes) == (1, [])
 
 
+def test_only_superseded_folders_are_unneeded(spark, store):
+    for name in ("carried over", "replaced", "replaced"):
+        with store.commit() as draft:
+            draft.write(name, pairs(spark, (1, "a")))
+    (superseded,) = store.at(2).tables["replaced"].parts
+    with store.commit() as running:
+        running.write("replaced", pairs(spark, (1, "b")))
+        assert store.unneeded_folders(keep=2) == []
+        assert store.unneeded_folders(keep=1) == [store.folder.resolve(superseded.split("/")[0])]
+
+
 def test_rows_of_another_shape_are_refused(spark, store):
     with store.commit() as draft:
         draft.write("rows", pairs(spark, (1, "a")))
