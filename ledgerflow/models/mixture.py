@@ -47,6 +47,7 @@ class Mixture:
 def fit_mixture(amounts: Distribution, components: int = 3) -> DataFrame:
     """A row per component, by ascending mean; none if there are too few distinct amounts."""
     counts, spark = amounts.counts, amounts.rows.sparkSession
+    # The number of bins is bounded by the range of the type; see BINS_PER_LOG_UNIT.
     bins = _coarse_histogram(counts).collect()
     if sum(row.amounts for row in bins) < components:
         return small_table(spark, [], _SCHEMA)

@@ -26,7 +26,9 @@ def load_ledger(workbooks: DataFrame, store: Store, sheet_name: str = LEDGER_SHE
 
 def adopt_ledger(path: str, store: Store) -> Snapshot:
     """Make a typed parquet ledger the store's `ledger`. It is neither copied nor ever changed."""
-    return store.adopt("ledger", path, SCHEMAS["ledger_txns"])
+    with store.commit() as draft:
+        draft.adopt("ledger", path, SCHEMAS["ledger_txns"])
+    return draft
 
 
 def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SHEET) -> DataFrame:

@@ -92,20 +92,26 @@ class _Report:
         for name in self.draft.progress.get("report_tables", []):
             del tables[name]
         others = set(tables)
-        analyses = self.net_amounts, self.credits, self.cohorts, self.channels, self.highest_debits
-        run_together(self.txns.sparkSession, *analyses)
+        run_together(
+            self.txns.sparkSession,
+            self._write_credits,
+            self._write_net_amounts,
+            self._write_cohorts,
+            self._write_channels,
+            self._write_highest_debits,
+        )
         self.draft.progress["report_tables"] = sorted(set(tables) - others)
         return self.draft.progress["report_tables"]
 
-    def highest_debits(self) -> None:
+    def _write_highest_debits(self) -> None:
         debits = filter_ledger(self.txns, DEBIT, [RANKED_CHANNEL])
         self._store("top_ranked", highest.top_ranked(debits))
 
-    def channels(self) -> None:
+    def _write_channels(self) -> None:
         totals = self._store("channel_totals", channels.channel_totals(self.txns))
         self._store("channel_counts", channels.counts_from_totals(totals))
 
-    def credits(self) -> None:
+    def _write_credits(self) -> None:
         credits = distribution.Distribution(filter_ledger(self.txns, CREDIT))
         self._store("distribution_stats", distribution.distribution_stats(credits))
         if self.charts:
@@ -117,14 +123,14 @@ class _Report:
                 lambda: self._store("box_outliers", outliers.box_outliers(credits)),
             )
 
-    def cohorts(self) -> None:
+    def _write_cohorts(self) -> None:
         cells = checkpointed(cohorts.cohort_active_users(self.txns))
         self._store("cohort_matrix", cohorts.widen_matrix(cohorts.cohort_matrix(cells)))
         self._store("cohort_sizes", cohorts.sizes_from_cells(cells))
         if self.charts:
             self._store("cohort_heat_cells", cohorts.cohort_heat_cells(cells))
 
-    def net_amounts(self) -> None:
+    def _write_net_amounts(self) -> None:
         txns = self.txns.fillna({"amount": 0}) if self.blanks_as_zero else self.txns
         users = self._store("net_leaderboard", net.net_leaderboard(txns))
         self._store("top_percentile_users", net.top_percentile_users(users))

@@ -116,8 +116,8 @@ def run_returns_in_steps(
     run time and steps it began with, and ends exactly as an unbroken run would. `stop_after` ends
     this call after so many steps, to fit a maintenance window. The report covers the run so far.
     """
-    if steps < 1:
-        raise ValueError("a run needs at least one step")
+    if steps < 1 or (stop_after is not None and stop_after < 1):
+        raise ValueError("a run, and each call that goes on with it, needs at least one step")
     if OPEN_RUN not in store.latest().progress:
         with store.commit() as draft:
             _open_run(draft, evidence, run_time, steps)

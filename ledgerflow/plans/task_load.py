@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.returns.tasks import MIN_COLUMNS, PENDING, drop_short_rows, has_status
 from ledgerflow.scratch import checkpointed
-from ledgerflow.sources.snapshots import Snapshot, Store
+from ledgerflow.sources.snapshots import Draft, Snapshot, Store
 from ledgerflow.sources.tables import SCHEMAS
 from ledgerflow.sources.workbooks import scan_sheet, scanned_files, task_rows
 
 # The entry in a snapshot's progress for a run that has settled only some of its tasks so far.
 OPEN_RUN = "open_run"
+# The tables in which streams record which tasks they are in charge of.
+_STREAM_TABLES = {"awaiting_attempt", "file_register"}
 
 
 def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
@@ -22,7 +24,7 @@ def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
     scan = checkpointed(scan_sheet(workbooks))
     unreadable = scanned_files(scan).where(F.isnotnull("problem")).drop("n_cols")
     with store.commit() as draft:
-        draft.progress.pop(OPEN_RUN, None)
+        _make_way_for_new_tasks(draft)
         draft.write("tasks", task_rows(scan))
         draft.write("unreadable_files", unreadable)
     return draft
@@ -30,7 +32,10 @@ def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
 
 def adopt_tasks(path: str, store: Store) -> Snapshot:
     """Make a parquet task table the store's `tasks`. It is neither copied nor ever changed."""
-    return store.adopt("tasks", path, SCHEMAS["return_tasks"])
+    with store.commit() as draft:
+        _make_way_for_new_tasks(draft)
+        draft.adopt("tasks", path, SCHEMAS["return_tasks"])
+    return draft
 
 
 def file_states(scan: DataFrame) -> DataFrame:
@@ -47,3 +52,10 @@ def file_register(scan: DataFrame) -> DataFrame:
         F.count("*").alias("data_rows"), F.count_if(has_status(PENDING)).alias("pending_rows")
     )
     return file_states(scan).join(counts, "source_file", "left").fillna(0)
+
+
+def _make_way_for_new_tasks(draft: Draft) -> None:
+    """End any stopped run. A stream could not start over, and would mix old tasks with the new."""
+    if _STREAM_TABLES & set(draft.tables):
+        raise RuntimeError("a stream maintains this store's tasks; load into a new store")
+    draft.progress.pop(OPEN_RUN, None)

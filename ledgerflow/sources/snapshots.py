@@ -110,6 +110,11 @@ class Draft(Snapshot):
         self.tables[name] = TableFiles(rows.schema.jsonValue(), [path], file_format)
         return self.read(name)
 
+    def adopt(self, name: str, path: str, schema: str) -> None:
+        """Make an existing parquet table the whole table, where it lies and without a copy."""
+        location = Folder(self.store.spark, path).uri
+        self.tables[name] = TableFiles(StructType.fromDDL(schema).jsonValue(), [location])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows that are new to the table, without rewriting the others."""
         if name not in self.tables:
@@ -186,13 +191,6 @@ class Store:
         text = json.dumps({"tables": tables, "progress": draft.progress})
         self._index.publish_text(_index_entry(draft.version), text)
 
-    def adopt(self, name: str, path: str, schema: str) -> Snapshot:
-        """Commit an existing parquet table where it lies, instead of copying it into the store."""
-        with self.commit() as draft:
-            location = Folder(self.spark, path).uri
-            draft.tables[name] = TableFiles(StructType.fromDDL(schema).jsonValue(), [location])
-        return draft
-
     def compact(self, name: str) -> Snapshot:
         """Rewrite a table that was built by appends and upserts as one folder of the same rows."""
         with self.commit() as draft:

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import joins
+from ledgerflow.scratch import written
 from tests.comparison import rows_of
 
 
@@ -43,6 +44,24 @@ def test_salting_spreads_even_exact_copies(configure, rows, lookup):
     assert len(per_task) >= 4 and max(per_task) < 1000
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_rerun_sends_every_row_to_the_same_task(configure, rows, lookup):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def placement() -> list[tuple]:
+        joined = joins.join_salted(rows, lookup, ["key"], "left")
+        return rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    assert placement() == placement()
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, configure, capsys):
+    configure({joins.BROADCAST_LIMIT_SETTING: "1000000"})
+    compressible = written(spark.range(1000).withColumn("text", F.lit("x" * 10_000)), "texts")
+    spark.range(10**9).join(joins.broadcast_if_small(compressible), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_size_check_counts_the_bytes_of_text(spark, configure):
     configure({joins.BROADCAST_LIMIT_SETTING: "10000"})
     assert joins.fits_broadcast(spark.range(3).select(F.lit("short").alias("text")))

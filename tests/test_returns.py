@@ -164,6 +164,13 @@ def test_a_run_that_stops_and_crashes_ends_like_an_unbroken_one(
     assert restarted.latest().progress == {}
 
 
+def test_new_tasks_end_a_stopped_run(store, awkward_dir, awkward_evidence):
+    with pytest.raises(ValueError, match="at least one step"):
+        run_returns_in_steps(store, awkward_evidence, RUN_TIME, steps=2, stop_after=0)
+    run_returns_in_steps(store, awkward_evidence, RUN_TIME, steps=2, stop_after=1)
+    assert adopt_tasks(table_path(awkward_dir, "return_tasks"), store).progress == {}
+
+
 def test_desk_results_apply_in_id_order_and_only_once(spark, store):
     put_tasks(store, [task(2, refund_id="OLD", refund_amount="N/A"), task(3, refund_amount="N/A")])
     results = [

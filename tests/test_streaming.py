@@ -119,6 +119,8 @@ def test_uploads_to_a_folder_are_taken_in(spark, store, inbox):
         (inbox / name).write_bytes(content)
         drain(returns.take_in_workbooks(follow_workbook_folder(spark, str(inbox)), store))
     assert rows_of(store.latest().read("tasks"), "source_file") == [("a.xlsx",), ("b.xlsx",)]
+    with pytest.raises(RuntimeError, match="a stream maintains"):
+        adopt_tasks(str(inbox), store)
 
 
 def test_a_late_debit_moves_its_user_and_empties_the_old_cohort(spark, store, inbox):
