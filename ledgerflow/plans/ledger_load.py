@@ -7,6 +7,7 @@ merge could not take and the reason. Bad input never stops a job and is never dr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.operators.ledger import restatements
 from ledgerflow.operators.ledger.bookings import normalize_ledger
 from ledgerflow.scratch import checkpointed
@@ -47,8 +48,13 @@ def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SH
         F.coalesce("problem", F.lit("width")).alias("problem"),
         F.coalesce("detail", F.format_string("the sheet has %d columns", "n_cols")).alias("detail"),
     )
-    draft.write("quarantine", file_reasons.unionByName(_row_reasons(rows)))
-    return draft.write("ledger", rows.where(F.isnull("problem")).select(*ROW_KEY, *LEDGER_COLUMNS))
+    valid = rows.where(F.isnull("problem")).select(*ROW_KEY, *LEDGER_COLUMNS)
+    ledger, _ = run_together(
+        workbooks.sparkSession,
+        lambda: draft.write("ledger", valid),
+        lambda: draft.write("quarantine", file_reasons.unionByName(_row_reasons(rows))),
+    )
+    return ledger
 
 
 def merge_exports(sheet_rows: DataFrame, store: Store) -> Snapshot:
@@ -60,8 +66,11 @@ def merge_exports(sheet_rows: DataFrame, store: Store) -> Snapshot:
     latest = checkpointed(restatements.latest_restatements(exports))
     with store.commit() as draft:
         ledger = draft.read("ledger")
-        draft.write("quarantine", _row_reasons(exports))
-        actions = draft.write("merge_actions", restatements.with_action(latest, ledger))
+        actions, _ = run_together(
+            store.spark,
+            lambda: draft.write("merge_actions", restatements.with_action(latest, ledger)),
+            lambda: draft.write("quarantine", _row_reasons(exports)),
+        )
         if not actions.where(F.col("action") != "unchanged").isEmpty():
             draft.write("ledger", restatements.apply_restatements(ledger, actions))
     return draft
