@@ -99,7 +99,7 @@ def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of `df` in memory is within the session's broadcast limit."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(df)
     if limit <= 0:
         return False
     fields = (_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
@@ -107,6 +107,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The most bytes that the session allows a broadcast."""
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -35,5 +35,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def written(df: DataFrame, label: str) -> DataFrame:
     """As `checkpointed`, but in parquet, so that selective filters skip most of the table."""
     folder = new_work_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
