@@ -1,9 +1,11 @@
 """The corpus tables, and the column expressions that the operators share."""
 
 import math
+import pickle
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,16 @@ def task_count(df: DataFrame, work: int | None, work_per_task: int) -> int:
     """Enough tasks for the work and for the cores, where the rows' size says little about it."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil((work or 0) / work_per_task))
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class. A worker loads it once."""
+    return spark.sparkContext.broadcast(_WithClass(cloudpickle.dumps(model)))
+
+
+class _WithClass:
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

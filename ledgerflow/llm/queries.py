@@ -9,13 +9,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import fingerprints, mixing, simhash, url_filter, warc
+from ledgerflow.llm import (
+    fingerprints,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    tokenization,
+    toxicity,
+    url_filter,
+    warc,
+)
 from ledgerflow.llm.corpus import read_corpus
 from ledgerflow.scratch import new_work_folder
 
 # The pages carry no time, and a fixed one makes the same pages give the same records.
 CAPTURE_TIME = datetime(2025, 1, 1)
 
+TOXIC_SCORE = 0.7
+
 URL_RULES = [
     url_filter.Rule("block", "net", "/"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -24,6 +38,17 @@ URL_RULES = [
 ]
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed."""
+    return suffix_dedup.remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and where in training it first comes."""
     docs = read_corpus(spark, data_dir)
@@ -34,6 +59,17 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A third of the labels is held out."""
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.ToxicityModel.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every page, and describe each record as it is read back through the index."""
     archive = warc.Archive(spark, out_dir or new_work_folder(spark, "warc"))
@@ -54,6 +90,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    pieces = tokenization.cut_pieces(read_corpus(spark, data_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics and perplexity, and whether the quality rules keep it."""
+    return quality.judge_quality(read_corpus(spark, data_dir)).select(
+        "doc_id", *quality.STATISTICS, "base_failed", "kept", "perplexity", "lower", "upper"
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 words stay only where they first occur."""
+    return substring_dedup.remove_repeated_passages(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rule or by its host's reputation."""
     return url_filter.filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
