@@ -4,14 +4,14 @@ Only the number of pieces of each length enters, and sequences that look alike a
 run. The work therefore depends on the capacity, and not on the size of the corpus.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 256
+GROUPS = 128
 SMALL_SHARE = 0.25
 
 _EPSILON = 1e-9
@@ -54,29 +54,27 @@ def plan_packing(
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    plan = _Plan(capacity)
     large = {size: n for size, n in histogram.items() if small_share * capacity < size < capacity}
-    members = round_up(large, groups)
-    demands = {size: sum(count for _, count in group) for size, group in members.items()}
-    for sizes, copies in best_configurations(demands, capacity):
-        plan.substitute([members[size] for size in sizes], copies)
+    plan, unplaced = _Plan(histogram, capacity), sorted(large)
+    for sizes, copies in sorted(best_configurations(round_up(large, groups), capacity), reverse=True):
+        plan.substitute(sizes, copies, unplaced)
     for length in sorted(histogram, reverse=True):
-        plan.best_fit(length, histogram[length])
+        plan.best_fit(length)
     return plan.slots
 
 
-def round_up(histogram: Mapping[int, int], groups: int) -> dict[int, deque]:
-    """The [length, count] entries behind each rounded size: the longest length of their group."""
+def round_up(histogram: Mapping[int, int], groups: int) -> dict[int, int]:
+    """The histogram, longest first, with each piece as long as the longest of its group."""
     cardinality = -(-sum(histogram.values()) // groups)
-    members, size, vacant = defaultdict(deque), 0, 0
+    rounded, size, vacant = Counter(), 0, 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             if not vacant:
                 size, vacant = length, cardinality
             taken = min(count, vacant)
-            members[size].append([length, taken])
+            rounded[size] += taken
             count, vacant = count - taken, vacant - taken
-    return members
+    return rounded
 
 
 def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -123,32 +121,40 @@ def _dearest_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np
 
 
 class _Plan:
-    def __init__(self, capacity: int):
+    def __init__(self, histogram: Mapping[int, int], capacity: int):
         self.slots: list[Slots] = []
-        self._capacity, self._sequences = capacity, 0
+        self._histogram, self._capacity, self._sequences = histogram, capacity, 0
         self._placed: Counter[int] = Counter()
         self._open: list[_Run] = []
 
-    def substitute(self, groups: list[deque], copies: int) -> None:
-        """Open `copies` sequences, and give each an actual piece from every one of the groups."""
-        runs = deque([self._new_run(copies)])
-        for group in groups:
-            served = deque()
-            while runs and group:
-                run, (length, count) = runs.popleft(), group.popleft()
-                taken = min(count, run.count)
+    def substitute(self, sizes: list[int], copies: int, unplaced: list[int]) -> None:
+        """Open `copies` sequences, with actual pieces of the `unplaced` lengths for the `sizes`.
+
+        A place takes the longest piece that leaves room for the places after it, and so uses up
+        the slack of rounding. The place meant for that piece can then take the shorter one.
+        """
+        runs = [self._new_run(copies)]
+        for place in range(len(sizes)):
+            reserved, served = sum(sizes[place + 1 :]), []
+            while runs:
+                run = runs.pop()
+                if not (index := bisect_right(unplaced, run.room - reserved)):
+                    served.append(run)
+                    continue
+                length = unplaced[index - 1]
+                taken = min(self._left(length), run.count)
                 served.append(self._fill(run, length, taken, 1))
-                if taken < count:
-                    group.appendleft([length, count - taken])
+                if not self._left(length):
+                    del unplaced[index - 1]
                 if taken < run.count:
-                    runs.appendleft(_Run(run.room, run.first + taken, run.count - taken))
-            runs = served + runs
+                    runs.append(_Run(run.room, run.first + taken, run.count - taken))
+            runs = served
         for run in runs:
             insort(self._open, run)
 
-    def best_fit(self, length: int, total: int) -> None:
+    def best_fit(self, length: int) -> None:
         """Place the rest of a length. The tightest sequence stays so until no more of it fit."""
-        while count := total - self._placed[length]:
+        while count := self._left(length):
             index = bisect_left(self._open, (length,))
             if index < len(self._open):
                 run = self._open.pop(index)
@@ -160,6 +166,9 @@ class _Plan:
             if taken < run.count:
                 insort(self._open, _Run(run.room, run.first + taken, run.count - taken))
 
+    def _left(self, length: int) -> int:
+        return self._histogram[length] - self._placed[length]
+
     def _new_run(self, count: int) -> _Run:
         self._sequences += count
         return _Run(self._capacity, self._sequences - count, count)
