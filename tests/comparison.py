@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerflow.queries import all_queries
-from ledgerflow.sources.tables import SCHEMAS, table_path
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -18,16 +17,22 @@ STATEMENTS = {
 }
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and the rows of a statement over the tables of a data folder."""
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as names and Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        return list(zip(result.columns, map(_spark_type, result.types))), result.fetchall()
+
+
+def _spark_type(duckdb_type) -> str:
+    name = str(duckdb_type).lower()
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name.removesuffix('[]'))}>"
+    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -68,5 +73,5 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
-    assert df.columns == columns, f"{df.columns} != {columns}"
+    assert df.dtypes == columns, f"{df.dtypes} != {columns}"
     assert_same_rows(rows_of(df), expected)
