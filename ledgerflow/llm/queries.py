@@ -22,7 +22,7 @@ from ledgerflow.llm import (
     url_filter,
     warc,
 )
-from ledgerflow.llm.corpus import read_corpus
+from ledgerflow.llm.corpus import WORD_PATTERN, read_corpus
 from ledgerflow.scratch import new_work_folder
 
 # The pages carry no time, and a fixed one makes the same pages give the same records.
@@ -110,6 +110,25 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PASSAGE_DEDUP_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+repeats AS (
+    SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat
+    FROM windows),
+marked AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rule or by its host's reputation."""
     return url_filter.filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)

@@ -49,7 +49,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
-    Returns each row's `doc_id`, `n_bytes`, `spans` (the maximal removed runs), `n_removed`,
+    Returns each row's `doc_id`, `n_bytes`, `n_removed`, `spans` (the maximal removed runs),
     `kept_bytes`, `kept_text` (without any character that a cut went through) and `document`.
 
     By default the sorter's files lie in the session's shared folder. If that is no mounted path,
@@ -67,8 +67,8 @@ def remove_repeats(
     return join_sparse(rows, found, TEXT_KEY, "left").select(
         "doc_id",
         F.length(content).cast("bigint").alias("n_bytes"),
-        spans.alias("spans"),
         covered(spans).alias("n_removed"),
+        spans.alias("spans"),
         let(content, lambda data: _joined(data, kept)).cast("binary").alias("kept_bytes"),
         let(content, lambda data: _joined(data, _whole_characters(data, kept))).alias("kept_text"),
         "document",
