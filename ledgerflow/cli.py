@@ -15,7 +15,7 @@ from ledgerflow.queries import all_queries
 from ledgerflow.session import build_session
 from ledgerflow.sources.snapshots import FORMAT_OPTIONS, Store
 from ledgerflow.sources.tables import read_table
-from ledgerflow.sources.workbook_export import export_task_lists, save_workbook_folder
+from ledgerflow.sources.workbook_export import save_workbook_folder
 from ledgerflow.sources.workbooks import follow_workbook_folder, read_workbook_folder
 from ledgerflow.streaming import ledger as ledger_streams
 from ledgerflow.streaming import returns as return_streams
@@ -53,6 +53,7 @@ ARGUMENTS = {
     "--sheet": {"default": ledger_load.LEDGER_SHEET, "help": "the sheet that holds the bookings"},
     "--steps": {"type": int, "default": 10, "help": "how many commits a new run is split into"},
     "--stop-after": {"type": int, "help": "stop after this many steps"},
+    "--time-format": {"help": "how the sheets spell times, such as 'dd/MM/yyyy HH:mm'"},
     "--version": {"type": int, "help": "an earlier version instead of the latest"},
     "--rows": {"type": int, "default": 20, "help": "how many rows of the result to print"},
 }
@@ -67,13 +68,13 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load XLSX statements, write the whole report and print its headline answers."""
     workbooks = read_workbook_folder(spark, args.folder)
-    return ledger_report.analyse_workbooks(workbooks, args.store, args.sheet)
+    return ledger_report.analyse_workbooks(workbooks, args.store, args.sheet, args.time_format)
 
 
 def load_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load XLSX statements as a store's ledger, and print what was set aside."""
-    workbooks = read_workbook_folder(spark, args.folder)
-    loaded = ledger_load.load_ledger(workbooks, Store(spark, args.store), args.sheet)
+    workbooks, store = read_workbook_folder(spark, args.folder), Store(spark, args.store)
+    loaded = ledger_load.load_ledger(workbooks, store, args.sheet, args.time_format)
     return loaded.read("quarantine").groupBy("problem").count()
 
 
@@ -123,8 +124,7 @@ def commit_results(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def export_tasks(spark: SparkSession, args: Namespace) -> None:
     """Write a store's tasks, outcomes included, as XLSX lists into an empty folder."""
-    tasks = Store(spark, args.store).latest().read("tasks")
-    save_workbook_folder(export_task_lists(tasks), args.folder)
+    save_workbook_folder(task_load.export_tasks(Store(spark, args.store).latest()), args.folder)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -160,8 +160,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS = {
     adopt: "kind path --store",
-    analyse: "folder --store --sheet",
-    load_ledger: "folder --store --sheet",
+    analyse: "folder --store --sheet --time-format",
+    load_ledger: "folder --store --sheet --time-format",
     merge_exports: "--store --data",
     report: "--store --format --charts",
     sql: "statement --store --out --rows",
@@ -184,7 +184,9 @@ def build_parser() -> ArgumentParser:
     for command, arguments in COMMANDS.items():
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, out=None, rows=20, run_time=datetime.now())
+        # A stream reads the clock for each batch instead.
+        run_time = None if command is follow else datetime.now()
+        subparser.set_defaults(command=command, out=None, rows=20, run_time=run_time)
         for argument in arguments.split():
             subparser.add_argument(argument, **ARGUMENTS[argument])
     return parser

@@ -77,9 +77,19 @@ def parse_account_id(cell: Cell) -> Column:
     return _value_text(cell, _ACCOUNT_ID).try_cast("bigint")
 
 
-def parse_timestamp(cell: Cell) -> Column:
-    """A real yyyy-MM-dd with an optional HH:mm:ss after a space or T. No time zone applies."""
-    return _value_text(cell, _TIMESTAMP).try_cast("timestamp_ntz")
+def parse_timestamp(cell: Cell, time_format: str | None = None) -> Column:
+    """A real yyyy-MM-dd with an optional HH:mm:ss after a space or T. No time zone applies.
+
+    `time_format`, a Spark datetime pattern, is tried first. The usual spelling stays valid beside
+    it, because that is what date-formatted cells are decoded to.
+    """
+    usual = _value_text(cell, _TIMESTAMP).try_cast("timestamp_ntz")
+    if not time_format:
+        return usual
+    # Reading the text as UTC and dropping the zone again keeps the session's zone out of it.
+    instant = F.try_to_timestamp(F.concat(trimmed(cell), F.lit("|Z")), F.lit(f"{time_format}'|'X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.coalesce(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch), usual)
 
 
 def parse_leading_date(cell: Cell) -> Column:

@@ -8,8 +8,8 @@ from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.models.logistic import fit_and_score, labelled_split
-from ledgerflow.operators.joins import prefilter
+from ledgerflow.models.logistic import MAX_ITERATIONS, fit_and_score, labelled_split
+from ledgerflow.operators.bloom import prefilter
 
 # Terms are hashed, so no vocabulary has to be gathered and the model has a fixed size.
 HASH_BUCKETS = 2**15
@@ -18,7 +18,9 @@ PENALTY = 0.001
 _WORD = r"[\p{L}\p{M}]+"
 
 
-def score_confirmations(observations: DataFrame, verdicts: DataFrame) -> DataFrame:
+def score_confirmations(
+    observations: DataFrame, verdicts: DataFrame, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each page's chance of being a confirmation, and its part in training.
 
     `data_split` is 'train', 'test' or 'unlabelled'. Only the verdicts of 'train' pages are used.
@@ -28,11 +30,13 @@ def score_confirmations(observations: DataFrame, verdicts: DataFrame) -> DataFra
     labels = splits.where(F.col("data_split") == "train").select(
         "obs_id", F.col("confirmed").alias("label"), F.lit(1).alias("weight")
     )
-    labelled = prefilter(pages, labels.select("obs_id")).dropDuplicates(["obs_id"])
-    examples = _with_features(labelled.join(labels, "obs_id"))
 
-    # Pages are scored where they lie; only the scores are shuffled to drop the copies.
-    scored = fit_and_score(examples, _with_features(pages), PENALTY, standardize=False)
+    # Pages are hashed and scored where they lie; only features and scores are shuffled.
+    labelled = _with_features(prefilter(pages, labels.select("obs_id"))).select("obs_id", "features")
+    examples = labelled.dropDuplicates(["obs_id"]).join(labels, "obs_id")
+    scored = fit_and_score(
+        examples, _with_features(pages), PENALTY, standardize=False, max_iterations=max_iterations
+    )
     scores = scored.groupBy("obs_id").agg(F.max("score").alias("score"))
     return scores.join(splits, "obs_id", "left").select(
         "obs_id",

@@ -1,5 +1,7 @@
 """The regularised logistic regression that the classifiers share."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from ledgerflow.scratch import checkpointed
 
 # Every fifth labelled row is held out, to measure a model on rows that it has not seen.
 HOLD_OUT_EVERY = 5
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 200
 # Training stops when an iteration improves the loss by less than this share.
 TOLERANCE = 1e-3
 
@@ -20,11 +22,16 @@ def labelled_split(row_id: str) -> Column:
 
 
 def fit_and_score(
-    examples: DataFrame, rows: DataFrame, penalty: float, standardize: bool = True
+    examples: DataFrame,
+    rows: DataFrame,
+    penalty: float,
+    standardize: bool = True,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn the boolean `label` of `examples` from `features`, and add its chance as `score`.
 
-    An example stands for `weight` rows. Without examples of both classes every score is 0.5.
+    An example stands for `weight` rows. Without examples of both classes every score is 0.5. A fit
+    that `max_iterations` ends before it has converged gives a warning.
     """
     training = checkpointed(examples.select("features", "weight", F.col("label").cast("double")))
     if training.agg(F.count_distinct("label")).first()[0] < 2:
@@ -34,8 +41,11 @@ def fit_and_score(
         weightCol="weight",
         regParam=penalty,
         standardization=standardize,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    scored = learner.fit(training).transform(rows)
+    model = learner.fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the fit had not converged after {max_iterations} iterations", stacklevel=2)
+    scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -6,13 +6,13 @@ the exact join, so the result never depends on it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import join_null_safe
+from ledgerflow.operators.joins import fits_broadcast, join_null_safe
 from ledgerflow.scratch import checkpointed
 
 MAX_FILTER_BYTES = 128 * 1024 * 1024
@@ -64,19 +64,31 @@ class KeyFilter:
 
 
 def join_sparse(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    join: Callable[..., DataFrame] = join_null_safe,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a stored `lookup` that few of them match; `how` is inner or any left join.
 
-    `join` does the exact work on the candidates. A join that keeps unmatched rows reads `rows`
-    twice, to pass most of them on without a shuffle.
+    A join that keeps unmatched rows reads `rows` twice, to pass most of them on without a shuffle.
     """
     candidates, others = KeyFilter(lookup.select(*on)).split(rows)
-    joined = join(candidates, lookup, on, how)
+    joined = join_null_safe(candidates, lookup.hint("merge"), on, how)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(others, allowMissingColumns=True)
+
+
+def join_few(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """`join_sparse`, unless the lookup measures small enough to be broadcast whole."""
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), on, how)
+    return join_sparse(rows, lookup, on, how)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, drop all or most of the rows that a later join with `keys` would drop.
+
+    This saves parsing and shuffling a large table for the sake of a few keys.
+    """
+    if fits_broadcast(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return KeyFilter(keys).narrow(rows)

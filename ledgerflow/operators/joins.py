@@ -80,23 +80,18 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side.hint("merge")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that a later join with `keys` would drop anyway, if that needs no shuffle.
-
-    This saves parsing and shuffling a large table for the sake of a few keys. With too many keys
-    to broadcast, all rows pass and the later join does the work.
-    """
-    if fits_broadcast(keys):
-        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
-    return rows
-
-
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, by a scalar subquery."""
     attached = rows.withColumn("_single", single.select(F.struct("*")).scalar())
     return attached.select(*rows.columns, "_single.*")
 
 
+def constants_of(single: DataFrame) -> dict[str, Column]:
+    """Fetch a one-row aggregate now, as a literal for each of its columns."""
+    values = zip(single.schema, single.first())
+    return {field.name: F.lit(value).cast(field.dataType) for field, value in values}
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the measured size of `df` in memory is within the session's broadcast limit."""
     limit = broadcast_limit(df)

@@ -26,16 +26,17 @@ def booking_month() -> Column:
     return F.trunc("txn_time", "month")
 
 
-def normalize_ledger(sheet_rows: DataFrame) -> DataFrame:
+def normalize_ledger(sheet_rows: DataFrame, time_format: str | None = None) -> DataFrame:
     """Name and type the six positional `cells` of each sheet row.
 
     `problem` is 'width', 'blank', 'time', 'user' or 'amount' for a row that cannot be read, and
     its six values are then null. An empty cell is no problem. `cells` stays for the quarantine.
+    `time_format` admits a further spelling of times; see `parse_timestamp`.
     """
     cell = {name: F.get("cells", index) for index, name in enumerate(LEDGER_COLUMNS)}
     typed = sheet_rows.withColumns(
         {
-            "txn_time": cells.parse_timestamp(cell["txn_time"]),
+            "txn_time": cells.parse_timestamp(cell["txn_time"], time_format),
             "user_id": cells.parse_account_id(cell["user_id"]),
             "amount": cells.parse_amount(cell["amount"]),
             **{name: cells.or_null(cell[name]) for name in ("channel", "txn_type", "txn_id")},

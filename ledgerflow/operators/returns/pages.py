@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import page_text
 from ledgerflow.functions.page_text import ORDER_ID_PATTERN, SUCCESS_PHRASES
-from ledgerflow.operators.joins import join_lookup, prefilter
+from ledgerflow.operators.bloom import prefilter
+from ledgerflow.operators.joins import join_lookup
 from ledgerflow.sources.tables import ROW_KEY
 
 

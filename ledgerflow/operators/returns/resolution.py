@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import folded, or_empty, parse_price
 from ledgerflow.functions.page_text import SUCCESS_PHRASES
-from ledgerflow.operators.joins import join_lookup, prefilter
+from ledgerflow.operators.bloom import prefilter
+from ledgerflow.operators.joins import fits_broadcast, join_lookup
 from ledgerflow.operators.returns import rules
 from ledgerflow.operators.returns.pages import latest_attempts, listed_orders, match_orders
 from ledgerflow.operators.returns.rules import RESULT_TYPES, Rule, decide
@@ -95,7 +96,7 @@ def settle_tasks(
 ) -> DataFrame:
     """The results under all rules. A task that needs an attempt but has none gets no line."""
     known = with_shop_facts(tasks, platforms, orders).join(attempts, ROW_KEY, "left")
-    return result_lines(known, [*rules.screening_rules(), *rules.attempt_rules()])
+    return result_lines(known, rules.run_rules())
 
 
 def resolve_returns(tasks: DataFrame, evidence: Evidence) -> DataFrame:
@@ -104,6 +105,21 @@ def resolve_returns(tasks: DataFrame, evidence: Evidence) -> DataFrame:
     return settle_tasks(tasks, evidence.platforms, orders, evidence.attempts())
 
 
+def with_evidence(tasks: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add all that the rules need to whole task rows, which are shuffled once at most.
+
+    If matching the orders takes a shuffle of its own, only the few columns for it go that way.
+    """
+    orders = checkpointed(evidence.orders())
+    if fits_broadcast(orders):
+        known = with_shop_facts(tasks, evidence.platforms, orders)
+    else:
+        narrow = tasks.select(*ROW_KEY, "platform", "order_id")
+        facts = with_shop_facts(narrow, evidence.platforms, orders).drop("platform", "order_id")
+        known = tasks.join(facts, ROW_KEY)
+    return known.join(evidence.attempts(), ROW_KEY, "left")
+
+
 def with_shop_facts(tasks: DataFrame, platforms: DataFrame, orders: DataFrame) -> DataFrame:
     """Add what the screening rules need. `orders` is `listed_orders`, stored or checkpointed."""
     return match_orders(with_availability(tasks, platforms), orders)

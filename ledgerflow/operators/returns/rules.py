@@ -146,6 +146,11 @@ def attempt_rules() -> list[Rule]:
     ]
 
 
+def run_rules() -> list[Rule]:
+    """The whole decision table of a live run."""
+    return [*screening_rules(), *attempt_rules()]
+
+
 def preview_rules() -> list[Rule]:
     """What a run would do, judged without signing in or looking at any page."""
     unsupported, _ = routing_rules()

@@ -35,8 +35,12 @@ def tasks_for_order(tasks: DataFrame, order_id: str | None) -> DataFrame:
 
 def runnable_tasks(tasks: DataFrame) -> DataFrame:
     """The pending rows that `task_rejects` has nothing against, with their cells as written."""
-    readable = ~_is_bad_number("amount") & ~_is_bad_number("num_products")
-    return drop_short_rows(tasks).where(has_status(PENDING) & readable)
+    return tasks.where(_is_runnable())
+
+
+def other_tasks(tasks: DataFrame) -> DataFrame:
+    """All rows but the `runnable_tasks`."""
+    return tasks.where(~_is_runnable().eqNullSafe(True))
 
 
 def task_rejects(tasks: DataFrame) -> DataFrame:
@@ -104,5 +108,10 @@ def task_order(tasks: DataFrame) -> DataFrame:
     )
 
 
+def _is_runnable() -> Column:
+    readable = ~_is_bad_number("amount") & ~_is_bad_number("num_products")
+    return (F.col("n_cols") >= MIN_COLUMNS) & has_status(PENDING) & readable
+
+
 def _is_bad_number(cell: str) -> Column:
     return ~cells.is_empty(cell) & ~cells.is_number(cell)

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import folded, or_empty
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.bloom import join_few
 from ledgerflow.operators.returns.rules import RESULT_TYPES, Rule, decide
-from ledgerflow.operators.returns.tasks import DONE, NEEDS_REVIEW
+from ledgerflow.operators.returns.tasks import DONE, MIN_COLUMNS, NEEDS_REVIEW, other_tasks
 from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS
 
+_FULL_WIDTH = len(TASK_COLUMNS)
+
 
 def next_status(results: DataFrame) -> DataFrame:
     """Add `new_status`, the state that a result moves its task to, or null if it leaves it."""
@@ -44,29 +46,32 @@ def fold_results(reported: DataFrame) -> DataFrame:
 
 
 def apply_results(tasks: DataFrame, results: DataFrame, run_time: datetime) -> DataFrame:
-    """The whole task table with the results written in. All other rows and cells pass through.
+    """The whole task table with the results written in, and each row's `success` if it has one.
 
-    `results` has at most one row per task, with its `new_status`. Every row is stamped with the
-    same `run_time` rather than the clock, so a retried task writes the same cells.
+    `results` is read more than once, and has at most one row per task, with its `new_status`. Rows
+    without a result pass through unshuffled. Every row is stamped with the same `run_time` rather
+    than the clock, so a retried task writes the same cells.
     """
-    return _write_cells(tasks.join(_packed(results, *ROW_KEY), ROW_KEY, "left"), run_time)
+    return _write_cells(join_few(tasks, _packed(results, *ROW_KEY), ROW_KEY, "left"), run_time)
 
 
 def updated_tasks(tasks: DataFrame, results: DataFrame, run_time: datetime) -> DataFrame:
-    """As `apply_results`, but only the rows that have a result."""
-    return _write_cells(tasks.join(_packed(results, *ROW_KEY), ROW_KEY), run_time)
+    """Only the task rows that have a result, with the result written in."""
+    return _write_cells(tasks.join(_packed(results, *ROW_KEY), ROW_KEY), run_time).drop("success")
 
 
-def settled_in_place(tasks: DataFrame, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
-    """`updated_tasks` without a join, for whole task rows that carry what the rules need."""
-    before = tasks.withColumn("task", F.struct(*ROW_KEY, "n_cols", *TASK_COLUMNS))
-    results = next_status(decide(before, rules).where("decided"))
-    return _write_cells(_packed(results, "task.*"), run_time)
+def apply_rules(
+    tasks: DataFrame, known: DataFrame, rules: Sequence[Rule], run_time: datetime
+) -> DataFrame:
+    """`apply_results` without a join, given the runnable rows as `known`, with what the rules need."""
+    settled = _write_cells(_packed(next_status(_decided(known, rules)), "task.*"), run_time)
+    return settled.unionByName(other_tasks(tasks), allowMissingColumns=True)
 
 
-def tasks_with_result(tasks: DataFrame, results: DataFrame) -> DataFrame:
-    """The tasks that a stored table of results has a line for."""
-    return tasks.join(broadcast_if_small(results.select(*ROW_KEY)), ROW_KEY, "left_semi")
+def settled_in_place(known: DataFrame, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
+    """`updated_tasks` without a join, for whole task rows that carry what the rules need."""
+    results = next_status(_decided(known, rules).where("decided"))
+    return _write_cells(_packed(results, "task.*"), run_time).drop("success")
 
 
 def status_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
@@ -82,16 +87,21 @@ def status_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _decided(known: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The result columns beside the unchanged `task`."""
+    return decide(known.withColumn("task", F.struct(*ROW_KEY, "n_cols", *TASK_COLUMNS)), rules)
+
+
 def _packed(results: DataFrame, *kept: str) -> DataFrame:
     return results.select(*kept, F.struct(*RESULT_TYPES, "new_status").alias("result"))
 
 
 def _write_cells(tasks: DataFrame, run_time: datetime) -> DataFrame:
-    """Move each task's `result`, if it has one, into its cells."""
-    result = F.col("result")
+    """Move each task's `result`, if it has one, into its cells, and keep only its `success`."""
+    result, width = F.col("result"), F.col("n_cols")
     new_cells = {
-        # Writing the last column widens a sheet that had no result columns yet.
-        "n_cols": F.greatest("n_cols", F.lit(len(TASK_COLUMNS))),
+        # The result cells widen a usable row. A short row still names no platform, and stays short.
+        "n_cols": F.when(width.between(MIN_COLUMNS, _FULL_WIDTH), _FULL_WIDTH).otherwise(width),
         "status": F.coalesce(result.new_status, "status"),
         "refund_id": or_empty(result.return_id),
         "return_status": result.return_status,
@@ -100,7 +110,7 @@ def _write_cells(tasks: DataFrame, run_time: datetime) -> DataFrame:
         "log_text": result.log_message,
     }
     cells = {
-        name: F.when(result.isNotNull(), cell).otherwise(F.col(name))
+        name: F.when(result.success.isNotNull(), cell).otherwise(F.col(name))
         for name, cell in new_cells.items()
     }
-    return tasks.withColumns(cells).drop("result")
+    return tasks.withColumns(cells | {"success": result.success}).drop("result")

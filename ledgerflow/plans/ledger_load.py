@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.concurrency import run_together
+from ledgerflow.operators.bloom import KeyFilter
 from ledgerflow.operators.ledger import restatements
 from ledgerflow.operators.ledger.bookings import normalize_ledger
+from ledgerflow.operators.ledger.restatements import BOOKING_KEY
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Snapshot, Store
 from ledgerflow.sources.tables import LEDGER_COLUMNS, ROW_KEY, SCHEMAS
@@ -18,10 +20,15 @@ from ledgerflow.sources.workbooks import data_rows, scan_sheet, scanned_files
 LEDGER_SHEET = "Table 1"
 
 
-def load_ledger(workbooks: DataFrame, store: Store, sheet_name: str = LEDGER_SHEET) -> Snapshot:
+def load_ledger(
+    workbooks: DataFrame,
+    store: Store,
+    sheet_name: str = LEDGER_SHEET,
+    time_format: str | None = None,
+) -> Snapshot:
     """Load XLSX statements as the store's ledger, in place of any earlier load."""
     with store.commit() as draft:
-        write_ledger(draft, workbooks, sheet_name)
+        write_ledger(draft, workbooks, sheet_name, time_format)
     return draft
 
 
@@ -32,7 +39,9 @@ def adopt_ledger(path: str, store: Store) -> Snapshot:
     return draft
 
 
-def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SHEET) -> DataFrame:
+def write_ledger(
+    draft: Draft, workbooks: DataFrame, sheet_name: str, time_format: str | None = None
+) -> DataFrame:
     """Decode each statement once, store `ledger` and `quarantine`, and return the ledger.
 
     A file is set aside whole, with a null `sheet_row`, if it is unreadable, lacks the sheet or is
@@ -41,7 +50,7 @@ def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SH
     scan = checkpointed(scan_sheet(workbooks, sheet_name))
     right_width = F.col("n_cols") == len(LEDGER_COLUMNS)
     skipped_files = scanned_files(scan).where(~right_width)
-    rows = normalize_ledger(data_rows(scan).where(right_width))
+    rows = normalize_ledger(data_rows(scan).where(right_width), time_format)
     file_reasons = skipped_files.select(
         "source_file",
         F.lit(None).cast("bigint").alias("sheet_row"),
@@ -60,19 +69,22 @@ def write_ledger(draft: Draft, workbooks: DataFrame, sheet_name: str = LEDGER_SH
 def merge_exports(sheet_rows: DataFrame, store: Store) -> Snapshot:
     """Upsert export rows into the store's ledger; `merge_actions` says what each booking got.
 
-    If no booking changes, as when the same exports come twice, the ledger is not rewritten.
+    One scan picks out the bookings that may be restated, and only those are joined. A second copies
+    all others, unless no booking changes, as when the same exports come twice.
     """
     exports = restatements.normalize_exports(sheet_rows)
     latest = checkpointed(restatements.latest_restatements(exports))
     with store.commit() as draft:
-        ledger = draft.read("ledger")
+        restated, others = KeyFilter(latest.select(*BOOKING_KEY)).split(draft.read("ledger"))
+        restated = checkpointed(restated)
         actions, _ = run_together(
             store.spark,
-            lambda: draft.write("merge_actions", restatements.with_action(latest, ledger)),
+            lambda: draft.write("merge_actions", restatements.with_action(latest, restated)),
             lambda: draft.write("quarantine", _row_reasons(exports)),
         )
         if not actions.where(F.col("action") != "unchanged").isEmpty():
-            draft.write("ledger", restatements.apply_restatements(ledger, actions))
+            merged = restatements.apply_restatements(restated, actions)
+            draft.write("ledger", others.unionByName(merged))
     return draft
 
 

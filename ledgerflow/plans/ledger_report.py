@@ -47,17 +47,18 @@ def publish_report(
 
 
 def analyse_workbooks(
-    workbooks: DataFrame, folder: str, sheet_name: str = LEDGER_SHEET
+    workbooks: DataFrame, folder: str, sheet_name: str = LEDGER_SHEET, time_format: str | None = None
 ) -> DataFrame:
     """Load XLSX statements, write the report with its chart data, and return the headline answers.
 
-    The ledger, its quarantine and the report form one snapshot, which replaces the earlier output.
-    A blank amount cell adds nothing here, so every user has a net amount.
+    The ledger, its quarantine, the report and `headline_answers` form one snapshot, which replaces
+    the earlier output. A blank amount cell adds nothing here, so every user has a net amount.
     """
     with Store(workbooks.sparkSession, folder).commit() as draft:
-        txns = write_ledger(draft, workbooks, sheet_name)
+        txns = write_ledger(draft, workbooks, sheet_name, time_format)
         _Report(draft, txns, charts=True, blanks_as_zero=True).write()
-    return headline_answers(draft)
+        draft.progress["report_tables"].append("headline_answers")
+        return draft.write("headline_answers", headline_answers(draft))
 
 
 def headline_answers(analysis: Snapshot) -> DataFrame:

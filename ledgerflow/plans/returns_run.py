@@ -5,7 +5,7 @@ line per settled task, and `quarantine` with the rows that it could not take.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,18 +16,22 @@ from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.resolution import (
     Evidence,
     plan_returns,
-    resolve_returns,
+    result_lines,
     settle_tasks,
+    with_evidence,
 )
+from ledgerflow.operators.returns.rules import run_rules
 from ledgerflow.operators.returns.summaries import run_summary
 from ledgerflow.operators.returns.tasks import runnable_tasks, task_rejects, tasks_for_order
 from ledgerflow.operators.returns.writeback import (
     apply_results,
+    apply_rules,
     fold_results,
     next_status,
+    settled_in_place,
     updated_tasks,
 )
-from ledgerflow.plans.task_load import OPEN_RUN, file_states
+from ledgerflow.plans.task_load import OPEN_RUN, file_states, refresh_awaiting
 from ledgerflow.scratch import checkpointed, written
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.sources.tables import ROW_KEY
@@ -38,13 +42,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class RunReport:
-    """What a run did or would do: its counts, a line per result, and what it set aside."""
+    """What a run did or would do: its counts, a line per result, and what it set aside.
+
+    A live run in one commit also gives the task rows that it `stored`, each with its `success`.
+    """
 
     total: int
     successful: int
     failed: int
     results: DataFrame
     quarantine: DataFrame
+    stored: DataFrame | None = None
 
 
 def run_returns(
@@ -56,7 +64,9 @@ def run_returns(
 ) -> RunReport:
     """Settle all pending tasks, or those of one order, and commit a new snapshot.
 
-    A dry run only previews. A failed write raises and leaves the previous snapshot current.
+    Rows that are not pending pass through unshuffled, and a run for one order writes only the rows
+    that it settles. A dry run only previews. A failed write raises and leaves the previous
+    snapshot current.
     """
     if dry_run:
         return preview_returns(store.latest().read("tasks"), evidence.platforms, order_id)
@@ -68,14 +78,26 @@ def run_returns(
         selected = tasks_for_order(tasks, order_id)
         if order_id:
             evidence = evidence.about_order(order_id, selected)
-
-        def settle() -> None:
-            resolved = resolve_returns(runnable_tasks(selected), evidence)
-            results = broadcast_if_small(draft.write("results", next_status(resolved)))
-            draft.write("tasks", apply_results(tasks, results, run_time))
-
-        run_together(store.spark, settle, lambda: draft.write("quarantine", task_rejects(selected)))
-    return _report(draft.read("results"), draft.read("quarantine"))
+        known, _ = run_together(
+            store.spark,
+            lambda: checkpointed(with_evidence(runnable_tasks(selected), evidence)),
+            lambda: draft.write("quarantine", task_rejects(selected)),
+        )
+        rules = run_rules()
+
+        def store_tasks() -> DataFrame:
+            if not order_id:
+                return _write_all_tasks(draft, apply_rules(tasks, known, rules, run_time))
+            changed = draft.upsert("tasks", settled_in_place(known, rules, run_time), ROW_KEY)
+            refresh_awaiting(draft, changed)
+            return changed.join(result_lines(known, rules).select(*ROW_KEY, "success"), ROW_KEY)
+
+        stored, results = run_together(
+            store.spark,
+            store_tasks,
+            lambda: draft.write("results", next_status(result_lines(known, rules))),
+        )
+    return replace(_report(results, draft.read("quarantine")), stored=stored)
 
 
 def preview_returns(
@@ -148,10 +170,17 @@ def commit_results(
         merged = apply_results(store.latest().read("tasks"), results, run_time)
     else:
         with store.commit() as draft:
-            results = broadcast_if_small(draft.write("reported_results", results))
-            merged = draft.write("tasks", apply_results(draft.read("tasks"), results, run_time))
-    flags = results.select(*ROW_KEY, F.lit(True).alias("updated"))
-    return merged.join(flags, ROW_KEY, "left").fillna({"updated": False})
+            results = draft.write("reported_results", results)
+            merged = _write_all_tasks(draft, apply_results(draft.read("tasks"), results, run_time))
+    return merged.withColumn("updated", F.isnotnull("success")).drop("success")
+
+
+def _write_all_tasks(draft: Draft, tasks: DataFrame) -> DataFrame:
+    """Store the task table, and read it back with the `success` that marks the changed rows."""
+    stored = draft.write("tasks", tasks)
+    draft.hide_column("tasks", "success")
+    refresh_awaiting(draft, stored.where(F.isnotnull("success")))
+    return stored
 
 
 def _open_run(draft: Draft, evidence: Evidence, run_time: datetime, steps: int) -> None:
@@ -182,7 +211,7 @@ def _take_step(draft: Draft, step: int, due: DataFrame) -> None:
     store_results = draft.append if step else draft.write
     results = broadcast_if_small(store_results("results", next_status(settled)))
     run_time = datetime.fromisoformat(run["run_time"])
-    draft.upsert("tasks", updated_tasks(tasks, results, run_time), ROW_KEY)
+    refresh_awaiting(draft, draft.upsert("tasks", updated_tasks(tasks, results, run_time), ROW_KEY))
     if step + 1 < run["steps"]:
         draft.progress[OPEN_RUN] = run | {"steps_done": step + 1}
 

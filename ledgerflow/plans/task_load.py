@@ -1,18 +1,23 @@
-"""Jobs that bring return tasks into a store, as its table `tasks`."""
+"""Jobs that bring return tasks into a store, as its table `tasks`, and out of it again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.concurrency import run_together
 from ledgerflow.operators.returns.tasks import MIN_COLUMNS, PENDING, drop_short_rows, has_status
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Snapshot, Store
-from ledgerflow.sources.tables import SCHEMAS
-from ledgerflow.sources.workbooks import scan_sheet, scanned_files, task_rows
+from ledgerflow.sources.tables import ROW_KEY, SCHEMAS
+from ledgerflow.sources.workbook_export import export_task_lists
+from ledgerflow.sources.workbooks import scan_sheet, scanned_files, sheet_extras, task_rows
 
 # The entry in a snapshot's progress for a run that has settled only some of its tasks so far.
 OPEN_RUN = "open_run"
 # The tables in which streams record which tasks they are in charge of.
-_STREAM_TABLES = {"awaiting_attempt", "file_register"}
+AWAITING = "awaiting_attempt"
+REGISTER = "file_register"
+# The table with the headers and further columns of the task lists, which only an export needs.
+EXTRAS = "sheet_extras"
 
 
 def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
@@ -25,8 +30,12 @@ def load_tasks(workbooks: DataFrame, store: Store) -> Snapshot:
     unreadable = scanned_files(scan).where(F.isnotnull("problem")).drop("n_cols")
     with store.commit() as draft:
         _make_way_for_new_tasks(draft)
-        draft.write("tasks", task_rows(scan))
-        draft.write("unreadable_files", unreadable)
+        run_together(
+            store.spark,
+            lambda: draft.write("tasks", task_rows(scan)),
+            lambda: draft.write(EXTRAS, sheet_extras(scan)),
+            lambda: draft.write("unreadable_files", unreadable),
+        )
     return draft
 
 
@@ -38,24 +47,52 @@ def adopt_tasks(path: str, store: Store) -> Snapshot:
     return draft
 
 
+def export_tasks(snapshot: Snapshot) -> DataFrame:
+    """A snapshot's tasks as workbooks, with the headers and further columns that they came with."""
+    extras = snapshot.read(EXTRAS) if EXTRAS in snapshot.tables else None
+    return export_task_lists(snapshot.read("tasks"), extras)
+
+
+def refresh_awaiting(draft: Draft, changed: DataFrame) -> None:
+    """Bring the stream's copies of the stored, `changed` tasks up to date, in the same commit.
+
+    Without this, a late observation would be written onto an old copy and undo the change.
+    """
+    if AWAITING in draft.tables:
+        kept = draft.look_up(AWAITING, changed.select(*ROW_KEY))
+        draft.upsert(AWAITING, changed.select(*kept.columns).join(kept, ROW_KEY, "semi"), ROW_KEY)
+
+
 def file_states(scan: DataFrame) -> DataFrame:
     """Each task list's `file_state`: 'loaded', 'narrow' or 'unreadable', the last with `detail`."""
-    state = F.when(F.col("n_cols") < MIN_COLUMNS, "narrow").otherwise("loaded")
-    file_state = F.coalesce("problem", state).alias("file_state")
+    file_state = F.coalesce("problem", _state_by_width(F.col("n_cols"))).alias("file_state")
     return scanned_files(scan).select("source_file", file_state, "detail")
 
 
 def file_register(scan: DataFrame) -> DataFrame:
     """`file_states` with the numbers of data rows and pending rows that each file brought."""
-    loaded = drop_short_rows(task_rows(scan)).groupBy("source_file")
-    counts = loaded.agg(
-        F.count("*").alias("data_rows"), F.count_if(has_status(PENDING)).alias("pending_rows")
-    )
+    counts = register_of_tasks(task_rows(scan)).drop("file_state", "detail")
     return file_states(scan).join(counts, "source_file", "left").fillna(0)
 
 
+def register_of_tasks(tasks: DataFrame) -> DataFrame:
+    """The `file_register` of the files that a task table has rows of."""
+    is_usable = F.col("n_cols") >= MIN_COLUMNS
+    return tasks.groupBy("source_file").agg(
+        _state_by_width(F.max("n_cols")).alias("file_state"),
+        F.lit(None).cast("string").alias("detail"),
+        F.count_if(is_usable).alias("data_rows"),
+        F.count_if(is_usable & has_status(PENDING)).alias("pending_rows"),
+    )
+
+
+def _state_by_width(width: Column) -> Column:
+    return F.when(width < MIN_COLUMNS, "narrow").otherwise("loaded")
+
+
 def _make_way_for_new_tasks(draft: Draft) -> None:
     """End any stopped run. A stream could not start over, and would mix old tasks with the new."""
-    if _STREAM_TABLES & set(draft.tables):
+    if {AWAITING, REGISTER} & set(draft.tables):
         raise RuntimeError("a stream maintains this store's tasks; load into a new store")
     draft.progress.pop(OPEN_RUN, None)
+    draft.tables.pop(EXTRAS, None)

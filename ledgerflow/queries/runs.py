@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.returns import resolution, summaries, writeback
 from ledgerflow.operators.returns.resolution import Evidence
-from ledgerflow.operators.returns.rules import RESULT_TYPES
+from ledgerflow.operators.returns.rules import RESULT_TYPES, run_rules
 from ledgerflow.plans import returns_run
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import (
@@ -33,8 +33,9 @@ RESOLVE_RETURNS_SQL = f"WITH {_sql.run_outcomes()}, {_sql.FULL_RESULTS} SELECT *
 
 def apply_results(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole task table as a live run would leave it, cell by cell. Nothing is written."""
-    results = writeback.next_status(resolve_returns(spark, data_dir))
-    return writeback.apply_results(read_tasks(spark, data_dir), results, run_time)
+    tasks, evidence = read_tasks(spark, data_dir), Evidence.read(spark, data_dir)
+    known = resolution.with_evidence(read_runnable_tasks(spark, data_dir), evidence)
+    return writeback.apply_rules(tasks, known, run_rules(), run_time).drop("success")
 
 
 APPLY_RESULTS_SQL = f"WITH {_sql.run_outcomes()}, {_sql.FULL_RESULTS} {_sql.TASKS_WITH_RESULTS}"
@@ -112,8 +113,7 @@ def returns_live_run(
     """Settle every pending task and commit the outcomes; returns the settled rows as stored."""
     store = open_task_store(spark, data_dir, out_dir)
     run = returns_run.run_returns(store, Evidence.read(spark, data_dir), run_time)
-    settled = writeback.tasks_with_result(store.latest().read("tasks"), run.results)
-    return settled.select(*ROW_KEY, "return_status", "status")
+    return run.stored.where("success IS NOT NULL").select(*ROW_KEY, "return_status", "status")
 
 
 RETURNS_LIVE_RUN_SQL = f"""

@@ -1,6 +1,7 @@
 """Queries that backfill a streaming job from a stored table and return the table it maintains.
 
-Called again with the same `out_dir`, a query that was stopped goes on after its last batch.
+Called again with the same `out_dir`, a query that was stopped goes on after its last batch, and
+takes in any files that the table has gained.
 """
 
 from dataclasses import replace
@@ -9,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.returns.resolution import Evidence
-from ledgerflow.operators.returns.writeback import tasks_with_result
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store, open_task_store
 from ledgerflow.sources.snapshots import Snapshot
@@ -91,7 +91,7 @@ def stream_commit_results(
     reported = backfill(store, data_dir, "desk_results")
     drain(returns.commit_reported_results(reported, store, run_time))
     latest = store.latest()
-    updated = tasks_with_result(latest.read("tasks"), latest.read("reported_results"))
+    updated = latest.look_up("tasks", latest.read("reported_results").select(*ROW_KEY))
     return updated.select(*ROW_KEY, *RESULT_CELLS)
 
 

@@ -4,18 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.returns.resolution import Evidence
 from ledgerflow.plans.ledger_load import LEDGER_SHEET, load_ledger
 from ledgerflow.plans.ledger_report import analyse_workbooks
 from ledgerflow.plans.returns_run import preview_workbooks, run_returns
-from ledgerflow.plans.task_load import file_register, load_tasks
+from ledgerflow.plans.task_load import export_tasks, file_register, load_tasks
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import RESULT_CELLS, RUN_TIME, open_store, open_task_store
 from ledgerflow.scratch import checkpointed, new_work_folder
 from ledgerflow.sources import workbooks as sheets
 from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, read_table
-from ledgerflow.sources.workbook_export import export_task_lists
 
 
 def scan_sheet(spark: SparkSession, data_dir: str, sheet_name: str = LEDGER_SHEET) -> DataFrame:
@@ -78,8 +76,7 @@ def task_workbook_live_run(
     store = open_store(spark, out_dir, "tasks")
     load_tasks(read_table(spark, data_dir, "task_workbooks"), store)
     run = run_returns(store, Evidence.read(spark, data_dir), run_time)
-    tasks = store.latest().read("tasks").select(*ROW_KEY, "order_id", "platform", *RESULT_CELLS)
-    return tasks.join(broadcast_if_small(run.results.select(*ROW_KEY, "success")), ROW_KEY, "left")
+    return run.stored.select(*ROW_KEY, "order_id", "platform", *RESULT_CELLS, "success")
 
 
 def task_workbook_export(
@@ -87,12 +84,13 @@ def task_workbook_export(
 ) -> DataFrame:
     """Settle the task table and store it as XLSX lists again; returns a register of the files.
 
-    The files are the table `workbooks` of the store.
+    The files are the table `workbooks` of the store. If `out_dir` holds loaded task lists, those
+    are settled and given back whole, with their own headers and further columns.
     """
     store = open_task_store(spark, data_dir, out_dir)
     run_returns(store, Evidence.read(spark, data_dir), run_time)
     with store.commit() as draft:
-        exported = draft.write("workbooks", export_task_lists(draft.read("tasks")))
+        exported = draft.write("workbooks", export_tasks(draft))
     return file_register(checkpointed(sheets.scan_sheet(exported))).drop("detail")
 
 

@@ -1,10 +1,20 @@
-"""Small text files on any file system that Spark can reach, through Hadoop's FileSystem API."""
+"""Folders and small text files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default Spark ignores a file that arrives with a modification time of over a week ago.
+_ANY_AGE = "365000d"
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file exactly once, however old it claims to be."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Folder:
@@ -33,6 +43,15 @@ class Folder:
         prefix = self._path.toUri().getPath().rstrip("/") + "/"
         return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
 
+    def hidden_files(self) -> list[str]:
+        """The relative paths that Spark's readers skip: a part of them starts with `_` or `.`."""
+        return self.relative_paths(set(self._hidden_uris()))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        path = self._child(name)
+        return path.getFileSystem(self._fs.getConf()).getContentSummary(path).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -54,5 +73,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(partial, target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
+    def _hidden_uris(self) -> Iterator[str]:
+        """Patterns find the hidden entries level by level, so the other names stay in the JVM."""
+        level = ""
+        while len(self._fs.globStatus(self._child(f"{level}*"))):
+            for entry in self._fs.globStatus(self._child(f"{level}[_.]*")):
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toUri().toString()
+            level += "*/"
+
     def _child(self, path: str):
         return self._hadoop_path(self._path, path)

@@ -6,6 +6,9 @@
 A snapshot exists once its JSON file does, and that file is written last. A failed or killed job
 therefore leaves the previous snapshot current. A rerun replaces earlier output by superseding it:
 nothing is overwritten or deleted, and older versions stay readable. Use one writer per store.
+
+Tables that change by key also store a hash bucket of the key, and are sorted by it. A lookup
+filters on that column, so parquet skips all but the pages of the wanted buckets.
 """
 
 import json
@@ -16,11 +19,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.operators.joins import broadcast_if_small, join_null_safe
+from ledgerflow.operators.bloom import join_few
 from ledgerflow.sources.files import Folder
 
 # Options under which the text formats give back exactly what was written.
@@ -41,9 +44,14 @@ FORMAT_OPTIONS = {
 # CSV has null as a blank and '' in quotes. Spark reads both as null unless null has a marker.
 _READ_OPTIONS = FORMAT_OPTIONS | {"csv": {**FORMAT_OPTIONS["csv"], "nullValue": "\0"}}
 
-# After this many upserts a table is written out whole, which bounds the work of reading it.
+# At this many appended or upserted folders the newest are merged, which bounds the work of reading.
 MAX_CHANGE_SETS = 16
 
+_BUCKETS = 2**16
+_ROWS_PER_PAGE = 1000
+# A longer list of buckets would skip too little to be worth its planning.
+_MOST_LISTED_BUCKETS = 2048
+
 _DRAFT_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
@@ -56,6 +64,7 @@ class TableFiles:
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    is_clustered: bool = False
 
 
 @dataclass
@@ -69,29 +78,40 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as of this version."""
-        if name not in self.tables:
-            raise LookupError(f"no table '{name}' in version {self.version} of {self.store.root}")
-        files = self.tables[name]
+        files = self._files(name)
         rows = self._load(files, files.parts)
         if not files.changes:
             return rows
-        change_sets = [
-            self._load(files, [path]).withColumn("_age", F.lit(age))
-            for age, path in enumerate(reversed(files.changes))
-        ]
-        changes = reduce(DataFrame.unionByName, change_sets)
-        recency = F.row_number().over(Window.partitionBy(*files.key).orderBy("_age"))
-        newest = changes.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
-        changed_keys = broadcast_if_small(changes.select(*files.key))
-        return join_null_safe(rows, changed_keys, files.key, "left_anti").unionByName(newest)
-
-    def _load(self, files: TableFiles, paths: list[str]) -> DataFrame:
-        return self.store.spark.read.load(
+        changes = _with_age([self._load(files, [path]) for path in files.changes])
+        unchanged = join_few(rows, changes.select(*files.key), files.key, "left_anti")
+        return unchanged.unionByName(_newest(changes, files.key))
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted or clustered table that have one of the stored `keys`."""
+        files = self._files(name)
+        buckets = keys.select(_bucket(files)).distinct().take(_MOST_LISTED_BUCKETS + 1)
+        wanted = "true"
+        if len(buckets) <= _MOST_LISTED_BUCKETS:
+            listed = ", ".join(str(bucket) for (bucket,) in buckets) or "NULL"
+            wanted = f"_bucket IN ({listed}) OR _bucket IS NULL"
+        folders = [files.parts, *([path] for path in files.changes)]
+        versions = _with_age([self._load(files, paths, wanted) for paths in folders])
+        return _newest(join_few(versions, keys, files.key, "left_semi"), files.key)
+
+    def _files(self, name: str) -> TableFiles:
+        if name not in self.tables:
+            raise LookupError(f"no table '{name}' in version {self.version} of {self.store.root}")
+        return self.tables[name]
+
+    def _load(self, files: TableFiles, paths: list[str], buckets: str | None = None) -> DataFrame:
+        schema = StructType.fromJson(files.schema)
+        rows = self.store.spark.read.load(
             [self.store.folder.resolve(path) for path in paths],
             format=files.file_format,
-            schema=StructType.fromJson(files.schema),
+            schema=schema.add("_bucket", "integer") if buckets else schema,
             **_READ_OPTIONS[files.file_format],
         )
+        return rows.where(buckets).drop("_bucket") if buckets else rows
 
 
 @dataclass
@@ -106,10 +126,15 @@ class Draft(Snapshot):
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table."""
-        path = self._save(name, rows, file_format)
-        self.tables[name] = TableFiles(rows.schema.jsonValue(), [path], file_format)
+        files = TableFiles(rows.schema.jsonValue(), [], file_format)
+        self.tables[name] = replace(files, parts=[self._save(name, rows, files)])
         return self.read(name)
 
+    def hide_column(self, name: str, column: str) -> None:
+        """Take a column that only its writer needs out of a parquet table. The files keep it."""
+        schema = self.read(name).drop(column).schema
+        self.tables[name] = replace(self.tables[name], schema=schema.jsonValue())
+
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Make an existing parquet table the whole table, where it lies and without a copy."""
         location = Folder(self.store.spark, path).uri
@@ -120,22 +145,60 @@ class Draft(Snapshot):
         if name not in self.tables:
             return self.write(name, rows)
         files = self._files_for(name, rows)
-        path = self._save(name, rows, files.file_format)
+        if len(files.parts) >= MAX_CHANGE_SETS:
+            first = self._first_to_merge([[path] for path in files.parts])
+            merged = self._load(files, files.parts[first:])
+            path = self._save(f"{name}.merged", merged, files, gather=True)
+            files = replace(files, parts=[*files.parts[:first], path])
+        path = self._save(name, rows, files)
         self.tables[name] = replace(files, parts=[*files.parts, path])
         return self._load(files, [path])
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Insert or replace rows by `key`, which must be unique among them. Null equals null."""
         if name not in self.tables:
-            return self.write(name, rows)
-        files = self._files_for(name, rows)
-        if len(files.changes) >= MAX_CHANGE_SETS:
-            whole = self._save(f"{name}.compacted", self.read(name), files.file_format)
-            files = replace(files, parts=[whole], changes=[])
-        path = self._save(name, rows, files.file_format)
-        self.tables[name] = replace(files, key=key, changes=[*files.changes, path])
+            files = TableFiles(rows.schema.jsonValue(), [], key=key, is_clustered=True)
+            self.tables[name] = replace(files, parts=[self._save(name, rows, files, gather=True)])
+            return self.read(name)
+        if len(self._files_for(name, rows).changes) >= MAX_CHANGE_SETS:
+            self._merge_changes(name)
+        files = replace(self.tables[name], key=key)
+        path = self._save(name, rows, files)
+        self.tables[name] = replace(files, changes=[*files.changes, path])
         return self._load(files, [path])
 
+    def cluster(self, name: str, key: list[str]) -> None:
+        """Rewrite a table by bucket of `key`, unless it already is, to make lookups cheap."""
+        if not self._files(name).is_clustered:
+            self.rewrite(name, key)
+
+    def rewrite(self, name: str, key: list[str]) -> None:
+        """Store the same rows as one folder, clustered by `key` if there is one."""
+        files = replace(self._files(name), key=key, changes=[], is_clustered=bool(key))
+        path = self._save(f"{name}.whole", self.read(name), files, gather=True)
+        self.tables[name] = replace(files, parts=[path])
+
+    def _merge_changes(self, name: str) -> None:
+        files = self.tables[name]
+        first = self._first_to_merge([files.parts, *([path] for path in files.changes)]) - 1
+        if first < 0:
+            self.rewrite(name, files.key)
+            return
+        versions = _with_age([self._load(files, [path]) for path in files.changes[first:]])
+        path = self._save(f"{name}.merged", _newest(versions, files.key), files, gather=True)
+        self.tables[name] = replace(files, changes=[*files.changes[:first], path])
+
+    def _first_to_merge(self, layers: list[list[str]]) -> int:
+        """Where a merge of the newest layers stops: at one that is over twice their size together.
+
+        A row is thus rewritten only into a much larger folder, and so only a few times in all.
+        """
+        sizes = [sum(map(self.store.folder.size_of, paths)) for paths in layers]
+        first = max(len(sizes) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return first
+
     def _files_for(self, name: str, rows: DataFrame) -> TableFiles:
         """The files of a table that `rows` are to join; a missing column would read as null."""
         files = self.tables[name]
@@ -144,11 +207,17 @@ class Draft(Snapshot):
             raise ValueError(f"rows for '{name}' must have the columns {stored.simpleString()}")
         return files
 
-    def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
-        if file_format not in FORMAT_OPTIONS:
+    def _save(self, name: str, rows: DataFrame, files: TableFiles, gather: bool = False) -> str:
+        """Write a folder. With `gather`, a shuffle first brings each bucket into one file."""
+        if files.file_format not in FORMAT_OPTIONS:
             raise ValueError(f"the file format must be one of {', '.join(FORMAT_OPTIONS)}")
+        options = FORMAT_OPTIONS[files.file_format]
+        if files.key:
+            rows = rows.withColumn("_bucket", _bucket(files))
+            rows = (rows.repartition("_bucket") if gather else rows).sortWithinPartitions("_bucket")
+            options = options | {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
         path = f"v{self.version:06d}-{self.token}/{name}"
-        rows.write.save(self.store.folder.resolve(path), file_format, **FORMAT_OPTIONS[file_format])
+        rows.write.save(self.store.folder.resolve(path), files.file_format, **options)
         return path
 
 
@@ -194,7 +263,7 @@ class Store:
     def compact(self, name: str) -> Snapshot:
         """Rewrite a table that was built by appends and upserts as one folder of the same rows."""
         with self.commit() as draft:
-            draft.write(name, draft.read(name), draft.tables[name].file_format)
+            draft.rewrite(name, draft.tables[name].key if name in draft.tables else [])
         return draft
 
     def unneeded_folders(self, keep: int) -> list[str]:
@@ -212,5 +281,22 @@ class Store:
         return [self.folder.resolve(name) for name in sorted(finished - needed)]
 
 
+def _bucket(files: TableFiles) -> Column:
+    schema = StructType.fromJson(files.schema)
+    key = (F.col(name).cast(schema[name].dataType) for name in files.key)
+    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int")
+
+
+def _with_age(layers: list[DataFrame]) -> DataFrame:
+    """The rows of all layers, given oldest first, with an `_age` of 0 in the newest."""
+    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(layers)))
+    return reduce(DataFrame.unionByName, aged)
+
+
+def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
+    return versions.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")
+
+
 def _index_entry(version: int) -> str:
     return f"{version:06d}.json"

@@ -4,7 +4,6 @@ Spark renders and sorts the rows; Python only zips them. The files hold values,
 """
 
 from functools import partial
-from string import ascii_uppercase
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.sources import xlsx_package
 from ledgerflow.sources.files import Folder
-from ledgerflow.sources.tables import SCHEMAS, TASK_COLUMNS
+from ledgerflow.sources.tables import ROW_KEY, SCHEMAS, TASK_COLUMNS
 
 cloudpickle.register_pickle_by_value(xlsx_package)
 
@@ -25,30 +24,51 @@ _PLAIN_NUMBER = r"\A-?(0|[1-9][0-9]{0,12})(\.[0-9]{1,2})?\z"
 _UNSAFE_CODES = [*(code for code in range(32) if chr(code) not in "\t\n"), 0xFFFE, 0xFFFF]
 
 
-def export_task_lists(tasks: DataFrame) -> DataFrame:
+def export_task_lists(tasks: DataFrame, extras: DataFrame | None = None) -> DataFrame:
     """One workbook per `source_file`, with every task in its own sheet row.
 
-    Rows beyond the end of a sheet go on in further files, named `<source_file>.<n>.xlsx`.
+    `extras`, from `sheet_extras`, gives back the sender's header and cells beyond column P. A file
+    without a header gets the column names. Rows beyond the end of a sheet go on in further files,
+    named `<source_file>.<n>.xlsx`.
     """
     index = F.col("sheet_row") - 2
     volume = F.floor(index / ROWS_PER_SHEET) + 1
     file_name = F.when(volume != 1, F.format_string("%s.%d.xlsx", "source_file", volume))
-    placed = tasks.withColumns(
+    rows = tasks.withColumns(
         {
             "source_file": F.coalesce(file_name, "source_file"),
             "sheet_row": F.pmod(index, F.lit(ROWS_PER_SHEET)) + 2,
+            "cells": F.lit(None).cast("array<string>"),
         }
     )
+    if extras is not None:
+        rows = rows.unionByName(extras, allowMissingColumns=True)
+
+    # A row's extra cells sort right after its task, so the two meet without a join.
+    number, is_extra = F.col("sheet_row"), F.isnotnull("cells")
     in_file = Window.partitionBy("source_file")
-    is_first = F.col("sheet_row") == F.min("sheet_row").over(in_file)
-    marked = placed.withColumn("header_width", F.when(is_first, F.max("n_cols").over(in_file)))
-    in_order = marked.sortWithinPartitions("source_file", "sheet_row")
-
-    width = F.col("header_width")
-    labels = [F.when(width > i, _text_xml(F.lit(name))) for i, name in enumerate(TASK_COLUMNS)]
-    header = F.when(width.isNotNull(), _row_xml(F.lit(1), labels))
-    row = _row_xml(F.col("sheet_row"), [_cell_xml(name) for name in TASK_COLUMNS])
-    rendered = in_order.select("source_file", F.concat_ws("", header, row).alias("row_xml"))
+    in_order = in_file.orderBy(number, "is_extra")
+    previous, following = F.lag(number).over(in_order), F.lead(number).over(in_order)
+    marked = rows.withColumn("is_extra", is_extra).withColumns(
+        {
+            "header_width": F.when(previous.isNull() & (number > 1), F.max("n_cols").over(in_file)),
+            "opens": ~previous.eqNullSafe(number),
+            "closes": ~following.eqNullSafe(number),
+        }
+    )
+
+    names = F.slice(F.lit(TASK_COLUMNS), 1, F.col("header_width"))
+    first_extra = F.when(number > 1, len(TASK_COLUMNS)).otherwise(0)
+    task_cells = [_placed(F.lit(i), number, _cell_xml(name)) for i, name in enumerate(TASK_COLUMNS)]
+    xml = F.concat_ws(
+        "",
+        F.concat(F.lit('<row r="1">'), _text_cells(names, F.lit(0), F.lit(1)), F.lit("</row>")),
+        F.when(F.col("opens"), F.format_string('<row r="%d">', number)),
+        F.when(is_extra, _text_cells(F.col("cells"), first_extra, number)),
+        *task_cells,
+        F.when(F.col("closes"), "</row>"),
+    )
+    rendered = marked.sortWithinPartitions(*ROW_KEY, "is_extra").select("source_file", xml.alias("xml"))
     return rendered.mapInArrow(xlsx_package.pack_files, SCHEMAS["task_workbooks"])
 
 
@@ -62,14 +82,22 @@ def save_workbook_folder(workbooks: DataFrame, folder: str) -> None:
     target.publish_text("_SUCCESS", "")
 
 
-def _row_xml(number: Column, contents: list[Column]) -> Column:
-    """A row element. A cell whose content is null is left out."""
-    number = number.cast("string")
-    cells = [
-        F.concat(F.lit(f'<c r="{letter}'), number, F.lit('"'), content, F.lit("</c>"))
-        for letter, content in zip(ascii_uppercase, contents)
-    ]
-    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
+def _placed(column: Column, row: Column, content: Column) -> Column:
+    """A cell element in the column with this index from 0. It is null if its content is."""
+
+    def letter(place: int, shorter_names: int) -> Column:
+        digit = F.floor((column - shorter_names) / 26**place) % 26
+        return F.when(column >= shorter_names, F.char(digit + ord("A"))).otherwise("")
+
+    letters = letter(2, 26 + 26**2), letter(1, 26), letter(0, 0)
+    return F.concat(F.lit('<c r="'), *letters, row.cast("string"), F.lit('"'), content, F.lit("</c>"))
+
+
+def _text_cells(texts: Column, first_column: Column, row: Column) -> Column:
+    def cell(text: Column, index: Column) -> Column:
+        return _placed(first_column + index, row, _text_xml(_escaped(text)))
+
+    return F.array_join(F.transform(texts, cell), "")
 
 
 def _cell_xml(name: str) -> Column:

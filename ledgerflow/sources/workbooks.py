@@ -4,6 +4,7 @@
 the format limits a sheet to about a million rows, and decoding needs no shuffle.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerflow.sources import xlsx
-from ledgerflow.sources.files import Folder
-from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, small_table
+from ledgerflow.sources.files import Folder, file_stream_reader
+from ledgerflow.sources.tables import ROW_KEY, SCHEMAS, TASK_COLUMNS, small_table
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -21,33 +22,42 @@ cloudpickle.register_pickle_by_value(xlsx)
 _XLSX_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.{xlsx,XLSX}",
+    "pathGlobFilter": "*.[xX][lL][sS][xX]",
     "recursiveFileLookup": True,
 }
 
 
+@dataclass(frozen=True)
+class UploadFolder:
+    """A folder to which workbooks are added over time, and the `stream` of those that Spark sees."""
+
+    root: Folder
+    stream: DataFrame
+
+    def overlooked(self) -> DataFrame:
+        """The workbooks that are there now but that the stream will never deliver."""
+        spark = self.stream.sparkSession
+        return _overlooked(self.root, spark.read.load(self.root.uri, **_XLSX_FILES))
+
+
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files anywhere below a folder.
+    """A row for every XLSX file anywhere below a folder, whatever the case of its suffix.
 
-    `source_file` is relative to the folder, so row keys stay the same if the folder moves.
+    `source_file` is relative to the folder, so row keys stay the same if the folder moves. Spark
+    cannot open hidden files; their bytes are null, and loading reports them as unreadable.
     """
     root = Folder(spark, folder)
     files = spark.read.load(root.uri, **_XLSX_FILES)
-    workbooks = _as_workbooks(files, root.uri)
-    # Spark lists a file of zero bytes but gives it no row. A failed upload must still be reported.
-    listed = small_table(spark, zip(root.relative_paths(files.inputFiles())), "source_file string")
-    empty = listed.join(workbooks, "source_file", "left_anti")
-    return workbooks.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
+    return _as_workbooks(files, root.uri).unionByName(_overlooked(root, files))
 
 
 def follow_workbook_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_workbook_folder` as a stream of uploads, which does not see files of zero bytes."""
-    root, reader = Folder(spark, folder).uri, spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_workbooks(reader.load(root, **_XLSX_FILES), root)
+) -> UploadFolder:
+    """`read_workbook_folder` for a streaming job."""
+    root = Folder(spark, folder)
+    files = file_stream_reader(spark, files_per_batch).load(root.uri, **_XLSX_FILES)
+    return UploadFolder(root, _as_workbooks(files, root.uri))
 
 
 def scan_sheet(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -92,6 +102,24 @@ def task_rows(scan: DataFrame) -> DataFrame:
     return data_rows(scan).select(*ROW_KEY, "n_cols", *named)
 
 
+def sheet_extras(scan: DataFrame) -> DataFrame:
+    """What `task_rows` leaves out: the header's `cells`, and other rows' cells beyond column P."""
+    is_header, width = F.col("sheet_row") == 1, len(TASK_COLUMNS)
+    beyond = F.slice("cells", width + 1, F.size("cells"))
+    cells = F.when(is_header, F.col("cells")).otherwise(beyond).alias("cells")
+    return scan.where(is_header | (F.size("cells") > width)).select(*ROW_KEY, cells)
+
+
+def _overlooked(root: Folder, files: DataFrame) -> DataFrame:
+    """Spark lists a file of zero bytes but gives it no row, and does not list a hidden one."""
+    spark = files.sparkSession
+    listed = small_table(spark, zip(root.relative_paths(files.inputFiles())), "source_file string")
+    empty = listed.join(_as_workbooks(files, root.uri), "source_file", "left_anti")
+    hidden = [(name, None) for name in root.hidden_files() if name.lower().endswith(".xlsx")]
+    unopened = small_table(spark, hidden, SCHEMAS["task_workbooks"])
+    return empty.withColumn("file_bytes", F.lit(b"")).unionByName(unopened)
+
+
 def _as_workbooks(files: DataFrame, root: str) -> DataFrame:
     relative_path = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
     return files.select(relative_path.alias("source_file"), F.col("content").alias("file_bytes"))

@@ -2,37 +2,63 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.sources.files import file_stream_reader
 from ledgerflow.sources.snapshots import Store
 from ledgerflow.sources.tables import SCHEMAS, read_table, table_path
 
+# A backfill takes more batches than it was asked for rather than larger ones than this.
+MAX_BATCH_BYTES = 64 * 1024**3
+
 
 def follow_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the parquet files that appear in `folder`, with the schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(str(folder))
 
 
 def backfill(store: Store, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """All stored rows of a table, unchanged, as a stream of about `batches` batches.
+    """All rows of a stored table as a stream of about `batches` batches, and later its new files.
 
-    This is how a streaming job catches up on history. A table of many files is read where it
-    lies. Spark cannot split a file between batches, so a table of few files is first rewritten as
-    more of them. The job's store keeps that copy, so that a restart sees the same files.
+    This is how a streaming job catches up on history. The table is always followed where it lies.
+    But Spark cannot split a file between batches, so a file that is most of the table at the first
+    start is read from a copy in parts. The job's store keeps that copy and the file's name.
     """
-    spark, copy_entry = store.spark, f"backfill:{table}"
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if copy_entry not in store.latest().progress and len(rows.inputFiles()) < max(batches, 2):
+    spark, entry, path = store.spark, f"backfill:{table}", table_path(data_dir, table)
+    files, file_name = _survey(spark, path), F.col("_metadata.file_name")
+    if entry not in store.latest().progress:
         with store.commit() as draft:
-            draft.progress[copy_entry] = f"backfill/{table}-{draft.token}"
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(store.folder.resolve(draft.progress[copy_entry]))
-    if copy := store.latest().progress.get(copy_entry):
-        folder = store.folder.resolve(copy)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return follow_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+            draft.progress[entry] = None
+            if files.number and 2 * files.largest > files.total:
+                copy = f"backfill/{table}-{draft.token}"
+                rows = read_table(spark, data_dir, table).where(file_name == files.largest_name)
+                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+                writer.parquet(store.folder.resolve(copy))
+                draft.progress[entry] = {"file": files.largest_name, "copy": copy}
+
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = table_path(data_dir, f"{{{table}}}")
+    in_place = follow_folder(spark, pattern, table, _files_per_batch(files, batches))
+    if not (split := store.latest().progress[entry]):
+        return in_place
+    copy = store.folder.resolve(split["copy"])
+    parts = follow_folder(spark, copy, table, _files_per_batch(_survey(spark, copy), batches))
+    return in_place.where(file_name != split["file"]).unionByName(parts)
+
+
+def _survey(spark: SparkSession, path: str) -> Row:
+    """The number and sizes of a table's files, none of which is opened."""
+    figures = (
+        F.count("*").alias("number"),
+        F.sum("length").alias("total"),
+        F.max("length").alias("largest"),
+        F.max_by("_metadata.file_name", "length").alias("largest_name"),
+    )
+    return spark.read.load(path, "binaryFile").agg(*figures).first()
+
+
+def _files_per_batch(files: Row, batches: int) -> int:
+    return max(1, min(math.ceil(files.number / batches), MAX_BATCH_BYTES // (files.largest or 1)))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerflow.operators.joins import prefilter
 from ledgerflow.operators.ledger.bookings import DEBIT, filter_ledger, with_known
 from ledgerflow.operators.ledger.channels import channel_day_totals
 from ledgerflow.operators.ledger.cohorts import CELL_KEY, count_cells, user_active_months
@@ -74,7 +73,7 @@ def _users_with_new_months(draft: Draft, batch: DataFrame) -> DataFrame:
     if "user_months" not in draft.tables:
         return arrived.withColumn("months_before", F.lit(None).cast("array<date>"))
     arrived = checkpointed(arrived)
-    stored = prefilter(draft.read("user_months"), arrived.select("user_id"))
+    stored = draft.look_up("user_months", arrived.select("user_id"))
     before = stored.select("user_id", F.col("months").alias("months_before"))
     known = F.coalesce("months_before", F.array())
     users = arrived.join(before, "user_id", "left")

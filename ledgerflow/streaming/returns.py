@@ -1,16 +1,18 @@
 """A task table that stays current as task lists, observations and desk results arrive.
 
-Each batch commits a snapshot in which only the changed rows are written anew. Each function
-returns a writer; see `sink.drain`.
+Each batch looks up the rows that it concerns, and commits a snapshot in which only those are
+written anew. Without a `run_time`, a batch stamps its results with the time at which it runs. Each
+function returns a writer; see `sink.drain`.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.concurrency import run_together
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.bloom import join_few
 from ledgerflow.operators.returns.pages import first_completed_attempts
 from ledgerflow.operators.returns.resolution import Evidence, result_lines, with_shop_facts
 from ledgerflow.operators.returns.rules import attempt_rules, screening_rules, undecided
@@ -21,77 +23,138 @@ from ledgerflow.operators.returns.writeback import (
     settled_in_place,
     updated_tasks,
 )
-from ledgerflow.plans.task_load import file_register
+from ledgerflow.plans.task_load import (
+    AWAITING,
+    EXTRAS,
+    REGISTER,
+    file_register,
+    refresh_awaiting,
+    register_of_tasks,
+)
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Store
 from ledgerflow.sources.tables import ROW_KEY
-from ledgerflow.sources.workbooks import decode_sheet, spread_files, task_rows
+from ledgerflow.sources.workbooks import (
+    UploadFolder,
+    decode_sheet,
+    sheet_extras,
+    spread_files,
+    task_rows,
+)
 from ledgerflow.streaming.sink import commit_each_batch
 
+_FILE_KEY = ["source_file"]
+
 
-def take_in_workbooks(uploads: DataFrame, store: Store) -> DataStreamWriter:
+def take_in_workbooks(uploads: DataFrame | UploadFolder, store: Store) -> DataStreamWriter:
     """Append the rows of uploaded task lists to `tasks`, and list each file in `file_register`.
 
-    A file whose name is in the register is not opened again. Unreadable and narrow files are
-    registered as such and add no rows.
+    A file that the store already has, from this stream or from an earlier load, is not opened
+    again. Unreadable and narrow files are registered as such and add no rows; an unreadable one
+    gets another chance if it is delivered again.
     """
+    tables = store.latest().tables
+    if "tasks" in tables and REGISTER not in tables:
+        with store.commit() as draft:
+            draft.upsert(REGISTER, register_of_tasks(draft.read("tasks")), _FILE_KEY)
+    if isinstance(uploads, DataFrame):
+        return commit_each_batch(uploads, store, "workbook_intake", _take_in)
 
-    def take_in(draft: Draft, batch: DataFrame) -> None:
-        files = spread_files(batch).dropDuplicates(["source_file"])
-        if "file_register" in draft.tables:
-            registered = broadcast_if_small(draft.read("file_register").select("source_file"))
-            files = files.join(registered, "source_file", "left_anti")
-        scan = checkpointed(decode_sheet(files))
-        run_together(
-            store.spark,
-            lambda: draft.append("tasks", drop_short_rows(task_rows(scan))),
-            lambda: draft.append("file_register", file_register(scan)),
-        )
+    def take_in_all(draft: Draft, batch: DataFrame) -> None:
+        _take_in(draft, batch.unionByName(uploads.overlooked()))
 
-    return commit_each_batch(uploads, store, "workbook_intake", take_in)
+    # A hidden file starts no batch, so it must not have to wait for one.
+    if not (overlooked := uploads.overlooked()).isEmpty():
+        with store.commit() as draft:
+            _take_in(draft, overlooked)
+    return commit_each_batch(uploads.stream, store, "workbook_intake", take_in_all)
 
 
 def commit_reported_results(
-    reported: DataFrame, store: Store, run_time: datetime
+    reported: DataFrame, store: Store, run_time: datetime | None = None
 ) -> DataStreamWriter:
     """Write desk results into `tasks` as they are reported.
 
     Spark's state holds each task's results folded into one, so a result that comes late or twice
-    leaves the same cells as if all had come once and in order.
+    leaves the same cells as if all had come once and in order. The first batch after a job has
+    written the whole task table clusters it for lookups.
     """
 
     def write_in(draft: Draft, batch: DataFrame) -> None:
-        changed = broadcast_if_small(draft.upsert("reported_results", batch, ROW_KEY))
-        draft.upsert("tasks", updated_tasks(draft.read("tasks"), changed, run_time), ROW_KEY)
+        results, _ = run_together(
+            store.spark,
+            lambda: draft.upsert("reported_results", batch, ROW_KEY),
+            lambda: draft.cluster("tasks", ROW_KEY),
+        )
+        tasks = draft.look_up("tasks", results.select(*ROW_KEY))
+        changed = updated_tasks(tasks, results, _batch_time(draft, run_time))
+        refresh_awaiting(draft, draft.upsert("tasks", changed, ROW_KEY))
 
     return commit_each_batch(fold_results(reported), store, "reported_results", write_in)
 
 
-def resolve_incrementally(evidence: Evidence, store: Store, run_time: datetime) -> DataStreamWriter:
+def resolve_incrementally(
+    evidence: Evidence, store: Store, run_time: datetime | None = None
+) -> DataStreamWriter:
     """Settle the store's pending tasks as `evidence.observations`, a stream, arrives.
 
     The first start settles the tasks that need no attempt and keeps the others, as they then
     stand, in `awaiting_attempt`. A task's first completed attempt decides. If that one arrives
     late, its result is written onto the kept row, so nothing of the superseded result remains.
-    The stream owns the kept rows: no other job should settle them while it is in use.
+    Any other job that changes a task updates the kept row, so one that it finishes is left alone.
     """
-    if "awaiting_attempt" not in store.latest().tables:
+    if AWAITING not in store.latest().tables:
         with store.commit() as draft:
-            _settle_without_attempts(draft, evidence, run_time)
+            _settle_without_attempts(draft, evidence, _batch_time(draft, run_time))
 
     def settle(draft: Draft, batch: DataFrame) -> None:
-        awaiting, attempts = draft.read("awaiting_attempt"), broadcast_if_small(checkpointed(batch))
-        tried, rules = checkpointed(awaiting.join(attempts, ROW_KEY)), attempt_rules()
+        attempts, rules, time = checkpointed(batch), attempt_rules(), _batch_time(draft, run_time)
+        awaiting = runnable_tasks(draft.look_up(AWAITING, attempts.select(*ROW_KEY)))
+        tried = checkpointed(awaiting.join(attempts, ROW_KEY))
         run_together(
             store.spark,
             lambda: draft.upsert("results", next_status(result_lines(tried, rules)), ROW_KEY),
-            lambda: draft.upsert("tasks", settled_in_place(tried, rules, run_time), ROW_KEY),
+            lambda: draft.upsert("tasks", settled_in_place(tried, rules, time), ROW_KEY),
         )
 
     deciding = first_completed_attempts(evidence.observations, evidence.success_phrases)
     return commit_each_batch(deciding, store, "return_attempts", settle)
 
 
+def _batch_time(draft: Draft, run_time: datetime | None) -> datetime:
+    """One time for all rows of a batch, committed along with them."""
+    time = run_time or datetime.now()
+    draft.progress["batch_time"] = time.isoformat()
+    return time
+
+
+def _take_in(draft: Draft, files: DataFrame) -> None:
+    scan = checkpointed(decode_sheet(_new_files(draft, spread_files(files))))
+    loaded = drop_short_rows(scan)
+    run_together(
+        draft.store.spark,
+        lambda: draft.append("tasks", task_rows(loaded)),
+        lambda: draft.append(EXTRAS, sheet_extras(loaded)),
+        lambda: draft.upsert(REGISTER, file_register(scan), _FILE_KEY),
+    )
+
+
+def _new_files(draft: Draft, files: DataFrame) -> DataFrame:
+    """One copy of each file that the store lacks. Repeats are found from the names alone."""
+    names = files.select("source_file", F.lit(False).alias("is_known"))
+    if REGISTER in draft.tables:
+        known = draft.look_up(REGISTER, files.select("source_file"))
+        readable = known.where(F.col("file_state") != "unreadable")
+        names = names.union(readable.select("source_file", F.lit(True)))
+    tally = F.bool_or("is_known").alias("is_known"), F.count("*").alias("copies")
+    repeats = checkpointed(names.groupBy("source_file").agg(*tally).where(F.col("copies") > 1))
+    if repeats.isEmpty():
+        return files
+    sent_twice = join_few(files, repeats.where(~F.col("is_known")), _FILE_KEY, "left_semi")
+    sent_once = join_few(files, repeats, _FILE_KEY, "left_anti")
+    return sent_once.unionByName(sent_twice.dropDuplicates(_FILE_KEY))
+
+
 def _settle_without_attempts(draft: Draft, evidence: Evidence, run_time: datetime) -> None:
     tasks = draft.read("tasks")
     orders = checkpointed(evidence.orders())
@@ -101,6 +164,6 @@ def _settle_without_attempts(draft: Draft, evidence: Evidence, run_time: datetim
         draft.store.spark,
         lambda: draft.upsert("tasks", settled_in_place(known, rules, run_time), ROW_KEY),
         lambda: draft.write("results", next_status(result_lines(known, rules))),
-        lambda: draft.write("awaiting_attempt", undecided(known, rules).select(*tasks.columns)),
+        lambda: draft.upsert(AWAITING, undecided(known, rules).select(*tasks.columns), ROW_KEY),
         lambda: draft.write("quarantine", task_rejects(tasks)),
     )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import joins
+from ledgerflow.operators import bloom, joins
 from ledgerflow.scratch import written
 from tests.comparison import rows_of
 
@@ -25,11 +25,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("limit", ["0", "1000000"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join_at_any_size(configure, rows, lookup, how, limit):
+@pytest.mark.parametrize("join", [joins.join_lookup, bloom.join_few])
+def test_lookup_equals_a_plain_join_at_any_size(configure, rows, lookup, join, how, limit):
     configure({joins.BROADCAST_LIMIT_SETTING: limit})
     other = lookup.withColumnRenamed("key", "other")
     expected = rows.join(other, F.expr("key <=> other"), how).drop("other")
-    actual = joins.join_lookup(rows, lookup, ["key"], how)
+    actual = join(rows, lookup, ["key"], how)
     assert actual.columns == expected.columns
     assert rows_of(actual) == rows_of(expected)
 
@@ -70,8 +71,14 @@ def test_size_check_counts_the_bytes_of_text(spark, configure):
         joins.fits_broadcast(spark.range(3).select(F.array("id").alias("ids")))
 
 
-def test_prefilter_lets_everything_through_when_keys_are_many(spark, configure):
-    rows, keys = spark.range(100), spark.range(10)
-    assert joins.prefilter(rows, keys).count() == 10
+def test_prefilter_still_narrows_when_the_keys_are_too_many_to_broadcast(spark, configure):
+    rows, keys = spark.range(100_000), spark.range(5000)
+    assert bloom.prefilter(rows, keys).count() == 5000
     configure({joins.BROADCAST_LIMIT_SETTING: "100"})
-    assert joins.prefilter(rows, keys).count() == 100
+    narrowed = bloom.prefilter(rows, keys)
+    assert narrowed.where("id < 5000").count() == 5000 and narrowed.count() < 6500
+
+
+def test_an_overfull_filter_loses_no_key(spark):
+    candidates, others = bloom.KeyFilter(spark.range(5000), max_bytes=512).split(spark.range(9000))
+    assert others.where("id < 5000").isEmpty() and candidates.count() + others.count() == 9000

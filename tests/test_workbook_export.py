@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.returns.resolution import Evidence
+from ledgerflow.plans.returns_run import run_returns
+from ledgerflow.plans.task_load import export_tasks, load_tasks
 from ledgerflow.sources import workbook_export
-from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, read_table
+from ledgerflow.sources.tables import ROW_KEY, TASK_COLUMNS, read_table, small_table
 from ledgerflow.sources.workbook_export import export_task_lists, save_workbook_folder
 from ledgerflow.sources.workbooks import read_workbook_folder, scan_sheet, task_rows
-from tests.builders import table, task, unzipped
+from tests.builders import RUN_TIME, table, task, unzipped
 from tests.comparison import rows_of
 
 
@@ -28,6 +31,33 @@ def test_a_task_table_survives_a_trip_through_files(spark, request, tmp_path, fo
         save_workbook_folder(export_task_lists(tasks), target)
 
 
+def test_senders_get_back_every_header_and_every_cell_but_the_results(spark, store, large_sample_dir):
+    def own_cells(workbooks) -> dict:
+        rows = scan_sheet(workbooks).where("sheet_row IS NOT NULL").collect()
+        return {
+            (row.source_file, row.sheet_row, column): cell
+            for row in rows
+            for column, cell in enumerate(row.cells)
+            if cell and (row.sheet_row == 1 or column not in (9, *range(11, 16)))
+        }
+
+    sent = read_table(spark, large_sample_dir, "task_workbooks")
+    load_tasks(sent, store)
+    assert run_returns(store, Evidence.read(spark, large_sample_dir), RUN_TIME).total
+    expected = own_cells(sent)
+    assert any(column >= 16 and row > 1 for _, row, column in expected)
+    assert own_cells(export_tasks(store.latest())) == expected
+
+
+def test_extra_cells_keep_their_columns_up_to_three_letters(spark):
+    cells = [f"<{number}>" if number % 3 else None for number in range(1, 801)]
+    schema = "source_file string, sheet_row bigint, cells array<string>"
+    extras = small_table(spark, [("tasks.xlsx", 1, cells), ("tasks.xlsx", 3, cells)], schema)
+    exported = export_task_lists(table(spark, "return_tasks", [task(2), task(3)]), extras)
+    rows = dict(scan_sheet(exported).select("sheet_row", "cells").collect())
+    assert rows[1] == rows[3][16:] == cells and rows[2] == rows[3][:11]
+
+
 def test_any_text_survives(spark):
     texts = ["</t>&amp;]]>", "a\r\nb\x00\x1f\uffff", "_x000D_ _x005F_ _x0041\x01", "=1", " ", "007"]
     rows = [task(row, log_text=text, amount=text) for row, text in enumerate(texts, start=2)]

@@ -208,5 +208,15 @@ def test_a_second_analysis_replaces_the_first(spark, store, awkward_dir):
         *("ledger", "quarantine", "top_ranked", "channel_counts", "channel_totals"),
         *("distribution_stats", "density_histogram", "normal_fit", "box_summary", "box_outliers"),
         *("cohort_matrix", "cohort_sizes", "cohort_heat_cells"),
-        *("net_leaderboard", "top_percentile_users"),
+        *("net_leaderboard", "top_percentile_users", "headline_answers"),
     }
+    assert latest.read("headline_answers").collect() == [one]
+
+
+def test_the_seventh_debit_is_stored_even_where_ties_fill_the_top_ten(spark, store):
+    amounts = [900] * 12 + [800, 700, 600, 500, 400, 300, 200]
+    rows = [["05/01/2024", 1, amount, "IMPS", "DEBIT", "t"] for amount in amounts]
+    content = builders.workbook({"Table 1": dict(enumerate(rows, start=2))})
+    statements = builders.table(spark, "ledger_workbooks", builders.as_files({"a.xlsx": content}))
+    analyse_workbooks(statements, store.root, time_format="dd/MM/yyyy")
+    assert rows_of(store.latest().read("headline_answers"), "seventh_imps_debit") == [(300,)]
