@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.models.logistic import fit_and_score
+from ledgerflow.models.logistic import MAX_ITERATIONS, fit_and_score
 from ledgerflow.operators.ledger.bookings import booking_month, is_debit, with_known
 from ledgerflow.scratch import checkpointed
 
@@ -21,23 +21,30 @@ RECENT_PERIODS = (1, 3, 6)
 PENALTY = 0.01
 
 
-def score_next_month(txns: DataFrame, month: date) -> DataFrame:
+def score_next_month(
+    txns: DataFrame,
+    month: date,
+    training_months: int = TRAINING_MONTHS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """For each user who paid before `month`, the chance that they pay in it.
 
+    The `training_months` before it supply the targets; the inputs cover a user's whole history.
     `was_active` tells whether the ledger already shows such a debit, for judging the model.
     """
     target = F.lit(month.replace(day=1))
-    histories = checkpointed(_histories(txns, target))
+    histories = checkpointed(_histories(txns, target, training_months))
     inputs = [name for name in histories.columns if name.startswith("log_")]
     featured = VectorAssembler(inputCols=inputs, outputCol="features").transform(histories)
     examples = featured.where(F.col("as_of") < target).withColumns(
         {"label": F.col("was_active"), "weight": F.lit(1)}
     )
-    scored = fit_and_score(examples, featured.where(F.col("as_of") == target), PENALTY)
+    users = featured.where(F.col("as_of") == target)
+    scored = fit_and_score(examples, users, PENALTY, max_iterations=max_iterations)
     return scored.select("user_id", "cohort_month", "was_active", "score")
 
 
-def _histories(txns: DataFrame, target: Column) -> DataFrame:
+def _histories(txns: DataFrame, target: Column, training_months: int) -> DataFrame:
     """A row per user and `as_of` month: their history before it, and whether they paid in it."""
     end = F.add_months(target, 1).cast("timestamp_ntz")
     monthly = (
@@ -71,7 +78,7 @@ def _histories(txns: DataFrame, target: Column) -> DataFrame:
         features[f"debits_{months}m"] = recent("debits", months)
         features[f"bookings_{months}m"] = recent("bookings", months)
 
-    as_of_months = F.array(*(F.add_months(target, -back) for back in range(TRAINING_MONTHS + 1)))
+    as_of_months = F.array(*(F.add_months(target, -back) for back in range(training_months + 1)))
     histories = (
         monthly.withColumn("as_of", F.explode(as_of_months))
         .groupBy("user_id", "as_of")

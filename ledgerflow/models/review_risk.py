@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cells
-from ledgerflow.models.logistic import fit_and_score, labelled_split
+from ledgerflow.models.logistic import MAX_ITERATIONS, fit_and_score, labelled_split
 from ledgerflow.operators.returns.tasks import (
     DONE,
     NEEDS_REVIEW,
@@ -22,7 +22,7 @@ HASH_BUCKETS = 2**12
 PENALTY = 0.002
 
 
-def score_review_risk(tasks: DataFrame) -> DataFrame:
+def score_review_risk(tasks: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each task's `risk` of needing review, and its `data_split`: 'train', 'test' or 'pending'."""
     split = F.when(has_status(PENDING), "pending").otherwise(labelled_split("sheet_row"))
     known = drop_short_rows(tasks).where(has_status(PENDING, DONE, NEEDS_REVIEW))
@@ -30,7 +30,11 @@ def score_review_risk(tasks: DataFrame) -> DataFrame:
     training = rows.where(F.col("data_split") == "train")
     examples = training.groupBy(*PREDICTORS, "label").agg(F.count("*").alias("weight"))
     scored = fit_and_score(
-        _with_features(examples), _with_features(rows), PENALTY, standardize=False
+        _with_features(examples),
+        _with_features(rows),
+        PENALTY,
+        standardize=False,
+        max_iterations=max_iterations,
     )
     return scored.select(*ROW_KEY, "data_split", F.col("score").alias("risk"))
 

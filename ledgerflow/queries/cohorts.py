@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.models.activity import score_next_month
+from ledgerflow.models.activity import TRAINING_MONTHS, score_next_month
 from ledgerflow.operators.ledger import cohorts, estimates
 from ledgerflow.queries import _sql
 from ledgerflow.queries._inputs import open_store, read_ledger
@@ -164,7 +164,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_activity_model(
-    spark: SparkSession, data_dir: str, month: date = date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    month: date = date(2024, 12, 1),
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Each cohort member's chance of paying in `month`, learned from the months before it."""
-    return score_next_month(read_ledger(spark, data_dir), month)
+    return score_next_month(read_ledger(spark, data_dir), month, training_months)

@@ -143,3 +143,13 @@ def test_the_mixture_needs_three_distinct_amounts(spark):
     assert mixture_of(spark, [1, 2, 2, None]) == []
     close = [1000, 1000.01, 1000.02]
     assert_sound_mixture(mixture_of(spark, close), np.array(close))
+
+
+def test_the_training_months_and_the_iteration_limit_are_parameters(spark):
+    january = [booking("t", "2024-01-05", user, 1) for user in range(20)]
+    february = [booking("t", "2024-02-05", user, 1) for user in range(10)]
+    txns, june = table(spark, "ledger_txns", january + february), date(2024, 6, 1)
+    assert {row.score for row in score_next_month(txns, june).collect()} == {0.5}
+    with pytest.warns(UserWarning, match="not converged after 2 iterations"):
+        scored = score_next_month(txns, june, training_months=4, max_iterations=2)
+    assert all(row.score < 0.5 for row in scored.collect())
