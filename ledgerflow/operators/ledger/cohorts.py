@@ -53,7 +53,7 @@ def cohort_transactions(
     # Later bookings cannot change who belongs to the cohort, so the scan can skip them.
     cohorts = user_cohorts(txns.where(time < _month_start(cohort_month, 1)))
     members = cohorts.where(F.col("cohort_month") == cohort_month.replace(day=1)).select("user_id")
-    debits = dated_debits(txns)
+    debits = dated_debits(txns).where(time >= _month_start(cohort_month))
     if active_month:
         start, end = _month_start(active_month), _month_start(active_month, 1)
         debits = debits.where((time >= start) & (time < end))

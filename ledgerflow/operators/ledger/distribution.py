@@ -1,7 +1,8 @@
 """How amounts are distributed: moments, exact quartiles, a histogram and a normal fit.
 
-Everything starts from a table with one row per distinct amount. Money repeats, so that table is
-far smaller than the ledger, a frequent amount cannot skew it, and one scan serves all results.
+Whatever needs ranks starts from a table with one row per distinct amount. Money repeats, so that
+table is far smaller than the ledger and a frequent amount cannot skew it. Moments and histograms
+use it if it is there, and otherwise aggregate the rows where they lie.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from ledgerflow.concurrency import run_together
 from ledgerflow.functions.numeric import (
@@ -20,7 +22,7 @@ from ledgerflow.functions.numeric import (
     standard_normal_cdf,
     whole_quotient,
 )
-from ledgerflow.operators.joins import with_single_row
+from ledgerflow.operators.joins import constants_of, with_single_row
 from ledgerflow.operators.ranks import with_count_below
 from ledgerflow.scratch import checkpointed
 
@@ -31,31 +33,45 @@ _QUARTILE_TYPE = "decimal(20,4)"
 
 
 class Distribution:
-    """The values of one numeric column, read as money. Creating it scans the rows once.
+    """The values of a column of money or whole numbers, with summaries that reports share.
 
-    `counts` tells how often (`copies`) each non-null `amount` occurs. The one-row summaries are
-    computed on first use and then shared by all reports.
+    All arithmetic is exact in cents, so a column that cents cannot hold is refused. Each summary is
+    computed on first use and kept as literal columns.
     """
 
     def __init__(self, rows: DataFrame, column: str = "amount"):
+        kind = rows.schema[column].dataType
+        if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale <= 2):
+            raise TypeError(f"'{column}' is {kind.simpleString()}; scale or cast it to {MONEY}")
         self.rows = rows
         self.amount = F.col(column).cast(MONEY)
-        self._counts_with_missing = amount_counts(rows.select(self.amount.alias("amount")))
-        self.counts = self._counts_with_missing.where(F.isnotnull("amount"))
+        self.tallies = rows.select(self.amount.alias("amount"), F.lit(1).alias("copies"))
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """How often (`copies`) each non-null `amount` occurs. This also condenses `tallies`."""
+        self.tallies = amount_counts(self.rows.select(self.amount.alias("amount")))
+        return self.tallies.where(F.isnotnull("amount"))
 
     @cached_property
     def moments(self) -> DataFrame:
-        return checkpointed(moments(self._counts_with_missing))
+        return self.as_row(constants_of(moments(self.tallies)))
 
     @cached_property
-    def quartiles(self) -> DataFrame:
-        return checkpointed(quartiles(self.counts))
+    def quartiles(self) -> dict[str, Column]:
+        return constants_of(quartiles(self.counts).drop("n"))
 
     @cached_property
     def summary(self) -> DataFrame:
-        """The moments and the quartiles in one row."""
-        steps = lambda: self.moments, lambda: self.quartiles.drop("n")
-        return with_single_row(*run_together(self.rows.sparkSession, *steps))
+        """The moments and the quartiles in one row. Both read `counts`."""
+        row, middle = run_together(
+            self.counts.sparkSession, lambda: self.moments, lambda: self.quartiles
+        )
+        return row.withColumns(middle)
+
+    def as_row(self, constants: dict[str, Column]) -> DataFrame:
+        """Literal columns as a table of one row."""
+        return self.rows.sparkSession.sql("VALUES (1)").select().withColumns(constants)
 
 
 def amount_counts(txns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -172,7 +188,7 @@ def density_histogram(amounts: Distribution, bins: int = 25) -> DataFrame:
 
     A bin excludes its upper edge, except for the last. Constant amounts span their value ± 0.5.
     """
-    counts = amounts.counts
+    counts = amounts.tallies.where(F.isnotnull("amount"))
     least, greatest = F.min("amount"), F.max("amount")
     margin = F.when(least == greatest, exact(0.5)).otherwise(0)
     span = counts.agg(
@@ -180,16 +196,17 @@ def density_histogram(amounts: Distribution, bins: int = 25) -> DataFrame:
         (greatest - least + 2 * margin).alias("length"),
         F.sum("copies").alias("total"),
     )
+    span = constants_of(span)
     start, length, total = F.col("start"), F.col("length"), F.col("total")
 
     index = F.least(whole_quotient((F.col("amount") - start) * bins, length), F.lit(bins - 1))
-    binned = with_single_row(counts, span).select(index.cast("int").alias("bin"), "copies")
+    binned = counts.withColumns(span).select(index.cast("int").alias("bin"), "copies")
     filled = binned.groupBy("bin").agg(F.sum("copies").alias("n"))
 
     def edge(number: Column) -> Column:
         return (start * bins + length * number).cast("double") / bins
 
-    all_bins = span.where(total > 0).withColumn("bin", _count_up_to(bins))
+    all_bins = amounts.as_row(span).where(total > 0).withColumn("bin", _count_up_to(bins))
     n = F.coalesce("n", F.lit(0))
     # `filled` has at most `bins` rows.
     return all_bins.join(F.broadcast(filled), "bin", "left").select(
@@ -203,10 +220,10 @@ def density_histogram(amounts: Distribution, bins: int = 25) -> DataFrame:
 
 def normal_fit(amounts: Distribution, points: int = 200, margin: float = 500) -> DataFrame:
     """The fitted bell curve on an even grid that overhangs the amounts by `margin`."""
-    fit = amounts.moments.where(F.col("n") > 0).withColumnsRenamed({"mean": "mu", "std": "sigma"})
+    fit = amounts.moments.withColumnsRenamed({"mean": "mu", "std": "sigma"})
     start = (F.col("min_amount") - exact(margin)).cast("double")
     stop = (F.col("max_amount") + exact(margin)).cast("double")
-    grid = fit.withColumn("i", _count_up_to(points))
+    grid = fit.where(F.col("n") > 0).withColumn("i", _count_up_to(points))
     grid = grid.withColumn("x", start + (stop - start) * F.col("i") / (points - 1))
     x, mu, sigma = F.col("x"), F.col("mu"), F.col("sigma")
     density = F.when(sigma > 0, F.exp(normal_log_density(x, mu, sigma)))
@@ -216,8 +233,8 @@ def normal_fit(amounts: Distribution, points: int = 200, margin: float = 500) ->
 
 def fit_distances(amounts: Distribution) -> DataFrame:
     """The exact Kolmogorov-Smirnov distances to the fitted normal and to a flat distribution."""
-    fit = amounts.moments.where(F.col("std") > 0).select("mean", "std", "min_amount", "max_amount")
     ranked = with_count_below(amounts.counts, "amount", weight="copies")
+    fit = amounts.moments.where(F.col("std") > 0)
     amount, least = F.col("amount"), F.col("min_amount")
     curves = with_single_row(ranked, fit).select(
         "copies",

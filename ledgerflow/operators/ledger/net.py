@@ -46,8 +46,9 @@ def net_leaderboard(txns: DataFrame) -> DataFrame:
 
 
 def top_tile_users(txns: DataFrame, tiles: int = 10) -> DataFrame:
-    """The first of `tiles` equal groups of users by net amount. The cut may split a tie."""
-    return _with_tile(user_net_amounts(txns), tiles).where(F.col("decile") == 1)
+    """The first of `tiles` equal groups of users, highest net first. The cut may split a tie."""
+    top = _with_tile(user_net_amounts(txns), tiles).where(F.col("decile") == 1)
+    return top.orderBy(*_leaderboard_order())
 
 
 def net_tile_summary(txns: DataFrame, tiles: int = 10) -> DataFrame:
@@ -68,10 +69,12 @@ def net_tile_summary(txns: DataFrame, tiles: int = 10) -> DataFrame:
 def top_percentile_users(users: DataFrame, cutoff: float = 0.9) -> DataFrame:
     """The users whose net is above that of at least the share `cutoff` of all other users.
 
-    This is SQL's PERCENT_RANK: tied users are all in or all out, and a lone user is out.
+    This is SQL's PERCENT_RANK: tied users are all in or all out, and a lone user is out. The
+    highest net comes first.
     """
     percent = ratio_in_cents(100 * F.col("below"), F.col("total") - 1).cast("double")
-    return _top_standings(users, cutoff).select(*users.columns, percent.alias("percentile_rank"))
+    top = _top_standings(users, cutoff).select(*users.columns, percent.alias("percentile_rank"))
+    return top.orderBy(*_leaderboard_order())
 
 
 def monthly_top_percentile_users(txns: DataFrame, cutoff: float = 0.9) -> DataFrame:

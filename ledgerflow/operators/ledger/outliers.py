@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.concurrency import run_together
 from ledgerflow.functions.numeric import exact
-from ledgerflow.operators.joins import join_lookup, join_null_safe, with_single_row
+from ledgerflow.operators.joins import join_lookup, join_null_safe
 from ledgerflow.operators.ledger.bookings import CREDIT, DEBIT, money_movements
 from ledgerflow.operators.ledger.distribution import (
     QUARTILES,
@@ -40,7 +40,7 @@ def with_fences(boxes: DataFrame, reach: float = 1.5) -> DataFrame:
 
 def box_summary(amounts: Distribution, reach: float = 1.5) -> DataFrame:
     """Extremes, quartiles and whiskers. A whisker ends at the last amount within its fence."""
-    fenced = with_single_row(amounts.counts, with_fences(amounts.quartiles, reach))
+    fenced = with_fences(amounts.counts.withColumns(amounts.quartiles), reach)
     amount = F.col("amount")
     lowest_inside = F.min(F.when(amount >= F.col("fence_lo"), amount))
     highest_inside = F.max(F.when(amount <= F.col("fence_hi"), amount))
@@ -58,7 +58,7 @@ def box_outliers(amounts: Distribution, reach: float = 1.5) -> DataFrame:
 
     The two fences become literals, so the second scan can skip row groups without an outlier.
     """
-    box = with_fences(amounts.quartiles, reach).first()
+    box = with_fences(amounts.as_row(amounts.quartiles), reach).first()
     too_low, too_high = amounts.amount < box.fence_lo, amounts.amount > box.fence_hi
     side = F.when(too_low, "low").otherwise("high")
     return amounts.rows.where(too_low | too_high).withColumn("side", side)
@@ -85,7 +85,8 @@ def repeated_outlier_trim(txns: DataFrame, reach: float = 1.5) -> DataFrame:
     """
     spark, by = txns.sparkSession, ["txn_type"]
     ranked = with_count_below(amount_counts(money_movements(txns), by=by), "amount", by, "copies")
-    ranked = written(ranked.withColumn("up_to", F.col("below") + F.col("copies")), "ranked-amounts")
+    ranked = ranked.withColumn("up_to", F.col("below") + F.col("copies"))
+    ranked = written(ranked.orderBy(*by, "amount"), "ranked-amounts")
 
     def trim(txn_type: str) -> list[tuple]:
         passes = _trim_passes(ranked.where(F.col("txn_type") == txn_type), Decimal(str(reach)))
@@ -104,12 +105,12 @@ def _trim_passes(ranked: DataFrame, reach: Decimal) -> Iterator[tuple[int, float
         quarters = [start + Decimal(quarter * (size - 1)) / 4 for quarter in (0, 1, 3, 4)]
         least, q1, q3, greatest = _interpolate(ranked, quarters)
         fence_lo, fence_hi = q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
-        if least < fence_lo:
-            too_low = ranked.where((amount >= least) & (amount < fence_lo))
-            start = too_low.orderBy(amount.desc()).first().up_to
-        if greatest > fence_hi:
-            too_high = ranked.where((amount > fence_hi) & (amount <= greatest))
-            stop = too_high.orderBy(amount).first().below
+        if least < fence_lo or greatest > fence_hi:
+            too_low = (amount >= least) & (amount < fence_lo)
+            too_high = (amount > fence_hi) & (amount <= greatest)
+            sides = [F.sum(F.when(side, F.col("copies")).otherwise(0)) for side in (too_low, too_high)]
+            low, high = ranked.where(too_low | too_high).agg(*sides).first()
+            start, stop = start + low, stop - high
         yield size, float(fence_lo), float(fence_hi), size - (stop - start)
         if stop - start == size:
             return

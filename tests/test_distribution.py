@@ -93,6 +93,12 @@ def test_a_whisker_never_ends_inside_the_box(spark):
     assert box.whisker_hi == box.q3 == 25
 
 
-def test_any_numeric_column_will_do(spark):
+def test_whole_numbers_will_do(spark):
     summary = distribution.describe_amounts(Distribution(spark.range(1, 5), "id")).first()
     assert (summary.q1, summary.median, summary.q3) == (1.75, 2.5, 3.25)
+
+
+@pytest.mark.parametrize("kind", ["double", "decimal(9,3)"])
+def test_a_column_that_cents_would_round_is_refused(spark, kind):
+    with pytest.raises(TypeError, match="scale or cast"):
+        Distribution(spark.range(1, 5).selectExpr(f"cast(id / 1000 AS {kind}) AS amount"))

@@ -1,6 +1,6 @@
 """Ledger analyses on rows whose answers can be worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -169,3 +169,23 @@ def test_merging_exports_replaces_restated_bookings_once(spark, store):
     second = merge_exports(exports, store)
     assert rows_of(second.read("merge_actions"), "action") == [("unchanged",)] * 4
     assert second.tables["ledger"] == first.tables["ledger"]
+
+
+def test_top_users_come_highest_net_first_also_when_published(spark, store):
+    txns = table(spark, "ledger_txns", [booking("t", None, n, n * 37 % 100) for n in range(100)])
+    publish_report(txns, store.root)
+    for top in (net.top_tile_users(txns), store.latest().read("top_percentile_users")):
+        assert [row.net_amount for row in top.collect()] == list(range(99, 89, -1))
+
+
+def test_a_time_format_admits_a_further_spelling(spark):
+    times = {
+        " 10/03/2024 02:30 ": datetime(2024, 3, 10, 2, 30),
+        "2024-01-05": datetime(2024, 1, 5),
+        "31/02/2024 10:00": None,
+        "10/03/2024 02:30 or so": None,
+    }
+    rows = [{"sheet_row": row, "cells": [time, *"1111", "t"]} for row, time in enumerate(times)]
+    typed = bookings.normalize_ledger(table(spark, "ledger_sheet_rows", rows), "dd/MM/yyyy HH:mm")
+    expected = [(row, time, None if time else "time") for row, time in enumerate(times.values())]
+    assert rows_of(typed, "sheet_row", "txn_time", "problem") == expected

@@ -22,6 +22,7 @@ def plan_of(spark, sample_dir, capsys):
         ("filter_ledger", "In(channel"),
         ("top_ranked", "EqualTo(channel,IMPS)"),
         ("cohort_active_users", "EqualTo(txn_type,DEBIT)"),
+        ("cohort_transactions", "GreaterThanOrEqual(txn_time"),
         ("box_outliers", "GreaterThan(amount"),
         ("pending_tasks", "GreaterThanOrEqual(n_cols,11)"),
         ("tasks_for_order", "EqualTo(order_id"),
