@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.numeric import MONEY_TOTAL, exact
 from ledgerflow.operators.joins import join_lookup
 from ledgerflow.operators.ledger.bookings import booking_month, is_debit, with_known
-from ledgerflow.operators.ledger.net import net_totals, top_percentile_users
+from ledgerflow.operators.ledger.net import net_totals, top_standings
 from ledgerflow.scratch import checkpointed
 
 CELL_KEY = ["cohort_month", "active_month"]
@@ -148,7 +148,7 @@ def cohort_net_value(txns: DataFrame, cutoff: float = 0.9) -> DataFrame:
     first_debit = F.min(F.when(is_debit() & F.isnotnull("user_id"), booking_month()))
     per_user = txns.groupBy("user_id").agg(first_debit.alias("cohort_month"), *net_totals())
     users = checkpointed(per_user.select("cohort_month", "net_amount"))
-    lowest_top_net = top_percentile_users(users, cutoff).agg(F.min("net_amount")).scalar()
+    lowest_top_net = top_standings(users, cutoff).agg(F.min("net_amount")).scalar()
     return (
         with_known(users, "cohort_month")
         .withColumn("is_top", F.col("net_amount") >= lowest_top_net)

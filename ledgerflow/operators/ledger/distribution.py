@@ -41,7 +41,8 @@ class Distribution:
 
     def __init__(self, rows: DataFrame, column: str = "amount"):
         kind = rows.schema[column].dataType
-        if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale <= 2):
+        is_money = isinstance(kind, DecimalType) and kind.scale <= 2
+        if not (is_money or isinstance(kind, IntegralType)):
             raise TypeError(f"'{column}' is {kind.simpleString()}; scale or cast it to {MONEY}")
         self.rows = rows
         self.amount = F.col(column).cast(MONEY)

@@ -73,7 +73,7 @@ def top_percentile_users(users: DataFrame, cutoff: float = 0.9) -> DataFrame:
     highest net comes first.
     """
     percent = ratio_in_cents(100 * F.col("below"), F.col("total") - 1).cast("double")
-    top = _top_standings(users, cutoff).select(*users.columns, percent.alias("percentile_rank"))
+    top = top_standings(users, cutoff).select(*users.columns, percent.alias("percentile_rank"))
     return top.orderBy(*_leaderboard_order())
 
 
@@ -86,10 +86,12 @@ def monthly_top_percentile_users(txns: DataFrame, cutoff: float = 0.9) -> DataFr
         .agg(F.sum(signed).alias("net_amount"))
     )
     standing = F.try_divide("below", F.col("total") - 1).alias("standing")
-    return _top_standings(users, cutoff, by=["txn_month"]).select(*users.columns, standing)
+    return top_standings(users, cutoff, by=["txn_month"]).select(*users.columns, standing)
 
 
-def _top_standings(users: DataFrame, cutoff: float, by: Sequence[str] = ()) -> DataFrame:
+def top_standings(users: DataFrame, cutoff: float, by: Sequence[str] = ()) -> DataFrame:
+    """The top-percentile rows of each group in no order, with `below` and `total`."""
+
     def high_enough(below: Column, total: Column) -> Column:
         return (total > 1) & (below >= exact(cutoff) * (total - 1))
 

@@ -108,7 +108,7 @@ def _trim_passes(ranked: DataFrame, reach: Decimal) -> Iterator[tuple[int, float
         if least < fence_lo or greatest > fence_hi:
             too_low = (amount >= least) & (amount < fence_lo)
             too_high = (amount > fence_hi) & (amount <= greatest)
-            sides = [F.sum(F.when(side, F.col("copies")).otherwise(0)) for side in (too_low, too_high)]
+            sides = [F.sum(side.cast("int") * F.col("copies")) for side in (too_low, too_high)]
             low, high = ranked.where(too_low | too_high).agg(*sides).first()
             start, stop = start + low, stop - high
         yield size, float(fence_lo), float(fence_hi), size - (stop - start)

@@ -63,7 +63,7 @@ def updated_tasks(tasks: DataFrame, results: DataFrame, run_time: datetime) -> D
 def apply_rules(
     tasks: DataFrame, known: DataFrame, rules: Sequence[Rule], run_time: datetime
 ) -> DataFrame:
-    """`apply_results` without a join, given the runnable rows as `known`, with what the rules need."""
+    """`apply_results` without a join. `known` has the runnable rows and what the rules need."""
     settled = _write_cells(_packed(next_status(_decided(known, rules)), "task.*"), run_time)
     return settled.unionByName(other_tasks(tasks), allowMissingColumns=True)
 

@@ -47,7 +47,10 @@ def publish_report(
 
 
 def analyse_workbooks(
-    workbooks: DataFrame, folder: str, sheet_name: str = LEDGER_SHEET, time_format: str | None = None
+    workbooks: DataFrame,
+    folder: str,
+    sheet_name: str = LEDGER_SHEET,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Load XLSX statements, write the report with its chart data, and return the headline answers.
 

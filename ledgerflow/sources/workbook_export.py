@@ -67,8 +67,8 @@ def export_task_lists(tasks: DataFrame, extras: DataFrame | None = None) -> Data
         F.when(is_extra, _text_cells(F.col("cells"), first_extra, number)),
         *task_cells,
         F.when(F.col("closes"), "</row>"),
-    )
-    rendered = marked.sortWithinPartitions(*ROW_KEY, "is_extra").select("source_file", xml.alias("xml"))
+    ).alias("xml")
+    rendered = marked.sortWithinPartitions(*ROW_KEY, "is_extra").select("source_file", xml)
     return rendered.mapInArrow(xlsx_package.pack_files, SCHEMAS["task_workbooks"])
 
 
@@ -89,8 +89,8 @@ def _placed(column: Column, row: Column, content: Column) -> Column:
         digit = F.floor((column - shorter_names) / 26**place) % 26
         return F.when(column >= shorter_names, F.char(digit + ord("A"))).otherwise("")
 
-    letters = letter(2, 26 + 26**2), letter(1, 26), letter(0, 0)
-    return F.concat(F.lit('<c r="'), *letters, row.cast("string"), F.lit('"'), content, F.lit("</c>"))
+    address = letter(2, 26 + 26**2), letter(1, 26), letter(0, 0), row.cast("string")
+    return F.concat(F.lit('<c r="'), *address, F.lit('"'), content, F.lit("</c>"))
 
 
 def _text_cells(texts: Column, first_column: Column, row: Column) -> Column:

@@ -29,7 +29,7 @@ _XLSX_FILES = {
 
 @dataclass(frozen=True)
 class UploadFolder:
-    """A folder to which workbooks are added over time, and the `stream` of those that Spark sees."""
+    """A folder that gains workbooks over time, and the `stream` of those that Spark sees."""
 
     root: Folder
     stream: DataFrame

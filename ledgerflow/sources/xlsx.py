@@ -82,7 +82,7 @@ def _file_records(name: str, content: bytes, sheet_name: str | None) -> Iterator
     chunks, width, problem, detail = [], 0, None, None
     try:
         if content is None:
-            raise OSError("no content; if the file's path has a part starting with _ or . rename it")
+            raise OSError("not opened; rename any part of the path that starts with '_' or '.'")
         rows = Sheet(content, sheet_name).rows()
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             numbers, cells = zip(*chunk)

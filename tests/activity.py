@@ -49,5 +49,6 @@ def watching(spark: SparkSession, folder: Path) -> Iterator[Activity]:
                 activity.plans.append(event["physicalPlanDescription"])
             if metrics := event.get("Task Metrics"):
                 activity.rows_read += metrics["Input Metrics"]["Records Read"]
-                activity.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                activity.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                shuffle = metrics["Shuffle Write Metrics"]
+                activity.rows_shuffled += shuffle["Shuffle Records Written"]
+                activity.bytes_shuffled += shuffle["Shuffle Bytes Written"]

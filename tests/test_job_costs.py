@@ -58,6 +58,11 @@ def put_many_tasks(store, **cells) -> None:
         draft.write("tasks", many.withColumns({name: F.expr(cell) for name, cell in cells.items()}))
 
 
+def finished_rows(store) -> list[int]:
+    finished = store.latest().read("tasks").where("status = 'Done'")
+    return sorted(row.sheet_row for row in finished.collect())
+
+
 def test_finished_rows_cross_no_exchange_in_a_live_run(store, evidence, watch):
     put_many_tasks(store, status="if(sheet_row < 10, 'Pending', 'Done')")
     with watch() as activity:
@@ -93,7 +98,7 @@ def test_a_batch_of_one_desk_result_reads_little_of_the_tasks(store, deliver, wa
     with watch() as activity:
         deliver(job, "desk_results", [desk_result(2, 77, True, "Return Placed")])
     assert 0 < activity.rows_read < MANY / 20
-    assert rows_of(store.latest().read("tasks").where("status = 'Done'"), "sheet_row") == [(2,), (77,)]
+    assert finished_rows(store) == [2, 77]
 
 
 def test_a_batch_of_one_observation_reads_little_of_the_tasks(store, evidence, deliver, watch):
@@ -105,7 +110,7 @@ def test_a_batch_of_one_observation_reads_little_of_the_tasks(store, evidence, d
     with watch() as activity:
         deliver(job, "observations", [observation(1, 77, "Return placed")])
     assert 0 < activity.rows_read < MANY / 20
-    assert rows_of(store.latest().read("tasks").where("status = 'Done'"), "sheet_row") == [(77,)]
+    assert finished_rows(store) == [77]
 
 
 def test_a_batch_of_one_booking_reads_little_of_the_users(store, deliver, watch):

@@ -31,10 +31,11 @@ def inbox(tmp_path_factory):
 @pytest.fixture
 def evidence(spark) -> Evidence:
     # The page text is made up for the tests.
+    page = "Return placed. Refund #DK1 Amount: 5.00"
     return Evidence(
         table(spark, "platforms", builders.PLATFORMS),
         table(spark, "order_pages", [builders.listing(1, ORDER)]),
-        table(spark, "observations", [observation(9, 2, "Return placed. Refund #DK1 Amount: 5.00")]),
+        table(spark, "observations", [observation(9, 2, page)]),
     )
 
 
@@ -55,7 +56,8 @@ def test_a_restart_takes_in_an_added_old_file_exactly_once(spark, store, inbox,
         pq.write_table(rows, inbox / "ledger_txns.parquet" / name)
 
     def total() -> int:
-        return streams.stream_channel_day_totals(spark, inbox, store.root).first().total_transactions
+        (day,) = streams.stream_channel_day_totals(spark, inbox, store.root).collect()
+        return day.total_transactions
 
     (inbox / "ledger_txns.parquet").mkdir()
     sizes = {1: [600], 2: [500, 100], 3: [200] * 3}[files]
@@ -79,7 +81,7 @@ def test_every_workbook_of_a_folder_is_loaded_or_reported(spark, store, inbox):
 
 
 def test_every_upload_is_registered_once_whatever_its_name_size_or_age(spark, store, inbox):
-    def register() -> dict:
+    def register() -> list[tuple]:
         drain(returns.take_in_workbooks(follow_workbook_folder(spark, str(inbox)), store))
         return rows_of(store.latest().read("file_register"), "source_file", "file_state")
 
@@ -139,7 +141,8 @@ def test_the_stream_leaves_a_task_that_another_job_finished(spark, store, inbox,
 
 def test_a_run_leaves_a_desk_outcome_on_a_short_row_alone(spark, store, evidence):
     put_tasks(store, [task(2, n_cols=10, platform=None)])
-    commit_results(store, table(spark, "desk_results", [desk_result(1, 2, False, "Asked")]), RUN_TIME)
+    reported = table(spark, "desk_results", [desk_result(1, 2, False, "Asked")])
+    commit_results(store, reported, RUN_TIME)
     run = run_returns(store, evidence, RUN_TIME)
     assert rows_of(store.latest().read("tasks"), "n_cols", "return_status") == [(10, "Asked")]
     assert rows_of(run.quarantine, "problem") == [("short_row",)]

@@ -31,7 +31,7 @@ def test_a_task_table_survives_a_trip_through_files(spark, request, tmp_path, fo
         save_workbook_folder(export_task_lists(tasks), target)
 
 
-def test_senders_get_back_every_header_and_every_cell_but_the_results(spark, store, large_sample_dir):
+def test_senders_get_back_every_header_and_all_their_own_cells(spark, store, large_sample_dir):
     def own_cells(workbooks) -> dict:
         rows = scan_sheet(workbooks).where("sheet_row IS NOT NULL").collect()
         return {
