@@ -23,7 +23,7 @@ def in_blocks(
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of strings or binaries without nulls, and the bounds between them, ends included."""
+    """The bytes of strings or binaries without nulls, and their bounds, both ends included."""
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     texts = texts.cast(pa.large_binary())

@@ -96,7 +96,8 @@ class SpanTagger:
             posterior = forward_backward(evidence, rows, cohesion)
             errors = np.bincount(ids, posterior.marginals - inside, columns.shape[1])
             by_slot = np.bincount(columns.ravel(), np.tile(errors, len(columns)), len(slots))
-            slope = np.append(by_slot * (slots > 0), [errors.sum(), posterior.expected_pairs - pairs])
+            by_slot[slots == 0] = 0
+            slope = np.append(by_slot, [errors.sum(), posterior.expected_pairs - pairs])
             observed = np.minimum(evidence[inside], _LARGEST_EVIDENCE).sum() + cohesion * pairs
             value = posterior.log_partition - observed + penalty / 2 * parameters @ parameters
             return value, slope + penalty * parameters

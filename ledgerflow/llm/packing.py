@@ -55,9 +55,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces, in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(parts)
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     return sequences.select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
+        ids.alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )

@@ -56,7 +56,8 @@ def plan_packing(
         raise ValueError(f"every length must be from 1 to {capacity}")
     large = {size: n for size, n in histogram.items() if small_share * capacity < size < capacity}
     plan, unplaced = _Plan(histogram, capacity), sorted(large)
-    for sizes, copies in sorted(best_configurations(round_up(large, groups), capacity), reverse=True):
+    configurations = best_configurations(round_up(large, groups), capacity)
+    for sizes, copies in sorted(configurations, reverse=True):
         plan.substitute(sizes, copies, unplaced)
     for length in sorted(histogram, reverse=True):
         plan.best_fit(length)

@@ -85,8 +85,8 @@ def _with_language(docs: DataFrame) -> DataFrame:
 
 
 def _without_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    groups = keys.groupBy(*_CONTENT_KEY).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = checkpointed(groups.where(F.col("n") > 1).drop("n"))
+    tally = F.min("doc_id").alias("first"), F.count("*").alias("n")
+    copied = checkpointed(keys.groupBy(*_CONTENT_KEY).agg(*tally).where(F.col("n") > 1).drop("n"))
     marked = join_sparse(texts, copied, _CONTENT_KEY, "left")
     return marked.where(F.isnull("first") | (F.col("doc_id") == F.col("first"))).drop("first")
 

@@ -56,14 +56,16 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = mixing.training_order(plan).groupBy("entry")
     used = uses.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
     rows = plan.join(used, "entry", "left").fillna(0, ["taken"])
-    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
+    return rows.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_position"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans. A third of the labels is held out."""
-    docs = read_corpus(spark, data_dir)
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.ToxicityModel.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.ToxicityModel.fit(docs, labels.where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
@@ -112,10 +114,11 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PASSAGE_DEDUP_SQL = f"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words FROM documents),
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words
+    FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
 repeats AS (
@@ -135,7 +138,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sketch, and its likeness to a half-rewritten copy and to the next document."""
+    """Each document's sketch, and its likeness to a half-rewritten copy and to the next one."""
     own, edited = F.col("sketch"), F.col("edited_sketch")
     return fingerprints.splice_likeness(read_corpus(spark, data_dir)).select(
         "doc_id",

@@ -37,4 +37,5 @@ def gaps(runs: Column, length: Column) -> Column:
 
 def covered(runs: Column) -> Column:
     """The total length of disjoint spans."""
-    return F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run.end - run.start)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(runs, zero, lambda total, run: total + run.end - run.start)

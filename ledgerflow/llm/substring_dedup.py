@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFram
 
 
 def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
-    """Each verified later occurrence of a path: its words from `start` to `end`, and its `source`."""
+    """Each verified later occurrence of a path, from word `start` to `end`, with its `source`."""
     if k < 2:
         raise ValueError("an edge needs at least two words")
     walks = written(_walks(keyed(docs).where(F.isnotnull("doc_id")), k), "walks")

@@ -52,7 +52,7 @@ def cut_pieces(
     max_tokens: int = SEQUENCE_TOKENS,
     end_id: int = 0,
 ) -> DataFrame:
-    """Each document's ids, followed by `end_id`, in pieces of `max_tokens`; the first may be shorter.
+    """Each document's ids and then `end_id`, in pieces of `max_tokens`; the first may be shorter.
 
     Returns `doc_id`, `piece`, `start`, `length` and `ids`, as little-endian 32-bit integers. A null
     text is empty, and the spelling of a special token is ordinary text. Every row gets its pieces,

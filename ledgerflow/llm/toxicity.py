@@ -113,7 +113,7 @@ def label_words(sample: DataFrame, limits: TrainingLimits = TrainingLimits()) ->
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Labelled texts, with one of each group of near copies, whose rare words would pass for cues."""
+    """Labelled texts, one per group of near copies, whose rare words would pass for cues."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -169,8 +169,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             voted, voters = np.divmod(pairs, len(block))
             cells, votes = 2 * voted + is_toxic[voters], np.minimum(variety, _MAX_VOTES)
             tally = np.bincount(cells, votes, 2 * len(features)).astype(np.int64)
-            batch = pa.record_batch({"feature": features, "toxic": tally[1::2], "clean": tally[::2]})
-            yield batch.filter(features != 0)
+            columns = {"feature": features, "toxic": tally[1::2], "clean": tally[::2]}
+            yield pa.record_batch(columns).filter(features != 0)
 
 
 def _cut_snippets(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Allowing or blocking pages: by rule where one fits, else by the host's place in the link graph."""
+"""Allowing or blocking pages: by rule where one fits, else by the links between hosts."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +20,10 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 def filter_urls(
     pages: DataFrame,
@@ -38,7 +42,8 @@ def filter_urls(
     empty table gives an empty result.
     """
     ruled = apply_rules(pages, rules).withColumn("site", site_of("host"))
-    reputation = host_reputation(host_links(pages), _seeds_by_rule(ruled) if seeds is None else seeds)
+    seeds = _seeds_by_rule(ruled) if seeds is None else seeds
+    reputation = host_reputation(host_links(pages), seeds)
     scored = join_lookup(ruled, reputation, ["site"], "left").fillna(0.0, ["trust", "distrust"])
     is_suspect = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))
     verdict = F.coalesce("verdict", F.when(is_suspect, "block").otherwise("allow"))
@@ -53,7 +58,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
     path = F.regexp_extract(or_empty("url"), "://[^/?#]*([^?#]*)", 1)
     parsed = pages.select("page_id", host_of("url").alias("host"), path.alias("path"))
-    in_order = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
+    in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
     best = F.coalesce(*map(_outcome, in_order), no_rule)
     return parsed.withColumn("best", best).select(*parsed.columns, "best.*")
@@ -61,13 +66,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _outcome(rule: Rule) -> Column:
     in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-    name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-    outcome = F.struct(name.alias("rule"), verdict.alias("verdict"))
+    outcome = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"))
     return F.when(in_domain & F.col("path").startswith(rule.path), outcome)
 
 
 def _seeds_by_rule(ruled: DataFrame) -> DataFrame:
-    """Distrust a host if most of its pages are blocked; trust it if some are allowed, none blocked."""
+    """Distrust a host if most pages are blocked; trust it if some are allowed and none blocked."""
     blocked, allowed = (F.count_if(F.col("verdict") == verdict) for verdict in ("block", "allow"))
     trusted = F.when(2 * blocked > F.count("*"), False).when((allowed > 0) & (blocked == 0), True)
     return ruled.where(F.col("site") != "").groupBy("site").agg(trusted.alias("trusted")).dropna()

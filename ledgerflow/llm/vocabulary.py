@@ -74,7 +74,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, "text"):
         words, languages = Words(block["text"]), block["language"].to_numpy()
         table = pa.table({"language": languages[words.rows], "word": _word_keys(words, languages)})
-        counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+        groups = table.group_by(table.column_names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ def statistics_of(text):
     lines = [line for line in (text or "").split("\n") if words_in(line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    starts = [at for at, triple in enumerate(triples) if seen[triple] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     counts = sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
@@ -107,7 +109,7 @@ def test_the_bands_reject_both_extremes_and_keep_much_copied_prose(spark):
     # The menu and the noise are deliberately bad texts, made up for the test.
     menu = " | ".join(f"item{number}" for number in range(100))
     marks = ["7", "Q", "?", ";", "~", "." * 3, "x" * 9]
-    noise = " ".join("".join(m for bit, m in enumerate(marks) if n >> bit & 1) for n in range(1, 128))
+    noise = " ".join(map("".join, product(*(["", mark] for mark in marks))))
     clean = [(i, prose(min(i, 200), 150)) for i in range(300)]
     model = NgramModel.fit(quality.model_texts(documents(spark, [*clean[:200], (900, menu)])))
     docs = documents(spark, [*clean, (900, menu), (901, noise)])

@@ -39,7 +39,8 @@ def brute_force(rows):
     groups, ids = smallest_reachable(prints, close(prints, 2)), {}
     for row, value in zip(rows, prints):
         ids.setdefault(groups[value], set()).update({row[0]} - {None})
-    return [(row[0], value, min(ids[groups[value]], default=None)) for row, value in zip(rows, prints)]
+    firsts = {group: min(members, default=None) for group, members in ids.items()}
+    return [(row[0], value, firsts[groups[value]]) for row, value in zip(rows, prints)]
 
 
 def test_awkward_rows_match_brute_force(spark, without_broadcasts):
@@ -77,6 +78,6 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, awkward_rows())
     kept = simhash.drop_near_duplicates(docs)
-    firsts = {(doc_id, value) for doc_id, value, first in brute_force(awkward_rows()) if doc_id == first}
+    firsts = {row[:2] for row in brute_force(awkward_rows()) if row[0] == row[2]}
     assert kept.columns == docs.columns
     assert_same_rows([(row.doc_id, fingerprint_of(row.text)) for row in kept.collect()], firsts)

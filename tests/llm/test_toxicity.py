@@ -28,7 +28,8 @@ def insulting(seed):
 
 @pytest.mark.parametrize("cohesion", [-3.0, 0.0, 1.5, 9.0])
 def test_forward_backward_matches_the_sum_over_all_labellings(cohesion):
-    evidence, rows = np.random.default_rng(0).normal(-2, 3, 9), np.array([0, 0, 0, 0, 0, 1, 3, 3, 3])
+    evidence = np.random.default_rng(0).normal(-2, 3, 9)
+    rows = np.array([0, 0, 0, 0, 0, 1, 3, 3, 3])
     tags = np.array(list(product([0, 1], repeat=9)))
     pairs = (tags[:, 1:] * tags[:, :-1] * (rows[1:] == rows[:-1])).sum(axis=1)
     weights = np.exp(tags @ evidence + cohesion * pairs)
@@ -55,7 +56,8 @@ def test_document_labels_teach_spans_and_scores(spark):
     text = f"é😀 {prose(1, 20)} Blørgh, snarkwit! {prose(2, 20)}\ngrumbfish"
     scored = model.score(documents(spark, [(777, text), *awkward_rows()])).collect()
     [flagged] = [row for row in scored if row.score >= 0.7]
-    assert [text[span.start : span.end] for span in flagged.spans] == ["Blørgh, snarkwit!", "grumbfish"]
+    offending = [text[span.start : span.end] for span in flagged.spans]
+    assert offending == ["Blørgh, snarkwit!", "grumbfish"]
     assert len(scored) == len(awkward_rows()) + 1
     assert {row.score for row in scored if not row.n_words} == {0.0}
 

@@ -41,7 +41,8 @@ def test_the_longest_fitting_rule_decides(spark, without_broadcasts):
 def test_only_rendered_links_to_other_hosts_are_edges(spark):
     html = (
         "<A class=x HREF='HTTP://user@B.example:80/x'> <a href=//c.example?q> <a href='/own'>"
-        f"<a data-href='//d.example'> <link href='//e.example'> {linking_to('a.example', 'c.example')}"
+        "<a data-href='//d.example'> <link href='//e.example'>"
+        f"{linking_to('a.example', 'c.example')}"
         f"<!-- {linking_to('f.example')} --> <script>{linking_to('g.example')}</script>"
     )
     links = host_links(pages(spark, [(1, "https://a.example/", html + "<p>text" * 100_000)]))
@@ -50,9 +51,11 @@ def test_only_rendered_links_to_other_hosts_are_edges(spark):
 
 def test_scores_match_personalised_pagerank_solved_exactly(spark):
     chance = random.Random(0)
-    edges = {tuple(chance.sample(range(20), 2)) for _ in range(30)} | {(n, 0) for n in range(12, 20)}
+    edges = {tuple(chance.sample(range(20), 2)) for _ in range(30)}
+    edges |= {(n, 0) for n in range(12, 20)}
     links = small_table(spark, [map(str, edge) for edge in edges], "origin string, target string")
-    seeds = small_table(spark, [("1", True), ("2", True), ("0", False)], "site string, trusted boolean")
+    judged = [("1", True), ("2", True), ("0", False)]
+    seeds = small_table(spark, judged, "site string, trusted boolean")
     scores = {row.site: row for row in host_reputation(links, seeds, damping=0.5).collect()}
 
     adjacency = np.zeros((20, 20))

@@ -41,8 +41,9 @@ def archive(spark, tmp_path):
 
 def test_awkward_pages_make_an_exact_round_trip(archive, without_broadcasts):
     originals = {4: 2, None: 2, 6: 5, 10: 9}
+    kinds = dict.fromkeys(originals, "revisit")
     expected = [
-        (page, "revisit" if page in originals else "response", originals.get(page), (html or "").encode())
+        (page, kinds.get(page, "response"), originals.get(page), (html or "").encode())
         for page, _, html in PAGES
     ]
     read = archive.read_pages(archive.index())
@@ -85,7 +86,8 @@ def test_ranges_merge_across_small_gaps_up_to_the_largest_read():
     spots = [("a", 0), ("a", 10), ("a", 25), ("a", 35), ("a", 51), ("b", 61)]
     ranges = [{"file": file, "offset": offset, "length": 10} for file, offset in spots]
     groups = coalesce_ranges(ranges, max_gap=5, max_read=40)
-    assert [[entry["offset"] for entry in group] for group in groups] == [[0, 10, 25], [35], [51], [61]]
+    offsets = [[entry["offset"] for entry in group] for group in groups]
+    assert offsets == [[0, 10, 25], [35], [51], [61]]
 
 
 def test_the_query_describes_every_page_of_the_sample(spark, sample_dir):
