@@ -151,3 +151,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.containment(own, edited).alias("contained_in_edited"),
         fingerprints.distinct_shingles(own).alias("distinct_shingles"),
     )
+
+
+ALL_QUERIES = {
+    query.__name__: query
+    for query in (
+        suffix_array_dedup,
+        curriculum_mix,
+        toxicity_scores,
+        warc_round_trip,
+        simhash_groups,
+        packed_pieces,
+        quality_verdicts,
+        passage_dedup,
+        url_verdicts,
+        document_fingerprints,
+    )
+}

@@ -1,18 +1,16 @@
-import inspect
+import re
 
 import pytest
 
 import corpus_pipeline
 from ledgerflow.llm import queries
-from ledgerflow.llm.corpus import SCHEMAS
+from ledgerflow.llm.__main__ import main
+from ledgerflow.llm.corpus import SCHEMAS, read_corpus
 from ledgerflow.sources.tables import table_path
+from tests.activity import watching
 from tests.comparison import assert_matches_sql
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-} | {"pipeline": corpus_pipeline.run}
+QUERIES = queries.ALL_QUERIES | {"pipeline": corpus_pipeline.run}
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +29,17 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, name):
 def test_passage_dedup_matches_its_sql_on_the_sample(spark, sample_dir):
     result = queries.passage_dedup(spark, sample_dir)
     assert_matches_sql(result, sample_dir, queries.PASSAGE_DEDUP_SQL)
+
+
+@pytest.mark.parametrize("query", [queries.curriculum_mix, queries.document_fingerprints])
+def test_mixing_and_fingerprints_run_no_python(spark, sample_dir, tmp_path, query):
+    with watching(spark, tmp_path) as activity:
+        assert len(query(spark, sample_dir).collect()) == read_corpus(spark, sample_dir).count()
+    assert activity.plans
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(activity.plans))
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--data", sample_dir, "--out", str(tmp_path / "verdicts")])
+    written = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert written.count() == read_corpus(spark, sample_dir, "pages").count()
