@@ -31,7 +31,7 @@ class Workspace:
     """
 
     folder: str | None = None
-    memory_bytes: int = 4 * 1024**2
+    memory_bytes: int = 2 * 1024**2
     block: int = 65_536
 
     def zeros(self, length: int, dtype: np.dtype | type) -> np.ndarray:

@@ -2,9 +2,9 @@
 
 Spark forms the shards so that equal strings always meet in one. Stretches whose anchors are unique
 cannot repeat and stay out. The others become *passages*, in groups that hold all occurrences of
-their anchors. Equal passages enter a shard once, with their number of copies. Each task then sorts
-its shard's suffixes by external induced sorting, and neighbours with a long common prefix mark the
-repeats. No repeat is decided by an anchor's hash.
+their anchors. Equal passages enter a shard once, with their number of copies. A task sorts the
+suffixes of one shard after another by external induced sorting, and neighbours with a long common
+prefix mark the repeats. No repeat is decided by an anchor's hash.
 
 A null text is empty. Matches never cross documents, but may lie in the same one and overlap. Every
 row counts as a document, whatever its id, so a repeated row repeats itself. An empty table gives
@@ -13,6 +13,7 @@ an empty result.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -21,16 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.anchors import anchor_runs
-from ledgerflow.llm.blocks import byte_view, in_blocks, run_starts
+from ledgerflow.llm.blocks import byte_view, in_blocks, run_sizes, run_starts
 from ledgerflow.llm.corpus import TEXT_KEY, document_text, keyed, let, task_count
 from ledgerflow.llm.induced_sort import Tape, Workspace, sort_suffixes
 from ledgerflow.llm.spans import covered, gaps, or_no_spans, span, united
 from ledgerflow.operators.bloom import join_sparse
+from ledgerflow.operators.joins import shuffle_partitions
 from ledgerflow.scratch import checkpointed, shared_folder, written
 from ledgerflow.sources.files import Folder
 
 MIN_REPEAT_BYTES = 400
-SHARD_BYTES = 8 * 1024**2
+SHARD_BYTES = 2 * 1024**2
 
 # An anchor with few uses joins the group of one block of text that has it. The anchors of a copied
 # stretch thus agree on a group and merge into one passage. A popular anchor is a group by itself.
@@ -91,10 +93,15 @@ def _repeated_runs(
     sizes = checkpointed(sizes.agg(F.sum("bytes").alias("bytes")))
     total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
 
+    tasks = min(task_count(texts, total, shard_bytes), shuffle_partitions(texts))
+    shard = F.pmod("group", F.lit(1 + (total or 0) // (tasks * shard_bytes)))
+
     def sort_shards(some: DataFrame) -> DataFrame:
-        shards = some.repartition(task_count(some, total, shard_bytes), "group")
-        find = partial(_find_repeats, length=length, space=space)
-        return shards.mapInArrow(find, "doc_id bigint, text_hash bigint, start int, end int")
+        shards = some.repartition(tasks, "group").withColumn("shard", shard)
+        return shards.sortWithinPartitions("shard").mapInArrow(
+            partial(_shard_by_shard, length=length, space=space),
+            "doc_id bigint, text_hash bigint, start int, end int",
+        )
 
     if len(grams) > 1 and (largest or 0) > shard_bytes:
         crowded = checkpointed(sizes.where(F.col("bytes") > shard_bytes))
@@ -137,6 +144,18 @@ def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return rows.withColumns(dict(zip(_PASSAGE_KEY, key)) | {"bytes": F.length("content")})
 
 
+def _shard_by_shard(
+    batches: Iterator[pa.RecordBatch], length: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = run_starts(batch["shard"].to_numpy())
+            yield from map(batch.slice, firsts, run_sizes(firsts, len(batch)))
+
+    for _, shard in groupby(parts(), lambda part: part["shard"][0]):
+        yield from _find_repeats(shard, length, space)
+
+
 def _find_repeats(
     batches: Iterator[pa.RecordBatch], length: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
@@ -157,7 +176,7 @@ def _find_repeats(
         firsts = run_starts(places - np.arange(len(places)))
         owners = owners[firsts]
         starts = places[firsts] - passages["start"][owners]
-        ends = starts + np.diff(firsts, append=len(places)) + length - 1
+        ends = starts + run_sizes(firsts, len(places)) + length - 1
         spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
         yield pa.record_batch({name: passages[name][owners] for name in TEXT_KEY} | spans)
 
