@@ -7,7 +7,8 @@ by recursion on a text of at most half the length (Nong, Zhang and Chan, 2009).
 each suffix with its common-prefix length (Fischer, 2011; Bingmann, Fischer and Osipov, 2013).
 
 Every array that grows with the shard is a mapped file, and is worked through in blocks, so the
-memory in use does not depend on the shard's size.
+memory in use does not depend on the shard's size. The queues are read and written in order, but the
+symbols are looked up at random, so a sort is fastest while they fit in the page cache.
 """
 
 import tempfile
@@ -99,7 +100,7 @@ class SuffixQueue:
 
 
 def sort_suffixes(text: np.ndarray, cap: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in ascending order, and what each has in common with the one before, up to `cap`.
+    """The suffixes in ascending order, and what each shares with the one before, up to `cap`.
 
     `text` has small integers and ends in its only 0.
     """
@@ -109,7 +110,8 @@ def sort_suffixes(text: np.ndarray, cap: int, space: Workspace) -> tuple[np.ndar
     level = _Level(text, index_type, space)
     names, is_unique = level.name_valleys()
     if is_unique:
-        order, shared_names = space.zeros(len(names), index_type), space.zeros(len(names), np.uint16)
+        order = space.zeros(len(names), index_type)
+        shared_names = space.zeros(len(names), np.uint16)
         for block in space.blocks(len(names)):
             order[names[block]] = np.arange(block.start, block.stop)
     else:
@@ -292,7 +294,7 @@ def _range_minima(values: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np
 
 
 def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray):
-    """Compare pairs of different suffixes, each up to its limit. Few pairs go many symbols a step."""
+    """Compare pairs of different suffixes, each up to its limit. Few pairs take longer steps."""
     lengths, open_pairs, depth = np.zeros(len(left), np.int64), limits.nonzero()[0], 0
     while len(open_pairs):
         steps = np.arange(depth, depth + (1 if len(open_pairs) > _FEW // 16 else 16 + depth))
