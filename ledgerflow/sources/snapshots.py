@@ -87,8 +87,9 @@ class Snapshot:
         return unchanged.unionByName(_newest(changes, files.key))
 
     def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted or clustered table that have one of the stored `keys`."""
+        """The rows that have one of the stored `keys`. Only clustered folders are read in part."""
         files = self._files(name)
+        files = replace(files, key=files.key or keys.columns)
         buckets = keys.select(_bucket(files)).distinct().take(_MOST_LISTED_BUCKETS + 1)
         wanted = "true"
         if len(buckets) <= _MOST_LISTED_BUCKETS:
@@ -212,7 +213,7 @@ class Draft(Snapshot):
         if files.file_format not in FORMAT_OPTIONS:
             raise ValueError(f"the file format must be one of {', '.join(FORMAT_OPTIONS)}")
         options = FORMAT_OPTIONS[files.file_format]
-        if files.key:
+        if files.key and files.file_format == "parquet":
             rows = rows.withColumn("_bucket", _bucket(files))
             rows = (rows.repartition("_bucket") if gather else rows).sortWithinPartitions("_bucket")
             options = options | {"parquet.page.row.count.limit": _ROWS_PER_PAGE}

@@ -69,6 +69,30 @@ def test_upserts_and_appends_read_the_same_before_and_after_compaction(spark, st
     assert (len(compacted.tables["rows"].parts), compacted.tables["rows"].changes) == (1, [])
 
 
+def test_lookups_find_the_newest_rows_before_and_after_clustering(spark, store):
+    keys = pairs(spark, (1, ""), (None, ""), (7, "")).select(F.col("key").cast("bigint"))
+    with store.commit() as draft:
+        draft.write("rows", pairs(spark, (None, "a"), (1, "a"), (2, "a")))
+        assert rows_of(draft.look_up("rows", keys)) == [(None, "a"), (1, "a")]
+    with store.commit() as draft:
+        draft.upsert("rows", pairs(spark, (1, "b"), (3, "b")), ["key"])
+        assert rows_of(draft.look_up("rows", keys)) == [(None, "a"), (1, "b")]
+        draft.cluster("rows", ["key"])
+        assert rows_of(draft.look_up("rows", keys)) == [(None, "a"), (1, "b")]
+
+
+def test_small_changes_merge_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_CHANGE_SETS", 2)
+    with store.commit() as draft:
+        draft.write("rows", pairs(spark, *((key, str(key)) for key in range(20_000))))
+    for step in range(4):
+        with store.commit() as draft:
+            draft.upsert("rows", pairs(spark, (0, f"v{step}"), (step + 1, "new")), ["key"])
+    assert store.latest().tables["rows"].parts == store.at(1).tables["rows"].parts
+    values = [value for _, value in rows_of(store.latest().read("rows").where("key < 6"))]
+    assert values == ["v3", "new", "new", "new", "new", "5"]
+
+
 def test_only_superseded_folders_are_unneeded(spark, store):
     for name in ("carried over", "replaced", "replaced"):
         with store.commit() as draft:
