@@ -28,10 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out long repeated strings, and drop the documents that this leaves without a word."""
     cut = suffix_dedup.remove_repeats(docs.select(*DOCUMENT_COLUMNS))
-    left = cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(WORD_PATTERN))
-    n_chars = F.length("kept_text").cast("bigint")
-    rows = left.select("doc_id", "kept_text", "document.lang", "document.source", n_chars)
-    return rows.toDF(*DOCUMENT_COLUMNS)
+    is_untouched, text = F.col("n_removed") == 0, F.col("kept_text")
+    shortened = F.col("document").withField("text", text).withField("n_chars", F.length(text))
+    document = F.when(is_untouched, F.col("document")).otherwise(shortened)
+    left = cut.where(is_untouched | text.rlike(WORD_PATTERN))
+    return left.select(document.alias("result")).select("result.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
