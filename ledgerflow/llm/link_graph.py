@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import ascii_lower, or_empty
+from ledgerflow.operators.joins import SHARES_PER_TASK, shuffle_partitions
 from ledgerflow.scratch import checkpointed
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
 
+# A host takes part in two walks, the forward one of trust and the reversed one of distrust.
+_NODE = ["trusted", "site"]
 _UNRENDERED = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -48,18 +51,21 @@ def host_reputation(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    steps = _walk_steps(links, damping)
-    start = seeds.select("trusted", "site").dropna().distinct()
+    steps, hubs = _walk_steps(links, damping)
+    start = seeds.select(*_NODE).dropna().distinct()
     state = checkpointed(start.withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
     totals = _totals(state)
     seed_counts = {trusted: total.visits for trusted, total in totals.items()}
     while any(total.moving > tolerance * total.visits for total in totals.values()):
         mass = F.col("moving") * F.col("chance")
-        walkers = state.where(F.col("moving") > 0).join(steps, ["trusted", "site"])
+        walkers = state.where(F.col("moving") > 0).join(hubs, _NODE, "left")
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("ways", F.lit(1)) - 1))
+        walkers = walkers.withColumn("part", parts).join(steps, [*_NODE, "part"])
         arrived = walkers.select("trusted", "next", mass, mass)
-        both = state.withColumn("moving", F.lit(0.0)).union(arrived).groupBy("trusted", "site")
+        both = state.withColumn("moving", F.lit(0.0)).union(arrived).groupBy(*_NODE)
         state = checkpointed(both.agg(*_sums()))
         totals = _totals(state)
+    steps.unpersist()
 
     # A walk that ends, by chance or at a host without links, restarts at a seed. That only scales
     # the visits, so dividing by their total gives the stationary distribution.
@@ -71,13 +77,21 @@ def host_reputation(
     return checkpointed(state.groupBy("site").agg(*scores))
 
 
-def _walk_steps(links: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of going on from `site` to `next`, for the forward and the reversed walk."""
-    forward = links.select(F.lit(True), "origin", "target").toDF("trusted", "site", "next")
-    forward = checkpointed(forward)
+def _walk_steps(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The `chance` of going on from a node to `next`, and in how many `ways` each hub is split.
+
+    The steps are partitioned once and cached on top of their checkpoint, so an iteration shuffles
+    only the walkers. A hub has over one share of all steps, which bounds the number of hubs.
+    """
+    forward = checkpointed(links.select(F.lit(True), "origin", "target").toDF(*_NODE, "next"))
     edges = forward.union(forward.select(F.lit(False), "next", "site"))
-    chances = edges.groupBy("trusted", "site").agg((damping / F.count("*")).alias("chance"))
-    return checkpointed(edges.join(checkpointed(chances), ["trusted", "site"]))
+    tasks = shuffle_partitions(links)
+    ways = F.ceil(F.count("*") / (1 + edges.count() // (SHARES_PER_TASK * tasks))).alias("ways")
+    nodes = checkpointed(edges.groupBy(*_NODE).agg((damping / F.count("*")).alias("chance"), ways))
+    part = F.pmod(F.xxhash64("next"), F.col("ways")).alias("part")
+    steps = checkpointed(edges.join(nodes, _NODE).select(*_NODE, part, "next", "chance"))
+    placed = steps.repartition(tasks, *_NODE, "part").sortWithinPartitions(*_NODE, "part")
+    return placed.persist(), F.broadcast(nodes.where(F.col("ways") > 1).drop("chance"))
 
 
 def _sums() -> list[Column]:
