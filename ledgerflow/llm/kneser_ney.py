@@ -5,12 +5,17 @@ stored as shards of two arrays, sorted n-gram hashes and their weights. An n-gra
 log of how much likelier it is than backing off would make it, plus the log of its own backoff as
 the next token's context. The log-probability of a text is then a plain sum of the weights of all
 its n-grams of every order, so shards can be consulted independently.
+
+The most frequent n-grams, as many as the broadcast limit allows, go to the texts. Only the hashes
+that they do not answer go to the shards of the others, so the shuffle stays a small share of the
+corpus while the model outgrows an executor. The scores are the same at any limit.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +33,17 @@ from ledgerflow.llm.vocabulary import (
     Vocabulary,
     count_vocabulary,
 )
-from ledgerflow.operators.joins import broadcast_limit, join_lookup
+from ledgerflow.operators.joins import broadcast_limit, join_lookup, shuffle_partitions
 from ledgerflow.scratch import checkpointed, written
 
 ORDER = 3
 SHARD_ENTRIES = 250_000
 
 _ENTRY_BYTES = 12
+_SHARDS_PER_TASK = 4
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_TEXT_BYTES_PER_LOOKUP = 4 * 1024**2
 _SUMS_SCHEMA = "language bigint, text_hash bigint, log_probability double, tokens bigint"
+_REQUEST_SCHEMA = f"{_SUMS_SCHEMA}, shard bigint, keys array<bigint>"
 
 # The five primes of XXH64.
 _PRIMES = (
@@ -52,13 +58,16 @@ _SPARK_HASH_SEED = 42
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model of texts that come as (`language`, `text_hash`, `text`); a language is a number."""
+    """A model of texts that come as (`language`, `text_hash`, `text`); a language is a number.
+
+    `shards` has a pair of arrays for each `shard` and `tier`, the binary logarithm of the counts.
+    """
 
     vocabulary: Vocabulary
     order: int
     shards: DataFrame
     shard_count: int
-    entries: int
+    entries_by_tier: dict[int, int]
 
     @classmethod
     def fit(
@@ -76,42 +85,46 @@ class NgramModel:
         counts = written(counted.groupBy(*gram).agg(F.sum("n").alias("n")), "ngram-counts")
         weights = written(_weights(counts, order), "ngram-weights")
 
-        entries = weights.count()
-        shard_count = max(1, math.ceil(entries / shard_entries))
-        by_shard = weights.groupBy(F.pmod("key", F.lit(shard_count)).alias("shard"))
-        arrays = by_shard.applyInArrow(_sorted_arrays, "shard bigint, keys binary, weights binary")
-        return cls(vocabulary, order, checkpointed(arrays), shard_count, entries)
+        tiers = dict(weights.groupBy("tier").count().collect())
+        shard_count = max(1, math.ceil(sum(tiers.values()) / shard_entries))
+        sharded = weights.withColumn("shard", F.pmod("key", F.lit(shard_count)))
+        arrays = sharded.groupBy("shard").applyInArrow(
+            _sorted_arrays, "shard bigint, tier bigint, keys binary, weights binary"
+        )
+        return cls(vocabulary, order, checkpointed(arrays), shard_count, tiers)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """The `perplexity` of each distinct (`language`, `text_hash`), with its end as a token.
 
-        A model within the broadcast limit goes to the texts. Otherwise their n-gram hashes go to
-        the shards, with the same result. A language that the model lacks gets null.
+        A language that the model lacks gets null.
         """
-        if _ENTRY_BYTES * self.entries <= broadcast_limit(texts):
-            sums = self._sums_by_broadcast(texts)
-        else:
-            sums = self._sums_by_shard(texts)
+        remote_tiers = self._tiers_beyond(broadcast_limit(texts))
+        is_remote = F.col("tier").isin(remote_tiers)
+        resident = share(texts.sparkSession, _HashArray.of(self.shards.where(~is_remote).toArrow()))
+        score = partial(
+            _score,
+            vocabulary=self.vocabulary,
+            order=self.order,
+            resident=resident,
+            shards=self.shard_count,
+        )
+        sums = texts.mapInArrow(score, _REQUEST_SCHEMA)
+        if remote_tiers:
+            sums = self._answered(sums, self.shards.where(is_remote))
         mean = F.nullif(F.sum("log_probability"), F.lit(0.0)) / F.sum("tokens")
         return sums.groupBy("language", "text_hash").agg(F.exp(-mean).alias("perplexity"))
 
-    def _sums_by_broadcast(self, texts: DataFrame) -> DataFrame:
-        table = share(texts.sparkSession, _HashArray.of(self.shards.toArrow()))
-        score = partial(_score, vocabulary=self.vocabulary, order=self.order, table=table)
-        return texts.mapInArrow(score, _SUMS_SCHEMA)
-
-    def _sums_by_shard(self, texts: DataFrame) -> DataFrame:
-        """Each shard is replicated until one copy answers for a bounded amount of text."""
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        copies = math.ceil(size / (self.shard_count * _TEXT_BYTES_PER_LOOKUP))
-        ask = partial(_ask, vocabulary=self.vocabulary, order=self.order, shards=self.shard_count)
-        requests = texts.mapInArrow(
-            ask,
-            "language bigint, text_hash bigint, shard bigint, tokens bigint, "
-            "keys array<bigint>, counts array<bigint>",
-        )
+    def _tiers_beyond(self, limit: int) -> list[int]:
+        """The tiers that do not fit in so many bytes after the more frequent ones."""
+        tiers = sorted(self.entries_by_tier, reverse=True)
+        sizes = accumulate(_ENTRY_BYTES * self.entries_by_tier[tier] for tier in tiers)
+        return [tier for tier, size in zip(tiers, sizes) if size > limit]
+
+    def _answered(self, requests: DataFrame, shards: DataFrame) -> DataFrame:
+        """Shards are replicated until every task has several, and each copy serves some inputs."""
+        copies = math.ceil(_SHARDS_PER_TASK * shuffle_partitions(requests) / self.shard_count)
         requests = requests.withColumn("copy", F.pmod(F.spark_partition_id(), F.lit(copies)))
-        shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         together = requests.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
         return together.applyInArrow(_answer, _SUMS_SCHEMA)
 
@@ -122,7 +135,7 @@ def _gram(order: int) -> list[str]:
 
 
 def _weights(top_counts: DataFrame, order: int) -> DataFrame:
-    """Rows of `key` and `weight`. An n-gram that is also a context has a row for each part."""
+    """The `key`, `weight` and `tier` of every n-gram, from its parts as an event and a context."""
     counts = {order: top_counts}
     for size in range(order - 1, 0, -1):
         # A lower order counts the distinct tokens before it, unless a text's start leaves none.
@@ -132,7 +145,7 @@ def _weights(top_counts: DataFrame, order: int) -> DataFrame:
 
     outcomes = F.count_if(F.col("w0") >= SHAPES) + SHAPES
     shorter = checkpointed(counts[1].groupBy("language").agg((1 / outcomes).alias("lower")))
-    parts = [shorter.select(F.xxhash64("language"), F.log("lower"))]
+    parts = [shorter.select(F.xxhash64("language"), F.log("lower"), F.lit(1))]
     for size in range(1, order + 1):
         gram = _gram(size)
         context = [name for name in gram if name != "w0"]
@@ -145,12 +158,13 @@ def _weights(top_counts: DataFrame, order: int) -> DataFrame:
         rows = join_lookup(join_lookup(discounted, contexts, context), shorter, gram[:-1])
         backed_off = F.col("backoff") * F.col("lower")
         probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-        parts.append(rows.select(F.xxhash64(*gram), F.log(probability / backed_off)))
-        parts.append(contexts.select(F.xxhash64(*context), F.log("backoff")))
+        parts.append(rows.select(F.xxhash64(*gram), F.log(probability / backed_off), "n"))
+        parts.append(contexts.select(F.xxhash64(*context), F.log("backoff"), "total"))
         if size < order:
             shorter = checkpointed(rows.select(*gram, probability.alias("lower")))
-    both = reduce(DataFrame.union, parts).toDF("key", "weight")
-    return both.withColumn("weight", F.col("weight").cast("float"))
+    by_key = reduce(DataFrame.union, parts).toDF("key", "weight", "n").groupBy("key")
+    tier = F.floor(F.log2(F.max("n"))).alias("tier")
+    return by_key.agg(F.sum("weight").cast("float").alias("weight"), tier)
 
 
 def _with_discounts(counts: DataFrame) -> DataFrame:
@@ -182,19 +196,23 @@ class _HashArray:
         return cls(keys[order], weights[order])
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The weight of each key, or 0."""
+        """The weight of each key, or NaN."""
         if not len(self.keys):
-            return np.zeros(len(keys))
-        wanted, inverse = np.unique(keys, return_inverse=True)
+            return np.full(len(keys), np.nan)
+        distinct = pa.array(keys).dictionary_encode()
+        wanted, inverse = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[places] == wanted, self.weights[places], 0.0)[inverse]
+        return np.where(self.keys[places] == wanted, self.weights[places], np.nan)[inverse]
 
 
-def _sorted_arrays(shard: tuple, entries: pa.Table) -> pa.Table:
-    keys, inverse = np.unique(entries["key"].to_numpy(), return_inverse=True)
-    weights = np.bincount(inverse, entries["weight"].to_numpy()).astype(np.float32)
-    arrays = {"keys": [keys.tobytes()], "weights": [weights.tobytes()]}
-    return pa.table({"shard": [shard[0].as_py()]} | arrays)
+def _sorted_arrays(entries: pa.Table) -> pa.Table:
+    in_order = entries.sort_by([("tier", "ascending"), ("key", "ascending")])
+    firsts = run_starts(in_order["tier"].to_numpy())
+    rows = in_order.select(["shard", "tier"]).take(firsts)
+    for name in ("key", "weight"):
+        parts = np.split(in_order[name].to_numpy(), firsts[1:])
+        rows = rows.append_column(f"{name}s", pa.array([part.tobytes() for part in parts]))
+    return rows
 
 
 class _Ngrams:
@@ -212,7 +230,8 @@ class _Ngrams:
 
         current = np.full(bounds[-1], TEXT_END)
         current[bounds[:-1]] = TEXT_START
-        current[np.arange(len(words.rows)) + 2 * words.rows + 1] = vocabulary.tokens(words, languages)
+        places = np.arange(len(words.rows)) + 2 * words.rows + 1
+        current[places] = vocabulary.tokens(words, languages)
         self.tokens = [current]
         for _ in range(order - 1):
             earlier = np.roll(self.tokens[-1], 1)
@@ -221,8 +240,9 @@ class _Ngrams:
         self.keys = [_xxhash64(languages, np.full(len(block), _SPARK_HASH_SEED))[self.rows]]
         for tokens in self.tokens:
             self.keys.append(_xxhash64(tokens, self.keys[-1]))
-        # The start of a text is context only, so it takes no share of the uniform distribution.
-        self.keys[0][bounds[:-1]] = 0
+        # The start of a text is context only and takes no share of the uniform distribution. A key
+        # that no model has stands in, which also gives every text at least one request.
+        self.keys[0][bounds[:-1]] = ~block["text_hash"].to_numpy()
 
 
 def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -249,49 +269,41 @@ def _count(
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int, table: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text"):
-        grams = _Ngrams(block, vocabulary, order)
-        sums = sum(np.bincount(grams.rows, table.value.look_up(keys)) for keys in grams.keys)
-        scored = block.select(["language", "text_hash"])
-        scored = scored.append_column("log_probability", pa.array(sums))
-        yield scored.append_column("tokens", pa.array(grams.predictions))
-
-
-def _ask(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int, shards: int
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    order: int,
+    resident: Broadcast,
+    shards: int,
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each text and shard, with the distinct keys that it needs and their counts."""
+    """A request for each text and shard with keys left open. A text's first has its sum so far."""
     for block in in_blocks(batches, "text"):
         grams = _Ngrams(block, vocabulary, order)
         keys, rows = np.concatenate(grams.keys), np.tile(grams.rows, order + 1)
-        requests = rows * shards + keys % shards
-        in_order = np.lexsort((keys, requests))
-        distinct = run_starts(requests[in_order], keys[in_order])
-        counts = np.diff(distinct, append=len(keys))
-        keys, requests = keys[in_order[distinct]], requests[in_order[distinct]]
-
-        firsts = run_starts(requests)
-        rows, shard = np.divmod(requests[firsts], shards)
-        tokens = np.zeros(len(rows), np.int64)
-        tokens[run_starts(rows)] = grams.predictions
-        offsets = pa.array(np.append(firsts, len(keys)), pa.int32())
+        weights = np.concatenate([resident.value.look_up(some) for some in grams.keys])
+        is_open = np.isnan(weights)
+        known = np.bincount(rows, np.where(is_open, 0.0, weights))
+
+        requests = rows[is_open] * shards + keys[is_open] % shards
+        in_order = np.argsort(requests)
+        firsts = run_starts(requests[in_order])
+        askers, shard = np.divmod(requests[in_order[firsts]], shards)
+        is_first = np.diff(askers, prepend=-1) > 0
+        offsets = pa.array(np.append(firsts, len(requests)), pa.int32())
         yield pa.record_batch(
             {
-                "language": block["language"].take(rows),
-                "text_hash": block["text_hash"].take(rows),
+                "language": block["language"].take(askers),
+                "text_hash": block["text_hash"].take(askers),
+                "log_probability": known[askers] * is_first,
+                "tokens": grams.predictions[askers] * is_first,
                 "shard": shard,
-                "tokens": tokens,
-                "keys": pa.ListArray.from_arrays(offsets, keys),
-                "counts": pa.ListArray.from_arrays(offsets, counts),
+                "keys": pa.ListArray.from_arrays(offsets, keys[is_open][in_order]),
             }
         )
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, counts = (requests[name].combine_chunks() for name in ("keys", "counts"))
-    weights = _HashArray.of(shard).look_up(keys.flatten().to_numpy()) * counts.flatten().to_numpy()
-    sums = np.bincount(keys.value_parent_indices().to_numpy(), weights, len(requests))
-    scored = requests.select(["language", "text_hash", "tokens"])
-    return scored.add_column(2, "log_probability", pa.array(sums, pa.float64()))
+    keys = requests["keys"].combine_chunks()
+    weights = np.nan_to_num(_HashArray.of(shard).look_up(keys.flatten().to_numpy()))
+    added = np.bincount(keys.value_parent_indices().to_numpy(), weights, len(requests))
+    sums = pa.array(requests["log_probability"].to_numpy() + added)
+    return requests.drop_columns(["shard", "copy", "keys"]).set_column(2, "log_probability", sums)

@@ -70,7 +70,7 @@ class TextbookModel:
         return math.exp(-np.mean([math.log(self.probability(g)) for g in trigrams_of(tokens)]))
 
 
-def test_both_ways_of_scoring_match_the_textbook_model_on_unseen_texts(spark, configure):
+def test_scores_match_the_textbook_model_however_much_of_it_is_broadcast(spark, configure):
     rows = [(i, prose(i, i % 90), ["en", None][i % 2], "web") for i in range(160)]
     model = NgramModel.fit(quality.model_texts(documents(spark, rows[:120])), shard_entries=2500)
     texts = quality.model_texts(documents(spark, [*rows, (999, "new tongue", "xx", "web")]))
@@ -90,7 +90,7 @@ def test_both_ways_of_scoring_match_the_textbook_model_on_unseen_texts(spark, co
         assert sum(plain.probability((*context, w)) for w in plain.outcomes) == pytest.approx(1)
 
     assert model.shard_count > 1
-    for limit in ("100000000", "0"):
+    for limit in ("100000000", "30000", "0"):
         configure({BROADCAST_LIMIT_SETTING: limit})
         actual = {row[:2]: row[2] for row in model.perplexities(texts).collect()}
         assert [actual.pop(key) for key in tokens if key not in expected] == [None]
