@@ -25,7 +25,8 @@ from ledgerflow.llm.blocks import Words, in_blocks, run_starts
 from ledgerflow.llm.corpus import or_empty, share
 from ledgerflow.llm.crf import SpanTagger, minimise, word_features
 from ledgerflow.llm.fingerprints import sketch
-from ledgerflow.scratch import written
+from ledgerflow.operators.bloom import join_few
+from ledgerflow.scratch import checkpointed, written
 
 SPAN_THRESHOLD = 0.5
 
@@ -115,10 +116,15 @@ def label_words(sample: DataFrame, limits: TrainingLimits = TrainingLimits()) ->
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Labelled texts, one per group of near copies, whose rare words would pass for cues."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(size)
-    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+    verdicts = checkpointed(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    labelled = join_few(docs.select("doc_id"), verdicts, ["doc_id"], "inner")
+    present = checkpointed(labelled.distinct())
+    # A coarse cut first keeps every partition from sending its own `size` rows to the final one.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    drawn = present.where(draw * present.count() < 2 * size).orderBy(draw).limit(size)
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = rows.groupBy("doc_id", "toxic").agg(F.max(or_empty("text")).alias("text"))
     groups = texts.groupBy(sketch("text", k=1).alias("lowest_shingle"), "toxic")
     return groups.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "toxic")
 

@@ -6,24 +6,27 @@ import corpus_pipeline
 from ledgerflow.llm import queries
 from ledgerflow.llm.__main__ import main
 from ledgerflow.llm.corpus import SCHEMAS, read_corpus
-from ledgerflow.sources.tables import table_path
+from ledgerflow.sources.tables import small_table, table_path
 from tests.activity import watching
 from tests.comparison import assert_matches_sql
 
 QUERIES = queries.ALL_QUERIES | {"pipeline": corpus_pipeline.run}
 
 
-@pytest.fixture(scope="module")
-def empty_corpus(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty-corpus"))
+@pytest.fixture(scope="module", params=[0, 2], ids=["no rows", "only nulls"])
+def blank_corpus(spark, tmp_path_factory, request):
+    """A data folder, and how many rows each of its tables has."""
+    folder = str(tmp_path_factory.mktemp("blank-corpus"))
     for name, schema in SCHEMAS.items():
-        spark.createDataFrame([], schema).write.parquet(table_path(folder, name))
-    return folder
+        rows = [(None,) * len(schema.split(","))] * request.param
+        small_table(spark, rows, schema).write.parquet(table_path(folder, name))
+    return folder, request.param
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_corpus, name):
-    assert QUERIES[name](spark, empty_corpus).collect() == []
+def test_blank_tables_give_a_row_for_each_of_theirs(spark, blank_corpus, name):
+    folder, rows = blank_corpus
+    assert len(QUERIES[name](spark, folder).collect()) == (0 if name == "pipeline" else rows)
 
 
 def test_passage_dedup_matches_its_sql_on_the_sample(spark, sample_dir):

@@ -9,7 +9,7 @@ import pytest
 from ledgerflow.llm import queries
 from ledgerflow.llm.corpus import read_corpus
 from ledgerflow.llm.crf import SpanTagger, forward_backward
-from ledgerflow.llm.toxicity import ToxicityModel
+from ledgerflow.llm.toxicity import ToxicityModel, TrainingLimits
 from ledgerflow.sources.tables import small_table
 from tests.comparison import rows_of
 from tests.llm.corpora import awkward_rows, documents, prose
@@ -69,6 +69,15 @@ def test_without_toxic_examples_nothing_is_flagged(spark, labels):
     assert all(row.score < 0.5 and not row.spans for row in scored)
 
 
+def test_hand_tagged_words_and_small_limits_are_enough(spark):
+    rows = [(i, insulting(i) if i % 2 else prose(i, 60)) for i in range(200)]
+    tagged = [(text.split(), [word in INSULTS for word in text.split()]) for _, text in rows]
+    snippets = small_table(spark, tagged, "words array<string>, tags array<boolean>")
+    docs, labels = documents(spark, rows), small_table(spark, [(i, i % 2) for i, _ in rows], LABELS)
+    model = ToxicityModel.fit(docs, labels, snippets, TrainingLimits(documents=30, snippets=40))
+    assert all((row.score >= 0.7) == row.doc_id % 2 for row in model.score(docs).collect())
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, large_sample_dir):
     labels = read_corpus(spark, large_sample_dir, "labels")
     held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
