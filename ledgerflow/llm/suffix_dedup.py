@@ -121,14 +121,16 @@ def _repeated_runs(
 def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The stretches that may repeat, each with its `group`, its `offset` and a key of its own."""
     runs = written(anchor_runs(texts, byte_view, length, gram), "anchors")
-    home = F.xxhash64("text_hash", F.floor(F.col("start") / _HOME_BLOCK_BYTES))
+    block = F.floor(F.col("start") / _HOME_BLOCK_BYTES)
+    home = F.xxhash64("text_hash", block)
     anchors = runs.groupBy("anchor").agg(
         F.sum(F.col("uses") * F.col("copies")).alias("total"), F.min(home).alias("home")
     )
     group = F.when(F.col("total") > _POPULAR_USES, F.col("anchor")).otherwise(F.col("home"))
     shared = checkpointed(anchors.where(F.col("total") > 1).select("anchor", group.alias("group")))
 
-    candidates = join_sparse(runs, shared, ["anchor"]).groupBy(*TEXT_KEY, "group")
+    # Passages end with their block. That bounds them, and cuts a long periodic text into copies.
+    candidates = join_sparse(runs, shared, ["anchor"]).groupBy(*TEXT_KEY, "group", block)
     merged = candidates.agg(united(F.col("start"), F.col("end")).alias("runs"))
     stretches = merged.select(*TEXT_KEY, "group", F.inline("runs")).groupBy(*TEXT_KEY)
     wanted = stretches.agg(F.collect_list(F.struct("group", "start", "end")).alias("stretches"))

@@ -79,6 +79,12 @@ def test_a_phrase_that_crowds_a_group_is_regrouped_without_loss(spark, tmp_path)
     assert_matches_brute_force(spark, rows, 50, shard_bytes=4000, space=space)
 
 
+def test_long_periodic_texts_go_whole(spark):
+    rows = [(1, "ab " * 900_000), (2, "ab " * 800_000 + "end"), (3, "a" * 3_000_000)]
+    result = remove_repeats(documents(spark, rows))
+    assert rows_of(result, "doc_id", "kept_text") == [(1, ""), (2, "end"), (3, "")]
+
+
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = read_corpus(spark, sample_dir).collect()
     expected = [
