@@ -31,6 +31,8 @@ from ledgerflow.scratch import checkpointed, written
 SPAN_THRESHOLD = 0.5
 
 _SNIPPET_WORDS = 12
+# Marginals below this are not counted, or they would add up over a very long clean text.
+_BACKGROUND = 0.05
 # A cue is this many times as frequent in toxic text, and beyond chance by this log likelihood
 # ratio. A document votes for it once per distinct word, up to a limit.
 _MIN_CUE_LIFT = 8.0
@@ -206,7 +208,7 @@ def _tag(batches: Iterator[pa.RecordBatch], tagger: Broadcast) -> Iterator[pa.Re
             {
                 "doc_id": block["doc_id"],
                 "n_words": words.counts,
-                "toxic_words": words.total(marginals),
+                "toxic_words": words.total(marginals * (marginals > _BACKGROUND)),
                 "peak": peaks,
                 "spans": _spans(words, marginals),
             }

@@ -54,11 +54,12 @@ def test_document_labels_teach_spans_and_scores(spark):
     model = ToxicityModel.fit(docs, small_table(spark, labels, LABELS))
 
     text = f"é😀 {prose(1, 20)} Blørgh, snarkwit! {prose(2, 20)}\ngrumbfish"
-    scored = model.score(documents(spark, [(777, text), *awkward_rows()])).collect()
+    unseen = [(777, text), (778, "unheard " * 500_000)]
+    scored = model.score(documents(spark, unseen + awkward_rows())).collect()
     [flagged] = [row for row in scored if row.score >= 0.7]
     offending = [text[span.start : span.end] for span in flagged.spans]
     assert offending == ["Blørgh, snarkwit!", "grumbfish"]
-    assert len(scored) == len(awkward_rows()) + 1
+    assert len(scored) == len(unseen + awkward_rows())
     assert {row.score for row in scored if not row.n_words} == {0.0}
 
 
