@@ -34,7 +34,7 @@ _SNIPPET_WORDS = 12
 # Marginals below this are not counted, or they would add up over a very long clean text.
 _BACKGROUND = 0.05
 # A cue is this many times as frequent in toxic text, and beyond chance by this log likelihood
-# ratio. A document votes for it once per distinct word, up to a limit.
+# ratio. A document votes for it once per use, up to a limit.
 _MIN_CUE_LIFT = 8.0
 _MIN_CUE_EVIDENCE = 15.0
 _MAX_VOTES = 4
@@ -169,13 +169,12 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, "text"):
         words, is_toxic = Words(block["text"]), block["toxic"].to_numpy(zero_copy_only=False)
-        pairs = np.sort(words.ids.astype(np.int64) * len(block) + words.rows)
-        ids, rows = np.divmod(pairs[run_starts(pairs)], len(block))
         for hashes in word_features(words.spellings):
             features, numbers = np.unique(hashes, return_inverse=True)
-            pairs, variety = np.unique(numbers[ids] * len(block) + rows, return_counts=True)
+            ballots = numbers[words.ids] * len(block) + words.rows
+            pairs, uses = np.unique(ballots, return_counts=True)
             voted, voters = np.divmod(pairs, len(block))
-            cells, votes = 2 * voted + is_toxic[voters], np.minimum(variety, _MAX_VOTES)
+            cells, votes = 2 * voted + is_toxic[voters], np.minimum(uses, _MAX_VOTES)
             tally = np.bincount(cells, votes, 2 * len(features)).astype(np.int64)
             columns = {"feature": features, "toxic": tally[1::2], "clean": tally[::2]}
             yield pa.record_batch(columns).filter(features != 0)
