@@ -111,7 +111,9 @@ def close_pairs(
     cells = checkpointed(placed.groupBy(*_CELL).agg(tile_count))
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
     members = F.collect_list("fingerprint").alias("right")
-    tiles = checkpointed(placed.join(cells, _CELL).groupBy(*_CELL, tile).agg(members))
+    # Left alone, the grouping would reuse the join's partitions and keep a whole cell in one task.
+    dealt = placed.join(cells, _CELL).select("*", tile).repartition(*_CELL, "tile")
+    tiles = checkpointed(dealt.groupBy(*_CELL, "tile").agg(members))
 
     # A tile visits the tiles of its lane that have as many set bits, or up to `radius` more.
     visitors = tiles.select(
