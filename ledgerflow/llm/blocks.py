@@ -5,21 +5,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 1024**2
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS_PER_ROW = 1024
 
 
-def in_blocks(
-    batches: Iterable[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `block_bytes` in `column`."""
+def in_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `BLOCK_BYTES` in `column`."""
     for batch in batches:
         _, bounds = byte_view(batch[column])
-        firsts = run_starts(bounds[:-1] // block_bytes)
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        firsts = run_starts(bounds[:-1] // BLOCK_BYTES)
+        yield from map(batch.slice, firsts, run_sizes(firsts, len(batch)))
+        # A worker outlives its task, and would otherwise keep the most that Arrow ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

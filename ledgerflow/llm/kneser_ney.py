@@ -278,12 +278,15 @@ def _score(
     """A request for each text and shard with keys left open. A text's first has its sum so far."""
     for block in in_blocks(batches, "text"):
         grams = _Ngrams(block, vocabulary, order)
-        keys, rows = np.concatenate(grams.keys), np.tile(grams.rows, order + 1)
-        weights = np.concatenate([resident.value.look_up(some) for some in grams.keys])
-        is_open = np.isnan(weights)
-        known = np.bincount(rows, np.where(is_open, 0.0, weights))
-
-        requests = rows[is_open] * shards + keys[is_open] % shards
+        known, left_open = np.zeros(len(block)), []
+        for keys in grams.keys:
+            weights = resident.value.look_up(keys)
+            is_open = np.isnan(weights)
+            known += np.bincount(grams.rows, np.where(is_open, 0.0, weights))
+            left_open.append((grams.rows[is_open], keys[is_open]))
+
+        rows, keys = map(np.concatenate, zip(*left_open))
+        requests = rows * shards + keys % shards
         in_order = np.argsort(requests)
         firsts = run_starts(requests[in_order])
         askers, shard = np.divmod(requests[in_order[firsts]], shards)
@@ -296,7 +299,7 @@ def _score(
                 "log_probability": known[askers] * is_first,
                 "tokens": grams.predictions[askers] * is_first,
                 "shard": shard,
-                "keys": pa.ListArray.from_arrays(offsets, keys[is_open][in_order]),
+                "keys": pa.ListArray.from_arrays(offsets, keys[in_order]),
             }
         )
 

@@ -33,9 +33,9 @@ from ledgerflow.llm.corpus import or_empty, share
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 4 * 1024**2
-_CACHE_BYTES = 80 * 1024**2
-_CACHE_SLOTS = 2**23
+_CACHE_WORDS = 2**20
+_CACHE_SLOTS = 2**22
+_BYTES_PER_ENTRY = 20
 _WORDS_PER_CALL = 256
 
 
@@ -91,19 +91,26 @@ class WordEncoder:
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words is None or self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._words = self._ids = pa.array([b""], pa.large_binary())
+        """The ids of distinct words, from the cache or else from the tokenizer."""
+        if self._words is None:
+            self._words, self._ids = _Shelf(), _Shelf()
             self._entry_of_slot = np.zeros(_CACHE_SLOTS, np.int32)
         slots = hash_strings(words) % _CACHE_SLOTS
         entries = self._entry_of_slot[slots]
-        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        if len(missed):
-            new_words, first_entry = words.take(missed), len(self._words)
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
-            entries[missed] = first_entry + np.arange(len(missed))
-            self._entry_of_slot[slots[missed]] = entries[missed]
-        return self._ids.take(entries)
+        cached = self._ids.items.take(entries)
+        missed = np.flatnonzero(pc.not_equal(self._words.items.take(entries), words))
+        if not len(missed):
+            return cached
+
+        new_words, numbers = words.take(missed), np.arange(len(missed))
+        new_ids, first_entry = self._encode_words(new_words), len(self._words.items)
+        if self._words.add(new_words) and self._ids.add(new_ids):
+            self._entry_of_slot[slots[missed]] = first_entry + numbers
+        else:
+            self._words = self._ids = None
+        places = np.arange(len(words))
+        places[missed] = len(words) + numbers
+        return pa.concat_arrays([cached, new_ids]).take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are strung together wherever the tokenizer is sure to cut between them again."""
@@ -142,6 +149,28 @@ class WordEncoder:
         return lengths
 
 
+class _Shelf:
+    """Binaries in buffers of a fixed size, so that adding copies nothing. Item 0 is empty."""
+
+    def __init__(self):
+        self._data = np.zeros(_CACHE_WORDS * _BYTES_PER_ENTRY, np.uint8)
+        self._bounds, self._count = np.zeros(_CACHE_WORDS + 1, np.int64), 1
+
+    @property
+    def items(self) -> pa.Array:
+        return from_bytes(self._data, self._bounds[: self._count + 1])
+
+    def add(self, items: pa.Array) -> bool:
+        """Whether there was room."""
+        data, bounds = byte_view(items)
+        start, count = self._bounds[self._count], self._count + len(items)
+        if count >= len(self._bounds) or start + len(data) > len(self._data):
+            return False
+        self._data[start : start + len(data)] = data
+        self._bounds[self._count : count + 1], self._count = start + bounds, count
+        return True
+
+
 def _ends_visible_character(data: np.ndarray) -> np.ndarray:
     """Bytes that certainly end something other than white space: ASCII, or U+00C0 to U+07FF."""
     is_visible = (data > 0x20) & (data < 0x7F)
@@ -152,7 +181,7 @@ def _ends_visible_character(data: np.ndarray) -> np.ndarray:
 def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text", _BLOCK_BYTES):
+    for block in in_blocks(batches, "text"):
         ids, bounds = encoder.value.encode(block["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-totals // max_tokens)

@@ -14,7 +14,7 @@ from ledgerflow.llm import packing, queries, tokenization
 from ledgerflow.llm.corpus import read_corpus
 from ledgerflow.llm.packing_plan import plan_packing, round_up
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpora import awkward_rows, documents
+from tests.llm.corpora import awkward_rows, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,13 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(tokenizer, encoder, t
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_a_full_cache_starts_again_without_changing_any_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(tokenization, "_CACHE_WORDS", 100)
+    for text in (prose(seed, 10 * seed) for seed in range(30)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.sampled_from([1, 4, 128]))
 def test_a_plan_has_one_valid_place_for_every_piece(histogram, groups):
