@@ -33,7 +33,8 @@ def score_confirmations(
 
     # Pages are hashed and scored where they lie; only features and scores are shuffled.
     labelled = _with_features(prefilter(pages, labels.select("obs_id")))
-    examples = labelled.select("obs_id", "features").dropDuplicates(["obs_id"]).join(labels, "obs_id")
+    distinct = labelled.select("obs_id", "features").dropDuplicates(["obs_id"])
+    examples = distinct.join(labels, "obs_id")
     scored = fit_and_score(
         examples, _with_features(pages), PENALTY, standardize=False, max_iterations=max_iterations
     )

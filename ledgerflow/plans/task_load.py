@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.concurrency import run_together
-from ledgerflow.operators.returns.tasks import MIN_COLUMNS, PENDING, drop_short_rows, has_status
+from ledgerflow.operators.returns.tasks import MIN_COLUMNS, PENDING, has_status
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.snapshots import Draft, Snapshot, Store
 from ledgerflow.sources.tables import ROW_KEY, SCHEMAS
