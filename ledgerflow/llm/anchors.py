@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerflow.llm.blocks import SpanHasher, in_blocks, run_starts
+from ledgerflow.llm.corpus import in_small_batches
 
 # Turns a block of texts into one array of symbols, and the bounds of the texts in it.
 Symbolizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -34,7 +35,8 @@ def anchor_runs(texts: DataFrame, symbolize: Symbolizer, window: int, gram: int)
         raise ValueError(f"need 0 < gram <= window <= {_WINDOWS_PER_STEP}")
     added = StructType.fromDDL("start int, end int, anchor bigint, uses int")
     schema = StructType(texts.drop("content").schema.fields + added.fields)
-    return texts.mapInArrow(partial(_scan, symbolize=symbolize, window=window, gram=gram), schema)
+    scan = partial(_scan, symbolize=symbolize, window=window, gram=gram)
+    return in_small_batches(texts).mapInArrow(scan, schema)
 
 
 def _scan(

@@ -22,6 +22,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Findings about a text are joined back by this key, which also works for null and repeated ids.
 TEXT_KEY = ["doc_id", "text_hash"]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024**2
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a corpus table of a data folder."""
@@ -67,6 +70,18 @@ def task_count(df: DataFrame, work: int | None, work_per_task: int) -> int:
     return max(cores, math.ceil((work or 0) / work_per_task))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, in a session that hands Python small Arrow batches, unless it names a size itself.
+
+    A batch exists several times over outside the heap. At Spark's default of 64 MiB, texts take
+    hundreds of megabytes of each executor that way.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class. A worker loads it once."""
     return spark.sparkContext.broadcast(_WithClass(cloudpickle.dumps(model)))

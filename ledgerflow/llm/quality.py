@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import Words, in_blocks, scramble
-from ledgerflow.llm.corpus import TEXT_KEY, WORD_PATTERN, document_text, keyed, let
+from ledgerflow.llm.corpus import (
+    TEXT_KEY,
+    WORD_PATTERN,
+    document_text,
+    in_small_batches,
+    keyed,
+    let,
+)
 from ledgerflow.llm.kneser_ney import NgramModel
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.operators.joins import join_lookup
@@ -77,7 +84,8 @@ def drop_low_quality(
 
 def model_texts(docs: DataFrame) -> DataFrame:
     """Documents in the form that `NgramModel` takes."""
-    return _with_language(docs).select(*TEXT_KEY, "language", document_text().alias("text"))
+    rows = in_small_batches(_with_language(docs))
+    return rows.select(*TEXT_KEY, "language", document_text().alias("text"))
 
 
 def _with_language(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.corpus import TEXT_KEY, ascii_lower, document_text, keyed, let, words_of
+from ledgerflow.llm.corpus import (
+    TEXT_KEY,
+    ascii_lower,
+    document_text,
+    in_small_batches,
+    keyed,
+    let,
+    words_of,
+)
 from ledgerflow.operators.bloom import KeyFilter
 from ledgerflow.operators.joins import join_null_safe
 from ledgerflow.scratch import checkpointed
@@ -51,7 +59,7 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
     hashes = let(words_of(ascii_lower(document_text())), shingle_hashes)
-    hashed = keyed(docs).select(*TEXT_KEY, hashes.alias("hashes"))
+    hashed = in_small_batches(keyed(docs).select(*TEXT_KEY, hashes.alias("hashes")))
     return hashed.mapInArrow(_vote, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 

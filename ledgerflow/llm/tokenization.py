@@ -28,7 +28,7 @@ from ledgerflow.llm.blocks import (
     in_blocks,
     is_space,
 )
-from ledgerflow.llm.corpus import or_empty, share
+from ledgerflow.llm.corpus import in_small_batches, or_empty, share
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
@@ -61,7 +61,7 @@ def cut_pieces(
     encoder = WordEncoder(Path(tokenizer_path or default_tokenizer()).read_text("utf-8"))
     shared = share(docs.sparkSession, encoder)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         partial(_cut, encoder=shared, max_tokens=max_tokens, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )

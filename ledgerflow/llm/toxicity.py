@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import Words, in_blocks, run_starts
-from ledgerflow.llm.corpus import or_empty, share
+from ledgerflow.llm.corpus import in_small_batches, or_empty, share
 from ledgerflow.llm.crf import SpanTagger, minimise, word_features
 from ledgerflow.llm.fingerprints import sketch
 from ledgerflow.operators.bloom import join_few
@@ -97,7 +97,7 @@ def tag_spans(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """
     shared = share(docs.sparkSession, tagger)
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         partial(_tag, tagger=shared),
         "doc_id bigint, n_words bigint, toxic_words double, peak double, "
         "spans array<struct<start: bigint, end: bigint, probability: double>>",
@@ -132,7 +132,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def _find_cues(sample: DataFrame, limit: int) -> np.ndarray:
-    votes = sample.mapInArrow(_vote, "feature bigint, toxic bigint, clean bigint")
+    votes = in_small_batches(sample).mapInArrow(_vote, "feature bigint, toxic bigint, clean bigint")
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = written(votes.groupBy("feature").agg(*sums), "cue-votes")
     all_toxic, all_clean = counts.agg(*sums).first()

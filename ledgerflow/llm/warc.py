@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerflow.llm.corpus import let, or_empty, task_count
+from ledgerflow.llm.corpus import in_small_batches, let, or_empty, task_count
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.scratch import checkpointed
 from ledgerflow.sources.files import Folder
@@ -90,7 +90,7 @@ class Archive:
             raise FileExistsError(f"{self._folder.uri} is not empty")
         records = _rendered(_with_originals(pages, min_revisit_bytes), captured_at)
         write = partial(_write_files, folder_uri=self._folder.encoded_uri, file_bytes=file_bytes)
-        index = records.mapInArrow(write, from_arrow_schema(_INDEX_SCHEMA))
+        index = in_small_batches(records).mapInArrow(write, from_arrow_schema(_INDEX_SCHEMA))
         index.write.parquet(self._folder.resolve("index"))
 
     def index(self) -> DataFrame:
