@@ -32,6 +32,7 @@ from ledgerflow.llm.vocabulary import (
     TEXT_START,
     Vocabulary,
     count_vocabulary,
+    weighted_count,
 )
 from ledgerflow.operators.joins import broadcast_limit, join_lookup, shuffle_partitions
 from ledgerflow.scratch import checkpointed, written
@@ -77,12 +78,12 @@ class NgramModel:
         min_word_share: float = MIN_WORD_SHARE,
         shard_entries: int = SHARD_ENTRIES,
     ) -> "NgramModel":
-        """Count all of `texts` and store the model in the shared folder."""
+        """Count all of `texts`, each by its `weight`, and store the model in the shared folder."""
         vocabulary = count_vocabulary(texts, min_word_share)
         gram = _gram(order)
-        schema = ", ".join(f"{name} bigint" for name in (*gram, "n"))
+        schema = ", ".join(f"{name} bigint" for name in (*gram, "weight"))
         counted = texts.mapInArrow(partial(_count, vocabulary=vocabulary, order=order), schema)
-        counts = written(counted.groupBy(*gram).agg(F.sum("n").alias("n")), "ngram-counts")
+        counts = written(counted.groupBy(*gram).agg(weighted_count()), "ngram-counts")
         weights = written(_weights(counts, order), "ngram-weights")
 
         tiers = dict(weights.groupBy("tier").count().collect())
@@ -265,7 +266,8 @@ def _count(
         by_key = by_key[grams.tokens[0][by_key] != TEXT_START]
         firsts = run_starts(grams.keys[-1][by_key])
         columns = [column[by_key[firsts]] for column in (grams.languages, *grams.tokens)]
-        yield pa.record_batch([*columns, np.diff(firsts, append=len(by_key))], [*_gram(order), "n"])
+        weights = np.add.reduceat(block["weight"].to_numpy()[grams.rows[by_key]], firsts)
+        yield pa.record_batch([*columns, weights], [*_gram(order), "weight"])
 
 
 def _score(

@@ -2,7 +2,8 @@
 
 Text far more surprising than is usual in its language is noise, and text far more predictable is
 lists, markup or spam. Each language's band lies around its own median, so no fixed share of a clean
-corpus is lost. Copies of a text count once towards both the model and the bands.
+corpus is lost. Copies and near copies of a text share the weight of one text in both the model and
+the bands, so a much copied text neither looks predictable nor widens its language's band.
 
 A null text has no words and fails the length check. Null is a language like any other. Every row is
 judged by its text and language alone, so null ids, repeated rows and ties need no rule. An empty
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import Words, in_blocks, scramble
+from ledgerflow.llm.blocks import SpanHasher, Words, hash_strings, in_blocks, run_starts, scramble
 from ledgerflow.llm.corpus import (
     TEXT_KEY,
     WORD_PATTERN,
@@ -29,6 +30,7 @@ from ledgerflow.llm.corpus import (
     let,
 )
 from ledgerflow.llm.kneser_ney import NgramModel
+from ledgerflow.llm.vocabulary import FULL_WEIGHT
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.operators.joins import join_lookup
 from ledgerflow.scratch import checkpointed
@@ -38,6 +40,8 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _CONTENT_KEY = ["language", "text_hash"]
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_SHINGLE_WORDS = 5
+_MARKS = 7
 
 
 @dataclass(frozen=True)
@@ -64,10 +68,13 @@ def judge_quality(
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     measured = checkpointed(_statistics(texts).withColumn("base_failed", base_failed))
+    copied = checkpointed(_copied_texts(measured))
 
-    model = model or NgramModel.fit(_without_copies(texts, measured))
-    scored = checkpointed(measured.join(checkpointed(model.perplexities(texts)), _CONTENT_KEY))
-    banded = join_lookup(scored, checkpointed(_bands(scored, rules)), ["language"], "left")
+    model = model or NgramModel.fit(_weighted(texts, copied))
+    perplexities = checkpointed(model.perplexities(texts))
+    scored = checkpointed(measured.drop("marks").join(perplexities, _CONTENT_KEY))
+    bands = checkpointed(_bands(_weighted(scored, copied), rules))
+    banded = join_lookup(scored, bands, ["language"], "left")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
@@ -83,26 +90,51 @@ def drop_low_quality(
 
 
 def model_texts(docs: DataFrame) -> DataFrame:
-    """Documents in the form that `NgramModel` takes."""
+    """Documents in the form that `NgramModel` takes, each with the full weight."""
     rows = in_small_batches(_with_language(docs))
-    return rows.select(*TEXT_KEY, "language", document_text().alias("text"))
+    weight = F.lit(FULL_WEIGHT).cast("bigint").alias("weight")
+    return rows.select(*TEXT_KEY, "language", document_text().alias("text"), weight)
 
 
 def _with_language(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("language", F.xxhash64("document.lang"))
 
 
-def _without_copies(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    tally = F.min("doc_id").alias("first"), F.count("*").alias("n")
-    copied = checkpointed(keys.groupBy(*_CONTENT_KEY).agg(*tally).where(F.col("n") > 1).drop("n"))
-    marked = join_sparse(texts, copied, _CONTENT_KEY, "left")
-    return marked.where(F.isnull("first") | (F.col("doc_id") == F.col("first"))).drop("first")
+def _copied_texts(measured: DataFrame) -> DataFrame:
+    """The texts with copies or near copies: the `first` id of each, and its rows' `share`.
+
+    A text has as many versions as there are distinct texts with the median one of its marks. Edits
+    and shared boilerplate each reach only a few marks, so neither moves that median.
+    """
+    rows = measured.groupBy(*_CONTENT_KEY, "marks", "doc_id").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct("doc_id", "rows")).alias("first")
+    distinct = checkpointed(
+        rows.groupBy(*_CONTENT_KEY, "marks").agg(first, F.sum("rows").alias("rows"))
+    )
+    marks = distinct.select(*_CONTENT_KEY, "first", "rows", F.explode("marks").alias("mark"))
+    shared = checkpointed(marks.groupBy("language", "mark").count().where(F.col("count") > 1))
+    holders = F.sort_array(F.collect_list(F.coalesce("count", F.lit(1))))
+    versions = holders[_MARKS // 2].alias("versions")
+    counted = join_lookup(marks, shared, ["language", "mark"], "left")
+    texts = counted.groupBy(*_CONTENT_KEY, "first", "rows").agg(versions)
+    share = F.greatest(F.floor(FULL_WEIGHT / (F.col("versions") * F.col("first.rows"))), F.lit(1))
+    return texts.where((F.col("rows") > 1) | (F.col("versions") > 1)).select(
+        *_CONTENT_KEY, F.col("first.doc_id").alias("first"), share.alias("share")
+    )
+
+
+def _weighted(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """`rows` with their `weight`. Those with a text's first id stand for its exact copies."""
+    marked = join_sparse(rows, copied, _CONTENT_KEY, "left")
+    standing = marked.where(F.isnull("share") | F.col("doc_id").eqNullSafe(F.col("first")))
+    weight = F.coalesce("share", F.lit(FULL_WEIGHT))
+    return standing.withColumn("weight", weight).drop("first", "share")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's band. Rounding leaves the exact quartiles a bounded number of values."""
-    plausible = scored.where(~F.col("base_failed")).select(*_CONTENT_KEY, "perplexity").distinct()
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    plausible = scored.where(~F.col("base_failed"))
+    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75], F.col("weight"))
     deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
     reach = F.greatest(rules.deviations * deviation, F.lit(math.log(rules.min_factor)))
     return plausible.groupBy("language").agg(
@@ -114,7 +146,8 @@ def _statistics(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
     repeated = let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
     schema = ", ".join(f"{name} bigint" for name in (*TEXT_KEY, "language", *STATISTICS))
-    return texts.withColumn("n_dup_lines", repeated.cast("bigint")).mapInArrow(_measure, schema)
+    counted = texts.withColumn("n_dup_lines", repeated.cast("bigint"))
+    return counted.mapInArrow(_measure, f"{schema}, marks array<bigint>")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +163,22 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.total(_in_repeated_triples(words)).astype(np.int64),
         ]
         keys = {name: block[name] for name in (*TEXT_KEY, "language")}
-        yield pa.record_batch(keys | dict(zip(STATISTICS, statistics)))
+        marks = _marks(words, block["text_hash"].to_numpy())
+        yield pa.record_batch(keys | dict(zip(STATISTICS, statistics)) | {"marks": marks})
+
+
+def _marks(words: Words, text_hashes: np.ndarray) -> pa.ListArray:
+    """Each text's lowest shingle under several hashes. A text without a shingle marks itself."""
+    span = _SHINGLE_WORDS - 1
+    starts = np.flatnonzero(words.rows[:-span] == words.rows[span:])
+    hashes = SpanHasher(hash_strings(words.spellings)[words.ids])(starts, starts + _SHINGLE_WORDS)
+    firsts = run_starts(words.rows[starts])
+    marks, marked = np.tile(text_hashes[:, None], _MARKS), words.rows[starts[firsts]]
+    for column in range(_MARKS):
+        hashes = scramble(hashes)
+        marks[marked, column] = np.minimum.reduceat(hashes.view(np.int64), firsts)
+    bounds = pa.array(np.arange(0, marks.size + 1, _MARKS), pa.int32())
+    return pa.ListArray.from_arrays(bounds, marks.ravel())
 
 
 def _in_repeated_triples(words: Words) -> np.ndarray:

@@ -11,15 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.numeric import whole_quotient
 from ledgerflow.llm.blocks import Words, byte_view, hash_strings, in_blocks
 from ledgerflow.operators.joins import join_lookup
 from ledgerflow.scratch import checkpointed, written
 
 MIN_WORD_SHARE = 1e-3
 
+# A text's `weight` is counted in these parts of one. Whole numbers add up alike in any order.
+FULL_WEIGHT = 2**16
+
 # A common word also has this share of the whole corpus. However many languages there are, the
 # vocabulary therefore has at most a million entries.
 _MIN_CORPUS_SHARE = 1e-6
@@ -56,9 +60,9 @@ class Vocabulary:
 
 
 def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> Vocabulary:
-    """The words with at least `min_share` of their language in all of (`language`, `text`)."""
-    partial_counts = texts.mapInArrow(_count_words, "language bigint, word bigint, n bigint")
-    counts = written(partial_counts.groupBy("language", "word").agg(F.sum("n").alias("n")), "words")
+    """The words with at least `min_share` of their language in (`language`, `text`, `weight`)."""
+    partial_counts = texts.mapInArrow(_count_words, "language bigint, word bigint, weight bigint")
+    counts = written(partial_counts.groupBy("language", "word").agg(weighted_count()), "words")
     totals = checkpointed(counts.groupBy("language").agg(F.sum("n").alias("total")))
     floor = _MIN_CORPUS_SHARE * (totals.agg(F.sum("total")).first()[0] or 0)
     frequent = join_lookup(counts.where(F.col("n") >= floor), totals, ["language"])
@@ -66,6 +70,11 @@ def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> Voc
     return Vocabulary(np.sort(common["word"].to_numpy()))
 
 
+def weighted_count() -> Column:
+    """The count `n` from the sum of `weight`, rounded up so that whatever occurs is counted."""
+    return whole_quotient(F.sum("weight") + (FULL_WEIGHT - 1), F.lit(FULL_WEIGHT)).alias("n")
+
+
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
     return hash_strings(words.spellings).view(np.int64)[words.ids] ^ languages[words.rows]
 
@@ -73,10 +82,11 @@ def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, "text"):
         words, languages = Words(block["text"]), block["language"].to_numpy()
-        table = pa.table({"language": languages[words.rows], "word": _word_keys(words, languages)})
-        groups = table.group_by(table.column_names, use_threads=False)
-        counts = groups.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "n"}).to_batches()
+        table = pa.table(block.select(["language", "weight"]).take(words.rows))
+        table = table.append_column("word", pa.array(_word_keys(words, languages)))
+        groups = table.group_by(["language", "word"], use_threads=False)
+        sums = groups.aggregate([("weight", "sum")])
+        yield from sums.rename_columns({"weight_sum": "weight"}).to_batches()
 
 
 def _shapes(spellings: pa.Array) -> np.ndarray:

@@ -121,6 +121,22 @@ def test_the_bands_reject_both_extremes_and_keep_much_copied_prose(spark):
     assert rows_of(kept, "doc_id") == [(i,) for i in range(300)]
 
 
+def test_a_crowd_of_near_copies_neither_moves_the_band_nor_falls_out_of_it(spark):
+    def edited(number):
+        words = prose(0, 150).split()
+        words[number % 150] = prose(number, 1)
+        return " ".join(words)
+
+    # The menu is a deliberately bad text, made up for the test.
+    menu = " | ".join(f"item{number}" for number in range(100))
+    rows = [*((i, prose(i, 150)) for i in range(200)), (900, menu)]
+    crowd = [(1000 + i, edited(i)) for i in range(200)] + [(None, prose(1, 150)), rows[2]] * 50
+    alone = quality.judge_quality(documents(spark, rows)).first()
+    judged = quality.judge_quality(documents(spark, rows + crowd)).collect()
+    assert [row.doc_id for row in judged if not row.kept] == [900]
+    assert (judged[0].lower, judged[0].upper) == pytest.approx((alone.lower, alone.upper), rel=0.05)
+
+
 def test_the_query_agrees_with_the_labels_of_the_sample(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir).where("n_words >= 50")
     labelled = judged.join(read_corpus(spark, sample_dir, "labels"), "doc_id")
