@@ -31,6 +31,21 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_order() -> Column:
+    """A value that sorts rows, as they are read, into the order in which Spark wrote them.
+
+    Files go by their part number, and a longer name has a higher one. Rows that come from no file
+    go by partition.
+    """
+    file = F.input_file_name()
+    return F.struct(
+        F.length(file).alias("name_length"),
+        file.alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -5,6 +5,8 @@ Spark counts the pieces by length. That histogram has at most one row per possib
 piece's number gives its sequence and offset by arithmetic.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from ledgerflow.functions.numeric import whole_quotient
 from ledgerflow.llm.packing_plan import GROUPS, SMALL_SHARE, Slots, plan_packing
 from ledgerflow.llm.tokenization import SEQUENCE_TOKENS
 from ledgerflow.operators.joins import join_lookup, shuffle_partitions
+from ledgerflow.operators.ranks import with_position
 from ledgerflow.scratch import checkpointed, written
 from ledgerflow.sources.tables import small_table
 
 # A frequent length is numbered in slices, of which an average task gets this many.
 _SLICES_PER_TASK = 16
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def pack(
@@ -51,6 +55,26 @@ def pack(
     )
 
 
+def pack_in_order(pieces: DataFrame, order: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """As `pack`, in just as few sequences, but with sequence ids that follow the column `order`.
+
+    Pieces of one length can swap places freely. The sequences are renumbered so that the places of
+    each length are spread over all ids, and the pieces of that length take them in turn, null
+    first and ties by id and piece. The order is thus exact within a length. Between lengths it is
+    the closer the more pieces there are, if each length occurs evenly throughout the order.
+    """
+    kept, entry = pieces.drop("sequence_id", "offset"), F.monotonically_increasing_id()
+    stored = written(kept.select(entry.alias("entry"), F.struct("*").alias("row")), "ordered")
+    sizes = stored.select("row.doc_id", "row.piece", "row.length")
+    places = _interleaved(checkpointed(pack(sizes, capacity).drop("doc_id", "piece")))
+    places = with_position(places, ["sequence_id", "offset"], ["length"])
+
+    turn = F.struct(F.col("row")[order].alias("order"), "row.doc_id", "row.piece").alias("turn")
+    queue = with_position(stored.select("entry", "row.length", turn), ["turn", "entry"], ["length"])
+    seated = queue.join(places.hint("merge"), ["length", "position"])
+    return stored.join(seated.hint("merge"), "entry").select("row.*", "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces, in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -64,6 +88,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _interleaved(places: DataFrame) -> DataFrame:
+    """Permute the sequence ids by golden-section steps, which scatter any run of ids evenly."""
+    count = (places.agg(F.max("sequence_id")).first()[0] or 0) + 1
+    step = round(_GOLDEN_SECTION * count)
+    while math.gcd(step, count) > 1:
+        step += 1
+    moved = F.col("sequence_id").cast("decimal(19,0)") * step % count
+    return places.withColumn("sequence_id", moved.cast("bigint"))
+
+
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add `rank`, from 0 within each length. Lengths are sliced by their share of the tokens."""
     tokens = sum(length * count for length, count in histogram.items())

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.blocks import (
@@ -33,6 +34,7 @@ from ledgerflow.llm.corpus import in_small_batches, or_empty, share
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
+_PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CACHE_WORDS = 2**20
 _CACHE_SLOTS = 2**22
 _BYTES_PER_ENTRY = 20
@@ -51,19 +53,22 @@ def cut_pieces(
     tokenizer_path: str | None = None,
     max_tokens: int = SEQUENCE_TOKENS,
     end_id: int = 0,
+    order: Column | None = None,
 ) -> DataFrame:
     """Each document's ids and then `end_id`, in pieces of `max_tokens`; the first may be shorter.
 
     Returns `doc_id`, `piece`, `start`, `length` and `ids`, as little-endian 32-bit integers. A null
     text is empty, and the spelling of a special token is ordinary text. Every row gets its pieces,
     whatever its id. The tokenizer file is read where the job is submitted and sent to the workers.
+    If `order` is given, each piece gets its document's value of it, as the column `order`.
     """
     encoder = WordEncoder(Path(tokenizer_path or default_tokenizer()).read_text("utf-8"))
     shared = share(docs.sparkSession, encoder)
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    carried = [] if order is None else [order.alias("order")]
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), *carried)
     return in_small_batches(texts).mapInArrow(
         partial(_cut, encoder=shared, max_tokens=max_tokens, end_id=end_id),
-        "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+        StructType([*StructType.fromDDL(_PIECE_SCHEMA), *texts.drop("doc_id", "text").schema]),
     )
 
 
@@ -190,6 +195,7 @@ def _cut(
         ends = totals[rows] - (counts[rows] - 1 - pieces) * max_tokens
         lengths = np.minimum(ends, max_tokens)
         packed = from_bytes(ids.view(np.uint8), ID_TYPE.itemsize * bounds_of(lengths))
+        carried = block.drop_columns(["doc_id", "text"]).take(rows)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(rows),
@@ -197,5 +203,6 @@ def _cut(
                 "start": ends - lengths,
                 "length": lengths,
                 "ids": packed.cast(pa.binary()),
+                **dict(zip(carried.column_names, carried.columns)),
             }
         )
