@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import mixing, packing, quality, simhash, suffix_dedup, tokenization
-from ledgerflow.llm.corpus import WORD_PATTERN, read_corpus
+from ledgerflow.llm.corpus import WORD_PATTERN, read_corpus, stored_order
 from ledgerflow.scratch import written
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -43,8 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every row with its token `ids`, its `sequence_id` and its `offset` there."""
-    return packing.pack(tokenization.cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    """Every piece of every row with its token `ids`, its `sequence_id` and its `offset` there.
+
+    Sequence ids follow the order in which `docs` is stored, so reading by id keeps the curriculum.
+    """
+    pieces = tokenization.cut_pieces(docs, order=stored_order())
+    packed = packing.pack_in_order(pieces, "order").drop("order")
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
