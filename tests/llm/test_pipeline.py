@@ -2,11 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerflow.llm import packing
 from ledgerflow.llm.corpus import SCHEMAS
-from ledgerflow.llm.tokenization import default_tokenizer
+from ledgerflow.llm.tokenization import SEQUENCE_TOKENS, cut_pieces, default_tokenizer
 from ledgerflow.scratch import written
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -46,3 +48,18 @@ def test_every_stage_leaves_its_mark_on_the_packed_text(spark):
     decode = Tokenizer.from_file(default_tokenizer()).decode
     unpacked = [(row.doc_id, decode(np.frombuffer(row.ids, "<u4")[:-1].tolist())) for row in packed]
     assert Counter(unpacked) == Counter((row.doc_id, row.text) for row in mixed)
+
+
+def test_sequence_ids_follow_the_stored_order_at_no_cost_in_sequences(spark):
+    rows = [(-turn, " a" * (300 + 100 * (turn * turn % 23))) for turn in range(1500)]
+    docs = documents(spark, rows).repartitionByRange(5, F.desc("doc_id"))
+    docs = written(docs.sortWithinPartitions(F.desc("doc_id")), "mix")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").drop("ids").toPandas()
+    packed = packed.sort_values(["sequence_id", "offset"])
+
+    fewest = packing.pack(cut_pieces(docs)).select("sequence_id").distinct().count()
+    assert set(packed.sequence_id) == set(range(fewest))
+    ends = packed.groupby("sequence_id").length.cumsum()
+    assert (packed.offset == ends - packed.length).all() and ends.max() <= SEQUENCE_TOKENS
+    assert packed.groupby("length").doc_id.is_monotonic_decreasing.all()
+    assert (packed.sequence_id / fewest + packed.doc_id / len(rows)).abs().max() < 0.1
