@@ -10,11 +10,10 @@ the empty sketch, which fully resembles itself and nothing else.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import let, or_empty, words_of
-from ledgerflow.operators.joins import shuffle_partitions
 
 SKETCH_SIZE = 64
 SHINGLE_WORDS = 5
@@ -22,7 +21,6 @@ SHINGLE_WORDS = 5
 # A long text is sketched in parts of this many shingles, which keeps the sorted arrays small.
 _SHINGLES_PER_PART = 4096
 _HASH_RANGE = 2.0**63
-_RANGES_PER_TASK = 8
 
 
 def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -92,65 +90,35 @@ def to_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
-def splice_likeness(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """How well sketches tell a half-rewritten document from another one, to set thresholds by.
+def compare_texts(
+    docs: DataFrame,
+    text: str,
+    others: Sequence[str],
+    k: int = SKETCH_SIZE,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Compare the column `text` of every row with `others`, such as its later revisions.
 
-    A document's `edited_text` has its last floor(n/2) code points replaced by as many from the
-    start of the next document. Documents follow each other by `doc_id`, null first and ties by
-    text, and the first follows the last. Every row gets `doc_id`, `text` (empty if null),
-    `edited_text`, `sketch`, `edited_sketch`, `near_edited` and `near_next`.
+    Returns the row as `document`, the `sketch` and `distinct_shingles` of `text`, and the struct
+    `others`. That has a field for each other column, with its `sketch`, its `resemblance` to `text`
+    and the `containment` of `text` in it. Rows are compared one by one, without a shuffle, so ids,
+    ties and repeated rows need no rule. An empty table gives an empty result.
     """
-    ring, in_order = _ring(docs.select("doc_id", or_empty("text").alias("text")))
-    half = F.shiftright(F.length("text"), 1)
-    own_part = F.left("text", F.length("text") - half)
-    edited_text = F.concat(own_part, F.left(F.lead("text").over(in_order), half))
-    sketched = ring.withColumn("sketch", sketch("text", k)).withColumns(
-        {"edited_text": edited_text, "next_sketch": F.lead("sketch").over(in_order)}
+    sketches = F.array(*(sketch(name, k, shingle_words) for name in (text, *others)))
+    sketched = docs.select(F.struct("*").alias("document"), sketches.alias("sketches"))
+    own = F.col("sketches")[0]
+
+    def likeness(other: Column) -> Column:
+        return F.struct(
+            other.alias("sketch"),
+            resemblance(own, other, k).alias("resemblance"),
+            containment(own, other, k).alias("containment"),
+        )
+
+    fields = (likeness(F.col("sketches")[at]).alias(name) for at, name in enumerate(others, 1))
+    return sketched.select(
+        "document",
+        own.alias("sketch"),
+        distinct_shingles(own, k).alias("distinct_shingles"),
+        F.struct(*fields).alias("others"),
     )
-    rows = sketched.where(~F.col("is_guest")).withColumn("edited_sketch", sketch("edited_text", k))
-    return rows.select(
-        "doc_id",
-        "text",
-        "edited_text",
-        "sketch",
-        "edited_sketch",
-        resemblance(F.col("sketch"), F.col("edited_sketch"), k).alias("near_edited"),
-        resemblance(F.col("sketch"), F.col("next_sketch"), k).alias("near_next"),
-    )
-
-
-def _ring(texts: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    """Rows and a window in which every document has its successor next, after one shuffle.
-
-    The ids are cut into ranges, and each range's first document is also a guest at the end of the
-    range before it. Only the first id of each range is collected.
-    """
-    place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    wanted = _RANGES_PER_TASK * shuffle_partitions(texts)
-    shares = _literals([index / wanted for index in range(wanted)], "double")
-    cuts = texts.agg(F.percentile_approx(place, shares, 10 * wanted)).first()[0] or [0]
-    ranges = texts.groupBy(_range_of(place, cuts).alias("range")).agg(F.min(place).alias("first"))
-    firsts = sorted(row.first for row in ranges.collect()) or [0]
-
-    ranged = texts.withColumn("range", _range_of(place, firsts))
-    is_first = place == F.get(_literals(firsts, "bigint"), F.col("range"))
-    roles = F.when(is_first, F.lit([False, True])).otherwise(F.lit([False]))
-    host = F.pmod(F.col("range") - F.col("is_guest").cast("int"), F.lit(len(firsts)))
-    ring = ranged.withColumn("is_guest", F.explode(roles)).withColumn("range", host)
-    return ring, Window.partitionBy("range").orderBy("is_guest", "doc_id", "text")
-
-
-def _range_of(value: Column, firsts: Sequence[int]) -> Column:
-    """The index of the last of the ascending `firsts` that is not above `value`, by bisection."""
-    bounds = _literals(firsts, "bigint")
-    strides = F.lit([1 << bit for bit in reversed(range(len(firsts).bit_length()))])
-
-    def advance(index: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, index + stride) <= value, index + stride).otherwise(index)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _literals(numbers: Sequence[float], kind: str) -> Column:
-    """A constant array made in one call to the JVM, where `lit` would make one per element."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

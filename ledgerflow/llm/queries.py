@@ -138,18 +138,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sketch, and its likeness to a half-rewritten copy and to the next one."""
-    own, edited = F.col("sketch"), F.col("edited_sketch")
-    return fingerprints.splice_likeness(read_corpus(spark, data_dir)).select(
+    """Each document's bottom-k sketch, and the number of distinct shingles that it estimates."""
+    docs, sketch = read_corpus(spark, data_dir), F.col("sketch")
+    return docs.withColumn("sketch", fingerprints.sketch("text")).select(
         "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        fingerprints.to_hex(own).alias("fingerprint"),
-        fingerprints.to_hex(edited).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
-        fingerprints.containment(own, edited).alias("contained_in_edited"),
-        fingerprints.distinct_shingles(own).alias("distinct_shingles"),
+        fingerprints.to_hex(sketch).alias("fingerprint"),
+        fingerprints.distinct_shingles(sketch).alias("distinct_shingles"),
     )
 
 

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import fingerprints
 from ledgerflow.sources.tables import small_table
-from tests.comparison import assert_same_rows, in_order, rows_of
-from tests.llm.corpora import awkward_rows, documents, words_in
+from tests.comparison import assert_same_rows
+from tests.llm.corpora import awkward_rows, with_clashes, words_in
 
 
 def shingles(text):
@@ -21,23 +21,20 @@ def numbered(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
-def test_with_room_for_every_shingle_the_likenesses_are_exact(spark):
-    rows = in_order((row[0], row[1] or "") for row in awkward_rows())
-    expected = []
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        expected.append((doc_id, text, edited, jaccard(text, edited), jaccard(text, following)))
-    result = fingerprints.splice_likeness(documents(spark, awkward_rows()), k=10**6)
-    assert_same_rows(rows_of(result.drop("sketch", "edited_sketch")), expected)
-
-
-@pytest.mark.parametrize("ids", [[7], [2**62 + 1, 2**62 + 2, 2**62 + 3, -(2**63)]])
-def test_the_ring_closes_for_one_document_and_for_huge_ids(spark, ids):
-    ids = sorted(ids)
-    docs = documents(spark, [(doc_id, f"{place}-") for place, doc_id in enumerate(ids)])
-    expected = [(doc_id, f"{place}{(place + 1) % len(ids)}") for place, doc_id in enumerate(ids)]
-    assert rows_of(fingerprints.splice_likeness(docs), "doc_id", "edited_text") == expected
+def test_with_room_for_every_shingle_the_estimates_are_exact(spark):
+    texts = [row[1] for row in awkward_rows()]
+    rows = [(text, after, text and text[9:]) for text, after in zip(texts, texts[1:] + texts[:1])]
+    docs = with_clashes(small_table(spark, rows, "text string, others string, sketches string"))
+    compared = fingerprints.compare_texts(docs, "text", ["others", "sketches"], k=10**6).collect()
+    assert_same_rows([row.document[:3] for row in compared], rows)
+    for row in compared:
+        own = shingles(row.document.text)
+        assert row.distinct_shingles == len(own)
+        for name, found in row.others.asDict().items():
+            other = row.document[name]
+            assert found.resemblance == jaccard(row.document.text, other)
+            assert found.containment == (len(own & shingles(other)) / len(own) if own else 1.0)
+    assert not fingerprints.compare_texts(docs.limit(0), "text", ["others"]).collect()
 
 
 def test_estimates_are_near_the_truth(spark):
