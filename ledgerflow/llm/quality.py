@@ -32,7 +32,7 @@ from ledgerflow.llm.corpus import (
 from ledgerflow.llm.kneser_ney import NgramModel
 from ledgerflow.llm.vocabulary import FULL_WEIGHT
 from ledgerflow.operators.bloom import join_sparse
-from ledgerflow.operators.joins import join_lookup
+from ledgerflow.operators.joins import fits_broadcast, join_lookup
 from ledgerflow.scratch import checkpointed
 
 SYMBOLS = "#*$%&|<>"
@@ -125,7 +125,10 @@ def _copied_texts(measured: DataFrame) -> DataFrame:
 
 def _weighted(rows: DataFrame, copied: DataFrame) -> DataFrame:
     """`rows` with their `weight`. Those with a text's first id stand for its exact copies."""
-    marked = join_sparse(rows, copied, _CONTENT_KEY, "left")
+    if fits_broadcast(copied):
+        marked = rows.join(F.broadcast(copied), _CONTENT_KEY, "left")
+    else:
+        marked = join_sparse(rows, copied, _CONTENT_KEY, "left")
     standing = marked.where(F.isnull("share") | F.col("doc_id").eqNullSafe(F.col("first")))
     weight = F.coalesce("share", F.lit(FULL_WEIGHT))
     return standing.withColumn("weight", weight).drop("first", "share")
