@@ -7,8 +7,8 @@ the next token's context. The log-probability of a text is then a plain sum of t
 its n-grams of every order, so shards can be consulted independently.
 
 The most frequent n-grams, as many as the broadcast limit allows, go to the texts. Only the hashes
-that they do not answer go to the shards of the others, so the shuffle stays a small share of the
-corpus while the model outgrows an executor. The scores are the same at any limit.
+that they do not answer go to the shards of the others, so the model may outgrow an executor. The
+scores are the same at any limit.
 """
 
 import math
@@ -27,7 +27,6 @@ from ledgerflow.llm.blocks import Words, bounds_of, in_blocks, run_starts
 from ledgerflow.llm.corpus import share
 from ledgerflow.llm.vocabulary import (
     MIN_WORD_SHARE,
-    SHAPES,
     TEXT_END,
     TEXT_START,
     Vocabulary,
@@ -77,14 +76,18 @@ class NgramModel:
         order: int = ORDER,
         min_word_share: float = MIN_WORD_SHARE,
         shard_entries: int = SHARD_ENTRIES,
+        vocabulary: Vocabulary | None = None,
     ) -> "NgramModel":
-        """Count all of `texts`, each by its `weight`, and store the model in the shared folder."""
-        vocabulary = count_vocabulary(texts, min_word_share)
+        """Count all of `texts`, each by its `weight`, and store the model in the shared folder.
+
+        Without a `vocabulary`, it models their form, with function words by `min_word_share`.
+        """
+        vocabulary = vocabulary or count_vocabulary(texts, min_word_share)
         gram = _gram(order)
         schema = ", ".join(f"{name} bigint" for name in (*gram, "weight"))
         counted = texts.mapInArrow(partial(_count, vocabulary=vocabulary, order=order), schema)
         counts = written(counted.groupBy(*gram).agg(weighted_count()), "ngram-counts")
-        weights = written(_weights(counts, order), "ngram-weights")
+        weights = written(_weights(counts, order, vocabulary), "ngram-weights")
 
         tiers = dict(weights.groupBy("tier").count().collect())
         shard_count = max(1, math.ceil(sum(tiers.values()) / shard_entries))
@@ -135,37 +138,37 @@ def _gram(order: int) -> list[str]:
     return ["language", *(f"w{back}" for back in range(order))]
 
 
-def _weights(top_counts: DataFrame, order: int) -> DataFrame:
+def _weights(top_counts: DataFrame, order: int, vocabulary: Vocabulary) -> DataFrame:
     """The `key`, `weight` and `tier` of every n-gram, from its parts as an event and a context."""
     counts = {order: top_counts}
     for size in range(order - 1, 0, -1):
         # A lower order counts the distinct tokens before it, unless a text's start leaves none.
         seen = F.when(F.col(f"w{size - 1}") == TEXT_START, F.col("n")).otherwise(1)
         lower = counts[size + 1].groupBy(*_gram(size)).agg(F.sum(seen).alias("n"))
-        counts[size] = checkpointed(lower)
+        counts[size] = written(lower, "ngram-counts")
 
-    outcomes = F.count_if(F.col("w0") >= SHAPES) + SHAPES
+    outcomes = vocabulary.outcomes()
     shorter = checkpointed(counts[1].groupBy("language").agg((1 / outcomes).alias("lower")))
     parts = [shorter.select(F.xxhash64("language"), F.log("lower"), F.lit(1))]
     for size in range(1, order + 1):
         gram = _gram(size)
         context = [name for name in gram if name != "w0"]
         discounted = _with_discounts(counts[size])
-        contexts = checkpointed(
-            discounted.groupBy(*context).agg(
-                F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
-            )
-        )
+        sums = F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
+        contexts = written(discounted.groupBy(*context).agg(*sums), "ngram-contexts")
         rows = join_lookup(join_lookup(discounted, contexts, context), shorter, gram[:-1])
         backed_off = F.col("backoff") * F.col("lower")
         probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-        parts.append(rows.select(F.xxhash64(*gram), F.log(probability / backed_off), "n"))
         parts.append(contexts.select(F.xxhash64(*context), F.log("backoff"), "total"))
+        parts.append(rows.select(F.xxhash64(*gram), F.log(probability / backed_off), "n"))
         if size < order:
-            shorter = checkpointed(rows.select(*gram, probability.alias("lower")))
-    by_key = reduce(DataFrame.union, parts).toDF("key", "weight", "n").groupBy("key")
-    tier = F.floor(F.log2(F.max("n"))).alias("tier")
-    return by_key.agg(F.sum("weight").cast("float").alias("weight"), tier)
+            shorter = written(rows.select(*gram, probability.alias("lower")), "ngram-estimates")
+
+    # The longest n-grams, which are most of the model, are never a context and so need no sum.
+    *others, longest = (part.toDF("key", "weight", "n") for part in parts)
+    summed = reduce(DataFrame.union, others).groupBy("key").agg(F.sum("weight"), F.max("n"))
+    tier = F.floor(F.log2("n")).alias("tier")
+    return longest.union(summed).select("key", F.col("weight").cast("float"), tier)
 
 
 def _with_discounts(counts: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Quality rules: two checks of length and repetition, then a band of n-gram perplexity.
+"""Quality rules: two checks of length and repetition, then limits on n-gram perplexity.
 
 Text far more surprising than is usual in its language is noise, and text far more predictable is
 lists, markup or spam. Each language's band lies around its own median, so no fixed share of a clean
 corpus is lost. Copies and near copies of a text share the weight of one text in both the model and
 the bands, so a much copied text neither looks predictable nor widens its language's band.
 
+A text is scored twice. Its form must lie within the band. Its wording is scored by a model of every
+word, which tells gibberish and garbled spelling from prose of the same form. That model would know
+its own texts by heart, so the texts fall into two folds by hash and each is scored by the other's
+counts. Wording has only an upper limit: sound prose is predictable too if another text quotes it.
+
 A null text has no words and fails the length check. Null is a language like any other. Every row is
 judged by its text and language alone, so null ids, repeated rows and ties need no rule. An empty
 table gives an empty result.
@@ -17,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import SpanHasher, Words, hash_strings, in_blocks, run_starts, scramble
@@ -30,7 +35,7 @@ from ledgerflow.llm.corpus import (
     let,
 )
 from ledgerflow.llm.kneser_ney import NgramModel
-from ledgerflow.llm.vocabulary import FULL_WEIGHT
+from ledgerflow.llm.vocabulary import FULL_WEIGHT, OpenVocabulary
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.operators.joins import fits_broadcast, join_lookup
 from ledgerflow.scratch import checkpointed
@@ -57,12 +62,16 @@ class QualityRules:
 
 
 def judge_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    model: NgramModel | None = None,
+    word_model: NgramModel | None = None,
 ) -> DataFrame:
-    """Each row's `doc_id`, `STATISTICS`, `base_failed`, `perplexity`, `lower`, `upper` and `kept`.
+    """Each row's `doc_id`, `STATISTICS`, `base_failed`, perplexities with their limits, and `kept`.
 
-    The model is counted on `docs` unless one is given. In a language that it lacks, only the base
-    checks apply.
+    `perplexity`, `lower` and `upper` come from the `model` of form, and `word_perplexity` and
+    `word_upper` from the `word_model`. Each is counted on `docs` unless it is given, and rejects
+    nothing in a language that it lacks.
     """
     texts = model_texts(docs)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -72,18 +81,25 @@ def judge_quality(
 
     model = model or NgramModel.fit(_weighted(texts, copied))
     perplexities = checkpointed(model.perplexities(texts))
-    scored = checkpointed(measured.drop("marks").join(perplexities, _CONTENT_KEY))
+    wording = checkpointed(_word_perplexities(texts, copied, word_model))
+    scored = measured.drop("marks").join(perplexities, _CONTENT_KEY)
+    scored = checkpointed(scored.join(wording, _CONTENT_KEY))
     bands = checkpointed(_bands(_weighted(scored, copied), rules))
     banded = join_lookup(scored, bands, ["language"], "left")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return banded.withColumn("kept", ~F.col("base_failed") & in_band)
+    is_garbled = F.coalesce(F.col("word_perplexity") > F.col("word_upper"), F.lit(False))
+    return banded.withColumn("kept", ~F.col("base_failed") & in_band & ~is_garbled)
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    model: NgramModel | None = None,
+    word_model: NgramModel | None = None,
 ) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps. Most of them pass without a shuffle."""
-    rejected = judge_quality(docs, rules, model).where(~F.col("kept")).select(*_CONTENT_KEY)
+    judged = judge_quality(docs, rules, model, word_model)
+    rejected = judged.where(~F.col("kept")).select(*_CONTENT_KEY)
     rows = _with_language(docs)
     kept = join_sparse(rows, checkpointed(rejected.distinct()), _CONTENT_KEY, "left_anti")
     return kept.select("document.*")
@@ -134,17 +150,40 @@ def _weighted(rows: DataFrame, copied: DataFrame) -> DataFrame:
     return standing.withColumn("weight", weight).drop("first", "share")
 
 
+def _word_perplexities(texts: DataFrame, copied: DataFrame, model: NgramModel | None) -> DataFrame:
+    """Each distinct text's `word_perplexity`, by `model` or else by the other fold's counts."""
+    if model:
+        scores = model.perplexities(texts)
+    else:
+        own = F.pmod("text_hash", F.lit(2))
+        model = NgramModel.fit(_in_fold(_weighted(texts, copied), own), vocabulary=OpenVocabulary())
+        scores = _in_fold(model.perplexities(_in_fold(texts, 1 - own)), 1 - own)
+    return scores.withColumnRenamed("perplexity", "word_perplexity")
+
+
+def _in_fold(rows: DataFrame, fold: Column) -> DataFrame:
+    """Make each fold of a language a language of its own. Doing so again restores the language."""
+    return rows.withColumn("language", F.col("language").bitwiseXOR(fold))
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band. Rounding leaves the exact quartiles a bounded number of values."""
+    """Each language's limits."""
     plausible = scored.where(~F.col("base_failed"))
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75], F.col("weight"))
-    deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
-    reach = F.greatest(rules.deviations * deviation, F.lit(math.log(rules.min_factor)))
+    lower, upper = _band("perplexity", rules)
+    _, word_upper = _band("word_perplexity", rules)
     return plausible.groupBy("language").agg(
-        F.exp(quartiles[1] - reach).alias("lower"), F.exp(quartiles[1] + reach).alias("upper")
+        lower.alias("lower"), upper.alias("upper"), word_upper.alias("word_upper")
     )
 
 
+def _band(perplexity: str, rules: QualityRules) -> tuple[Column, Column]:
+    """The ends of a band. Rounding leaves the exact quartiles a bounded number of values."""
+    quartiles = F.percentile(F.round(F.log(perplexity), 3), [0.25, 0.5, 0.75], F.col("weight"))
+    deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    reach = F.greatest(rules.deviations * deviation, F.lit(math.log(rules.min_factor)))
+    return F.exp(quartiles[1] - reach), F.exp(quartiles[1] + reach)
+
+
 def _statistics(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
     repeated = let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))

@@ -100,8 +100,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and perplexity, and whether the quality rules keep it."""
+    scores = ["perplexity", "lower", "upper", "word_perplexity", "word_upper"]
     return quality.judge_quality(read_corpus(spark, data_dir)).select(
-        "doc_id", *quality.STATISTICS, "base_failed", "kept", "perplexity", "lower", "upper"
+        "doc_id", *quality.STATISTICS, "base_failed", "kept", *scores
     )
 
 

@@ -1,8 +1,10 @@
-"""The tokens of the n-gram model: each language's common words, and word shapes for all others.
+"""The tokens of the n-gram models: one kind for a text's wording, and one for its form.
 
-A model of a whole corpus scores the same texts that it was counted on. With every rare word as a
-token it would know them by heart, and a text's perplexity would mostly tell how often it was
-copied. Shapes keep what marks a word as ordinary or odd: its length, case, digits and symbols.
+For the wording, every word is its own 64-bit hash, however rare it is. That vocabulary grows with
+the corpus and is never listed or collected.
+
+For the form, a language's function words stand among the shapes of the other words: their length,
+case, digits and symbols. Lists and markup stand out there, and passages that texts share do not.
 """
 
 import string
@@ -44,7 +46,20 @@ TEXT_START, TEXT_END, FIRST_WORD = SHAPES, SHAPES + 1, SHAPES + 2
 
 
 @dataclass(frozen=True)
-class Vocabulary:
+class OpenVocabulary:
+    """Every word as the hash of its spelling."""
+
+    def tokens(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """The token of each word, which is the same in any language."""
+        return hash_strings(words.spellings).view(np.int64)[words.ids]
+
+    def outcomes(self) -> Column:
+        """How many tokens there can be. Any hash may turn up, so an unseen word is improbable."""
+        return F.lit(2.0**64)
+
+
+@dataclass(frozen=True)
+class FormVocabulary:
     """The sorted hashes of the common words, each combined with that of its language."""
 
     hashes: np.ndarray
@@ -58,8 +73,15 @@ class Vocabulary:
         tokens = np.where(is_common, FIRST_WORD + places, 0)[distinct.indices.to_numpy()]
         return np.maximum(tokens, _shapes(words.spellings)[words.ids])
 
+    def outcomes(self) -> Column:
+        """How many tokens there can be, as an aggregate over a language's distinct tokens `w0`."""
+        return F.count_if(F.col("w0") >= SHAPES) + SHAPES
+
+
+Vocabulary = OpenVocabulary | FormVocabulary
+
 
-def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> Vocabulary:
+def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> FormVocabulary:
     """The words with at least `min_share` of their language in (`language`, `text`, `weight`)."""
     partial_counts = texts.mapInArrow(_count_words, "language bigint, word bigint, weight bigint")
     counts = written(partial_counts.groupBy("language", "word").agg(weighted_count()), "words")
@@ -67,7 +89,7 @@ def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> Voc
     floor = _MIN_CORPUS_SHARE * (totals.agg(F.sum("total")).first()[0] or 0)
     frequent = join_lookup(counts.where(F.col("n") >= floor), totals, ["language"])
     common = frequent.where(F.col("n") >= min_share * F.col("total")).select("word").toArrow()
-    return Vocabulary(np.sort(common["word"].to_numpy()))
+    return FormVocabulary(np.sort(common["word"].to_numpy()))
 
 
 def weighted_count() -> Column:

@@ -1,6 +1,8 @@
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +139,38 @@ def test_a_crowd_of_near_copies_neither_moves_the_band_nor_falls_out_of_it(spark
     assert (judged[0].lower, judged[0].upper) == pytest.approx((alone.lower, alone.upper), rel=0.05)
 
 
+def test_gibberish_in_the_form_of_prose_is_rejected(spark):
+    chance = random.Random(0)
+
+    def garbled(word):
+        letters = (chance.choice(ascii_lowercase) if c in ascii_lowercase else c for c in word)
+        return "".join(letters) if len(word) > 3 else word
+
+    # The gibberish is deliberately corrupted text, made up for the test. Each word keeps its shape.
+    gibberish = " ".join(map(garbled, prose(900, 150).split()))
+    rows = [*((i, prose(i, 150)) for i in range(400)), (900, gibberish), (901, gibberish)]
+    judged = quality.judge_quality(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [900, 901]
+
+
+def test_wording_matches_the_textbook_model_of_the_other_fold(spark, without_broadcasts):
+    class OpenModel(TextbookModel):
+        def probability(self, gram):
+            return super().probability(gram) if gram else 2.0**-64
+
+    texts = [prose(i, i % 90) for i in range(160)]
+    rows = [*enumerate(texts), (999, prose(999, 80), "xx", "web")]
+    *judged, lone = quality.judge_quality(documents(spark, rows)).sort("doc_id").collect()
+    assert lone.kept and lone.word_perplexity is None
+    for fold in (0, 1):
+        other = {texts[row.doc_id] for row in judged if row.text_hash % 2 != fold}
+        assert len({word for text in other for word in words_in(text)}) > 1000
+        textbook = OpenModel(map(words_in, other))
+        actual = {row.doc_id: row.word_perplexity for row in judged if row.text_hash % 2 == fold}
+        expected = {i: textbook.perplexity(words_in(texts[i])) for i in actual}
+        assert actual == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_query_agrees_with_the_labels_of_the_sample(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir).where("n_words >= 50")
     labelled = judged.join(read_corpus(spark, sample_dir, "labels"), "doc_id")
