@@ -47,7 +47,8 @@ def host_reputation(
 
     `seeds` has `site` and the boolean `trusted`. Each score sums to its number of seeds, so a
     value means the same in a graph of any size: 1 is all that one seed has to give. Both walks run
-    in the same jobs, until less than `tolerance` of either's mass is still on its way.
+    in the same jobs, until the visits that either has yet to make add up to at most `tolerance` in
+    that same unit, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
@@ -56,7 +57,7 @@ def host_reputation(
     state = checkpointed(start.withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
     totals = _totals(state)
     seed_counts = {trusted: total.visits for trusted, total in totals.items()}
-    while any(total.moving > tolerance * total.visits for total in totals.values()):
+    while any(total.moving * damping / (1 - damping) > tolerance for total in totals.values()):
         mass = F.col("moving") * F.col("chance")
         walkers = state.where(F.col("moving") > 0).join(hubs, _NODE, "left")
         parts = F.explode(F.sequence(F.lit(0), F.coalesce("ways", F.lit(1)) - 1))

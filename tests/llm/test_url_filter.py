@@ -81,3 +81,13 @@ def test_linking_to_a_blocked_host_blocks_all_but_the_trusted(spark):
     rules = [Rule("block", "spam.example"), Rule("allow", "portal.example")]
     blocked = filter_urls(pages(spark, rows), rules).where("verdict = 'block'")
     assert rows_of(blocked, "host") == [("farm.example",), ("feeder.example",), ("spam.example",)]
+
+
+def test_unrelated_seeds_do_not_cut_a_chain_short(spark):
+    rows = [(n, f"https://{n}.spam.example/", None) for n in range(1000)]
+    rows.append((-1, "https://farm.example/", linking_to("0.spam.example")))
+    rows.append((-2, "https://feeder.example/", linking_to("farm.example")))
+    judged = filter_urls(pages(spark, rows), [Rule("block", "spam.example")])
+    feeder = judged.where("host = 'feeder.example'").first()
+    assert feeder.distrust == pytest.approx(0.85**2 * 1000 / (1000 + 0.85 + 0.85**2))
+    assert feeder.verdict == "block"
