@@ -3,6 +3,10 @@
 Trust flows from trusted seeds along links, since good sites seldom link to bad ones (Gyongyi and
 others, 2004). Distrust flows from blocked seeds against them, to the hosts that link to bad ones
 (Krishnan and Raj, 2006).
+
+A seed's distrust is divided among all hosts that link to it, so each host of a large link farm gets
+next to none. A host's exposure is not divided: it is the chance that a damped walk along its own
+links comes to a blocked seed, whoever else links there.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +21,8 @@ TOLERANCE = 1e-3
 
 # A host takes part in two walks, the forward one of trust and the reversed one of distrust.
 _NODE = ["trusted", "site"]
+# Each sum so far, followed by what the last step added to it.
+_AMOUNTS = ["visits", "moving", "exposure", "rising"]
 _UNRENDERED = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -43,28 +49,30 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_reputation(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """A stored table of `site`, `trust` and `distrust` for the hosts that a seed reaches.
+    """A stored table of `site`, `trust`, `distrust` and `exposure` for the hosts a seed reaches.
 
-    `seeds` has `site` and the boolean `trusted`. Each score sums to its number of seeds, so a
-    value means the same in a graph of any size: 1 is all that one seed has to give. Both walks run
-    in the same jobs, until the visits that either has yet to make add up to at most `tolerance` in
-    that same unit, however many seeds there are.
+    `seeds` has `site` and the boolean `trusted`. Trust and distrust each sum to their number of
+    seeds, so a value means the same in a graph of any size: 1 is all that one seed has to give.
+    Both walks run in the same jobs, until the visits that either has yet to make add up to at most
+    `tolerance` in that same unit, however many seeds there are, and no exposure can rise by more.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    steps, hubs = _walk_steps(links, damping)
     start = seeds.select(*_NODE).dropna().distinct()
-    state = checkpointed(start.withColumns({"visits": F.lit(1.0), "moving": F.lit(1.0)}))
+    one, exposed = F.lit(1.0), (~F.col("trusted")).cast("double")
+    state = checkpointed(start.select(*_NODE, one, one, exposed, exposed).toDF(*_NODE, *_AMOUNTS))
+    steps, hubs = _walk_steps(links, state.where(~F.col("trusted")).select("site"), damping)
     totals = _totals(state)
     seed_counts = {trusted: total.visits for trusted, total in totals.items()}
-    while any(total.moving * damping / (1 - damping) > tolerance for total in totals.values()):
-        mass = F.col("moving") * F.col("chance")
+    to_come = damping / (1 - damping)
+    while any(max(total.moving, total.rising) * to_come > tolerance for total in totals.values()):
+        mass, rise = F.col("moving") * F.col("chance"), F.col("rising") * F.col("chance_back")
         walkers = state.where(F.col("moving") > 0).join(hubs, _NODE, "left")
         parts = F.explode(F.sequence(F.lit(0), F.coalesce("ways", F.lit(1)) - 1))
         walkers = walkers.withColumn("part", parts).join(steps, [*_NODE, "part"])
-        arrived = walkers.select("trusted", "next", mass, mass)
-        both = state.withColumn("moving", F.lit(0.0)).union(arrived).groupBy(*_NODE)
-        state = checkpointed(both.agg(*_sums()))
+        arrived = walkers.select("trusted", "next", mass, mass, rise, rise)
+        both = state.withColumns({"moving": F.lit(0.0), "rising": F.lit(0.0)}).union(arrived)
+        state = checkpointed(both.groupBy(*_NODE).agg(*_sums(*_AMOUNTS)))
         totals = _totals(state)
     steps.unpersist()
 
@@ -75,12 +83,17 @@ def host_reputation(
         return F.sum(F.when(F.col("trusted") == trusted, F.col("visits") * scale).otherwise(0.0))
 
     scores = score(True).alias("trust"), score(False).alias("distrust")
-    return checkpointed(state.groupBy("site").agg(*scores))
+    return checkpointed(state.groupBy("site").agg(*scores, *_sums("exposure")))
 
 
-def _walk_steps(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+def _walk_steps(
+    links: DataFrame, blocked: DataFrame, damping: float
+) -> tuple[DataFrame, DataFrame]:
     """The `chance` of going on from a node to `next`, and in how many `ways` each hub is split.
 
+    A reversed step also has the `chance_back` that `next` follows the link. It is zero if `next` is
+    a `blocked` seed, whose exposure is complete from the start.
+
     The steps are partitioned once and cached on top of their checkpoint, so an iteration shuffles
     only the walkers. A hub has over one share of all steps, which bounds the number of hubs.
     """
@@ -90,14 +103,18 @@ def _walk_steps(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]
     ways = F.ceil(F.count("*") / (1 + edges.count() // (SHARES_PER_TASK * tasks))).alias("ways")
     nodes = checkpointed(edges.groupBy(*_NODE).agg((damping / F.count("*")).alias("chance"), ways))
     part = F.pmod(F.xxhash64("next"), F.col("ways")).alias("part")
-    steps = checkpointed(edges.join(nodes, _NODE).select(*_NODE, part, "next", "chance"))
+    origins = nodes.where("trusted").join(blocked, "site", "left_anti")
+    back = origins.select(F.lit(False), "site", "chance").toDF("trusted", "next", "chance_back")
+    onward = edges.join(nodes, _NODE).select(*_NODE, part, "next", "chance")
+    steps = checkpointed(onward.join(back, ["trusted", "next"], "left").fillna(0.0, "chance_back"))
     placed = steps.repartition(tasks, *_NODE, "part").sortWithinPartitions(*_NODE, "part")
     return placed.persist(), F.broadcast(nodes.where(F.col("ways") > 1).drop("chance"))
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("visits", "moving")]
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _totals(state: DataFrame) -> dict:
-    return {row.trusted: row for row in state.groupBy("trusted").agg(*_sums()).collect()}
+    totals = *_sums("visits", "moving"), F.max("rising").alias("rising")
+    return {row.trusted: row for row in state.groupBy("trusted").agg(*totals).collect()}

@@ -31,11 +31,12 @@ def filter_urls(
     seeds: DataFrame | None = None,
     max_distrust: float = MAX_DISTRUST,
 ) -> DataFrame:
-    """Each page's `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
+    """Each page's `page_id`, `host`, `path`, `rule`, `verdict`, and its host's three scores.
 
     The longest fitting rule decides, and blocking wins a tie. Without one, a page is blocked if
-    its host's distrust is above both `max_distrust` and its trust. `seeds` is as for
-    `host_reputation`, and by default follows from what the rules say of each host's pages.
+    its host has more `distrust` than `trust`, and either its distrust or its `exposure` is above
+    `max_distrust`. `seeds` is as for `host_reputation`, and by default follows from what the rules
+    say of each host's pages.
 
     A null URL, or one without `://`, has an empty host and path and is allowed. Null HTML has no
     links. Every row is judged, with null or repeated ids too; repeated links count once. An
@@ -44,12 +45,12 @@ def filter_urls(
     ruled = apply_rules(pages, rules).withColumn("site", site_of("host"))
     seeds = _seeds_by_rule(ruled) if seeds is None else seeds
     reputation = host_reputation(host_links(pages), seeds)
-    scored = join_lookup(ruled, reputation, ["site"], "left").fillna(0.0, ["trust", "distrust"])
-    is_suspect = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))
+    scores = ["trust", "distrust", "exposure"]
+    scored = join_lookup(ruled, reputation, ["site"], "left").fillna(0.0, scores)
+    is_close = F.greatest("distrust", "exposure") > max_distrust
+    is_suspect = is_close & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(is_suspect, "block").otherwise("allow"))
-    return scored.select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust"
-    )
+    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), *scores)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

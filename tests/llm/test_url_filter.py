@@ -91,3 +91,27 @@ def test_unrelated_seeds_do_not_cut_a_chain_short(spark):
     feeder = judged.where("host = 'feeder.example'").first()
     assert feeder.distrust == pytest.approx(0.85**2 * 1000 / (1000 + 0.85 + 0.85**2))
     assert feeder.verdict == "block"
+
+
+def test_a_large_farm_around_one_blocked_host_is_blocked(spark):
+    farm = [f"farm{n}.example" for n in range(300)]
+    targets = dict.fromkeys(farm, ["spam.example"]) | {
+        "spam.example": [],
+        "feeder.example": farm[:2],
+        "directory.example": ["spam.example", *(f"shop{n}.example" for n in range(19))],
+    }
+    rows = [(1, f"https://{host}/", linking_to(*linked)) for host, linked in targets.items()]
+    judged = filter_urls(pages(spark, rows), [Rule("block", "spam.example")]).collect()
+    assert [row.host for row in judged if row.verdict == "allow"] == ["directory.example"]
+    expected = {"spam.example": 1, "feeder.example": 0.85**2, "directory.example": 0.85 / 20}
+    exposures = {row.host: row.exposure for row in judged}
+    assert exposures == pytest.approx(dict.fromkeys(farm, 0.85) | expected)
+
+
+def test_exposure_follows_cycles_and_ends_at_the_first_blocked_host(spark):
+    edges = [("a", "spam"), ("a", "b"), ("b", "a"), ("spam", "b")]
+    links = small_table(spark, edges, "origin string, target string")
+    seeds = small_table(spark, [("spam", False)], "site string, trusted boolean")
+    found = dict(rows_of(host_reputation(links, seeds, damping=0.4), "site", "exposure"))
+    a = 0.2 / (1 - 0.2 * 0.4)
+    assert found == pytest.approx({"spam": 1, "a": a, "b": 0.4 * a}, abs=1e-3)
