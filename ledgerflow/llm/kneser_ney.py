@@ -38,10 +38,10 @@ from ledgerflow.scratch import checkpointed, written
 
 ORDER = 3
 SHARD_ENTRIES = 250_000
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _ENTRY_BYTES = 12
 _SHARDS_PER_TASK = 4
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SUMS_SCHEMA = "language bigint, text_hash bigint, log_probability double, tokens bigint"
 _REQUEST_SCHEMA = f"{_SUMS_SCHEMA}, shard bigint, keys array<bigint>"
 
@@ -176,7 +176,7 @@ def _with_discounts(counts: DataFrame) -> DataFrame:
     times = {n: F.count_if(F.col("n") == n) for n in (1, 2, 3, 4)}
     ratio = F.try_divide(times[1], times[1] + 2 * times[2])
     columns = []
-    for n, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
+    for n, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
         estimate = n - (n + 1) * ratio * F.try_divide(times[n + 1], times[n])
         is_usable = (estimate > 0) & (estimate < n)
         columns.append(F.when(is_usable, estimate).otherwise(fallback).alias(f"discount{n}"))

@@ -34,11 +34,12 @@ from ledgerflow.llm.corpus import (
     keyed,
     let,
 )
+from ledgerflow.llm.held_out import held_out_perplexities
 from ledgerflow.llm.kneser_ney import NgramModel
-from ledgerflow.llm.vocabulary import FULL_WEIGHT, OpenVocabulary
+from ledgerflow.llm.vocabulary import FULL_WEIGHT, count_words, form_vocabulary
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.operators.joins import fits_broadcast, join_lookup
-from ledgerflow.scratch import checkpointed
+from ledgerflow.scratch import checkpointed, freeing_shuffles, written
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -76,14 +77,11 @@ def judge_quality(
     texts = model_texts(docs)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    measured = checkpointed(_statistics(texts).withColumn("base_failed", base_failed))
-    copied = checkpointed(_copied_texts(measured))
-
-    model = model or NgramModel.fit(_weighted(texts, copied))
-    perplexities = checkpointed(model.perplexities(texts))
-    wording = checkpointed(_word_perplexities(texts, copied, word_model))
-    scored = measured.drop("marks").join(perplexities, _CONTENT_KEY)
-    scored = checkpointed(scored.join(wording, _CONTENT_KEY))
+    with freeing_shuffles(docs.sparkSession):
+        measured = written(_statistics(texts).withColumn("base_failed", base_failed), "statistics")
+        copied = checkpointed(_copied_texts(measured))
+        perplexities = _perplexities(_weighted(texts, copied), model, word_model)
+    scored = checkpointed(measured.drop("marks").join(perplexities, _CONTENT_KEY))
     bands = checkpointed(_bands(_weighted(scored, copied), rules))
     banded = join_lookup(scored, bands, ["language"], "left")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
@@ -124,8 +122,8 @@ def _copied_texts(measured: DataFrame) -> DataFrame:
     """
     rows = measured.groupBy(*_CONTENT_KEY, "marks", "doc_id").agg(F.count("*").alias("rows"))
     first = F.min(F.struct("doc_id", "rows")).alias("first")
-    distinct = checkpointed(
-        rows.groupBy(*_CONTENT_KEY, "marks").agg(first, F.sum("rows").alias("rows"))
+    distinct = written(
+        rows.groupBy(*_CONTENT_KEY, "marks").agg(first, F.sum("rows").alias("rows")), "marks"
     )
     marks = distinct.select(*_CONTENT_KEY, "first", "rows", F.explode("marks").alias("mark"))
     shared = checkpointed(marks.groupBy("language", "mark").count().where(F.col("count") > 1))
@@ -150,20 +148,16 @@ def _weighted(rows: DataFrame, copied: DataFrame) -> DataFrame:
     return standing.withColumn("weight", weight).drop("first", "share")
 
 
-def _word_perplexities(texts: DataFrame, copied: DataFrame, model: NgramModel | None) -> DataFrame:
-    """Each distinct text's `word_perplexity`, by `model` or else by the other fold's counts."""
-    if model:
-        scores = model.perplexities(texts)
-    else:
-        own = F.pmod("text_hash", F.lit(2))
-        model = NgramModel.fit(_in_fold(_weighted(texts, copied), own), vocabulary=OpenVocabulary())
-        scores = _in_fold(model.perplexities(_in_fold(texts, 1 - own)), 1 - own)
-    return scores.withColumnRenamed("perplexity", "word_perplexity")
-
-
-def _in_fold(rows: DataFrame, fold: Column) -> DataFrame:
-    """Make each fold of a language a language of its own. Doing so again restores the language."""
-    return rows.withColumn("language", F.col("language").bitwiseXOR(fold))
+def _perplexities(
+    texts: DataFrame, model: NgramModel | None, word_model: NgramModel | None
+) -> DataFrame:
+    """Each distinct text's `perplexity` and `word_perplexity`, from texts with their `weight`."""
+    words = None if model and word_model else count_words(texts)
+    model = model or NgramModel.fit(texts, vocabulary=form_vocabulary(words))
+    form = written(model.perplexities(texts), "perplexities")
+    wording = word_model.perplexities(texts) if word_model else held_out_perplexities(texts, words)
+    wording = written(wording.withColumnRenamed("perplexity", "word_perplexity"), "perplexities")
+    return written(form.join(wording, _CONTENT_KEY), "perplexities")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:

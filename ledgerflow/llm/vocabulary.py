@@ -22,6 +22,7 @@ from ledgerflow.operators.joins import join_lookup
 from ledgerflow.scratch import checkpointed, written
 
 MIN_WORD_SHARE = 1e-3
+POSSIBLE_WORDS = 2.0**64
 
 # A text's `weight` is counted in these parts of one. Whole numbers add up alike in any order.
 FULL_WEIGHT = 2**16
@@ -55,7 +56,7 @@ class OpenVocabulary:
 
     def outcomes(self) -> Column:
         """How many tokens there can be. Any hash may turn up, so an unseen word is improbable."""
-        return F.lit(2.0**64)
+        return F.lit(POSSIBLE_WORDS)
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,18 @@ Vocabulary = OpenVocabulary | FormVocabulary
 
 def count_vocabulary(texts: DataFrame, min_share: float = MIN_WORD_SHARE) -> FormVocabulary:
     """The words with at least `min_share` of their language in (`language`, `text`, `weight`)."""
-    partial_counts = texts.mapInArrow(_count_words, "language bigint, word bigint, weight bigint")
-    counts = written(partial_counts.groupBy("language", "word").agg(weighted_count()), "words")
+    return form_vocabulary(count_words(texts), min_share)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Each `language` and `word` hash, with its weighted count `n` and its number of `uses`."""
+    schema = "language bigint, word bigint, weight bigint, uses bigint"
+    groups = texts.mapInArrow(_count_words, schema).groupBy("language", "word")
+    return written(groups.agg(weighted_count(), F.sum("uses").alias("uses")), "words")
+
+
+def form_vocabulary(counts: DataFrame, min_share: float = MIN_WORD_SHARE) -> FormVocabulary:
+    """The words with at least `min_share` of their language, from `count_words`."""
     totals = checkpointed(counts.groupBy("language").agg(F.sum("n").alias("total")))
     floor = _MIN_CORPUS_SHARE * (totals.agg(F.sum("total")).first()[0] or 0)
     frequent = join_lookup(counts.where(F.col("n") >= floor), totals, ["language"])
@@ -107,8 +118,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.table(block.select(["language", "weight"]).take(words.rows))
         table = table.append_column("word", pa.array(_word_keys(words, languages)))
         groups = table.group_by(["language", "word"], use_threads=False)
-        sums = groups.aggregate([("weight", "sum")])
-        yield from sums.rename_columns({"weight_sum": "weight"}).to_batches()
+        sums = groups.aggregate([("weight", "sum"), ([], "count_all")])
+        yield from sums.rename_columns({"weight_sum": "weight", "count_all": "uses"}).to_batches()
 
 
 def _shapes(spellings: pa.Array) -> np.ndarray:

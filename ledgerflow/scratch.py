@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +40,20 @@ def written(df: DataFrame, label: str) -> DataFrame:
     folder = new_work_folder(df.sparkSession, label)
     df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    For a chain of steps that each store their result, the disk then holds one shuffle at a time.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
