@@ -205,7 +205,9 @@ class _HashArray:
             return np.full(len(keys), np.nan)
         distinct = pa.array(keys).dictionary_encode()
         wanted, inverse = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        # Searches in ascending order find most of their path in the processor's cache.
+        by_key, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+        places[by_key] = np.minimum(np.searchsorted(self.keys, wanted[by_key]), len(self.keys) - 1)
         return np.where(self.keys[places] == wanted, self.weights[places], np.nan)[inverse]
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +68,8 @@ class FormVocabulary:
 
     def tokens(self, words: Words, languages: np.ndarray) -> np.ndarray:
         """The token of each word, given the language of each text."""
-        distinct = pa.array(_word_keys(words, languages)).dictionary_encode()
-        keys = distinct.dictionary.to_numpy()
-        places = np.searchsorted(self.hashes, keys)
-        is_common = places < np.searchsorted(self.hashes, keys, "right")
-        tokens = np.where(is_common, FIRST_WORD + places, 0)[distinct.indices.to_numpy()]
+        places = pc.index_in(pa.array(_word_keys(words, languages)), pa.array(self.hashes))
+        tokens = FIRST_WORD + places.fill_null(-FIRST_WORD).to_numpy()
         return np.maximum(tokens, _shapes(words.spellings)[words.ids])
 
     def outcomes(self) -> Column:
