@@ -26,3 +26,7 @@ def stored_files(spark, tmp_path_factory) -> list[Path]:
 def test_judging_wording_stores_no_row_for_each_trigram(stored_files):
     rows = sum(pq.read_metadata(path).num_rows for path in stored_files)
     assert 0 < rows < TEXTS * WORDS_PER_TEXT / 4
+
+
+def test_judging_wording_stores_few_bytes_for_each_word(stored_files):
+    assert 0 < sum(path.stat().st_size for path in stored_files) < 6 * TEXTS * WORDS_PER_TEXT
