@@ -41,6 +41,7 @@ _POPULAR_USES = 128
 
 _PASSAGE_KEY = [f"passage_{name}" for name in TEXT_KEY]
 _SEPARATOR, _FIRST_BYTE = 1, 2
+_EQUALS_NEXT, _EQUALS_PREVIOUS = 1, 2
 
 
 def remove_repeats(
@@ -82,9 +83,11 @@ def _repeated_runs(
 ) -> DataFrame:
     """The repeated `spans` of each text that has any, from its key, `content` and `copies`.
 
-    A short phrase that many different texts share can crowd a group beyond the size of a shard.
-    Its passages are then grouped again, as texts of their own, by anchors of the next longer gram.
-    The last gram is the whole string, whose passages are copies of each other.
+    A phrase that many different texts share can crowd a group beyond the size of a shard. It is
+    then sorted in parts, which settles every string that a part has twice. One occurrence of each
+    string of a part stays *open*, as another part may have it too. Open stretches are grouped
+    again, as texts of their own, by anchors of the next longer gram. The last gram is the whole
+    string, whose passages are copies of each other.
     """
     passages = written(_passages(texts, length, grams[0]), "passages")
     by_passage = passages.groupBy("group", *_PASSAGE_KEY, "content")
@@ -96,22 +99,41 @@ def _repeated_runs(
     tasks = min(task_count(texts, total, shard_bytes), shuffle_partitions(texts))
     shard = F.pmod("group", F.lit(1 + (total or 0) // (tasks * shard_bytes)))
 
-    def sort_shards(some: DataFrame) -> DataFrame:
+    def sort_shards(some: DataFrame, in_parts: bool = False) -> DataFrame:
         shards = some.repartition(tasks, "group").withColumn("shard", shard)
         return shards.sortWithinPartitions("shard").mapInArrow(
-            partial(_shard_by_shard, length=length, space=space),
-            "doc_id bigint, text_hash bigint, start int, end int",
+            partial(_shard_by_shard, length=length, space=space, in_parts=in_parts),
+            "doc_id bigint, text_hash bigint, start int, end int, is_open boolean",
         )
 
     if len(grams) > 1 and (largest or 0) > shard_bytes:
         crowded = checkpointed(sizes.where(F.col("bytes") > shard_bytes))
-        again = written(distinct.join(crowded, "group", "left_semi").drop("group"), "crowded")
+        part = F.xxhash64("group", F.pmod("text_hash", F.ceil(F.col("bytes") / shard_bytes)))
+        parts = written(distinct.join(crowded, "group").withColumn("group", part), "crowded")
+        sorted_parts = checkpointed(sort_shards(parts, in_parts=True))
+        stretches = written(_cut_out(parts, sorted_parts.where("is_open")), "stretches")
+        again = stretches.select(*_PASSAGE_KEY, "content", F.lit(1))
+        again = again.toDF(*TEXT_KEY, "content", "copies")
         refined = _repeated_runs(again, length, grams[1:], shard_bytes, space)
+        refined = _placed(stretches, refined.select(*TEXT_KEY, F.inline("spans")))
         found = sort_shards(distinct.join(crowded, "group", "left_anti"))
+        found = found.union(sorted_parts.where(~F.col("is_open"))).drop("is_open")
         found = found.union(refined.select(*TEXT_KEY, F.inline("spans")))
     else:
-        found = sort_shards(distinct)
+        found = sort_shards(distinct).drop("is_open")
+    return _placed(passages, found)
 
+
+def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each span of a text as a passage, with its `offset` and a key of its own."""
+    start, end = F.col("start"), F.col("end")
+    key = F.xxhash64("doc_id", "start"), F.col("text_hash")
+    columns = {"offset": start, "content": F.substring("content", start + 1, end - start)}
+    return texts.join(spans, TEXT_KEY).withColumns(dict(zip(_PASSAGE_KEY, key)) | columns)
+
+
+def _placed(passages: DataFrame, found: DataFrame) -> DataFrame:
+    """The `spans` of each text, from the key, start and end of those `found` in its passages."""
     found = checkpointed(found.toDF(*_PASSAGE_KEY, "start", "end"))
     placed = passages.select(*TEXT_KEY, "offset", *_PASSAGE_KEY).join(found, _PASSAGE_KEY)
     runs = united(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
@@ -147,7 +169,7 @@ def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _shard_by_shard(
-    batches: Iterator[pa.RecordBatch], length: int, space: Workspace
+    batches: Iterator[pa.RecordBatch], length: int, space: Workspace, in_parts: bool
 ) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,32 +177,43 @@ def _shard_by_shard(
             yield from map(batch.slice, firsts, run_sizes(firsts, len(batch)))
 
     for _, shard in groupby(parts(), lambda part: part["shard"][0]):
-        yield from _find_repeats(shard, length, space)
+        yield from _find_repeats(shard, length, space, in_parts)
 
 
 def _find_repeats(
-    batches: Iterator[pa.RecordBatch], length: int, space: Workspace
+    batches: Iterator[pa.RecordBatch], length: int, space: Workspace, in_parts: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Sort one shard's suffixes, and report the repeated spans of each of its passages."""
+    """Sort one shard's suffixes, and report the repeated spans, and for parts also the open ones."""
     text, passages = _lay_out(batches, space)
     order, prefixes = sort_suffixes(text, length, space)
-    starts_repeat = space.zeros(len(text), bool)
+    marks = space.zeros(len(text), np.uint8)
     for block in space.blocks(len(text), 1):
         ranks = block.start + np.flatnonzero(prefixes[block] >= length)
-        starts_repeat[order[ranks]] = starts_repeat[order[ranks - 1]] = True
+        marks[order[ranks]] |= _EQUALS_PREVIOUS
+        marks[order[ranks - 1]] |= _EQUALS_NEXT
 
     for block in space.blocks(len(text) - 1):
         places = np.arange(block.start, block.stop)
         owners = np.searchsorted(passages["start"], places, "right") - 1
         is_whole = places + length <= passages["end"][owners]
-        repeats = is_whole & (starts_repeat[block] | (passages["copies"][owners] > 1))
-        places, owners = places[repeats], owners[repeats]
-        firsts = run_starts(places - np.arange(len(places)))
-        owners = owners[firsts]
-        starts = places[firsts] - passages["start"][owners]
-        ends = starts + run_sizes(firsts, len(places)) + length - 1
-        spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-        yield pa.record_batch({name: passages[name][owners] for name in TEXT_KEY} | spans)
+        repeats = is_whole & ((marks[block] > 0) | (passages["copies"][owners] > 1))
+        yield _spans(passages, places[repeats], owners[repeats], length, is_open=False)
+        if in_parts:
+            firsts = is_whole & (marks[block] & _EQUALS_PREVIOUS == 0)
+            yield _spans(passages, places[firsts], owners[firsts], length, is_open=True)
+
+
+def _spans(
+    passages: dict, places: np.ndarray, owners: np.ndarray, length: int, is_open: bool
+) -> pa.RecordBatch:
+    """What the strings at each run of consecutive `places` cover of the passage that owns them."""
+    firsts = run_starts(places - np.arange(len(places)))
+    owners = owners[firsts]
+    starts = places[firsts] - passages["start"][owners]
+    ends = starts + run_sizes(firsts, len(places)) + length - 1
+    spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    keys = {name: passages[name][owners] for name in TEXT_KEY}
+    return pa.record_batch(keys | spans | {"is_open": np.full(len(firsts), is_open)})
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, dict]:

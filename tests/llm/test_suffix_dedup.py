@@ -12,6 +12,7 @@ from ledgerflow.llm import queries
 from ledgerflow.llm.corpus import read_corpus
 from ledgerflow.llm.induced_sort import Workspace, sort_suffixes
 from ledgerflow.llm.suffix_dedup import remove_repeats
+from ledgerflow.scratch import written
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -79,6 +80,22 @@ def test_a_phrase_that_crowds_a_group_is_regrouped_without_loss(spark, tmp_path)
     assert_matches_brute_force(spark, rows, 50, shard_bytes=4000, space=space)
 
 
+def test_a_passage_in_many_texts_is_regrouped_in_few_rows_for_each(spark, monkeypatch):
+    counts = Counter()
+
+    def counted(table, label):
+        stored = written(table, label)
+        counts[label] += stored.count()
+        return stored
+
+    monkeypatch.setattr("ledgerflow.llm.suffix_dedup.written", counted)
+    common = prose(1, 150)
+    rows = [(i, f"{prose(i % 390 + 10, 60)} {common} {prose(i + 900, 60)}") for i in range(400)]
+    assert_matches_brute_force(spark, rows, 400, shard_bytes=180_000)
+    assert counts["crowded"] > 0
+    assert counts["passages"] < 20 * len(rows)
+
+
 def test_long_periodic_texts_go_whole(spark):
     rows = [(1, "ab " * 900_000), (2, "ab " * 800_000 + "end"), (3, "a" * 3_000_000)]
     result = remove_repeats(documents(spark, rows))
