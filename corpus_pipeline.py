@@ -26,8 +26,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out long repeated strings, and drop the documents that this leaves without a word."""
-    cut = suffix_dedup.remove_repeats(docs.select(*DOCUMENT_COLUMNS))
+    """Cut out repeats of many bytes or many words, and drop the documents left without a word."""
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    cut = suffix_dedup.remove_repeats(docs, min_words=suffix_dedup.MIN_REPEAT_WORDS)
     is_untouched, text = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("document").withField("text", text).withField("n_chars", F.length(text))
     document = F.when(is_untouched, F.col("document")).otherwise(shortened)

@@ -107,6 +107,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return SpanHasher(data)(bounds[:-1], bounds[1:])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the bounds of the texts among them."""
+    words = Words(texts)
+    return hash_strings(words.spellings)[words.ids], words.firsts
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one, with the SplitMix64 finaliser."""
     values = values ^ (values >> 30)

@@ -14,13 +14,11 @@ A null text has no words. A row with a null id neither loses words nor takes the
 rows with equal ids do not affect each other. An empty table gives an empty result.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.anchors import anchor_runs
-from ledgerflow.llm.blocks import Words, hash_strings
+from ledgerflow.llm.blocks import word_hashes
 from ledgerflow.llm.corpus import TEXT_KEY, document_text, keyed, let, words_of
 from ledgerflow.llm.spans import covered, gaps, or_no_spans, united
 from ledgerflow.operators.bloom import join_sparse
@@ -70,7 +68,7 @@ def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
 def _walks(rows: DataFrame, k: int) -> DataFrame:
     """The stretches that two documents may share, as a `passage` that starts at word `offset`."""
     texts = rows.select(*TEXT_KEY, document_text().alias("content"))
-    runs = written(anchor_runs(texts, _word_hashes, k, max(1, k // 4)), "anchors")
+    runs = written(anchor_runs(texts, word_hashes, k, max(1, k // 4)), "anchors")
     crosses = (F.min("doc_id") < F.max("doc_id")).alias("crosses")
     shared = checkpointed(runs.groupBy("anchor").agg(crosses).where("crosses").select("anchor"))
     candidates = join_sparse(runs, shared, ["anchor"]).groupBy(*TEXT_KEY)
@@ -124,8 +122,3 @@ def _compacted(walks: DataFrame, k: int) -> DataFrame:
 
 def _slices(words: Column, spans: Column) -> Column:
     return F.transform(spans, lambda part: F.slice(words, part.start + 1, part.end - part.start))
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
-    return hash_strings(words.spellings)[words.ids], words.firsts

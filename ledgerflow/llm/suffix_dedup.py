@@ -6,6 +6,8 @@ their anchors. Equal passages enter a shard once, with their number of copies. A
 suffixes of one shard after another by external induced sorting, and neighbours with a long common
 prefix mark the repeats. No repeat is decided by an anchor's hash.
 
+A long run of short words has few bytes. The same steps find such repeats with words as the symbols.
+
 A null text is empty. Matches never cross documents, but may lie in the same one and overlap. Every
 row counts as a document, whatever its id, so a repeated row repeats itself. An empty table gives
 an empty result.
@@ -22,25 +24,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.anchors import anchor_runs
-from ledgerflow.llm.blocks import byte_view, in_blocks, run_sizes, run_starts
+from ledgerflow.llm.blocks import Words, in_blocks, run_sizes, run_starts
 from ledgerflow.llm.corpus import TEXT_KEY, document_text, keyed, let, task_count
 from ledgerflow.llm.induced_sort import Tape, Workspace, sort_suffixes
 from ledgerflow.llm.spans import covered, gaps, or_no_spans, span, united
+from ledgerflow.llm.units import ByteUnit, Unit, WordUnit
 from ledgerflow.operators.bloom import join_sparse
 from ledgerflow.operators.joins import shuffle_partitions
 from ledgerflow.scratch import checkpointed, shared_folder, written
 from ledgerflow.sources.files import Folder
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 SHARD_BYTES = 2 * 1024**2
 
 # An anchor with few uses joins the group of one block of text that has it. The anchors of a copied
 # stretch thus agree on a group and merge into one passage. A popular anchor is a group by itself.
-_HOME_BLOCK_BYTES = 8192
+_HOME_BLOCK_UNITS = 8192
 _POPULAR_USES = 128
 
+_SPANS_SCHEMA = "doc_id bigint, text_hash bigint, start int, end int"
 _PASSAGE_KEY = [f"passage_{name}" for name in TEXT_KEY]
-_SEPARATOR, _FIRST_BYTE = 1, 2
+_SEPARATOR, _FIRST_SYMBOL = 1, 2
 _EQUALS_NEXT, _EQUALS_PREVIOUS = 1, 2
 
 
@@ -49,9 +54,13 @@ def remove_repeats(
     min_bytes: int = MIN_REPEAT_BYTES,
     shard_bytes: int = SHARD_BYTES,
     space: Workspace | None = None,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
+    With `min_words`, each run of so many words that also starts anywhere else goes too, however
+    few bytes it has and however it is spaced. Both kinds of repeat are judged on the input.
+
     Returns each row's `doc_id`, `n_bytes`, `n_removed`, `spans` (the maximal removed runs),
     `kept_bytes`, `kept_text` (without any character that a cut went through) and `document`.
 
@@ -61,9 +70,11 @@ def remove_repeats(
     rows = keyed(docs)
     content = document_text().cast("binary")
     texts = rows.select(*TEXT_KEY, content.alias("content"), F.lit(1).alias("copies"))
-    grams = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 25, min_bytes})
     space = space or Workspace(_mounted_shared_folder(docs.sparkSession))
-    found = _repeated_runs(texts, min_bytes, grams, shard_bytes, space)
+    found = _repeated_runs(texts, ByteUnit(), min_bytes, _grams(min_bytes), shard_bytes, space)
+    if min_words is not None:
+        runs = _repeated_runs(texts, WordUnit(), min_words, _grams(min_words), shard_bytes, space)
+        found = _with_word_runs(found, join_sparse(texts, runs, TEXT_KEY))
 
     spans = or_no_spans("spans")
     kept = gaps(spans, F.length(content))
@@ -78,8 +89,36 @@ def remove_repeats(
     )
 
 
+def _grams(length: int) -> list[int]:
+    """The lengths of the anchors by which stretches are grouped, and then grouped again."""
+    return sorted({max(1, length // 4), length - length // 25, length})
+
+
+def _with_word_runs(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Unite the `spans` of bytes that were `found` with the `spans` of words of some `texts`."""
+    more = texts.mapInArrow(_in_bytes, _SPANS_SCHEMA)
+    both = found.select(*TEXT_KEY, F.inline("spans")).union(more).groupBy(*TEXT_KEY)
+    return checkpointed(both.agg(united(F.col("start"), F.col("end")).alias("spans")))
+
+
+def _in_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each span of words, from the first byte of its first word to the last byte of its last."""
+    for block in in_blocks(batches, "content"):
+        words = Words(block["content"])
+        rows = np.repeat(np.arange(len(block)), block["spans"].value_lengths())
+        first, end = (words.firsts[rows] + at for at in block["spans"].flatten().flatten())
+        places = np.array([words.starts[first], words.ends[end - 1]]) - words.bounds[rows]
+        keys = block.select(TEXT_KEY).take(rows).columns
+        yield pa.record_batch([*keys, *places.astype(np.int32)], [*TEXT_KEY, "start", "end"])
+
+
 def _repeated_runs(
-    texts: DataFrame, length: int, grams: Sequence[int], shard_bytes: int, space: Workspace
+    texts: DataFrame,
+    unit: Unit,
+    length: int,
+    grams: Sequence[int],
+    shard_bytes: int,
+    space: Workspace,
 ) -> DataFrame:
     """The repeated `spans` of each text that has any, from its key, `content` and `copies`.
 
@@ -89,7 +128,7 @@ def _repeated_runs(
     again, as texts of their own, by anchors of the next longer gram. The last gram is the whole
     string, whose passages are copies of each other.
     """
-    passages = written(_passages(texts, length, grams[0]), "passages")
+    passages = written(_passages(texts, unit, length, grams[0]), "passages")
     by_passage = passages.groupBy("group", *_PASSAGE_KEY, "content")
     distinct = by_passage.agg(F.sum("copies")).toDF("group", *TEXT_KEY, "content", "copies")
     sizes = passages.select("group", *_PASSAGE_KEY, "bytes").distinct().groupBy("group")
@@ -102,8 +141,8 @@ def _repeated_runs(
     def sort_shards(some: DataFrame, in_parts: bool = False) -> DataFrame:
         shards = some.repartition(tasks, "group").withColumn("shard", shard)
         return shards.sortWithinPartitions("shard").mapInArrow(
-            partial(_shard_by_shard, length=length, space=space, in_parts=in_parts),
-            "doc_id bigint, text_hash bigint, start int, end int, is_open boolean",
+            partial(_shard_by_shard, unit=unit, length=length, space=space, in_parts=in_parts),
+            f"{_SPANS_SCHEMA}, is_open boolean",
         )
 
     if len(grams) > 1 and (largest or 0) > shard_bytes:
@@ -111,10 +150,10 @@ def _repeated_runs(
         part = F.xxhash64("group", F.pmod("text_hash", F.ceil(F.col("bytes") / shard_bytes)))
         parts = written(distinct.join(crowded, "group").withColumn("group", part), "crowded")
         sorted_parts = checkpointed(sort_shards(parts, in_parts=True))
-        stretches = written(_cut_out(parts, sorted_parts.where("is_open")), "stretches")
+        stretches = written(_cut_out(parts, unit, sorted_parts.where("is_open")), "stretches")
         again = stretches.select(*_PASSAGE_KEY, "content", F.lit(1))
         again = again.toDF(*TEXT_KEY, "content", "copies")
-        refined = _repeated_runs(again, length, grams[1:], shard_bytes, space)
+        refined = _repeated_runs(again, unit, length, grams[1:], shard_bytes, space)
         refined = _placed(stretches, refined.select(*TEXT_KEY, F.inline("spans")))
         found = sort_shards(distinct.join(crowded, "group", "left_anti"))
         found = found.union(sorted_parts.where(~F.col("is_open"))).drop("is_open")
@@ -124,11 +163,12 @@ def _repeated_runs(
     return _placed(passages, found)
 
 
-def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def _cut_out(texts: DataFrame, unit: Unit, spans: DataFrame) -> DataFrame:
     """Each span of a text as a passage, with its `offset` and a key of its own."""
     start, end = F.col("start"), F.col("end")
     key = F.xxhash64("doc_id", "start"), F.col("text_hash")
-    columns = {"offset": start, "content": F.substring("content", start + 1, end - start)}
+    content = unit.piece(unit.split(F.col("content")), start, end - start)
+    columns = {"offset": start, "content": content}
     return texts.join(spans, TEXT_KEY).withColumns(dict(zip(_PASSAGE_KEY, key)) | columns)
 
 
@@ -140,10 +180,10 @@ def _placed(passages: DataFrame, found: DataFrame) -> DataFrame:
     return checkpointed(placed.groupBy(*TEXT_KEY).agg(runs.alias("spans")))
 
 
-def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _passages(texts: DataFrame, unit: Unit, length: int, gram: int) -> DataFrame:
     """The stretches that may repeat, each with its `group`, its `offset` and a key of its own."""
-    runs = written(anchor_runs(texts, byte_view, length, gram), "anchors")
-    block = F.floor(F.col("start") / _HOME_BLOCK_BYTES)
+    runs = written(anchor_runs(texts, unit.hashes, length, gram), "anchors")
+    block = F.floor(F.col("start") / _HOME_BLOCK_UNITS)
     home = F.xxhash64("text_hash", block)
     anchors = runs.groupBy("anchor").agg(
         F.sum(F.col("uses") * F.col("copies")).alias("total"), F.min(home).alias("home")
@@ -158,10 +198,11 @@ def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
     wanted = stretches.agg(F.collect_list(F.struct("group", "start", "end")).alias("stretches"))
 
     def cut(data: Column, stretch: Column) -> Column:
-        piece = F.substring(data, stretch.start + 1, stretch.end - stretch.start + length - 1)
+        piece = unit.piece(data, stretch.start, stretch.end - stretch.start + length - 1)
         return F.struct(stretch.group, stretch.start, piece)
 
-    pieces = let(F.col("content"), lambda data: F.transform("stretches", lambda s: cut(data, s)))
+    units = unit.split(F.col("content"))
+    pieces = let(units, lambda data: F.transform("stretches", lambda s: cut(data, s)))
     rows = join_sparse(texts, checkpointed(wanted), TEXT_KEY)
     rows = rows.select(*TEXT_KEY, "copies", F.inline(pieces).alias("group", "offset", "content"))
     key = F.xxhash64("group", "content"), F.xxhash64("content")
@@ -169,7 +210,7 @@ def _passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _shard_by_shard(
-    batches: Iterator[pa.RecordBatch], length: int, space: Workspace, in_parts: bool
+    batches: Iterator[pa.RecordBatch], unit: Unit, length: int, space: Workspace, in_parts: bool
 ) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,14 +218,14 @@ def _shard_by_shard(
             yield from map(batch.slice, firsts, run_sizes(firsts, len(batch)))
 
     for _, shard in groupby(parts(), lambda part: part["shard"][0]):
-        yield from _find_repeats(shard, length, space, in_parts)
+        yield from _find_repeats(shard, unit, length, space, in_parts)
 
 
 def _find_repeats(
-    batches: Iterator[pa.RecordBatch], length: int, space: Workspace, in_parts: bool
+    batches: Iterator[pa.RecordBatch], unit: Unit, length: int, space: Workspace, in_parts: bool
 ) -> Iterator[pa.RecordBatch]:
     """Sort one shard's suffixes, and report the repeated spans, and for parts also the open ones."""
-    text, passages = _lay_out(batches, space)
+    text, passages = _lay_out(batches, unit, space)
     order, prefixes = sort_suffixes(text, length, space)
     marks = space.zeros(len(text), np.uint8)
     for block in space.blocks(len(text), 1):
@@ -216,14 +257,16 @@ def _spans(
     return pa.record_batch(keys | spans | {"is_open": np.full(len(firsts), is_open)})
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, dict]:
+def _lay_out(
+    batches: Iterator[pa.RecordBatch], unit: Unit, space: Workspace
+) -> tuple[np.ndarray, dict]:
     """A shard as one text with a separator after each passage, and the passages' columns."""
-    text = Tape(space, np.uint16)
+    text, symbolize = Tape(space, unit.symbol_type), unit.alphabet()
     columns = {name: Tape(space, np.int64) for name in (*TEXT_KEY, "copies", "start", "end")}
     for block in in_blocks(batches, "content"):
-        data, bounds = byte_view(block["content"])
+        data, bounds = symbolize(block["content"])
         places = len(text.values) + bounds + np.arange(len(bounds))
-        text.append(np.insert(data.astype(np.uint16) + _FIRST_BYTE, bounds[1:], _SEPARATOR))
+        text.append(np.insert(data.astype(unit.symbol_type) + _FIRST_SYMBOL, bounds[1:], _SEPARATOR))
         columns["start"].append(places[:-1])
         columns["end"].append(places[1:] - 1)
         for name in (*TEXT_KEY, "copies"):

@@ -50,6 +50,16 @@ def test_every_stage_leaves_its_mark_on_the_packed_text(spark):
     assert Counter(unpacked) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+def test_a_repeated_passage_of_many_short_words_is_removed(spark):
+    passage, phrase = (" ".join(f"{c}{n}" for n in range(k)) for c, k in (("é", 51), ("b", 49)))
+    wrapped = passage.replace(" ", "\n", 7)
+    assert len(passage.encode()) < 400
+    rows = [(1, f"ça {passage} va"), (2, f"{wrapped}\nend"), (3, passage), (4, phrase), (5, phrase)]
+    cut = corpus_pipeline.remove_repeats(spark, documents(spark, rows), "").collect()
+    assert {row.doc_id: row.text for row in cut} == {1: "ça  va", 2: "\nend", 4: phrase, 5: phrase}
+    assert all(row.n_chars == len(row.text) for row in cut)
+
+
 def test_sequence_ids_follow_the_stored_order_at_no_cost_in_sequences(spark):
     rows = [(-turn, " a" * (300 + 100 * (turn * turn % 23))) for turn in range(1500)]
     docs = documents(spark, rows).repartitionByRange(5, F.desc("doc_id"))

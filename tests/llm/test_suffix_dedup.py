@@ -1,5 +1,6 @@
 import hashlib
 import os
+import re
 import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.corpus import read_corpus
+from ledgerflow.llm.corpus import WORD_PATTERN, read_corpus
 from ledgerflow.llm.induced_sort import Workspace, sort_suffixes
 from ledgerflow.llm.suffix_dedup import remove_repeats
 from ledgerflow.scratch import written
@@ -96,6 +97,26 @@ def test_a_passage_in_many_texts_is_regrouped_in_few_rows_for_each(spark, monkey
     assert counts["passages"] < 20 * len(rows)
 
 
+def test_runs_of_words_go_together_with_strings_of_bytes(spark, without_broadcasts):
+    crowd = [(1000 + i, f"{prose(i, 9)} {prose(50, 9 + i % 6)} {i % 40} {i}") for i in range(150)]
+    rows, length = [*awkward_rows(), *crowd], 12
+
+    def windows(text):
+        words = list(re.finditer(WORD_PATTERN.encode(), (text or "").encode()))
+        for run in zip(*(words[skip:] for skip in range(length))):
+            yield tuple(word[0] for word in run), run[0].start(), run[-1].end()
+
+    seen = Counter(run for row in rows for run, _, _ in windows(row[1]))
+    expected = []
+    for (doc_id, text, *_), (*_, spans, _) in zip(rows, brute_force(rows, 400)):
+        spans += [(start, end) for run, start, end in windows(text) if seen[run] > 1]
+        gone = {at for start, end in spans for at in range(start, end)}
+        kept = bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)
+        expected.append((doc_id, len(gone), kept))
+    result = remove_repeats(documents(spark, rows), shard_bytes=8000, min_words=length)
+    assert_same_rows(rows_of(result, "doc_id", "n_removed", "kept_bytes"), expected)
+
+
 def test_long_periodic_texts_go_whole(spark):
     rows = [(1, "ab " * 900_000), (2, "ab " * 800_000 + "end"), (3, "a" * 3_000_000)]
     result = remove_repeats(documents(spark, rows))
