@@ -1,6 +1,7 @@
 """Numpy views of Arrow text, so that a task works on a block of texts without a loop over words."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ BLOCK_BYTES = 1024**2
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS_PER_ROW = 1024
+_BYTES_PER_STEP = 32_768
+_WAITING_ROWS = 800_000
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -56,6 +59,62 @@ def run_sizes(starts: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([starts, [length]])[1:] - starts
 
 
+def equal_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit numbers, and where each run of equal ones starts in it.
+
+    Sorting values is much faster than sorting indexes, so the index takes the place of each
+    number's low bits. A second sort follows only if those bits mattered, which is rare in hashes.
+    """
+    mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= mask
+    order = tagged.view(np.int64)
+    in_order = hashes.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        again = np.argsort(in_order, kind="stable")
+        order, in_order = order[again], in_order[again]
+    return order, run_starts(in_order)
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each hash among the distinct ones, and the first place of each of those."""
+    order, firsts = equal_runs(hashes)
+    steps, ranks = np.zeros(len(order), np.int64), np.empty(len(order), np.int64)
+    steps[firsts[1:]] = 1
+    ranks[order] = np.cumsum(steps, out=steps)
+    return ranks, order.take(firsts)
+
+
+def summed(parts: Iterable[list[np.ndarray]], keys: int) -> Iterator[list[np.ndarray]]:
+    """Add up the rows that agree in their first `keys` columns, in bounded memory.
+
+    A key may come out several times, but far less often than once for each part.
+    """
+
+    def add_up(columns: list[np.ndarray]) -> list[np.ndarray]:
+        order, firsts = equal_runs(hash_rows(*columns[:keys]))
+        places = order.take(firsts)
+        sums = [np.add.reduceat(column.take(order), firsts) for column in columns[keys:]]
+        return [column.take(places) for column in columns[:keys]] + sums
+
+    waiting, rows = [], 0
+    for part in map(add_up, parts):
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= _WAITING_ROWS:
+            yield add_up(list(map(np.concatenate, zip(*waiting))))
+            waiting, rows = [], 0
+    if waiting:
+        yield add_up(list(map(np.concatenate, zip(*waiting))))
+
+
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """`table[data]` for a table of 256 single bytes, without widening `data` to indexes."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -79,10 +138,35 @@ class Words:
         self.counts = np.diff(self.firsts)
         self.rows = np.repeat(np.arange(len(texts)), self.counts)
 
-        words = from_bytes(self.data[inside], bounds_of(self.ends - self.starts))
-        encoded = words.dictionary_encode()
-        self.ids = encoded.indices.to_numpy()
-        self.spellings = encoded.dictionary.view(pa.large_string())
+    @cached_property
+    def ids(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy()
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        return self._encoded.dictionary.view(pa.large_string())
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """What `hash_strings` gives for each word. Short steps stay in the processor's cache."""
+        hashes = np.empty(len(self.starts), np.uint64)
+        firsts = run_starts(self.starts // _BYTES_PER_STEP)
+        stops = firsts + run_sizes(firsts, len(hashes))
+        powers = _both_powers((self.ends[stops - 1] - self.starts[firsts]).max(initial=0) + 1)
+        for step in map(slice, firsts, stops):
+            starts, ends = self.starts[step], self.ends[step]
+            hasher = SpanHasher(self.data[starts[0] : ends[-1]], powers)
+            hashes[step] = hasher(starts - starts[0], ends - starts[0])
+        return hashes
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.spelled(slice(None)).dictionary_encode()
+
+    def spelled(self, places: np.ndarray | slice) -> pa.Array:
+        """The bytes of the words at ascending `places`."""
+        edges = np.column_stack([self.starts[places], self.ends[places]]).ravel()
+        return from_bytes(self.data, np.append(0, edges)).take(np.arange(1, len(edges), 2))
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """The sum over each text's words."""
@@ -92,16 +176,44 @@ class Words:
 class SpanHasher:
     """64-bit polynomial hashes of any spans of a sequence, from one running sum."""
 
-    def __init__(self, symbols: np.ndarray):
-        terms = _powers(_BASE, len(symbols) + 1)
-        terms[1:] *= symbols + np.uint64(1)
+    def __init__(self, symbols: np.ndarray, powers: list[np.ndarray] | None = None):
+        rising, self._inverses = powers or _both_powers(len(symbols) + 1)
+        terms = np.zeros(len(symbols) + 1, np.uint64)
+        terms[1:] = symbols
+        terms += 1
+        terms *= rising[: len(terms)]
         self._sums = np.cumsum(terms, out=terms)
-        self._inverses = _powers(pow(_BASE, -1, 2**64), len(symbols) + 1)
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
 
+class HashTable:
+    """The `values` of distinct 64-bit hashes. Any other hash has the value `missing`."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, missing: float):
+        order = np.argsort(hashes.view(np.uint64))
+        self._hashes = np.append(hashes.view(np.uint64)[order], np.uint64(2**64 - 1))
+        self._values = np.append(values[order], values.dtype.type(missing))
+        self._shift = 64 - len(self._hashes).bit_length()
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """Where the search starts for each value of a hash's top bits."""
+        tops = (self._hashes >> self._shift).view(np.int64)
+        return np.repeat(np.arange(len(tops), dtype=np.int32), np.diff(tops, prepend=-1))
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        hashes = hashes.view(np.uint64)
+        places = self._firsts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._hashes.take(places) < hashes)
+        while len(behind):
+            places[behind] = further = places.take(behind) + 1
+            behind = behind.compress(self._hashes.take(further) < hashes.take(behind))
+        places[self._hashes.take(places) != hashes] = -1
+        return self._values.take(places)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     data, bounds = byte_view(strings)
     return SpanHasher(data)(bounds[:-1], bounds[1:])
@@ -110,7 +222,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the bounds of the texts among them."""
     words = Words(texts)
-    return hash_strings(words.spellings)[words.ids], words.firsts
+    return words.hashes, words.firsts
+
+
+def hash_rows(*columns: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each row of 64-bit columns. For a single column it is one to one."""
+    hashes = columns[0].view(np.uint64) * _BASE
+    for column in columns[1:]:
+        hashes += column.view(np.uint64)
+        hashes *= _BASE
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -123,6 +244,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _both_powers(count: int) -> list[np.ndarray]:
+    """The first powers of the hashes' base, and those of its inverse."""
+    return [_powers(base, count) for base in (_BASE, pow(_BASE, -1, 2**64))]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     small = np.uint64(base) ** np.arange(_POWERS_PER_ROW, dtype=np.uint64)
     large = np.uint64(base) ** np.arange(0, count, _POWERS_PER_ROW, dtype=np.uint64)

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import bounds_of, scramble
+from ledgerflow.llm.blocks import bounds_of, distinct, hash_rows, run_starts, scramble
 from ledgerflow.llm.corpus import share
 from ledgerflow.llm.kneser_ney import FALLBACK_DISCOUNTS
 from ledgerflow.llm.packed import PACKED_SCHEMA, as_binaries, pack, unpack, values_in
@@ -122,22 +122,27 @@ class _Counts:
 
     def __init__(self, seen: Occurrences, layout: Layout):
         self.split = len(layout.pieces)
-        self.trigram_of, one = _distinct(_key(_key(seen.w1, seen.w2), seen.w0))
+        self.trigram_of, one = _distinct(seen.w2, seen.w1, seen.w0)
         weights = np.bincount(seen.folds * len(one) + self.trigram_of, seen.weights, 2 * len(one))
-        self.trigrams = np.ceil(weights / FULL_WEIGHT).reshape(2, -1)
-        w2, w1, w0 = seen.w2[one], seen.w1[one], seen.w0[one]
-
-        self.pair_of, one = _distinct(_key(w1, w0))
-        self.pair_w1, self.pair_w0 = w1[one], w0[one]
-        is_seen = self.trigrams > 0
-        self.pairs = _sums(self.pair_of, np.where(w1 == BOUNDARY, self.trigrams, is_seen))
-        self.middle_of, one = _distinct(self.pair_w1)
-        self.middle_w1 = self.pair_w1[one]
-
-        self.context_of, one = _distinct(_key(w1, w2))
-        self.is_spread = np.maximum(w2[one], w1[one]) < self.split
+        weights /= FULL_WEIGHT
+        self.trigrams = np.ceil(weights, out=weights).reshape(2, -1)
+        w2, w1, w0 = seen.w2.take(one), seen.w1.take(one), seen.w0.take(one)
+
+        self.pair_of, one = _distinct(w1, w0)
+        self.pair_w1, self.pair_w0 = w1.take(one), w0.take(one)
+        befores, starts = np.minimum(self.trigrams, 1), np.flatnonzero(w1 == BOUNDARY)
+        befores[:, starts] = self.trigrams[:, starts]
+        self.pairs = _sums(self.pair_of, befores)
+        # With so few distinct values, a hash table is faster than a sort.
+        middles = pa.array(self.pair_w1).dictionary_encode()
+        self.middle_of = middles.indices.to_numpy().astype(np.int64)
+        self.middle_w1 = middles.dictionary.to_numpy()
+
+        self.context_of, one = _distinct(w1, w2)
+        self.is_spread = (np.maximum(w2, w1) < self.split).take(one)
         self.spread_w2, self.spread_w1 = w2[one[self.is_spread]], w1[one[self.is_spread]]
-        self.middles = _sums(self.middle_of[self.pair_of[one]], _sums(self.context_of, is_seen) > 0)
+        middle_of_context = self.middle_of.take(self.pair_of.take(one))
+        self.middles = _sums(middle_of_context, _sums(self.context_of, befores) > 0)
 
 
 class _Known:
@@ -162,19 +167,21 @@ def _report(rows: pa.Table, layout: Layout) -> pa.Table:
     is_partial, ends_split = own.pair_w1 < own.split, own.pair_w0 < own.split
     is_whole = own.middle_w1 >= own.split
     offered = is_whole & own.middles.all(0)
-    asked = np.unique(own.pair_w0[~is_partial & ~ends_split & own.pairs.all(0)])
-    ending = ~is_partial & ends_split
-    ends, end_of = np.unique(own.pair_w0[ending], return_inverse=True)
-    spread = own.is_spread[own.context_of]
-    contexts = (np.cumsum(own.is_spread) - 1)[own.context_of[spread]]
-    after_two = _tallies(contexts, own.trigrams[:, spread], len(own.spread_w1))
-    topics = _topic(_PAIR, own.pair_w1[is_partial])
+    asked = np.sort(own.pair_w0.compress(~is_partial & ~ends_split & own.pairs.all(0)))
+    asked = asked[run_starts(asked)]
+    partial, ending = np.flatnonzero(is_partial), np.flatnonzero(~is_partial & ends_split)
+    endings = _sums(own.pair_w0.take(ending).view(np.int64), own.pairs.take(ending, 1) > 0)
+    ends = np.flatnonzero(endings.any(0))
+    spread = np.flatnonzero(own.is_spread.take(own.context_of))
+    contexts = np.searchsorted(np.flatnonzero(own.is_spread), own.context_of.take(spread))
+    after_two = _tallies(contexts, own.trigrams.take(spread, 1), len(own.spread_w1))
+    topics = _topic(_PAIR, own.pair_w1.take(partial))
     facts = np.vstack(
         [
-            _facts(topics, own.pair_w0[is_partial], own.pairs[:, is_partial]),
+            _facts(topics, own.pair_w0.take(partial), own.pairs.take(partial, 1)),
             _facts(_WORD, own.middle_w1[offered], own.middles[:, offered]),
             _facts(_WORD, asked, np.zeros((2, len(asked)))),
-            _facts(_WORD, ends, _sums(end_of, own.pairs[:, ending] > 0)),
+            _facts(_WORD, ends, endings[:, ends]),
             _tally_facts(_AFTER_TWO, own.spread_w1, after_two, own.spread_w2),
             _order_facts(1, own.middles * is_whole),
             _order_facts(2, own.pairs * ~is_partial),
@@ -195,7 +202,7 @@ def _answer(rows: pa.Table, split: int) -> pa.Table:
     is_pair, is_word, in_both = kinds == _PAIR, kinds == _WORD, counts.all(0)
     direct = ((kinds == _AFTER_TWO) | (is_pair & in_both))[sum_of]
     asking = np.flatnonzero(((is_pair | is_word) & in_both & (tokens >= split))[sum_of])
-    asking = asking[_distinct(_key(senders[asking].view(np.uint64), tokens[sum_of[asking]]))[1]]
+    asking = asking[_distinct(senders[asking], tokens[sum_of[asking]])[1]]
     asked = tokens[sum_of[asking]]
     answers = _facts(_WORD, asked, _Known(sums[is_word]).counts(_WORD, asked))
 
@@ -285,8 +292,13 @@ def _interpolated(
     total[:, is_spread] = tallies[:, :, 0]
     freed[:, is_spread] = (tallies * discounts[:, None]).sum(2)
     is_unseen = total == 0
-    total, freed = ((sums + is_unseen).take(contexts, 1) for sums in (total, freed))
-    return (counts - discount + freed * lower) / total
+    total += is_unseen
+    freed += is_unseen
+    shares = freed.take(contexts, 1)
+    shares *= lower
+    shares += np.subtract(counts, discount, out=discount)
+    shares /= total.take(contexts, 1)
+    return shares
 
 
 def _discounts(tallies: np.ndarray) -> np.ndarray:
@@ -303,7 +315,9 @@ def _discounts(tallies: np.ndarray) -> np.ndarray:
 
 
 def _discount_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    return discounts.take(_classes(counts) + [[0], [_TALLY]])
+    classes = _classes(counts)
+    classes[1] += _TALLY
+    return discounts.take(classes)
 
 
 def _by_chunk(rows: pa.Table) -> pa.Table:
@@ -338,13 +352,9 @@ def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(first) + second
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each key among the distinct ones, and one place of each of those."""
-    encoded = pa.array(keys).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    places = np.empty(len(encoded.dictionary), np.int64)
-    places[numbers] = np.arange(len(keys))
-    return numbers, places
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each row among the distinct ones, and one place of each of those."""
+    return distinct(hash_rows(*columns))
 
 
 def _sums(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
@@ -352,7 +362,8 @@ def _sums(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(counts, _TALLY - 1).astype(np.int64)
+    classes = counts.astype(np.int64)
+    return np.minimum(classes, _TALLY - 1, out=classes)
 
 
 def _tallies(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -394,7 +405,7 @@ def _order_facts(order: int, counts: np.ndarray) -> np.ndarray:
 
 def _summed(facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of the sum that each fact goes into, and those sums."""
-    sum_of, one = _distinct(_key(facts[:, 0], facts[:, 1]))
+    sum_of, one = _distinct(facts[:, 0], facts[:, 1])
     return sum_of, _facts(facts[one, 0], facts[one, 1], _sums(sum_of, facts[:, 2:].T))
 
 

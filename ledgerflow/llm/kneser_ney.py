@@ -23,7 +23,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import Words, bounds_of, in_blocks, run_starts
+from ledgerflow.llm.blocks import (
+    HashTable,
+    Words,
+    bounds_of,
+    distinct,
+    hash_rows,
+    in_blocks,
+    run_starts,
+    summed,
+)
 from ledgerflow.llm.corpus import share
 from ledgerflow.llm.vocabulary import (
     MIN_WORD_SHARE,
@@ -104,7 +113,7 @@ class NgramModel:
         """
         remote_tiers = self._tiers_beyond(broadcast_limit(texts))
         is_remote = F.col("tier").isin(remote_tiers)
-        resident = share(texts.sparkSession, _HashArray.of(self.shards.where(~is_remote).toArrow()))
+        resident = share(texts.sparkSession, _weight_table(self.shards.where(~is_remote).toArrow()))
         score = partial(
             _score,
             vocabulary=self.vocabulary,
@@ -187,28 +196,11 @@ def _with_discounts(counts: DataFrame) -> DataFrame:
     return joined.select(*counts.columns, discount.alias("discount"))
 
 
-@dataclass(frozen=True)
-class _HashArray:
-    keys: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, shards: pa.Table) -> "_HashArray":
-        keys = np.frombuffer(b"".join(shards["keys"].to_pylist()), np.int64)
-        weights = np.frombuffer(b"".join(shards["weights"].to_pylist()), np.float32)
-        order = np.argsort(keys, kind="stable")
-        return cls(keys[order], weights[order])
-
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The weight of each key, or NaN."""
-        if not len(self.keys):
-            return np.full(len(keys), np.nan)
-        distinct = pa.array(keys).dictionary_encode()
-        wanted, inverse = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        # Searches in ascending order find most of their path in the processor's cache.
-        by_key, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
-        places[by_key] = np.minimum(np.searchsorted(self.keys, wanted[by_key]), len(self.keys) - 1)
-        return np.where(self.keys[places] == wanted, self.weights[places], np.nan)[inverse]
+def _weight_table(shards: pa.Table) -> HashTable:
+    """The weight of each key in some shards, and NaN for any other."""
+    keys = np.frombuffer(b"".join(shards["keys"].to_pylist()), np.int64)
+    weights = np.frombuffer(b"".join(shards["weights"].to_pylist()), np.float32)
+    return HashTable(keys, weights, np.nan)
 
 
 def _sorted_arrays(entries: pa.Table) -> pa.Table:
@@ -224,15 +216,14 @@ def _sorted_arrays(entries: pa.Table) -> pa.Table:
 class _Ngrams:
     """The n-grams of a block that end at each token, at the start and at the end of each text.
 
-    `tokens[i]` is the token i places back, and `keys[i]` the hash of the last i tokens.
+    `tokens[i]` is the token i places back. Text t has `sizes[t]` n-grams, from `bounds[t]` on.
     """
 
     def __init__(self, block: pa.RecordBatch, vocabulary: Vocabulary, order: int):
         words, languages = Words(block["text"]), block["language"].to_numpy()
-        self.predictions = words.counts + 1
-        bounds = bounds_of(words.counts + 2)
-        self.rows = np.repeat(np.arange(len(block)), words.counts + 2)
-        self.languages = languages[self.rows]
+        self.sizes = words.counts + 2
+        self.bounds = bounds = bounds_of(self.sizes)
+        self.languages = np.repeat(languages, self.sizes)
 
         current = np.full(bounds[-1], TEXT_END)
         current[bounds[:-1]] = TEXT_START
@@ -243,12 +234,13 @@ class _Ngrams:
             earlier = np.roll(self.tokens[-1], 1)
             earlier[bounds[:-1]] = TEXT_START
             self.tokens.append(earlier)
-        self.keys = [_xxhash64(languages, np.full(len(block), _SPARK_HASH_SEED))[self.rows]]
-        for tokens in self.tokens:
-            self.keys.append(_xxhash64(tokens, self.keys[-1]))
-        # The start of a text is context only and takes no share of the uniform distribution. A key
-        # that no model has stands in, which also gives every text at least one request.
-        self.keys[0][bounds[:-1]] = ~block["text_hash"].to_numpy()
+
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        """The model's keys for some n-grams. Row i has the hash of their last i tokens."""
+        keys = [np.full(len(places), _SPARK_HASH_SEED)]
+        for column in (self.languages, *self.tokens):
+            keys.append(_xxhash64(column[places], keys[-1]))
+        return np.array(keys[1:])
 
 
 def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -265,14 +257,13 @@ def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 def _count(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, order: int
 ) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text"):
+    def events(block: pa.RecordBatch) -> list[np.ndarray]:
         grams = _Ngrams(block, vocabulary, order)
-        by_key = np.argsort(grams.keys[-1])
-        by_key = by_key[grams.tokens[0][by_key] != TEXT_START]
-        firsts = run_starts(grams.keys[-1][by_key])
-        columns = [column[by_key[firsts]] for column in (grams.languages, *grams.tokens)]
-        weights = np.add.reduceat(block["weight"].to_numpy()[grams.rows[by_key]], firsts)
-        yield pa.record_batch([*columns, weights], [*_gram(order), "weight"])
+        return [grams.languages, *grams.tokens, np.repeat(block["weight"].to_numpy(), grams.sizes)]
+
+    for columns in summed(map(events, in_blocks(batches, "text")), keys=order + 1):
+        counts = pa.record_batch(columns, [*_gram(order), "weight"])
+        yield counts.filter(counts["w0"].to_numpy() != TEXT_START)
 
 
 def _score(
@@ -285,14 +276,20 @@ def _score(
     """A request for each text and shard with keys left open. A text's first has its sum so far."""
     for block in in_blocks(batches, "text"):
         grams = _Ngrams(block, vocabulary, order)
-        known, left_open = np.zeros(len(block)), []
-        for keys in grams.keys:
-            weights = resident.value.look_up(keys)
-            is_open = np.isnan(weights)
-            known += np.bincount(grams.rows, np.where(is_open, 0.0, weights))
-            left_open.append((grams.rows[is_open], keys[is_open]))
-
-        rows, keys = map(np.concatenate, zip(*left_open))
+        gram_of, places = distinct(hash_rows(grams.languages, *grams.tokens))
+        keys = grams.keys(places)
+        weights = np.array([resident.value.look_up(row) for row in keys])
+        # The start of a text is context only and takes no share of the uniform distribution.
+        weights[0, grams.tokens[0][places] == TEXT_START] = 0
+        is_open = np.isnan(weights)
+        known = np.add.reduceat(np.nansum(weights, 0, np.float64)[gram_of], grams.bounds[:-1])
+
+        asking = np.flatnonzero(is_open.any(0)[gram_of])
+        sizes, among = np.nonzero(is_open[:, gram_of[asking]])
+        rows = np.searchsorted(grams.bounds, asking, "right") - 1
+        # A key that no model has gives every text at least one request.
+        rows = np.append(rows[among], np.arange(len(block)))
+        keys = np.append(keys[sizes, gram_of[asking[among]]], ~block["text_hash"].to_numpy())
         requests = rows * shards + keys % shards
         in_order = np.argsort(requests)
         firsts = run_starts(requests[in_order])
@@ -304,7 +301,7 @@ def _score(
                 "language": block["language"].take(askers),
                 "text_hash": block["text_hash"].take(askers),
                 "log_probability": known[askers] * is_first,
-                "tokens": grams.predictions[askers] * is_first,
+                "tokens": (grams.sizes[askers] - 1) * is_first,
                 "shard": shard,
                 "keys": pa.ListArray.from_arrays(offsets, keys[in_order]),
             }
@@ -313,7 +310,7 @@ def _score(
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     keys = requests["keys"].combine_chunks()
-    weights = np.nan_to_num(_HashArray.of(shard).look_up(keys.flatten().to_numpy()))
+    weights = np.nan_to_num(_weight_table(shard).look_up(keys.flatten().to_numpy()))
     added = np.bincount(keys.value_parent_indices().to_numpy(), weights, len(requests))
     sums = pa.array(requests["log_probability"].to_numpy() + added)
     return requests.drop_columns(["shard", "copy", "keys"]).set_column(2, "log_probability", sums)

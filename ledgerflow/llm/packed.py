@@ -11,37 +11,54 @@ from ledgerflow.llm.blocks import byte_view, from_bytes
 
 PACKED_SCHEMA = "heads binary, tails1 binary, tails2 binary, tails8 binary"
 
-# The bytes of a tail, the first and last number that take one, and the first and last head.
-_TAILS = (
-    (1, 128, (96 << 8) - 1, 128, 223),
-    (2, 96 << 8, (31 << 16) - 1, 224, 254),
-    (8, 31 << 16, 2**64 - 1, 255, 255),
-)
+# The first heads with a tail of one, two and eight bytes, and the first number with one of eight.
+_HEAD1, _HEAD2, _HEAD8 = 128, 224, 255
+_LEAST8 = (_HEAD8 - _HEAD2) << 16
+
+# So many numbers stay in the processor's cache from one operation to the next.
+_NUMBERS_PER_STEP = 32_768
 
 
 def pack(numbers: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     """The columns of `PACKED_SCHEMA`, with a row for the numbers between each two `bounds`."""
-    heads, columns = numbers.astype(np.uint8), {}
-    for width, least, most, first_head, _ in _TAILS:
-        places = np.flatnonzero((numbers >= least) & (numbers <= most))
-        some = numbers[places]
-        heads[places] = first_head + (some >> 8 * width if width < 8 else 0)
-        tails = some.astype(f"<u{width}")
+    heads = np.empty(len(numbers), np.uint8)
+    for step in _steps(len(numbers)):
+        low = np.minimum(numbers[step], _LEAST8).astype(np.uint32)
+        # Each of the three is the least in the range where it is the head.
+        heads[step] = np.minimum(np.minimum(low, _HEAD1 + (low >> 8)), _HEAD2 + (low >> 16))
+    columns = {"heads": as_binaries(heads, bounds)}
+    for width, places in _places_of_tails(heads).items():
+        tails = numbers.take(places).astype(f"<u{width}", copy=False)
         columns[f"tails{width}"] = as_binaries(tails, np.searchsorted(places, bounds))
-    return {"heads": as_binaries(heads, bounds)} | columns
+    return columns
 
 
 def unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all rows, and the rows' bounds: the reverse of `pack`."""
     heads, bounds = byte_view(_in_one_piece(rows["heads"]))
-    numbers = heads.astype(np.uint64)
-    for width, _, _, first_head, last_head in _TAILS:
-        places = np.flatnonzero((heads >= first_head) & (heads <= last_head))
-        high = (numbers[places] - first_head) << 8 * width if width < 8 else 0
-        numbers[places] = high | values_in(rows[f"tails{width}"], f"<u{width}")
+    left = {width: values_in(rows[f"tails{width}"], f"<u{width}") for width in (1, 2, 8)}
+    numbers = np.empty(len(heads), np.uint64)
+    for step in _steps(len(heads)):
+        numbers[step] = some = heads[step]
+        for width, places in _places_of_tails(some).items():
+            values, left[width] = left[width][: len(places)], left[width][len(places) :]
+            if width < 8:
+                high = some.take(places) - (_HEAD1 if width == 1 else _HEAD2)
+                values = (high.astype(np.uint32) << 8 * width) | values
+            numbers[step][places] = values.astype(np.uint64)
     return numbers, bounds
 
 
+def _steps(length: int) -> list[slice]:
+    return [slice(at, at + _NUMBERS_PER_STEP) for at in range(0, length, _NUMBERS_PER_STEP)]
+
+
+def _places_of_tails(heads: np.ndarray) -> dict[int, np.ndarray]:
+    """For each width of tail, the places of the numbers that have one."""
+    one, two, eight = (heads >= first for first in (_HEAD1, _HEAD2, _HEAD8))
+    return {1: (one ^ two).nonzero()[0], 2: (two ^ eight).nonzero()[0], 8: eight.nonzero()[0]}
+
+
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the values between each two `bounds`."""
     return from_bytes(values.view(np.uint8), bounds * values.itemsize).cast(pa.binary())

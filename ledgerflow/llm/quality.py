@@ -21,11 +21,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import SpanHasher, Words, hash_strings, in_blocks, run_starts, scramble
+from ledgerflow.llm.blocks import (
+    SpanHasher,
+    Words,
+    bounds_of,
+    equal_runs,
+    hash_rows,
+    in_blocks,
+    run_sizes,
+    run_starts,
+    scramble,
+    translated,
+)
 from ledgerflow.llm.corpus import (
     TEXT_KEY,
     WORD_PATTERN,
@@ -153,10 +163,11 @@ def _perplexities(
 ) -> DataFrame:
     """Each distinct text's `perplexity` and `word_perplexity`, from texts with their `weight`."""
     words = None if model and word_model else count_words(texts)
-    model = model or NgramModel.fit(texts, vocabulary=form_vocabulary(words))
-    form = written(model.perplexities(texts), "perplexities")
+    # Wording needs the most disk, so it runs before the tables of the other model are stored.
     wording = word_model.perplexities(texts) if word_model else held_out_perplexities(texts, words)
     wording = written(wording.withColumnRenamed("perplexity", "word_perplexity"), "perplexities")
+    model = model or NgramModel.fit(texts, vocabulary=form_vocabulary(words))
+    form = written(model.perplexities(texts), "perplexities")
     return written(form.join(wording, _CONTENT_KEY), "perplexities")
 
 
@@ -190,13 +201,15 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_symbol = np.isin(np.arange(256), list(SYMBOLS.encode()))
     for block in in_blocks(batches, "text"):
         words = Words(block["text"])
-        symbols = np.flatnonzero(is_symbol[words.data])
+        symbols = np.flatnonzero(translated(words.data, is_symbol))
+        continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
+        word_bytes = np.diff(bounds_of(words.ends - words.starts)[words.firsts])
         statistics = [
             words.counts,
-            words.total(pc.utf8_length(words.spellings).to_numpy()[words.ids]).astype(np.int64),
+            word_bytes - np.diff(np.searchsorted(continuations, words.bounds)),
             np.diff(np.searchsorted(symbols, words.bounds)),
             block["n_dup_lines"],
-            words.total(_in_repeated_triples(words)).astype(np.int64),
+            np.diff(np.searchsorted(_in_repeated_triples(words), words.firsts)),
         ]
         keys = {name: block[name] for name in (*TEXT_KEY, "language")}
         marks = _marks(words, block["text_hash"].to_numpy())
@@ -206,10 +219,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marks(words: Words, text_hashes: np.ndarray) -> pa.ListArray:
     """Each text's lowest shingle under several hashes. A text without a shingle marks itself."""
     span = _SHINGLE_WORDS - 1
-    starts = np.flatnonzero(words.rows[:-span] == words.rows[span:])
-    hashes = SpanHasher(hash_strings(words.spellings)[words.ids])(starts, starts + _SHINGLE_WORDS)
-    firsts = run_starts(words.rows[starts])
-    marks, marked = np.tile(text_hashes[:, None], _MARKS), words.rows[starts[firsts]]
+    is_whole = words.rows[:-span] == words.rows[span:]
+    shingles = slice(None, -_SHINGLE_WORDS), slice(_SHINGLE_WORDS, None)
+    hashes, rows = SpanHasher(words.hashes)(*shingles)[is_whole], words.rows[span:][is_whole]
+    firsts = run_starts(rows)
+    marks, marked = np.tile(text_hashes[:, None], _MARKS), rows[firsts]
     for column in range(_MARKS):
         hashes = scramble(hashes)
         marks[marked, column] = np.minimum.reduceat(hashes.view(np.int64), firsts)
@@ -218,14 +232,28 @@ def _marks(words: Words, text_hashes: np.ndarray) -> pa.ListArray:
 
 
 def _in_repeated_triples(words: Words) -> np.ndarray:
-    """Whether each word lies in three consecutive words that its text has twice or more."""
-    starts = np.flatnonzero(words.rows[:-2] == words.rows[2:])
-    ids, rows = words.ids.astype(np.uint64), words.rows.astype(np.uint64)
-    triples = (scramble((rows[:-2] << 32) | ids[:-2]) + ((ids[1:-1] << 32) | ids[2:]))[starts]
-    order = np.argsort(triples)
-    ties = np.flatnonzero(np.diff(triples[order]) == 0)
-    repeated = starts[order[np.concatenate([ties, ties + 1])]]
-    is_covered = np.zeros(len(ids), bool)
-    for step in range(3):
-        is_covered[repeated + step] = True
-    return is_covered
+    """The places of the words in three consecutive ones that their text has twice or more.
+
+    Hashes pick the candidates, and only the words of those are told apart by their spelling.
+    """
+    rows, hashes = words.rows.view(np.uint64), words.hashes
+
+    def covered(starts: np.ndarray) -> np.ndarray:
+        is_covered = np.zeros(len(rows), bool)
+        for step in range(3):
+            is_covered[starts + step] = True
+        return np.flatnonzero(is_covered)
+
+    starts = _tied(hash_rows(rows[2:], hashes[:-2], hashes[1:-1], hashes[2:]))
+    starts = starts[rows[starts] == rows[starts + 2]]
+    places, ids = covered(starts), np.zeros(len(rows), np.uint64)
+    ids[places] = words.spelled(places).dictionary_encode().indices.to_numpy()
+    first, second, third = (ids[starts + step] for step in range(3))
+    triples = hash_rows(scramble((rows[starts] << 32) | first), (second << 32) | third)
+    return covered(starts[_tied(triples)])
+
+
+def _tied(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that occur more than once."""
+    order, firsts = equal_runs(hashes)
+    return np.delete(order, firsts[run_sizes(firsts, len(order)) == 1])

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import Words, bounds_of, hash_strings, in_blocks, run_starts, scramble
+from ledgerflow.llm.blocks import HashTable, Words, bounds_of, in_blocks, run_starts, scramble
 from ledgerflow.llm.corpus import share
 from ledgerflow.llm.packed import PACKED_SCHEMA, as_binaries, pack, unpack, values_in
 from ledgerflow.llm.vocabulary import FULL_WEIGHT
@@ -33,7 +33,8 @@ RANKED_WORDS = 2**19
 # This token stands before and after every text. It always counts as split.
 BOUNDARY = 0
 
-_MOST_SLICES = 8
+# Each slice reads the whole corpus again, and the disk holds the trigrams of one.
+_MOST_SLICES = 4
 _SHARDS_PER_SLICE = 24
 _CHUNK_TOKENS = 2_000_000
 _CHUNK_SCHEMA = (
@@ -65,11 +66,14 @@ class Layout:
         """The shard of each trigram of the slice `part`. `w0` is its last token."""
         places = scramble(w1) >> 1
         split = np.flatnonzero(w1 < len(self.pieces))
-        before, pieces = w2[split], self.pieces[w1[split]]
-        spread = np.append(self.pieces, np.uint64(1))[np.minimum(before, len(self.pieces))]
-        salt = scramble(w0[split]) % np.minimum(spread, pieces)
+        before, pieces = w2.take(split), self.pieces.take(w1.take(split).view(np.int64))
+        among_split = np.minimum(before, len(self.pieces)).view(np.int64)
+        spread = np.append(self.pieces, np.uint64(1)).take(among_split)
+        salt = scramble(w0.take(split)) % np.minimum(spread, pieces)
         places[split] += (scramble(before) + salt) % pieces
-        return (places % self.shards[part]).view(np.int64) * len(self.shards) + part
+        # Numpy divides by one number several times faster than it takes the remainder.
+        places -= places // self.shards[part] * self.shards[part]
+        return places.view(np.int64) * len(self.shards) + part
 
 
 @dataclass(frozen=True)
@@ -97,8 +101,8 @@ class NumberedCorpus:
             first, end = (np.searchsorted(languages, language, side) for side in ("left", "right"))
             layouts[language] = layout_of(uses[first:end], total)
 
-        by_key, spark = np.argsort(keys), texts.sparkSession
-        ranking = share(spark, (keys[by_key], ranks[by_key].astype(np.int32)))
+        spark = texts.sparkSession
+        ranking = share(spark, HashTable(keys, ranks.astype(np.uint32), missing=0))
         chunks = texts.mapInArrow(partial(_chunks, ranking=ranking), _CHUNK_SCHEMA)
         chunks = written(chunks.withColumn("chunk", F.monotonically_increasing_id()), "tokens")
         return cls(chunks, share(spark, layouts), slices)
@@ -118,8 +122,8 @@ class Occurrences:
 
     def __init__(self, rows: pa.Table):
         numbers, bounds = unpack(rows)
-        self.w2, self.w1, self.w0, marks = numbers.reshape(-1, 4).T
-        marks = marks.astype(np.int64)
+        self.w2, self.w1, self.w0, marks = numbers.reshape(-1, 4).T.copy()
+        marks = marks.view(np.int64)
         self.bounds, self.steps, self.folds = bounds // 4, marks >> 2, marks & 1
         self.weights = np.full(len(marks), float(FULL_WEIGHT))
         self.weights[(marks & 2) > 0] = values_in(rows["weights"], "<u4")
@@ -142,9 +146,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], ranking: Broadcast) -> Iterator[p
         for language in np.unique(languages):
             texts = block.filter(languages == language)
             words = Words(texts["text"])
-            tokens = np.full(len(words.ids) + len(texts), BOUNDARY, np.uint64)
-            numbers = _numbers(hash_strings(words.spellings).view(np.int64) ^ language, ranking)
-            tokens[np.arange(len(words.ids)) + words.rows + 1] = numbers[words.ids]
+            numbers = _numbers(words.hashes ^ language.view(np.uint64), ranking)
+            tokens = np.full(len(numbers) + len(texts), BOUNDARY, np.uint64)
+            tokens[np.arange(len(numbers)) + words.rows + 1] = numbers
             columns = texts["text_hash"].to_numpy(), texts["weight"].to_numpy(), words.counts + 1
             waiting[language].append((*map(np.copy, columns), tokens))
             size += len(tokens)
@@ -155,12 +159,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], ranking: Broadcast) -> Iterator[p
 
 
 def _numbers(keys: np.ndarray, ranking: Broadcast) -> np.ndarray:
-    ranked, ranks = ranking.value
-    if len(ranked):
-        by_key = np.argsort(keys)
-        places = np.minimum(np.searchsorted(ranked, keys[by_key]), len(ranked) - 1)
-        keys[by_key] = np.where(ranked[places] == keys[by_key], ranks[places], keys[by_key])
-    return keys.view(np.uint64)
+    ranks = ranking.value.look_up(keys)
+    return np.where(ranks > 0, ranks, keys)
 
 
 def _chunk(language: int, blocks: list[tuple]) -> pa.RecordBatch:
@@ -179,18 +179,18 @@ def _deal(
         tokens, _ = unpack(chunk)
         places = np.flatnonzero(tokens.astype(np.uint8) & (len(layout.shards) - 1) == part)
         sizes = np.diff(np.searchsorted(places, bounds_of(values_in(chunk["lengths"], "<i8"))))
-        w1, w0 = tokens[places], tokens.take(places + 1, mode="wrap")
-        w2 = np.where(w1 == BOUNDARY, w1, tokens[places - 1])
+        w2, w1, w0 = (tokens.take(places + step, mode="wrap") for step in (-1, 0, 1))
+        w2[w1 == BOUNDARY] = BOUNDARY
 
         shards = layout.shard_of(w2, w1, w0, part)
         by_shard, bounds = grouped(shards)
-        firsts, texts = bounds[:-1], np.repeat(np.arange(len(sizes)), sizes)[by_shard]
+        firsts, texts = bounds[:-1], np.repeat(np.arange(len(sizes)), sizes).take(by_shard)
         steps = np.diff(texts, prepend=0)
         steps[firsts] = texts[firsts]
         weights = values_in(chunk["weights"], "<i8")
         flags = (2 * (weights != FULL_WEIGHT) + values_in(chunk["text_hashes"], "<i8") % 2)[texts]
         marks, lighter = (4 * steps + flags).view(np.uint64), np.flatnonzero(flags > 1)
-        numbers = np.column_stack([w2[by_shard], w1[by_shard], w0[by_shard], marks])
+        numbers = np.column_stack([*(words.take(by_shard) for words in (w2, w1, w0)), marks])
         weights = weights[texts[lighter]].astype("<u4")
         rows = {
             "language": pa.repeat(chunk["language"][0], len(firsts)),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numeric import whole_quotient
-from ledgerflow.llm.blocks import Words, byte_view, hash_strings, in_blocks
+from ledgerflow.llm.blocks import Words, in_blocks, summed, translated
 from ledgerflow.operators.joins import join_lookup
 from ledgerflow.scratch import checkpointed, written
 
@@ -53,7 +53,7 @@ class OpenVocabulary:
 
     def tokens(self, words: Words, languages: np.ndarray) -> np.ndarray:
         """The token of each word, which is the same in any language."""
-        return hash_strings(words.spellings).view(np.int64)[words.ids]
+        return words.hashes.view(np.int64)
 
     def outcomes(self) -> Column:
         """How many tokens there can be. Any hash may turn up, so an unseen word is improbable."""
@@ -70,7 +70,7 @@ class FormVocabulary:
         """The token of each word, given the language of each text."""
         places = pc.index_in(pa.array(_word_keys(words, languages)), pa.array(self.hashes))
         tokens = FIRST_WORD + places.fill_null(-FIRST_WORD).to_numpy()
-        return np.maximum(tokens, _shapes(words.spellings)[words.ids])
+        return np.maximum(tokens, _shapes(words))
 
     def outcomes(self) -> Column:
         """How many tokens there can be, as an aggregate over a language's distinct tokens `w0`."""
@@ -107,23 +107,25 @@ def weighted_count() -> Column:
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
-    return hash_strings(words.spellings).view(np.int64)[words.ids] ^ languages[words.rows]
+    return words.hashes.view(np.int64) ^ np.repeat(languages, words.counts)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text"):
+    def uses(block: pa.RecordBatch) -> list[np.ndarray]:
         words, languages = Words(block["text"]), block["language"].to_numpy()
-        table = pa.table(block.select(["language", "weight"]).take(words.rows))
-        table = table.append_column("word", pa.array(_word_keys(words, languages)))
-        groups = table.group_by(["language", "word"], use_threads=False)
-        sums = groups.aggregate([("weight", "sum"), ([], "count_all")])
-        yield from sums.rename_columns({"weight_sum": "weight", "count_all": "uses"}).to_batches()
+        keys = _word_keys(words, languages)
+        weights = np.repeat(block["weight"].to_numpy(), words.counts)
+        return [np.repeat(languages, words.counts), keys, weights, np.ones_like(keys)]
 
+    for columns in summed(map(uses, in_blocks(batches, "text")), keys=2):
+        yield pa.record_batch(columns, ["language", "word", "weight", "uses"])
 
-def _shapes(spellings: pa.Array) -> np.ndarray:
+
+def _shapes(words: Words) -> np.ndarray:
     kind_of_byte = np.zeros(256, np.uint8)
     for bit, characters in enumerate(_CHARACTER_KINDS):
         kind_of_byte[list(characters.encode())] = 1 << bit
-    data, bounds = byte_view(spellings)
-    kinds = np.bitwise_or.reduceat(kind_of_byte[data], bounds[:-1])
-    return kinds + (np.digitize(np.diff(bounds), _LENGTH_CLASSES) << len(_CHARACTER_KINDS))
+    # The white space up to the next word is of no kind.
+    kinds = np.bitwise_or.reduceat(translated(words.data, kind_of_byte), words.starts)
+    classes = np.digitize(np.arange(_LENGTH_CLASSES[-1] + 1), _LENGTH_CLASSES)
+    return kinds + (classes << len(_CHARACTER_KINDS)).take(words.ends - words.starts, mode="clip")

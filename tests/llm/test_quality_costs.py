@@ -1,9 +1,11 @@
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.llm import quality
+from ledgerflow.llm import kneser_ney, quality, vocabulary
 from ledgerflow.llm.kneser_ney import NgramModel
 from tests.llm.corpora import documents, prose
 
@@ -28,5 +30,18 @@ def test_judging_wording_stores_no_row_for_each_trigram(stored_files):
     assert 0 < rows < TEXTS * WORDS_PER_TEXT / 4
 
 
+def test_a_task_hands_on_each_word_and_trigram_once_for_all_its_blocks(monkeypatch):
+    monkeypatch.setattr("ledgerflow.llm.blocks.BLOCK_BYTES", 1000)
+    text, copies = prose(1, 300), 20
+    batch = pa.RecordBatch.from_pylist([{"language": 7, "text": text, "weight": 3}] * copies)
+
+    words = pa.Table.from_batches(vocabulary._count_words([batch]))
+    expected = sorted(copies * uses for uses in Counter(text.split()).values())
+    assert sorted(words["uses"].to_pylist()) == expected
+    grams = pa.Table.from_batches(kneser_ney._count([batch], vocabulary.OpenVocabulary(), 3))
+    assert len(grams) <= 301
+    assert sum(grams["weight"].to_pylist()) == 3 * copies * 301
+
+
 def test_judging_wording_stores_few_bytes_for_each_word(stored_files):
     assert 0 < sum(path.stat().st_size for path in stored_files) < 6 * TEXTS * WORDS_PER_TEXT
