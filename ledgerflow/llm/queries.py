@@ -39,13 +39,21 @@ URL_RULES = [
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated string of 400 bytes is removed."""
-    return suffix_dedup.remove_repeats(read_corpus(spark, data_dir)).select(
+    """What each document loses when every repeated string of 400 bytes is removed.
+
+    A passage of 50 words can have fewer bytes. The columns that end in `_with_words` tell what the
+    document loses, again in bytes, when every repeated run of 50 words goes too.
+    """
+    docs = read_corpus(spark, data_dir)
+    return suffix_dedup.remove_repeats(docs, min_words=suffix_dedup.MIN_REPEAT_WORDS).select(
         "doc_id",
         "n_bytes",
-        "n_removed",
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("n_removed_by_bytes").alias("n_removed"),
+        F.size("spans_by_bytes").cast("bigint").alias("n_spans"),
+        F.sha2("kept_by_bytes", 256).alias("kept_sha256"),
+        F.col("n_removed").alias("n_removed_with_words"),
+        F.size("spans").cast("bigint").alias("n_spans_with_words"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256_with_words"),
     )
 
 

@@ -59,10 +59,13 @@ def remove_repeats(
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
     With `min_words`, each run of so many words that also starts anywhere else goes too, however
-    few bytes it has and however it is spaced. Both kinds of repeat are judged on the input.
+    few bytes it has and however it is spaced. So does the white space between two such runs that
+    touch. Both kinds of repeat are judged on the input.
 
     Returns each row's `doc_id`, `n_bytes`, `n_removed`, `spans` (the maximal removed runs),
-    `kept_bytes`, `kept_text` (without any character that a cut went through) and `document`.
+    `kept_bytes`, `kept_text` (without any character that a cut went through) and `document`. With
+    `min_words`, `n_removed_by_bytes`, `spans_by_bytes` and `kept_by_bytes` follow, which are the
+    result of `min_bytes` alone.
 
     By default the sorter's files lie in the session's shared folder. If that is no mounted path,
     they cannot be mapped, and a shard takes about 25 times `shard_bytes` of memory instead.
@@ -72,9 +75,16 @@ def remove_repeats(
     texts = rows.select(*TEXT_KEY, content.alias("content"), F.lit(1).alias("copies"))
     space = space or Workspace(_mounted_shared_folder(docs.sparkSession))
     found = _repeated_runs(texts, ByteUnit(), min_bytes, _grams(min_bytes), shard_bytes, space)
+    by_bytes = []
     if min_words is not None:
         runs = _repeated_runs(texts, WordUnit(), min_words, _grams(min_words), shard_bytes, space)
         found = _with_word_runs(found, join_sparse(texts, runs, TEXT_KEY))
+        strings = or_no_spans("spans_by_bytes")
+        by_bytes = [
+            covered(strings).alias("n_removed_by_bytes"),
+            strings.alias("spans_by_bytes"),
+            _without(content, strings).alias("kept_by_bytes"),
+        ]
 
     spans = or_no_spans("spans")
     kept = gaps(spans, F.length(content))
@@ -83,9 +93,10 @@ def remove_repeats(
         F.length(content).cast("bigint").alias("n_bytes"),
         covered(spans).alias("n_removed"),
         spans.alias("spans"),
-        let(content, lambda data: _joined(data, kept)).cast("binary").alias("kept_bytes"),
+        _without(content, spans).alias("kept_bytes"),
         let(content, lambda data: _joined(data, _whole_characters(data, kept))).alias("kept_text"),
         "document",
+        *by_bytes,
     )
 
 
@@ -95,10 +106,16 @@ def _grams(length: int) -> list[int]:
 
 
 def _with_word_runs(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Unite the `spans` of bytes that were `found` with the `spans` of words of some `texts`."""
-    more = texts.mapInArrow(_in_bytes, _SPANS_SCHEMA)
-    both = found.select(*TEXT_KEY, F.inline("spans")).union(more).groupBy(*TEXT_KEY)
-    return checkpointed(both.agg(united(F.col("start"), F.col("end")).alias("spans")))
+    """Unite the `spans` of bytes that were `found` with the `spans` of words of some `texts`.
+
+    Those that were found also stay by themselves, as `spans_by_bytes`.
+    """
+    more = texts.mapInArrow(_in_bytes, _SPANS_SCHEMA).withColumn("by_bytes", F.lit(False))
+    both = found.select(*TEXT_KEY, F.inline("spans"), F.lit(True).alias("by_bytes")).union(more)
+    start, end = F.col("start"), F.col("end")
+    strings = F.sort_array(F.collect_list(F.when(F.col("by_bytes"), span(start, end))))
+    columns = united(start, end).alias("spans"), strings.alias("spans_by_bytes")
+    return checkpointed(both.groupBy(*TEXT_KEY).agg(*columns))
 
 
 def _in_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,6 +292,11 @@ def _lay_out(
     return text.values, {name: tape.values for name, tape in columns.items()}
 
 
+def _without(content: Column, spans: Column) -> Column:
+    kept = gaps(spans, F.length(content))
+    return let(content, lambda data: _joined(data, kept)).cast("binary")
+
+
 def _joined(data: Column, spans: Column) -> Column:
     def piece(part: Column) -> Column:
         return F.substring(data, part.start + 1, part.end - part.start).cast("string")

@@ -43,14 +43,20 @@ class WordUnit:
         return F.array_join(F.slice(units, start + 1, length), " ").cast("binary")
 
     def alphabet(self) -> Symbolizer:
-        """Numbers the spellings of all the blocks that it is given, as they first appear."""
-        known = {}
+        """Numbers the spellings of all the blocks that it is given, each block's in shuffled order.
+
+        In order of appearance, a run of new words would ascend, and induced sorting takes a step
+        for each symbol of such a run.
+        """
+        known, chance = {}, np.random.default_rng(0)
 
         def number(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words = Words(texts)
-            spellings = words.spellings.view(pa.large_binary()).to_pylist()
-            numbers = [known.setdefault(spelling, len(known)) for spelling in spellings]
-            return np.array(numbers, self.symbol_type)[words.ids], words.firsts
+            order = chance.permutation(len(words.spellings))
+            spellings = words.spellings.view(pa.large_binary()).take(order).to_pylist()
+            numbers = np.empty(len(order), self.symbol_type)
+            numbers[order] = [known.setdefault(spelling, len(known)) for spelling in spellings]
+            return numbers[words.ids], words.firsts
 
         return number
 

@@ -6,14 +6,17 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.corpus import WORD_PATTERN, read_corpus
-from ledgerflow.llm.induced_sort import Workspace, sort_suffixes
+from ledgerflow.llm.induced_sort import SuffixQueue, Workspace, sort_suffixes
 from ledgerflow.llm.suffix_dedup import remove_repeats
+from ledgerflow.llm.units import WordUnit
 from ledgerflow.scratch import written
+from ledgerflow.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import awkward_rows, documents, prose
 
@@ -33,6 +36,36 @@ def brute_force(rows, length):
         yield row[0], len(text), int(is_removed.sum()), spans, pieces
 
 
+def expected_losses(rows):
+    """The query's row for each document: by 400 bytes, and then by 400 bytes or 50 words."""
+
+    def windows(text):
+        words = re.findall(WORD_PATTERN.encode(), text)
+        return (b" ".join(words[at : at + 50]) for at in range(len(words) - 49))
+
+    def runs_of_removed_words(text):
+        starts = [at for at, run in enumerate(windows(text)) if seen[run] > 1]
+        gone = {at + skip for at in starts for skip in range(50)}
+        words = list(re.finditer(WORD_PATTERN.encode(), text))
+        runs = [list(run) for goes, run in groupby(range(len(words)), gone.__contains__) if goes]
+        return [(words[run[0]].start(), words[run[-1]].end()) for run in runs]
+
+    texts = [(row[1] or "").encode() for row in rows]
+    seen = Counter(run for text in texts for run in windows(text))
+    for text, (*facts, spans, pieces) in zip(texts, brute_force(rows, 400)):
+        is_removed = np.zeros(len(text), bool)
+        for start, end in spans + runs_of_removed_words(text):
+            is_removed[start:end] = True
+        yield (
+            *facts,
+            len(spans),
+            hashlib.sha256(b"".join(pieces)).hexdigest(),
+            int(is_removed.sum()),
+            sum(gone for gone, _ in groupby(is_removed.tolist())),
+            hashlib.sha256(np.frombuffer(text, np.uint8)[~is_removed]).hexdigest(),
+        )
+
+
 def assert_matches_brute_force(spark, rows, length, **options):
     expected = [
         (*facts, b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces))
@@ -70,6 +103,21 @@ def test_a_shard_sorts_on_disk_in_less_memory_than_its_text_takes(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_run_of_new_words_is_sorted_in_few_steps(monkeypatch):
+    pushes, push = [], SuffixQueue.push
+
+    def counted(queue, priorities, *rest):
+        pushes.append(len(priorities))
+        push(queue, priorities, *rest)
+
+    monkeypatch.setattr(SuffixQueue, "push", counted)
+    words = [f"w{number}" for number in range(20_000)]
+    symbols, _ = WordUnit().alphabet()(pa.array([" ".join(words)]))
+    sort_suffixes(np.append(symbols + 1, 0), 50, Workspace())
+    assert sorted(symbols) == list(range(len(words)))
+    assert len(pushes) < len(words) / 10
+
+
 def test_awkward_rows_match_brute_force(spark, without_broadcasts):
     assert_matches_brute_force(spark, awkward_rows(), 400)
 
@@ -125,8 +173,18 @@ def test_long_periodic_texts_go_whole(spark):
 
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = read_corpus(spark, sample_dir).collect()
-    expected = [
-        (*facts, len(spans), hashlib.sha256(b"".join(pieces)).hexdigest())
-        for *facts, spans, pieces in brute_force(rows, 400)
-    ]
+    expected = list(expected_losses(rows))
     assert_same_rows(rows_of(queries.suffix_array_dedup(spark, sample_dir)), expected)
+
+
+def test_the_query_reports_a_shared_passage_of_many_words_and_few_bytes(spark, tmp_path):
+    passage = " ".join(f"é{number}" for number in range(50))
+    too_short = " ".join(f"s{number}" for number in range(49))
+    texts = [f"a {passage} b", f"c {passage} d", f"e {too_short} f", f"g {too_short} h"]
+    rows = [*enumerate(texts, 1000), *awkward_rows()]
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    result = queries.suffix_array_dedup(spark, str(tmp_path))
+    losses = rows_of(result.where("doc_id >= 1000"), "doc_id", "n_removed", "n_removed_with_words")
+    size = len(passage.encode())
+    assert_same_rows(losses, [(1000, 0, size), (1001, 0, size), (1002, 0, 0), (1003, 0, 0)])
+    assert_same_rows(rows_of(result), list(expected_losses(rows)))
